@@ -3,28 +3,32 @@
 A mention is just its matched text. Its pattern, year and era all follow from that text, so stored
 mentions can be dated again without the dump.
 
-The larger expressions take a column name and are cached, because building one costs hundreds of
+The larger expressions take a column name and are cached, because building one costs many
 calls into the JVM.
 """
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from whenabouts.functions.arrays import let
-from whenabouts.functions.patterns import MASK, date_patterns, single_pass_pattern
+from whenabouts.functions.patterns import HAS_NUMBER, MASK, date_patterns, single_pass_pattern
 from whenabouts.settings import DEFAULT_MONTHS
 
 MAX_YEAR_DIGITS = 15
 
 
 @cache
-def find_mentions(line: str, months: tuple[str, ...] = DEFAULT_MONTHS) -> Column:
-    """The mentions in a line, with repeats. Those of one pattern are listed left to right."""
-    return _find(F.col(line), months)
+def find_mentions(line: str, months: tuple[str, ...] = DEFAULT_MONTHS, without: int | None = None) -> Column:
+    """The mentions in a line, with repeats. Those of one pattern are listed left to right.
+
+    Args:
+        without: The number of a pattern that shall neither match nor mask.
+    """
+    return _find(F.col(line), months, without)
 
 
 @cache
@@ -33,18 +37,6 @@ def find_mentions_in_lines(lines: str, months: tuple[str, ...] = DEFAULT_MONTHS)
     return F.flatten(F.transform(lines, lambda line: _find(line, months)))
 
 
-@cache
-def find_mentions_without(line: str, dropped: str, months: tuple[str, ...] = DEFAULT_MONTHS) -> Column:
-    """The mentions in a line if the pattern numbered in column ``dropped`` did not exist."""
-    return _take_in_turn(F.col(line), months, F.col(dropped))["found"]
-
-
-@cache
-def mask_mentions(line: str, months: tuple[str, ...] = DEFAULT_MONTHS) -> Column:
-    """A line as the patterns leave it, with everything that they took masked."""
-    return _take_in_turn(F.col(line), months)["rest"]
-
-
 @cache
 def in_pattern_order(mentions: str, months: tuple[str, ...] = DEFAULT_MONTHS) -> Column:
     """Sort one line's mentions by pattern, then position, as ``(pattern_no, at, mention)``."""
@@ -58,6 +50,11 @@ def in_pattern_order(mentions: str, months: tuple[str, ...] = DEFAULT_MONTHS) ->
     return F.sort_array(F.transform(mentions, label))
 
 
+def mask_mentions(line: Column, mentions: Column) -> Column:
+    """Hide each mention in turn, wherever its text occurs: "4 BC " also bites into "44 BC "."""
+    return F.aggregate(F.array_distinct(mentions), line, lambda rest, mention: F.replace(rest, mention, F.lit(MASK)))
+
+
 def is_bc_mention(mention: Column) -> Column:
     return mention.endswith(" BC ") | mention.endswith(" BCE ")
 
@@ -73,42 +70,30 @@ def own_era_year(mention: Column) -> Column:
     return mention_year(mention) * F.when(is_bc_mention(mention), -1).otherwise(1)
 
 
-def _find(line: Column, months: tuple[str, ...]) -> Column:
+def _find(line: Column, months: tuple[str, ...], without: int | None = None) -> Column:
     """Scan once, and apply the patterns one by one only to the few lines where they compete."""
+    patterns = [pattern for no, pattern in enumerate(date_patterns(months), 1) if no != without]
 
     def settle(found: Column) -> Column:
-        return F.when(F.array_contains(found, ""), _take_in_turn(line, months)["found"]).otherwise(found)
+        return F.when(F.array_contains(found, ""), _take_in_turn(line, patterns)).otherwise(found)
 
-    found = F.regexp_extract_all(line, F.lit(single_pass_pattern(months)), 0)
-    return F.when(line.rlike("^[^1-9]*+[1-9]"), let(found, settle)).otherwise(F.array())
+    found = F.regexp_extract_all(line, F.lit(single_pass_pattern(patterns, months)), 0)
+    return F.when(line.rlike(HAS_NUMBER), let(found, settle)).otherwise(F.array())
 
 
-def _take_in_turn(line: Column, months: tuple[str, ...], dropped: Column | None = None) -> Column:
-    """Let each pattern take its matches and mask them; give ``(rest, found)``.
+def _take_in_turn(line: Column, patterns: list[str]) -> Column:
+    """The rule itself: each pattern takes all its matches, and later ones see them masked.
 
-    Masking is literal, so taking "4 BC " also bites into "44 BC ". The state travels through
-    nested lambdas. That keeps every pattern a constant, compiled once, and the plan linear in the
-    number of patterns, where chained projections would double it at each step.
+    This is one fold. A chain of projections would double the plan with every pattern.
     """
 
     def state_of(rest: Column, found: Column) -> Column:
         return F.struct(rest.alias("rest"), found.alias("found"))
 
-    def take(state: Column, matches: Column) -> Column:
-        rest = F.aggregate(
-            F.array_distinct(matches), state["rest"], lambda text, match: F.replace(text, match, F.lit(MASK))
+    def take(state: Column, pattern: Column) -> Column:
+        return let(
+            F.regexp_extract_all(state["rest"], pattern, 0),
+            lambda matches: state_of(mask_mentions(state["rest"], matches), F.concat(state["found"], matches)),
         )
-        return state_of(rest, F.concat(state["found"], matches))
-
-    def apply_pattern(states: Column, numbered: tuple[int, str]) -> Column:
-        pattern_no, pattern = numbered
-
-        def step(state: Column) -> Column:
-            matches = F.regexp_extract_all(state["rest"], F.lit(pattern), 0)
-            taken = let(matches, lambda found: take(state, found))
-            return taken if dropped is None else F.when(dropped == pattern_no, state).otherwise(taken)
-
-        return F.transform(states, step)
 
-    start = F.array(state_of(line, F.array().cast("array<string>")))
-    return reduce(apply_pattern, enumerate(date_patterns(months), 1), start)[0]
+    return F.aggregate(F.lit(patterns), state_of(line, F.array().cast("array<string>")), take)["found"]

@@ -9,6 +9,7 @@ NUMBER = "[1-9][0-9]*"
 UP_TO_3_DIGITS = "[1-9][0-9]{0,2}"
 UP_TO_4_DIGITS = "[1-9][0-9]{0,3}"
 DAY = "(?:[12][0-9]|3[01]|[1-9])"
+HAS_NUMBER = "^[^1-9]*+[1-9]"
 
 # What stands in for text that a pattern has taken, so that no later pattern can take it again.
 MASK = "SEPARATOR"
@@ -47,14 +48,14 @@ def date_patterns(months: Sequence[str]) -> list[str]:
     ]
 
 
-def single_pass_pattern(months: Sequence[str]) -> str:
+def single_pass_pattern(patterns: Sequence[str], months: Sequence[str]) -> str:
     """One expression that matches each uncontested mention, and empty text at a contested one.
 
     Priority only matters where a second date form starts inside the first and runs on past it.
     It then starts either in the first one's last number, as in "in 44 BC " and "in 4 July 1776",
     or at its closing space, as in "44 BC from 10 to ". Both show in the text that follows.
     """
-    any_form = "|".join(date_patterns(months))
+    any_form = "|".join(patterns)
     runs_on = f"[0-9]* (?:BC|AD|CE|{_any_month(months)})|AD |[fF]rom |throughout "
     longest_lead = max(len(" throughout "), *(len(month) + 1 for month in months))
     could_start = f"(?=[ 1-9iIcsS{_initials(months)}])(?=[^1-9]{{0,{longest_lead}}}+[1-9])"

@@ -13,7 +13,7 @@ from whenabouts.functions.years import century_of
 from whenabouts.operators.dating import date_lines
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.words import count_words
-from whenabouts.partitioning import skewed_join, spread
+from whenabouts.partitioning import shuffle_by, skewed_join
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize, materialize_measured
 from whenabouts.sources.tables import empty_table
@@ -37,14 +37,16 @@ def topic_weights(
     centuries = date_lines(lines, settings).select("article_id", century_of("centre").alias("century"))
     articles, seen = materialize_measured(centuries, articles=F.count("*"))
     words = materialize(skewed_join(count_words(lines, settings), articles, "article_id"))
-    vocabulary = _vocabulary(words, seen["articles"], vocabulary_size)
+    chosen = materialize(_vocabulary(words, seen["articles"], vocabulary_size))
+    vocabulary = sorted(row.word for row in chosen.take(vocabulary_size))
     if not vocabulary:
         return empty_table(dump.sparkSession, StructType.fromDDL(RESULT))
 
     # Each word counts once per article, which bounds a row and keeps long lists from taking a topic.
-    bags = words.where(F.col("word").isin(vocabulary)).groupBy("article_id", "century").agg(F.collect_list("word").alias("words"))
+    known = skewed_join(words, chosen, "word", "left_semi")
+    bags = shuffle_by(known, "article_id").groupBy("article_id", "century").agg(F.collect_list("word").alias("words"))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    documents = materialize(counter.transform(spread(materialize(bags), "article_id").sortWithinPartitions("article_id")).drop("words"))
+    documents = materialize(counter.transform(bags).drop("words"))
     model = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=2.0, seed=seed).fit(documents)
 
     top_words = model.describeTopics(10).select(
@@ -63,7 +65,7 @@ def topic_weights(
     )
 
 
-def _vocabulary(words: DataFrame, articles: int, size: int) -> list[str]:
+def _vocabulary(words: DataFrame, articles: int, size: int) -> DataFrame:
     """The commonest words that several articles use but not too many; at most ``size`` of them."""
     usable = words.groupBy("word").count().where(F.col("count").between(2, max(MAX_ARTICLE_SHARE * articles, 20)))
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(size)]
+    return usable.orderBy(F.desc("count"), "word").limit(size)

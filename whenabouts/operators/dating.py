@@ -21,6 +21,7 @@ from whenabouts.functions.arrays import count_years
 from whenabouts.functions.mentions import is_bc_mention, mention_year
 from whenabouts.functions.years import centre_of, era_sign, floor_div, peak_of, score_unit, voted_era
 from whenabouts.operators.mentions import mention_lines
+from whenabouts.partitioning import shuffle_by
 from whenabouts.settings import DEFAULTS, Settings
 
 # What a mention adds to the year that lies a given offset after its own.
@@ -46,7 +47,8 @@ def tally_lines(lines: DataFrame, *by: str, year: Callable[[Column], Column] = m
             F.expr("bool_or(has_redirect) AS has_redirect"),
         )
     )
-    return by_year.groupBy("article_id", "shard", *by).agg(
+    by_article = shuffle_by(by_year, "article_id").groupBy("article_id", "shard", *by)
+    return by_article.agg(
         F.expr("max(title) AS title"),
         F.expr("bool_or(has_redirect) AS is_redirect"),
         F.expr("sum(n_bc) AS bc_mentions"),

@@ -9,7 +9,7 @@ from whenabouts.functions.mentions import mention_year
 from whenabouts.functions.text import section_heading
 from whenabouts.functions.years import era_sign
 from whenabouts.operators.dating import date_lines, drop_undated, with_peak, with_period
-from whenabouts.operators.mentions import mention_lines
+from whenabouts.operators.mentions import line_if_numbered, mention_lines
 from whenabouts.operators.ordered import top_per_group
 from whenabouts.operators.segment import look_back_in_article, number_lines
 from whenabouts.partitioning import skewed_join
@@ -59,7 +59,7 @@ def with_support(dated: DataFrame) -> DataFrame:
 
 def best_evidence_lines(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each article, the earliest of the lines with the most mentions inside its period."""
-    lines = materialize(mention_lines(dump, settings, line=F.expr("IF(line RLIKE '[1-9]', line, NULL)")))
+    lines = materialize(mention_lines(dump, settings, line=line_if_numbered()))
     supporting = (
         dated_mentions(lines, number_lines(lines.drop("line")), settings)
         .where("in_period")

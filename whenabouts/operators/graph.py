@@ -7,6 +7,7 @@ keeps its state in the shared folder, so a lost executor costs at most one step.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -37,26 +38,39 @@ def pagerank(
     )
 
     def step(ranks: DataFrame, base: float) -> DataFrame:
-        flows = skewed_join(shares, ranks.select("page_id", "rank"), "page_id")
-        return (
-            flows.selectExpr("target_id AS page_id", "rank * share AS rank", "0D AS before")
-            .unionByName(ranks.select("page_id", F.lit(base).alias("rank"), F.col("rank").alias("before")))
-            .groupBy("page_id")
-            .agg(F.expr("sum(rank) AS rank"), F.expr("sum(before) AS before"))
-        )
+        flows = skewed_join(shares, ranks, "page_id").selectExpr("target_id AS page_id", "rank * share AS rank")
+        bases = pages.selectExpr("page_id", f"{base!r}D AS rank")
+        return flows.unionByName(bases).groupBy("page_id").agg(F.expr("sum(rank) AS rank"))
 
-    ranks, base = pages.select("page_id", F.lit(1.0).alias("rank")), 1 - damping
+    ranks, base = pages.selectExpr("page_id", "1D AS rank"), 1 - damping
+    slowest_decay, last_error, has_leapt = damping**steps_per_check, math.inf, False
     while True:
+        start = ranks
         for _ in range(steps_per_check):
-            ranks = step(ranks, base)
+            before, ranks = ranks, step(ranks, base)
         change = F.expr("rank - before")
-        ranks, seen = materialize_measured(
-            ranks, low=F.min(change), high=F.max(change), mean=F.avg(change), total=F.sum("rank")
+        checked, seen = materialize_measured(
+            ranks.join(before.withColumnRenamed("rank", "before"), "page_id"),
+            low=F.min(change),
+            high=F.max(change),
+            mean=F.avg(change),
+            total=F.sum("rank"),
         )
-        if seen["total"] is None or seen["high"] - seen["low"] <= tolerance * (base - seen["high"]):
+        ranks = checked.drop("before")
+        if seen["total"] is None or (error := seen["high"] - seen["low"]) <= tolerance * (base - seen["high"]):
             return ranks.select("page_id", (F.col("rank") / F.lit(seen["total"])).alias("pagerank"))
-        # Aim at the solution whose total the ranks already have; growing into another one is slow.
-        base -= seen["mean"]
+        if not has_leapt and error > last_error * slowest_decay / 2:
+            ranks, has_leapt = _extrapolate(start, ranks, slowest_decay), True
+        else:
+            # Aim at the solution whose total the ranks already have; growing into another is slow.
+            base -= seen["mean"]
+        last_error = error
+
+
+def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
+    """Cancel the error trapped in closed loops of pages, whose decay is known (Haveliwala et al., 2003)."""
+    both = later.join(earlier.withColumnRenamed("rank", "earlier"), "page_id")
+    return both.selectExpr("page_id", f"(rank - {decay!r}D * earlier) / {1 - decay!r}D AS rank")
 
 
 def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:

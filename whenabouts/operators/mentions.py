@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.functions.mentions import find_mentions, in_pattern_order
+from whenabouts.functions.patterns import HAS_NUMBER
 from whenabouts.operators.segment import drop_redirects, gather_articles, kept_lines, number_lines
 from whenabouts.settings import DEFAULTS, Settings
 
@@ -15,6 +16,11 @@ def mention_lines(dump: DataFrame, settings: Settings = DEFAULTS, **wanted: Colu
     return kept_lines(dump, settings, mentions=find_mentions("line", settings.months), **wanted)
 
 
+def line_if_numbered() -> Column:
+    """The text of a line that could hold a mention, else null; for ``mention_lines`` to carry."""
+    return F.when(F.col("line").rlike(HAS_NUMBER), F.col("line"))
+
+
 def explode_mentions(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per ``mention``, with its ``pattern_no`` and its ``place_in_line`` from 0."""
     ordered = F.posexplode(in_pattern_order("mentions", settings.months)).alias("place_in_line", "found")

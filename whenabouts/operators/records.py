@@ -37,7 +37,7 @@ def split_records(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """
     pieces = F.filter(F.split("chunk", re.escape(settings.title_marker)), lambda piece: ~is_blank(piece))
     return (
-        spread(chunks, "chunk_id")
+        spread(chunks)
         .select("chunk_id", "exported_at", F.posexplode(pieces).alias("at", "piece"))
         .select(
             "chunk_id",

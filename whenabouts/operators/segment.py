@@ -30,8 +30,11 @@ def mark_lines(dump: DataFrame, settings: Settings = DEFAULTS, **wanted: Column)
     ``title`` is set on title lines only. An unreadable line counts as an empty one.
     """
     line = F.col("line")
-    lines = dump.withColumns({"block": F.shiftright("line_id", BLOCK_BITS), "line": F.coalesce(line, F.lit(""))})
-    return spread(lines, *BLOCK).select(
+    # No key is ever null. Saying so keeps the two branches of assign_articles equal, and so shared.
+    lines = dump.where("line_id IS NOT NULL AND shard IS NOT NULL AND file_name IS NOT NULL").selectExpr(
+        f"shiftright(line_id, {BLOCK_BITS}) AS block", "shard", "file_name", "line_id", "coalesce(line, '') AS line"
+    )
+    return spread(lines).select(
         *BLOCK,
         "line_id",
         title_of(line, settings).alias("title"),

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark cuts no input into splits smaller than this, so a smaller share per core leaves cores idle.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that has fewer splits than there are cores.
+    """Give every core a share of an input that is too small to be split among them when read.
 
-    Large inputs and streams are returned as they are, so this never shuffles much.
+    Larger inputs and streams are returned as they are, so this never shuffles much.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores, *keys) if size < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def shuffle_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ahead of work that is heavy for its few bytes, which Spark would merge into one task."""
+    return rows.repartition(_task_count(rows), *keys)
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -23,8 +32,13 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     Each value of the first key ends up in few files, yet a large one is still written by many
     tasks as long as the later keys tell its rows apart.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(_task_count(rows), *keys).sortWithinPartitions(*keys)
+
+
+def _task_count(rows: DataFrame) -> int:
+    """The configured number of shuffle partitions, or one per core if none is configured."""
+    spark = rows.sparkSession
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def skewed_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -39,13 +53,3 @@ def skewed_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     wrapped = F.struct(*keys)
     keyed_lookup = lookup.withColumn("_key", wrapped).drop(*keys)
     return facts.withColumn("_key", wrapped).join(keyed_lookup, "_key", how).drop("_key")
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, on: str, salt_from: str, ways: int = 16) -> DataFrame:
-    """An inner join that spreads every key over ``ways`` tasks, by copying the lookup that often.
-
-    For stateful streams, which run without adaptive execution. Elsewhere use ``skewed_join``.
-    """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_from), F.lit(ways)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return salted.join(copies, [on, "_salt"]).drop("_salt")

@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whenabouts.functions.mentions import (
-    find_mentions,
-    find_mentions_without,
-    in_pattern_order,
-    mask_mentions,
-    mention_year,
-    own_era_year,
-)
+from whenabouts.functions.mentions import find_mentions, in_pattern_order, mask_mentions, mention_year, own_era_year
 from whenabouts.functions.patterns import CANDIDATE_PATTERNS, PATTERN_NUMBERS
 from whenabouts.operators import dating
 from whenabouts.operators.evaluation import accuracy_figures, flag_hits, for_every, near_truth, near_unsigned_truth
-from whenabouts.operators.mentions import explode_mentions, mention_lines
+from whenabouts.operators.mentions import explode_mentions, line_if_numbered, mention_lines
 from whenabouts.operators.segment import article_headers, article_lines, strip_references
 from whenabouts.operators.truth import count_truth, join_truth
 from whenabouts.partitioning import skewed_join
@@ -54,18 +47,15 @@ def pattern_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     Dropping a pattern changes only the lines in which it matched, so only those are scanned again.
     """
     choices = [0, *PATTERN_NUMBERS]
-    lines = materialize(mention_lines(read_dump(spark, data_dir), line=F.expr("IF(line RLIKE '[1-9]', line, NULL)")))
+    lines = materialize(mention_lines(read_dump(spark, data_dir), line=line_if_numbered()))
     labels = materialize(_truth_by_article(lines, read_triples(spark, data_dir), "inner"))
+    rescans = (F.when(F.col("rescan_without") == no, find_mentions("line", without=no)) for no in PATTERN_NUMBERS)
     variants = (
         skewed_join(lines.where("size(mentions) > 0"), labels, "article_id", "left_semi")
         .withColumn("matched", in_pattern_order("mentions")["pattern_no"])
         .withColumn("dropped_pattern", F.explode(F.lit(choices)))
-        .withColumn(
-            "mentions",
-            F.when(
-                F.expr("array_contains(matched, dropped_pattern)"), find_mentions_without("line", "dropped_pattern")
-            ).otherwise(F.col("mentions")),
-        )
+        .withColumn("rescan_without", F.expr("IF(array_contains(matched, dropped_pattern), dropped_pattern, 0)"))
+        .withColumn("mentions", F.coalesce(*rescans, "mentions"))
     )
     dated = dating.date_tallies(dating.drop_undated(dating.tally_lines(variants, "dropped_pattern")))
     figures = accuracy_figures(flag_hits(dated.join(labels, "article_id")), "dropped_pattern")
@@ -86,10 +76,10 @@ def candidate_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, pattern in CANDIDATE_PATTERNS.items()
         )
     )
-    rest = F.when(F.col("line").rlike("[1-9]"), mask_mentions("line"))
-    lines = materialize(mention_lines(read_dump(spark, data_dir), rest=rest))
+    lines = materialize(mention_lines(read_dump(spark, data_dir), line=line_if_numbered()))
     years = (
-        lines.where("rest RLIKE '[1-9]'")
+        lines.where("line IS NOT NULL")
+        .withColumn("rest", mask_mentions(F.col("line"), in_pattern_order("mentions")["mention"]))
         .select("article_id", F.inline(found))
         .withColumn("text", F.explode("found"))
         .groupBy("article_id", "candidate", F.expr("CAST(regexp_extract(text, '[0-9]+', 0) AS BIGINT) AS year"))

@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, grouped by application."""
+    """Name a new folder under ``spark.checkpoint.dir``.
+
+    Like Spark's own checkpoints, these folders are grouped by application and left for the cluster
+    to expire, because a DataFrame that reads one may be used at any later time.
+    """
     return f"{_shared_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -37,7 +41,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="whenabouts-"))
     return context.getCheckpointDir()

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from whenabouts.sources.stores import VersionedTable
+
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
-def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None], root: str) -> DataStreamWriter:
-    """Pass the new or changed rows of each batch to ``apply``. Progress is kept beside the output.
+def checkpointed(rows: DataFrame, root: str) -> DataStreamWriter:
+    """A writer of each batch's new or changed rows that keeps its progress beside the output.
 
     The caller chooses a trigger and starts the query. Started again with the same ``root``, it goes
     on from where it stopped.
     """
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .foreachBatch(lambda batch, _batch_id: apply(batch))
-    )
+    return rows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint")
+
+
+def upsert_into(table: VersionedTable, rows: DataFrame) -> DataStreamWriter:
+    return checkpointed(rows, table.root).foreachBatch(lambda batch, _batch_id: table.upsert(batch))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

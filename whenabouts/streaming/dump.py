@@ -23,7 +23,7 @@ from whenabouts.operators.segment import BLOCK, assign_articles, drop_preamble,
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize, materialize_measured
 from whenabouts.sources.stores import VersionedTable
-from whenabouts.streaming.arrivals import each_batch
+from whenabouts.streaming.arrivals import checkpointed
 
 
 class LiveDecades:
@@ -50,7 +50,7 @@ class LiveDecades:
         return self._decades.read().where("decade IS NOT NULL")
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
-        return each_batch(lines, self.add_lines, self.root)
+        return checkpointed(lines, self.root).foreachBatch(lambda batch, _batch_id: self.add_lines(batch))
 
     def add_lines(self, batch: DataFrame) -> None:
         """Take in dump lines. Adding them again, also after a stop halfway, only repeats rows."""

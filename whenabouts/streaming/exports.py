@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from whenabouts.functions.years import any_bc, any_within
-from whenabouts.operators.evaluation import accuracy_figures
 from whenabouts.operators.records import date_records, newest_records, profile_records, split_records, with_export_day
-from whenabouts.operators.truth import group_truth
-from whenabouts.partitioning import salted_join
+from whenabouts.operators.truth import join_truth
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize
 from whenabouts.sources.stores import VersionedTable
-from whenabouts.streaming.arrivals import each_batch
+from whenabouts.streaming.arrivals import checkpointed, upsert_into
 
 
 def profile_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -29,13 +28,13 @@ def daily_decade_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def daily_accuracy_table(spark: SparkSession, root: str) -> VersionedTable:
     schema = "export_day date, total bigint, correct bigint, accuracy double, bc_total bigint, bc_correct bigint"
-    return VersionedTable(spark, root, schema, key=["export_day"])
+    return VersionedTable(spark, root, schema)
 
 
 def follow_profiles(chunks: DataFrame, table: VersionedTable, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Keep the newest profile of every title. A late or repeated chunk never displaces a newer one."""
     profiles = profile_records(split_records(chunks, settings), settings)
-    return each_batch(newest_records(profiles, "title"), table.upsert, table.root)
+    return upsert_into(table, newest_records(profiles, "title"))
 
 
 def follow_daily_decades(chunks: DataFrame, table: VersionedTable, settings: Settings = DEFAULTS) -> DataStreamWriter:
@@ -52,23 +51,39 @@ def follow_daily_decades(chunks: DataFrame, table: VersionedTable, settings: Set
         .groupBy("export_day", "decade")
         .agg(F.count("record_no").alias("records"), F.count("title").alias("titles"))
     )
-    return each_batch(counts, table.upsert, table.root)
+    return upsert_into(table, counts)
 
 
 def follow_daily_accuracy(
     chunks: DataFrame, truth: VersionedTable, table: VersionedTable, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Measure each day's records against the truth store as it stands when the query starts."""
-    labelled = salted_join(_dated_by_day(chunks, settings), group_truth(truth.read()), "title", salt_from="chunk_id")
-    judged = labelled.select(
-        "export_day",
-        "chunk_id",
-        "record_no",
-        any_within("truth.year", F.col("centre"), settings.radius).alias("hit"),
-        any_bc("truth.year").alias("is_bc"),
-    )
-    figures = accuracy_figures(judged.dropDuplicates(["chunk_id", "record_no"]), "export_day")
-    return each_batch(figures, table.upsert, table.root)
+    """Measure each new record against the truth store as it stands when the record arrives.
+
+    What a batch adds to each day is kept under the batch's id, so a replay replaces it. Records are
+    counted by title and centre before the join, which leaves few rows of even the busiest title.
+    """
+    schema = "batch_id bigint, export_day date, total bigint, correct bigint, bc_total bigint, bc_correct bigint"
+    parts = VersionedTable(table.spark, f"{table.root}/_by_batch", schema, key=["batch_id", "export_day"])
+
+    def add_batch(records: DataFrame, batch_id: int) -> None:
+        counts = materialize(records.groupBy("export_day", "title", "centre").count())
+        judged = join_truth(counts, truth.read()).withColumns(
+            {"hit": any_within("truth.year", F.col("centre"), settings.radius), "is_bc": any_bc("truth.year")}
+        )
+        parts.upsert(
+            judged.groupBy("export_day").agg(
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                F.expr("sum(count) AS total"),
+                F.expr("sum(IF(hit, count, 0)) AS correct"),
+                F.expr("sum(IF(is_bc, count, 0)) AS bc_total"),
+                F.expr("sum(IF(is_bc AND hit, count, 0)) AS bc_correct"),
+            )
+        )
+        days = parts.read().groupBy("export_day").agg(*(F.sum(name).alias(name) for name in parts.schema.names[2:]))
+        table.replace(days.withColumn("accuracy", F.expr("correct / total")))
+
+    records = _dated_by_day(chunks, settings).dropDuplicates(["chunk_id", "record_no"])
+    return checkpointed(records, table.root).foreachBatch(add_batch)
 
 
 def _dated_by_day(chunks: DataFrame, settings: Settings) -> DataFrame:

@@ -23,5 +23,5 @@ def replay(rows: DataFrame, key: str, batches: int, job: Callable[[DataFrame], D
     """Deliver ``rows`` batch by batch. The job is restarted from its checkpoint for each delivery."""
     inbox = scratch_folder(rows.sparkSession, "inbox")
     for batch in split_into_batches(rows, key, batches):
-        spread(batch, key).write.mode("append").parquet(inbox)
+        spread(batch).write.mode("append").parquet(inbox)
         catch_up(job(read_arrivals(rows.sparkSession, inbox, rows.schema)))

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from whenabouts.operators.truth import count_truth
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.stores import VersionedTable
-from whenabouts.streaming.arrivals import each_batch
+from whenabouts.streaming.arrivals import upsert_into
 
 
 def follow_truth(triples: DataFrame, store: VersionedTable, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Upsert the running count of each title and year. The stream must own the store from empty."""
-    return each_batch(count_truth(triples, settings), store.upsert, store.root)
+    return upsert_into(store, count_truth(triples, settings))

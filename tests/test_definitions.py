@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import whenabouts.plans
 from tests.support import bag
+from whenabouts.plans.catalog import find_queries
 from whenabouts.plans.definitions import definition, has_definition
 
-MODULES = [
-    importlib.import_module(f"whenabouts.plans.{module.name}")
-    for module in pkgutil.iter_modules(whenabouts.plans.__path__)
-]
-QUERIES = {
-    name: query
-    for module in MODULES
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_definition(name)
-}
+QUERIES = {name: query for name, query in find_queries().items() if has_definition(name)}
+ON_ORDINARY_TABLES = ["article_decades", "evaluate_dating", "article_profiles"]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_definition(spark, odd, name):
-    result = QUERIES[name](spark, odd.data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir, sample_dir):
+    """The selected queries, run several at a time: on small tables each mostly waits for planning."""
 
-    assert odd.rows(name), "the test tables should give every query something to return"
-    assert result.columns == odd[name].columns
-    assert bag(result) == bag(odd.rows(name))
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, bag(result)
+
+    folders = {test_query_on_awkward_tables: odd_dir, test_query_on_ordinary_tables: sample_dir}
+    selected = [item for item in request.session.items if getattr(item, "function", None) in folders]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item: pool.submit(run, item.callspec.params["name"], folders[item.function]) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", ON_ORDINARY_TABLES)
+def test_query_on_ordinary_tables(request, results, sample, name):
+    _, rows = results[request.node].result()
 
+    assert rows == bag(sample.db.sql(definition(name)).fetchall())
 
-@pytest.mark.parametrize("name", ["article_decades", "evaluate_dating", "article_profiles"])
-def test_main_jobs_on_ordinary_tables(spark, sample, name):
-    assert bag(QUERIES[name](spark, sample.data_dir)) == bag(sample.db.sql(definition(name)).fetchall())
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_awkward_tables(request, results, odd, name):
+    columns, rows = results[request.node].result()
+
+    assert odd.rows(name), "the test tables should give every query something to return"
+    assert columns == odd[name].columns
+    assert rows == bag(odd.rows(name))

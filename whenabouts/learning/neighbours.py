@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from whenabouts.operators.dating import Kernel, kernels, score_years, signed_years
 from whenabouts.operators.ordered import look_back, top_per_group, with_range_blocks
-from whenabouts.partitioning import skewed_join, spread
+from whenabouts.partitioning import shuffle_by, skewed_join
 from whenabouts.sources.scratch import materialize
 
 ORDERINGS = 8
@@ -30,7 +30,7 @@ LEADERS_PER_YEAR = 3
 
 def nearest_timelines(tallies: DataFrame, radius: int, count: int = 5) -> DataFrame:
     """``article_id, neighbour_id, place, similarity``. The choice is approximate, the values exact."""
-    years = spread(materialize(signed_years(tallies).selectExpr("article_id", "year", "double(n) AS n")), "article_id")
+    years = shuffle_by(materialize(signed_years(tallies).selectExpr("article_id", "year", "double(n) AS n")), "article_id")
     # An article's affinity for a year is the dot product of its timeline with that of one mention of
     # the year. So a dot product of two timelines is a sum over just the mentions of either one.
     affinities = materialize(score_years(years, ["article_id"], _overlaps(kernels(radius)["centre"])))

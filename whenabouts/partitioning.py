@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 # Spark cuts no input into splits smaller than this, so a smaller share per core leaves cores idle.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Less input than this is not worth starting a task for.
+SMALLEST_TASK_BYTES = 128 * 2**10
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is too small to be split among them when read.
 
     Larger inputs and streams are returned as they are, so this never shuffles much.
@@ -18,7 +20,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, *keys) if size < cores * SMALLEST_SPLIT_BYTES else rows
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def shuffle_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,24 +10,11 @@ from pyspark.sql import functions as F
 from whenabouts.functions.years import century_of, era_name
 from whenabouts.jobs.evaluate import evaluate
 from whenabouts.operators import evaluation
-from whenabouts.operators.dating import date_tallies, drop_undated, tally_clean
-from whenabouts.operators.mentions import mention_lines
+from whenabouts.operators.dating import date_tallies
 from whenabouts.operators.ordered import exact_quantiles, look_back, with_range_blocks
-from whenabouts.operators.truth import count_truth, join_truth
-from whenabouts.plans.labels import fresh_labelled_store
+from whenabouts.plans.shared import fresh_labelled_store, judged_articles, labelled_tallies
 from whenabouts.settings import DEFAULTS
 from whenabouts.sources.scratch import scratch_folder
-from whenabouts.sources.tables import read_dump, read_triples
-
-
-def labelled_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tally and truth of each labelled article. Peaks are left until the rest are gone."""
-    return join_truth(tally_clean(mention_lines(read_dump(spark, data_dir))), count_truth(read_triples(spark, data_dir)))
-
-
-def judged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled articles that get a period, marked as hit or miss."""
-    return evaluation.flag_hits(date_tallies(drop_undated(labelled_tallies(spark, data_dir))))
 
 
 def evaluate_dating(spark: SparkSession, data_dir: str, ratio_pct: int = 20) -> DataFrame:

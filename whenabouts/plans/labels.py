@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.text import page_name
 from whenabouts.functions.triples import percent_decoded
-from whenabouts.jobs.labelled import store_labelled
 from whenabouts.jobs.truth import read_truth_years, store_truth
 from whenabouts.operators.dating import date_articles
 from whenabouts.operators.evaluation import flag_hits
 from whenabouts.operators.segment import article_headers, kept_lines
 from whenabouts.operators.truth import count_truth, group_truth, with_truth_years
 from whenabouts.partitioning import skewed_join
+from whenabouts.plans.shared import fresh_labelled_store
 from whenabouts.settings import DEFAULTS
 from whenabouts.sources.scratch import materialize, scratch_folder
-from whenabouts.sources.stores import ShardedStore
 from whenabouts.sources.tables import read_dump, read_triples
 from whenabouts.sources.text_files import read_triple_files, write_triple_files
 
@@ -27,11 +26,6 @@ def build_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_truth_years(store_truth(read_triple_files(spark, pattern), scratch_folder(spark, "truth")))
 
 
-def fresh_labelled_store(spark: SparkSession, data_dir: str) -> ShardedStore:
-    truth = store_truth(read_triples(spark, data_dir), scratch_folder(spark, "truth"))
-    return store_labelled(read_dump(spark, data_dir), truth, scratch_folder(spark, "labelled"), resume=True)
-
-
 def build_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean articles whose title has true years, through the labelled store."""
     return with_truth_years(fresh_labelled_store(spark, data_dir).read()).drop("truth")

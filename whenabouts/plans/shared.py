@@ -1,0 +1,32 @@
+"""The labelled articles, in the three forms that the queries start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from whenabouts.jobs.labelled import store_labelled
+from whenabouts.jobs.truth import store_truth
+from whenabouts.operators.dating import date_tallies, drop_undated, tally_clean
+from whenabouts.operators.evaluation import flag_hits
+from whenabouts.operators.mentions import mention_lines
+from whenabouts.operators.truth import count_truth, join_truth
+from whenabouts.sources.scratch import scratch_folder
+from whenabouts.sources.stores import ShardedStore
+from whenabouts.sources.tables import read_dump, read_triples
+
+
+def labelled_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tally and truth of each labelled article, so that no peak is sought for the others."""
+    tallies = tally_clean(mention_lines(read_dump(spark, data_dir)))
+    return join_truth(tallies, count_truth(read_triples(spark, data_dir)))
+
+
+def judged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled articles that get a period, marked as hit or miss."""
+    return flag_hits(date_tallies(drop_undated(labelled_tallies(spark, data_dir))))
+
+
+def fresh_labelled_store(spark: SparkSession, data_dir: str) -> ShardedStore:
+    """A labelled store, made by way of a truth store."""
+    truth = store_truth(read_triples(spark, data_dir), scratch_folder(spark, "truth"))
+    return store_labelled(read_dump(spark, data_dir), truth, scratch_folder(spark, "labelled"), resume=True)

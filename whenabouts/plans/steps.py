@@ -13,8 +13,7 @@ from whenabouts.jobs import truth as truth_job
 from whenabouts.operators import dating, evaluation, records, segment, truth
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.ordered import look_back
-from whenabouts.plans.accuracy import judged_articles
-from whenabouts.plans.labels import fresh_labelled_store
+from whenabouts.plans.shared import fresh_labelled_store, judged_articles
 from whenabouts.settings import DEFAULTS
 from whenabouts.sources.scratch import materialize, scratch_folder
 from whenabouts.sources.tables import list_shards, read_chunks, read_dump, read_triples

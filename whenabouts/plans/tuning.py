@@ -20,7 +20,7 @@ from whenabouts.operators.mentions import explode_mentions, mention_lines
 from whenabouts.operators.ordered import lower_median, top_per_group
 from whenabouts.operators.truth import count_truth, join_truth
 from whenabouts.partitioning import skewed_join
-from whenabouts.plans.accuracy import labelled_tallies
+from whenabouts.plans.shared import labelled_tallies
 from whenabouts.settings import DEFAULTS
 from whenabouts.sources.scratch import materialize
 from whenabouts.sources.tables import read_dump, read_triples

@@ -28,6 +28,12 @@ FINISHED = "_FINISHED-"
 SHARD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
+def _finished(fs: FileSystem, folders: str) -> list[tuple[str, int]]:
+    """The finished ones among the folders that match a pattern, in order, with their run numbers."""
+    markers = (path.rpartition(f"/{FINISHED}") for path in fs.glob(f"{folders}/{FINISHED}*"))
+    return [(folder, int(run_no)) for folder, _, run_no in markers]
+
+
 class ShardedStore:
     """One folder ``shard=<name>`` per shard, each finished and replaced on its own.
 
@@ -48,11 +54,12 @@ class ShardedStore:
 
     def finished(self) -> dict[str, int]:
         """The finished shards, each with the number of the run that wrote it."""
-        markers = (path.split("/")[-2:] for path in self._fs.glob(f"{self.folder('*')}/{FINISHED}*"))
-        return {folder.removeprefix("shard="): int(marker.removeprefix(FINISHED)) for folder, marker in markers}
+        return {folder.rpartition("=")[2]: run_no for folder, run_no in _finished(self._fs, self.folder("*"))}
 
     def last_run(self) -> int:
-        return max(self.finished().values(), default=0)
+        """The number of the run that last wrote to the store, or 0 if none has."""
+        marked = _finished(self._fs, self.folder("*")) or _finished(self._fs, self.root)
+        return max((run_no for _, run_no in marked), default=0)
 
     def read(self) -> DataFrame:
         """All finished shards as one table. A filter on ``shard`` skips the other folders."""
@@ -83,7 +90,10 @@ class ShardedStore:
         if bad := [shard for shard in shards if not SHARD_NAME.fullmatch(shard)]:
             raise ValueError(f"not usable as folder names: {bad}")
         pending = sorted(set(shards) - set(self.finished() if resume else ()))
-        run_no = run_no or self.last_run() + 1
+        last_run = self.last_run()
+        run_no = run_no or last_run + 1
+        if not pending and not last_run:
+            self._fs.touch(f"{self.root}/{FINISHED}{run_no}")
         step = shards_per_job or len(pending) or 1
         for start in range(0, len(pending), step):
             group = pending[start : start + step]
@@ -151,9 +161,8 @@ class VersionedTable:
     def live_versions(self) -> list[Version]:
         """The finished folders that make up the table now, oldest first. Older ones can be expired."""
         live: list[Version] = []
-        for path in self._fs.glob(f"{self.root}/v[0-9]*/{FINISHED}*"):
-            folder, _, marker = path.rpartition("/")
-            version = Version(folder, folder.endswith("-full"), int(marker.removeprefix(FINISHED)))
+        for folder, run_no in _finished(self._fs, f"{self.root}/v[0-9]*"):
+            version = Version(folder, folder.endswith("-full"), run_no)
             live = [version] if version.is_full else [*live, version]
         return live
 

@@ -30,7 +30,7 @@ TITLES = [
     "%FF",
     "Category:Wars",
 ]
-ESCAPED_NAMES = ["Caf%C3%A9", "Caf%c3%a9", "a+b%20c", "50%_off", "50%25_off", "%FF", "%EF%BF%BD", "Page%201", "Page%2", "%48ot"]
+ESCAPED_NAMES = "Caf%C3%A9 Caf%c3%a9 a+b%20c 50%_off 50%25_off %FF %EF%BF%BD Page%201 Page%2 %48ot".split()
 NUMBERS = ["1", "3", "4", "14", "44", "45", "1648", "1900", "1902", "1905", "1910", "1945", "2000", "07", "0"]
 HUGE_NUMBERS = ["9" * 15, "1" + "0" * 15, "8" * 25]
 DATE_FORMS = [
@@ -177,8 +177,9 @@ def _chunk_rows(rng: random.Random) -> list[tuple]:
 
 
 def _triple_rows(rng: random.Random) -> list[tuple]:
-    names = [*(title.replace(" ", "_") for title in TITLES), *ESCAPED_NAMES, "Hop_0", "Hop_11", "Ping", "Step_2", "X_1900-01-01"]
-    dates = ["1900-01-01", "1905-99-99", "1910-01-01", "1945-05-08", "-0044-03-15", "-0000-01-01", "0004-01-01", "12345-01-01"]
+    names = [title.replace(" ", "_") for title in TITLES]
+    names += [*ESCAPED_NAMES, "Hop_0", "Hop_11", "Ping", "Step_2", "X_1900-01-01"]
+    dates = "1900-01-01 1905-99-99 1910-01-01 1945-05-08 -0044-03-15 -0000-01-01 0004-01-01 12345-01-01".split()
     lines = [date_triple(rng.choice(names), rng.choice([*dates, "unknown", "1945-5-8"])) for _ in range(250)]
     lines += [None, "", " ", f'_:blank {DEFAULTS.date_predicate} "1945-05-08" .', f"# {date_triple('Hot', dates[0])}"]
     return [(rng.choice(["odd", "007"]), line) for line in lines]

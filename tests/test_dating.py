@@ -59,10 +59,12 @@ def test_periods_and_decades(spark):
         ([], "AD", (None, None, None)),
         ([10**15], "AD", (None, None, None)),
     ]
-    tallies = tallies_of(spark, [case[0] for case in cases]).withColumn("era", F.lit([case[1] for case in cases])[F.col("id")])
-    dated = dating.with_period(dating.with_peak(tallies, 5), 5).select("period_start", "period_end", decade_of("centre"))
+    year_lists, eras, expected = map(list, zip(*cases, strict=True))
+    tallies = tallies_of(spark, year_lists).withColumn("era", F.lit(eras)[F.col("id")])
 
-    assert list(map(tuple, dated.collect())) == [case[2] for case in cases]
+    dated = dating.with_period(dating.with_peak(tallies, 5), 5)
+
+    assert dated.select("period_start", "period_end", decade_of("centre")).collect() == expected
 
 
 def test_the_sum_of_many_huge_tied_years_does_not_overflow(spark):
@@ -105,7 +107,7 @@ def test_a_year_without_a_mention_never_has_the_top_score(radius):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(1, 60), min_size=1, max_size=20), min_size=10, max_size=30), st.integers(1, 10**12))
+@given(st.lists(st.lists(st.integers(1, 60), min_size=1), min_size=10), st.integers(1, 10**12))
 def test_shifting_and_reordering_the_years_only_shifts_the_period(spark, year_lists, shift):
     moved = [[year + shift for year in reversed(years)] for years in year_lists]
     centres = [row.centre for row in dating.date_tallies(tallies_of(spark, year_lists + moved)).collect()]

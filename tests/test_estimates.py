@@ -87,7 +87,9 @@ def test_the_sample_by_century_has_exact_sizes_and_follows_its_seed(spark, sampl
     articles = sample.rows("dated_articles", "article_id, century, title, centre - 5, centre + 5")
     sizes = Counter(article[1] for article in articles)
 
-    drawn, again, other = (timeline.review_sample_by_century(spark, sample.data_dir, seed=seed).collect() for seed in (0, 0, 1))
+    drawn, again, other = (
+        timeline.review_sample_by_century(spark, sample.data_dir, seed=seed).collect() for seed in (0, 0, 1)
+    )
 
     assert bag(row[:5] for row in drawn) <= bag(articles)
     assert Counter(row.century for row in drawn) == {century: min(size, 20) for century, size in sizes.items()}

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import TITLE, bag, dump_of, table
 from whenabouts.learning import confidence
 from whenabouts.learning.centuries import fit_century_model
+from whenabouts.learning.neighbours import nearest_timelines
 from whenabouts.learning.topics import topic_weights
+from whenabouts.operators.dating import voted_articles
 from whenabouts.operators.truth import count_truth
 from whenabouts.plans import learning
 from whenabouts.sources.tables import read_dump, read_triples
@@ -63,7 +65,8 @@ def test_hit_probability_on_held_out_titles(spark, sample):
 
 
 def test_held_out_labels_change_the_report_but_no_prediction(spark, odd, tmp_path):
-    articles = confidence.describe_articles(read_dump(spark, odd.data_dir), count_truth(read_triples(spark, odd.data_dir)))
+    truth = count_truth(read_triples(spark, odd.data_dir))
+    articles = confidence.describe_articles(read_dump(spark, odd.data_dir), truth)
     flipped = articles.withColumn("is_bc", F.col("is_bc") != F.col("held_out"))
 
     scores = [
@@ -89,7 +92,8 @@ def test_century_from_words_beats_the_commonest_century(spark, sample):
     commonest = trained_on.most_common(1)[0][0]
     tested = [row for row in result if row.article_id in truth and row.held_out]
     assert {row.predicted_century for row in result} <= set(trained_on)
-    assert np.mean([(row.predicted_century == row.truth_century) - (commonest == row.truth_century) for row in tested]) >= 0.05
+    accuracy = np.mean([row.truth_century == row.predicted_century for row in tested])
+    assert accuracy >= np.mean([row.truth_century == commonest for row in tested]) + 0.05
 
 
 def test_century_of_articles_without_words_and_with_held_out_words(spark, tmp_path):
@@ -132,8 +136,12 @@ def test_pattern_weights_score_what_they_claim_and_beat_the_simple_ones(spark, o
     assert result[0].train_correct >= max(hits(equal)[0], *(hits(equal | {no: 1})[0] for no in weights))
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_similar_timelines_against_all_pairs(spark, request, tables):
+def from_reach_one(spark, data_dir):
+    return nearest_timelines(voted_articles(read_dump(spark, data_dir)), radius=5, reach=1)
+
+
+@pytest.mark.parametrize(("tables", "search"), [("sample", learning.similar_timelines), ("odd", from_reach_one)])
+def test_similar_timelines_against_all_pairs(spark, request, tables, search):
     definitions = request.getfixturevalue(tables)
     number, timelines = matrix_of(definitions.rows("score_years"))
     timelines /= np.linalg.norm(timelines, axis=1, keepdims=True)
@@ -141,7 +149,7 @@ def test_similar_timelines_against_all_pairs(spark, request, tables):
     np.fill_diagonal(cosines, 0)
 
     found = defaultdict(list)
-    for row in learning.similar_timelines(spark, definitions.data_dir).collect():
+    for row in search(spark, definitions.data_dir).collect():
         found[number[row.article_id]].append((row.place, number[row.neighbour_id], row.similarity))
 
     sums = np.zeros(len(number))
@@ -155,12 +163,14 @@ def test_similar_timelines_against_all_pairs(spark, request, tables):
 
 
 def test_clusters_are_settled_and_no_worse_than_grouping_by_leading_century(spark, odd):
-    number, counts = matrix_of([(article, year // 100, 1) for article, year in odd.rows("usable_mentions", "article_id, signed_year")])
+    mentions = odd.rows("usable_mentions", "article_id, signed_year")
+    number, counts = matrix_of([(article_id, year // 100, 1) for article_id, year in mentions])
     shares = counts / counts.sum(axis=1, keepdims=True)
 
     def distances_to_means(groups):
         ids, own = np.unique(groups, return_inverse=True)
-        distances = np.stack([((shares - shares[groups == group].mean(axis=0)) ** 2).sum(axis=1) for group in ids], axis=1)
+        means = [shares[groups == group].mean(axis=0) for group in ids]
+        distances = np.stack([((shares - mean) ** 2).sum(axis=1) for mean in means], axis=1)
         return distances[np.arange(len(shares)), own], distances.min(axis=1)
 
     result = sorted(learning.cluster_timelines(spark, odd.data_dir).collect())
@@ -179,7 +189,7 @@ def test_clusters_are_settled_and_no_worse_than_grouping_by_leading_century(spar
 
 def test_topics_separate_two_subjects_and_follow_their_centuries(spark):
     subjects = {1200: "abbey knight crusade", 1900: "tank radio airfield"}
-    articles = [(f"{TITLE} Page {no}", f"{words}, circa {year}") for year, words in subjects.items() for no in range(15)]
+    articles = [(f"{TITLE} Page", f"{words}, circa {year}") for year, words in subjects.items()] * 15
     dump = dump_of(spark, {"s": [line for article in articles for line in article]})
 
     result = topic_weights(dump, topics=2).collect()

@@ -44,7 +44,9 @@ CASES = {
 def found(spark):
     lines = table(spark, [(line,) for line in CASES], "line string").withColumn("found", find_mentions("line"))
     ordered = lines.withColumn("mentions", in_pattern_order("found")["mention"])
-    read = ordered.withColumns({"years": F.transform("mentions", mention_year), "bc": F.transform("mentions", is_bc_mention)})
+    read = ordered.withColumns(
+        {"years": F.transform("mentions", mention_year), "bc": F.transform("mentions", is_bc_mention)}
+    )
     return {row.line: row for row in read.collect()}
 
 

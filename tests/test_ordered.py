@@ -21,9 +21,8 @@ def test_looking_back_equals_one_window_over_the_whole_group(spark):
     values = table(spark, rows, "key string, block int, at int, value int")
     earlier = "OVER (PARTITION BY key ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    result = look_back(
-        values, by=["key"], blocks=["block"], order=["at"], totals={"total": values.value}, latest={"last": values.value}
-    )
+    wanted = {"totals": {"total": F.col("value")}, "latest": {"last": F.col("value")}}
+    result = look_back(values, by=["key"], blocks=["block"], order=["at"], **wanted)
 
     assert bag(result.select("at", "total", "last")) == bag(
         values.selectExpr("at", f"coalesce(sum(value) {earlier}, 0)", f"last(value, true) {earlier}")

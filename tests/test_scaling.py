@@ -34,7 +34,7 @@ def test_dating_shuffles_no_text(spark, odd_dir):
 
 
 def test_filters_and_projections_reach_the_scan(spark, odd_dir):
-    assert "In(shard, [007,odd])" in physical_plan(articles.clean_articles(spark, odd_dir, ["007", "odd"]))
+    assert "In(shard, [007,odd])" in physical_plan(articles.clean_articles(spark, odd_dir, shards=["007", "odd"]))
 
     plan = physical_plan(steps.group_truth_years(spark, odd_dir))
     assert "StringContains(line" in plan and "ReadSchema: struct<line:string>" in plan

@@ -20,7 +20,7 @@ CASES = {
     "unreadable-line-is-a-line": ([A, None, "b", None, "== References =="], [[A, "", "b"]]),
     "title-line-stays": ([A, "==References=", B, "b"], [[A], [B, "b"]]),
     "first-heading-counts": ([A, "a", "b", "=References=", "c", "d", "=References="], [[A, "a"]]),
-    "other-headings": ([A, "== references ==", "== External links =="], [[A, "== references ==", "== External links =="]]),
+    "other-headings": ([A, "=references=", "=External links="], [[A, "=references=", "=External links="]]),
     "heading-in-preamble": (["== References ==", A, "a"], [[A, "a"]]),
     "redirect": ([A, "a", "see #REDIRECT"], []),
     "lower-case-redirect": ([A, "#redirect"], [[A, "#redirect"]]),
@@ -50,10 +50,12 @@ def test_the_marker_is_literal_text(spark):
 def test_order_and_partitioning_of_the_rows_do_not_matter(spark, odd):
     shuffled = read_dump(spark, odd.data_dir).repartition(7).sortWithinPartitions(F.desc("line"))
 
-    assert bag(dated_articles(shuffled).select("article_id", "centre")) == bag(odd.rows("dated_articles", "article_id, centre"))
+    centres = dated_articles(shuffled).select("article_id", "centre")
+
+    assert bag(centres) == bag(odd.rows("dated_articles", "article_id, centre"))
 
 
 def test_chosen_shards_give_what_they_give_among_all(spark, odd):
     expected = odd["clean_articles"].filter("shard IN ('007', 'odd')").fetchall()
 
-    assert bag(clean_articles(spark, odd.data_dir, ["007", "odd"])) == bag(expected)
+    assert bag(clean_articles(spark, odd.data_dir, shards=["007", "odd"])) == bag(expected)

@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import TITLE, bag, date_triple, table, triples_of
+from whenabouts import cli
 from whenabouts.jobs.truth import read_truth_years, store_truth, truth_store
 from whenabouts.sources import schemas
 from whenabouts.sources.stores import VersionedTable
+from whenabouts.sources.tables import read_dump
 from whenabouts.streaming import exports
 from whenabouts.streaming.arrivals import catch_up, read_arrivals
 from whenabouts.streaming.dump import LiveDecades, blocks_to_redo
+from whenabouts.streaming.replay import replay
 from whenabouts.streaming.truth import follow_truth
 
 RECENT = (1, datetime(2017, 3, 20, 23, 59, tzinfo=UTC), f"{TITLE} War\nin 1945\n{TITLE} War\nin 1944")
@@ -83,7 +86,8 @@ def test_late_lines_split_articles_and_turn_them_into_redirects(spark, tmp_path)
     decades = LiveDecades(spark, str(tmp_path))
 
     def decades_after(*lines):
-        decades.add_lines(table(spark, [(line_id, "s", file, text) for file, line_id, text in lines], schemas.DUMP_LINES))
+        rows = [(line_id, "s", file, text) for file, line_id, text in lines]
+        decades.add_lines(table(spark, rows, schemas.DUMP_LINES))
         return dict(decades.read().select("title", "decade").collect())
 
     assert decades_after(
@@ -102,6 +106,24 @@ def test_late_lines_split_articles_and_turn_them_into_redirects(spark, tmp_path)
     assert decades_after(("g", 7, "#REDIRECT"), ("d", 0, "== References ==")) == {"First in 1100": 1100, "Second": 1500}
 
 
+def test_lines_scattered_over_the_batches_give_the_batch_result(spark, odd, tmp_path):
+    decades = LiveDecades(spark, str(tmp_path))
+
+    replay(read_dump(spark, odd.data_dir), "line_id", decades.follow)
+
+    assert bag(decades.read()) == bag(odd.rows("stream_article_decades"))
+
+
+def test_following_a_folder_from_the_command_line(spark, tmp_path):
+    table(spark, [RECENT, WEEKS_LATE], schemas.DUMP_CHUNKS).repartition(2).write.parquet(f"{tmp_path}/in")
+
+    folders = ["--inbox", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    cli.main(["follow", "--stream", "profiles", *folders, "--files-per-batch", "1", "--once"])
+
+    profiles = exports.profile_table(spark, f"{tmp_path}/out").read()
+    assert bag(profiles.select("title", "chunk_id", "record_no", "top_year")) == bag([("War", 1, 2, 1944)])
+
+
 def test_only_the_blocks_around_a_change_are_read_again(spark):
     has_title = [True, True, False, True, False, True, False, True]
     blocks = table(

@@ -34,7 +34,8 @@ def test_articles_run_across_files_and_splits_but_not_across_shards(spark, tmp_p
         "part00/3": ["== References ==", *["in 2016"] * 200, f"{TITLE} Last"],
         "part01/1": ["in 1066", f"{TITLE} Rome", "44 BC it was"],
     }
-    root = write_files(tmp_path / "dump", {name.replace("/", "-" if flat else "/"): text for name, text in files.items()})
+    separator = "-" if flat else "/"
+    root = write_files(tmp_path / "dump", {name.replace("/", separator): text for name, text in files.items()})
 
     with session_options(spark, TINY_SPLITS):
         export = export_decades(TextDump(spark, root, flat), str(tmp_path / "out"), ["part00", "part01"])

@@ -18,11 +18,16 @@ from whenabouts.jobs.periods import store_periods
 from whenabouts.jobs.run_all import JOBS, run_jobs
 from whenabouts.jobs.truth import store_truth, truth_store
 from whenabouts.jobs.year_index import store_year_index
+from whenabouts.plans.catalog import find_queries
 from whenabouts.settings import ALL_MONTHS, DEFAULTS, Settings
 from whenabouts.sources import schemas
 from whenabouts.sources.stores import ShardedStore, VersionedTable
 from whenabouts.sources.tables import list_shards, only_shards, read_table
 from whenabouts.sources.text_files import TextDump, matching_shards, read_triple_files
+from whenabouts.streaming import exports
+from whenabouts.streaming.arrivals import catch_up, read_arrivals
+from whenabouts.streaming.dump import LiveDecades
+from whenabouts.streaming.truth import follow_truth
 
 Store = TypeVar("Store", ShardedStore, VersionedTable)
 
@@ -66,13 +71,14 @@ class Run:
 
     def labelled(self) -> None:
         """Store the clean articles that have true years, by shard."""
-        truth = _written(truth_store(self.spark, self.options.truth))
+        truth = self._truth()
         dump, shards = self._dump()
         store_labelled(dump, truth, self.options.output, shards, self.settings, **self._how())
 
     def evaluate(self) -> None:
         """Append the accuracy on the labelled articles to a report; show it and the BC misses."""
-        report = evaluate(_written(labelled_store(self.spark, self.options.labelled)), self.options.output, self.settings)
+        labelled = _written(labelled_store(self.spark, self.options.labelled))
+        report = evaluate(labelled, self.options.output, self.settings)
         report.misses(self.settings.bc_ratio_pct).read().show(100, truncate=60)
         report.read().where(f"ratio_pct = {self.settings.bc_ratio_pct}").orderBy("entry_no", ascending=False).show()
 
@@ -83,9 +89,9 @@ class Run:
 
     def audit(self) -> None:
         """Validate the dump and the triples; store the figures and the offending lines."""
-        output = self.options.output
-        audit_dump(self._dump()[0], f"{output}/suspect_lines", self.settings).write.parquet(f"{output}/dump_files")
-        audit_triple_files(self._triples(), f"{output}/quarantine", self.settings).write.parquet(f"{output}/triple_files")
+        output, settings = self.options.output, self.settings
+        audit_dump(self._dump()[0], f"{output}/suspect_lines", settings).write.parquet(f"{output}/dump_files")
+        audit_triple_files(self._triples(), f"{output}/quarantine", settings).write.parquet(f"{output}/triple_files")
 
     def index(self) -> None:
         """Store the index from years to the articles that mention them."""
@@ -98,22 +104,51 @@ class Run:
             table = start_from_dump(self._dump()[0], self.options.output, self.settings)
         merge_chunks(table, read_table(self.spark, self.options.chunks, schemas.DUMP_CHUNKS), self.settings)
 
+    def follow(self) -> None:
+        """Keep a table current from Parquet files that arrive in a folder."""
+        spark, output, settings = self.spark, self.options.output, self.settings
+        arrivals = read_arrivals(spark, self.options.inbox, STREAMS[self.options.stream], self.options.files_per_batch)
+        match self.options.stream:
+            case "decades":
+                writer = LiveDecades(spark, output, settings).follow(arrivals)
+            case "truth":
+                writer = follow_truth(arrivals, truth_store(spark, output), settings)
+            case "profiles":
+                writer = exports.follow_profiles(arrivals, exports.profile_table(spark, output), settings)
+            case "daily-decades":
+                writer = exports.follow_daily_decades(arrivals, exports.daily_decade_table(spark, output), settings)
+            case _:
+                table = exports.daily_accuracy_table(spark, output)
+                writer = exports.follow_daily_accuracy(arrivals, self._truth(), table, settings)
+        if self.options.once:
+            catch_up(writer)
+        else:
+            writer.trigger(processingTime="1 minute").start().awaitTermination()
+
+    def query(self) -> None:
+        """Run a ready-made query on a folder of Parquet tables and write its rows as Parquet."""
+        result = find_queries()[self.options.name](self.spark, self.options.tables, self.settings)
+        result.write.parquet(self.options.output)
+
     def _text_dump(self) -> TextDump:
-        return TextDump(self.spark, self._dump_path(), flat=self.options.layout == "flat")
+        return TextDump(self.spark, self._needed("dump"), flat=self.options.layout == "flat")
 
     def _dump(self) -> tuple[DataFrame, list[str]]:
         if self.options.layout == "parquet":
-            table = read_table(self.spark, self._dump_path(), schemas.DUMP_LINES)
+            table = read_table(self.spark, self._needed("dump"), schemas.DUMP_LINES)
             shards = matching_shards(list_shards(table), self.options.shards)
             return only_shards(table, shards), shards
         files = self._text_dump()
         shards = files.shards(self.options.shards)
         return files.as_table(shards), shards
 
-    def _dump_path(self) -> str:
-        if not self.options.dump:
-            raise SystemExit("this run needs --dump")
-        return self.options.dump
+    def _truth(self) -> VersionedTable:
+        return _written(truth_store(self.spark, self._needed("truth")))
+
+    def _needed(self, option: str) -> str:
+        if not getattr(self.options, option):
+            raise SystemExit(f"this run needs --{option}")
+        return getattr(self.options, option)
 
     def _triples(self) -> DataFrame:
         if self.options.layout == "parquet":
@@ -131,6 +166,13 @@ def _written(store: Store) -> Store:
     return store
 
 
+STREAMS = {
+    "decades": schemas.DUMP_LINES,
+    "truth": schemas.TRIPLES,
+    "profiles": schemas.DUMP_CHUNKS,
+    "daily-decades": schemas.DUMP_CHUNKS,
+    "daily-accuracy": schemas.DUMP_CHUNKS,
+}
 OPTIONS: dict[str, dict] = {
     "dump": {"help": "folder of the dump's text files, or its Parquet table"},
     "shards": {"nargs": "+", "default": ["*"], "help": "name patterns, or file name prefixes if flat; default: all"},
@@ -139,9 +181,15 @@ OPTIONS: dict[str, dict] = {
     "triples": {"required": True, "help": "pattern of the triple files, or their Parquet table"},
     "chunks": {"required": True, "help": "Parquet table of exported chunks"},
     "mentions": {"help": "location of a mention store"},
-    "truth": {"required": True, "help": "location of the truth store"},
+    "truth": {"help": "location of the truth store"},
     "labelled": {"required": True, "help": "location of the labelled store"},
     "jobs": {"nargs": "+", "choices": JOBS, "default": JOBS, "help": "outputs to build; default: all"},
+    "stream": {"required": True, "choices": STREAMS, "help": "the table to keep current"},
+    "inbox": {"required": True, "help": "folder in which the files arrive"},
+    "files-per-batch": {"type": int, "help": "read at most this many files at a time"},
+    "once": {"action": "store_true", "help": "stop after the files that are there now"},
+    "name": {"required": True, "choices": find_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "tables": {"required": True, "help": "folder of dump_lines.parquet and the other input tables"},
 }
 BY_SHARD = ("dump", "shards", "resume", "shards-per-job")
 COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
@@ -155,6 +203,8 @@ COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
     Run.audit: ("dump", "shards", "triples"),
     Run.index: ("dump", "shards"),
     Run.merge: ("dump", "shards", "chunks"),
+    Run.follow: ("stream", "inbox", "truth", "files-per-batch", "once"),
+    Run.query: ("name", "tables"),
 }
 
 

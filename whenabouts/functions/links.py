@@ -43,13 +43,16 @@ def has_bracket(line: Column) -> Column:
     return line.contains("[") | line.contains("]")
 
 
+def closes_link(line: Column) -> Column:
+    """Whether the line's first brackets would close a link that is open above it."""
+    return line.contains("]]") & line.rlike(LINK_END_AT_START)
+
+
 def link_opening(line: Column) -> Column:
     """The start of a link that is still open at the end of the line, or null."""
-    is_open = line.contains("[[") & line.rlike(OPEN_LINK_AT_END)
-    return F.when(is_open, F.substring_index(line, "[", -1))
+    return F.when(line.rlike(OPEN_LINK_AT_END), F.substring_index(line, "[", -1))
 
 
 def link_continuation(line: Column) -> Column:
     """What a line adds to a link left open above it, or null if the line would break that link."""
-    continues = ~has_bracket(line) | line.rlike(LINK_END_AT_START)
-    return F.when(continues, F.substring_index(line, "]", 1))
+    return F.when(~has_bracket(line) | closes_link(line), F.substring_index(line, "]", 1))

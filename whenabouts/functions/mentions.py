@@ -91,9 +91,10 @@ def _take_in_turn(line: Column, patterns: list[str]) -> Column:
         return F.struct(rest.alias("rest"), found.alias("found"))
 
     def take(state: Column, pattern: Column) -> Column:
-        return let(
+        taken = let(
             F.regexp_extract_all(state["rest"], pattern, 0),
             lambda matches: state_of(mask_mentions(state["rest"], matches), F.concat(state["found"], matches)),
         )
+        return F.when(state["rest"].rlike(HAS_NUMBER), taken).otherwise(state)
 
     return F.aggregate(F.lit(patterns), state_of(line, F.array().cast("array<string>")), take)["found"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 # Numbers have no leading zero. There are no word boundaries anywhere: "Berlin 1936" is a mention.
 NUMBER = "[1-9][0-9]*"
@@ -57,15 +57,23 @@ def single_pass_pattern(patterns: Sequence[str], months: Sequence[str]) -> str:
     """
     any_form = "|".join(patterns)
     runs_on = f"[0-9]* (?:BC|AD|CE|{_any_month(months)})|AD |[fF]rom |throughout "
-    longest_lead = max(len(" throughout "), *(len(month) + 1 for month in months))
-    could_start = f"(?=[ 1-9iIcsS{_initials(months)}])(?=[^1-9]{{0,{longest_lead}}}+[1-9])"
-    return f"{could_start}(?={any_form})(?:(?>{any_form})(?!{runs_on}))?"
+    return f"{_likely_start(months)}(?={any_form})(?:(?>{any_form})(?!{runs_on}))?"
+
+
+def _likely_start(months: Sequence[str]) -> str:
+    """A cheap test of three characters that spares Java from trying every form at every place.
+
+    It must let the opening of every date form through, so a new form has to be added here too.
+    """
+    openings = ["11 ", "1 BC", "1 AD", "1 CE", " AD", "in ", "In ", " from", " From", " throughout"]
+    openings += ["circa", "since", "Since", *(f"1 {month}" for month in months), *(f"{month} 1" for month in months)]
+    classes = (_any_of(f"0123456789{''.join(opening[at] for opening in openings)}") for at in range(3))
+    return f"(?={''.join(classes)})"
 
 
 def _any_month(months: Sequence[str]) -> str:
-    """The look-ahead spares Java from trying every name at every character."""
-    return f"(?=[{_initials(months)}])(?:{'|'.join(months)})"
+    return f"(?={_any_of(month[0] for month in months)})(?:{'|'.join(months)})"
 
 
-def _initials(months: Sequence[str]) -> str:
-    return "".join(sorted({month[0] for month in months}))
+def _any_of(characters: Iterable[str]) -> str:
+    return f"[{''.join(sorted(set(characters)))}]"

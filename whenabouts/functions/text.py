@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from whenabouts.functions.arrays import let
 from whenabouts.settings import Settings
 
 # Unicode white space, plus the four ASCII separators U+001C to U+001F.
@@ -18,6 +19,8 @@ WHITE_SPACE = (
 REFERENCES_HEADING = r"^ *=+ *References *=+ *\z"
 REDIRECT_TAG = "#REDIRECT"
 
+FOLDS = 5
+
 
 def strip(text: Column) -> Column:
     """Remove white space of any script from both ends; ``trim`` removes plain spaces only."""
@@ -38,6 +41,17 @@ def is_references_heading(line: Column) -> Column:
     return line.contains("References") & line.rlike(REFERENCES_HEADING)
 
 
+def above_references(lines: Column) -> Column:
+    """Cut an array of lines one line above its first References heading. The first always stays."""
+
+    def cut(all_lines: Column) -> Column:
+        heading_no = F.array_position(F.transform(all_lines, is_references_heading), True).cast("int")
+        kept = let(heading_no, lambda no: F.when(no > 0, F.greatest(no - 2, F.lit(1))).otherwise(F.size(all_lines)))
+        return F.slice(all_lines, 1, kept)
+
+    return let(lines, cut)
+
+
 def has_redirect_tag(line: Column) -> Column:
     return line.contains(REDIRECT_TAG)
 
@@ -60,6 +74,6 @@ def letter_runs(line: Column | str, settings: Settings) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
 
 
-def title_fold(title: Column | str, folds: int) -> Column:
+def title_fold(title: Column | str) -> Column:
     """A stable fold number from 0, the same for all articles that share a title."""
-    return F.pmod(F.crc32(F.encode(title, "UTF-8")), F.lit(folds)).cast("int")
+    return F.pmod(F.crc32(F.encode(title, "UTF-8")), F.lit(FOLDS)).cast("int")

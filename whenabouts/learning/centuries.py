@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.years import century_of
 from whenabouts.learning.holdout import with_holdout
-from whenabouts.operators.segment import article_headers, kept_lines
+from whenabouts.operators.segment import clean_headers, kept_lines
 from whenabouts.operators.truth import join_truth
 from whenabouts.operators.words import count_words
 from whenabouts.partitioning import skewed_join
@@ -31,7 +31,7 @@ def fit_century_model(dump: DataFrame, truth_counts: DataFrame, root: str, setti
     """Store the model and its held-out accuracy under ``root``, and score all clean articles."""
     lines = materialize(kept_lines(dump, settings, line=F.col("line")))
     words = materialize(count_words(lines, settings))
-    labelled = with_holdout(join_truth(article_headers(lines).where("NOT is_redirect"), truth_counts, "left"))
+    labelled = with_holdout(join_truth(clean_headers(lines), truth_counts, "left"))
     articles = materialize(
         labelled.select("article_id", "held_out", century_of(F.array_min("truth.year")).alias("truth_century"))
     )
@@ -84,15 +84,15 @@ def _store_model(training: DataFrame, words: DataFrame, root: str) -> None:
         "century", "ln(count) AS prior", f"-log1p(coalesce(century_words, 0) / {SMOOTHING_WORDS}) AS cost_per_word"
     ).write.parquet(f"{root}/model/centuries")
 
-    (
+    lifts = (
         skewed_join(uses, sizes, "century")
-        .withColumns({"word_uses": F.expr("sum(n) OVER (PARTITION BY word)"), "all_words": uses.agg(F.sum("n")).scalar()})
+        .withColumn("word_uses", F.expr("sum(n) OVER (PARTITION BY word)"))
+        .withColumn("all_words", uses.agg(F.sum("n")).scalar())
         .withColumn("lift", F.expr(f"log1p(n / word_uses * all_words / {SMOOTHING_WORDS})"))
         .groupBy("word")
         .agg(
             F.expr("collect_list(struct(century, lift)) AS lifts"),
             F.expr("sum(n / word_uses * ln(n / word_uses * all_words / century_words)) AS divergence"),
         )
-        .where(F.col("divergence") >= MIN_DIVERGENCE)
-        .write.parquet(f"{root}/model/words")
     )
+    lifts.where(F.col("divergence") >= MIN_DIVERGENCE).write.parquet(f"{root}/model/words")

@@ -7,7 +7,7 @@ commonest leading centuries, which needs no seed, and every later step only tigh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.functions.years import century_of
@@ -45,7 +45,7 @@ def _century_shares(tallies: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"))
         .groupBy("article_id", "shard")
         .agg(F.expr("sum(n) AS total"), F.expr("sort_array(collect_list(struct(century, n))) AS counts"))
-        .selectExpr("article_id", "transform(counts, c -> struct(c.century AS century, c.n / total AS share)) AS shares")
+        .selectExpr("article_id", "transform(counts, c -> struct(c.century, c.n / total AS share)) AS shares")
     )
 
 
@@ -63,16 +63,22 @@ def _with_distances(assigned: DataFrame, groups: int) -> DataFrame:
     ids = range(groups)
     entries = assigned.select("shape_id", "articles", "cluster_id", F.inline("shares"))
     # Shares add up to 1, so a group's mass over all centuries is its size, and mass / size its mean.
+    masses = [F.expr(f"sum(IF(cluster_id = {group}, articles * share, 0)) AS mass_{group}") for group in ids]
     mass, totals = materialize_measured(
-        entries.groupBy("century").agg(*(F.expr(f"sum(IF(cluster_id = {g}, articles * share, 0)) AS mass_{g}") for g in ids)),
-        sizes=F.array([F.sum(f"mass_{g}") for g in ids]),
-        squares=F.array([F.expr(f"sum(mass_{g} * mass_{g})") for g in ids]),
+        entries.groupBy("century").agg(*masses),
+        sizes=F.array([F.sum(f"mass_{group}") for group in ids]),
+        squares=F.array([F.expr(f"sum(mass_{group} * mass_{group})") for group in ids]),
     )
-    distances = [
-        f"greatest(sum(share * (share - 2 * mass_{g} / {size!r}D)) + {square / size**2!r}D, 0)" if size else "double(NULL)"
-        for g, size, square in zip(ids, totals["sizes"], totals["squares"], strict=True)
-    ]
-    to_means = skewed_join(entries, mass, "century").groupBy("shape_id").agg(F.expr(f"array({', '.join(distances)}) AS to_means"))
+
+    def distance_to(group: int) -> Column:
+        """|x - mean|² as |x|² - 2 x·mean + |mean|², which needs only the shape's own centuries."""
+        size, square = totals["sizes"][group], totals["squares"][group]
+        if not size:
+            return F.lit(None).cast("double")
+        return F.expr(f"greatest(sum(share * (share - 2 * mass_{group} / {size!r}D)) + {square / size**2!r}D, 0)")
+
+    by_shape = skewed_join(entries, mass, "century").groupBy("shape_id")
+    to_means = by_shape.agg(F.array([distance_to(group) for group in ids]).alias("to_means"))
     return assigned.join(to_means, "shape_id").selectExpr(
         *assigned.columns,
         "to_means[cluster_id] AS distance",

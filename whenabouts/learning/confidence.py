@@ -54,7 +54,8 @@ def describe_articles(dump: DataFrame, truth_counts: DataFrame, settings: Settin
         "ad_words": F.when(line.contains("AD") | line.contains("CE"), F.regexp_count(line, F.lit(AD_WORD))),
     }
     lines = materialize(mention_lines(dump, settings, **era_words))
-    word_counts = lines.groupBy("article_id", "shard").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in era_words))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in era_words]
+    word_counts = lines.groupBy("article_id", "shard").agg(*totals)
     articles = with_support(drop_undated(date_lines(lines, settings))).join(word_counts, ["article_id", "shard"])
     features = F.array([F.expr(f"CAST({feature} AS DOUBLE)") for feature in FEATURES])
     labelled = with_holdout(flag_hits(join_truth(articles.withColumn("features", features), truth_counts, "left")))

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 from whenabouts.functions.text import title_fold
 
-FOLDS = 5
-
 
 def with_holdout(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("held_out", title_fold("title", FOLDS) == 0)
+    return articles.withColumn("held_out", title_fold("title") == 0)

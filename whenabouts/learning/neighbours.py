@@ -1,13 +1,16 @@
 """For each article, others that dwell on the same years.
 
 An article's timeline is its score by year, and similarity is the cosine of two timelines. Comparing
-all articles that share a year would be quadratic in the busiest decade, so likely neighbours are
-found in two ways whose work is linear, and the exact cosine is then computed for those:
+all articles that share a year would be quadratic in the busiest decade. So likely neighbours are
+found in two ways whose work is linear, and the exact cosine is computed for those:
 
 * Articles are sorted by weighted min-hashes of their timelines, under several seeds. Those that end
-  up side by side tend to agree in all their heavy years.
-* Each article is tried against the few that are most concentrated on each year that it mentions.
-  That serves the thinly covered times, where nothing agrees well.
+  up near each other tend to agree in all their heavy years.
+* Each article is tried against those most concentrated on each year that it mentions. That serves
+  the thinly covered times, where nothing agrees well.
+
+How far both reach is not fixed. Some articles are searched exactly, against all others, and the
+reach doubles until the search does nearly as well for nearly all of them.
 """
 
 from __future__ import annotations
@@ -24,36 +27,81 @@ from whenabouts.sources.scratch import materialize
 
 ORDERINGS = 8
 HASHES_PER_ORDERING = 3
-SORTED_REACH = 3
-LEADERS_PER_YEAR = 3
+FIRST_REACH = 3
+
+# The search is good enough once this share of the audited articles get this share of their best sum.
+AUDITED_ARTICLES = 200
+GOOD_ARTICLES = 0.95
+GOOD_SUM = 0.9
 
 
-def nearest_timelines(tallies: DataFrame, radius: int, count: int = 5) -> DataFrame:
+def nearest_timelines(tallies: DataFrame, radius: int, count: int = 5, reach: int = FIRST_REACH) -> DataFrame:
     """``article_id, neighbour_id, place, similarity``. The choice is approximate, the values exact."""
-    years = shuffle_by(materialize(signed_years(tallies).selectExpr("article_id", "year", "double(n) AS n")), "article_id")
-    # An article's affinity for a year is the dot product of its timeline with that of one mention of
-    # the year. So a dot product of two timelines is a sum over just the mentions of either one.
-    affinities = materialize(score_years(years, ["article_id"], _overlaps(kernels(radius)["centre"])))
-    lengths = materialize(
-        years.join(affinities, ["article_id", "year"]).groupBy("article_id").agg(F.expr("sqrt(sum(n * score)) AS length"))
-    )
+    timelines = _Timelines(tallies, radius)
+
+    def best(cosines: DataFrame) -> DataFrame:
+        return top_per_group(cosines, "article_id", count, F.desc("similarity"), "neighbour_id")
+
+    def sums(neighbours: DataFrame, name: str) -> DataFrame:
+        return neighbours.groupBy("article_id").agg(F.sum("similarity").alias(name))
+
+    possible = materialize(sums(best(timelines.all_cosines_of_a_sample()), "possible"))
+    while True:
+        found = materialize(best(timelines.cosines_of_candidates(reach)))
+        audit = possible.join(sums(found, "found"), "article_id", "left")
+        good = audit.selectExpr(f"avg(IF(found >= {GOOD_SUM} * possible, 1, 0))").first()[0]
+        if good is None or good >= GOOD_ARTICLES:
+            return found.select("article_id", "neighbour_id", "place", "similarity")
+        reach *= 2
+
+
+class _Timelines:
+    """The timelines of all articles, as rows.
+
+    An article's *affinity* for a year is the dot product of its unit timeline with the timeline of
+    one mention of that year. A cosine is then a sum over just the mentions of the other article.
+    """
+
+    def __init__(self, tallies: DataFrame, radius: int) -> None:
+        years = materialize(signed_years(tallies).selectExpr("article_id", "year", "double(n) AS n"))
+        overlaps = _overlaps(kernels(radius)["centre"])
+        products = materialize(score_years(shuffle_by(years, "article_id"), ["article_id"], overlaps))
+        own_products = years.join(products, ["article_id", "year"])
+        self._lengths = materialize(own_products.groupBy("article_id").agg(F.expr("sqrt(sum(n * score)) AS length")))
+        self._affinities = products.join(self._lengths, "article_id").selectExpr(
+            "article_id", "year", "score / length AS affinity"
+        )
+        self._mentions = years.join(self._lengths, "article_id").selectExpr(
+            "article_id AS neighbour_id", "year", "n / length AS weight"
+        )
+        self._ranks = _ranks_by_min_hash(products)
+
+    def all_cosines_of_a_sample(self) -> DataFrame:
+        sample = self._lengths.orderBy(F.xxhash64("article_id")).limit(AUDITED_ARTICLES)
+        audited = materialize(self._affinities.join(sample, "article_id", "left_semi"))
+        return _sum_cosines(skewed_join(self._mentions, audited, "year"))
 
-    pairs = _sorted_neighbours(affinities).unionByName(_year_leaders(years, affinities, lengths)).distinct()
-    unit_years = years.join(lengths, "article_id").selectExpr("article_id AS neighbour_id", "year", "n / length AS weight")
-    cosines = (
-        skewed_join(skewed_join(pairs, unit_years, "neighbour_id"), affinities, ["article_id", "year"])
-        .groupBy("article_id", "neighbour_id")
-        .agg(F.expr("sum(weight * score) AS product"))
-        .join(lengths, "article_id")
-        .selectExpr(
-            "stack(2, article_id, neighbour_id, neighbour_id, article_id) AS (article_id, neighbour_id)",
-            "least(product / length, 1D) AS similarity",
+    def cosines_of_candidates(self, reach: int) -> DataFrame:
+        ahead = self._ranks.withColumn("rank", F.expr(f"explode(sequence(rank + 1, rank + {reach}))"))
+        nearby = ahead.join(self._ranks.withColumnRenamed("article_id", "other_id"), ["ordering", "rank"]).selectExpr(
+            "least(article_id, other_id) AS article_id", "greatest(article_id, other_id) AS neighbour_id"
+        )
+        leaders = top_per_group(self._affinities, "year", reach, F.desc("affinity"), "article_id")
+        pairs = nearby.unionByName(skewed_join(self._mentions, leaders, "year").select(nearby.columns)).distinct()
+        probes = skewed_join(pairs, self._mentions, "neighbour_id")
+        terms = skewed_join(probes, self._affinities, ["article_id", "year"])
+        both_ways = "stack(2, article_id, neighbour_id, neighbour_id, article_id) AS (article_id, neighbour_id)"
+        return (
+            _sum_cosines(terms)
+            .selectExpr(both_ways, "similarity")
+            .groupBy("article_id", "neighbour_id")
+            .agg(F.max("similarity").alias("similarity"))
         )
-        .groupBy("article_id", "neighbour_id")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best = top_per_group(cosines, "article_id", count, F.desc("similarity"), "neighbour_id")
-    return best.select("article_id", "neighbour_id", "place", "similarity")
+
+
+def _sum_cosines(terms: DataFrame) -> DataFrame:
+    pairs = terms.where("article_id != neighbour_id").groupBy("article_id", "neighbour_id")
+    return pairs.agg(F.expr("least(sum(weight * affinity), 1D) AS similarity"))
 
 
 def _overlaps(kernel: Kernel) -> Kernel:
@@ -64,34 +112,24 @@ def _overlaps(kernel: Kernel) -> Kernel:
     return overlaps
 
 
-def _sorted_neighbours(affinities: DataFrame) -> DataFrame:
-    def drawn_year(seed: int) -> str:
+def _ranks_by_min_hash(scores: DataFrame) -> DataFrame:
+    """``ordering, rank, article_id``: the place of each article in each of the orderings."""
+
+    def drawn_year(ordering: int, hash_no: int) -> str:
         """A year drawn in proportion to its squared score, with the same luck for all articles."""
-        luck = f"-ln((shiftrightunsigned(xxhash64({seed}, year), 11) + 1) / {2**53}D)"
+        luck = f"-ln((shiftrightunsigned(xxhash64({ordering}, {hash_no}, year), 11) + 1) / {2**53}D)"
         return f"min_by(year, {luck} / (score * score))"
 
-    keys = (
-        f"struct({', '.join(drawn_year(ordering * HASHES_PER_ORDERING + no) for no in range(HASHES_PER_ORDERING))})"
+    keys = [
+        F.struct([F.expr(drawn_year(ordering, hash_no)) for hash_no in range(HASHES_PER_ORDERING)])
         for ordering in range(ORDERINGS)
-    )
-    entries = (
-        affinities.groupBy("article_id")
-        .agg(F.expr(f"array({', '.join(keys)}) AS keys"))
+    ]
+    entries = materialize(
+        scores.groupBy("article_id")
+        .agg(F.array(keys).alias("keys"))
         .selectExpr("article_id", "posexplode(keys) AS (ordering, key)")
         .withColumn("tie", F.xxhash64("ordering", "article_id"))
     )
-    order = ["ordering", "key", "tie"]
-    ranked = materialize(
-        look_back(with_range_blocks(materialize(entries), *order), by=["ordering"], blocks=["block"], order=order, totals={"rank": F.lit(1)})
-        .select("ordering", "rank", "article_id")
-    )
-    ahead = ranked.withColumn("rank", F.expr(f"explode(sequence(rank + 1, rank + {SORTED_REACH}))"))
-    return ahead.join(ranked.withColumnRenamed("article_id", "other_id"), ["ordering", "rank"]).selectExpr(
-        "least(article_id, other_id) AS article_id", "greatest(article_id, other_id) AS neighbour_id"
-    )
-
-
-def _year_leaders(years: DataFrame, affinities: DataFrame, lengths: DataFrame) -> DataFrame:
-    focus = affinities.join(lengths, "article_id").selectExpr("article_id AS neighbour_id", "year", "score / length AS focus")
-    leaders = top_per_group(focus, "year", LEADERS_PER_YEAR, F.desc("focus"), "neighbour_id")
-    return skewed_join(years, leaders, "year").where("article_id != neighbour_id").select("article_id", "neighbour_id")
+    blocks = with_range_blocks(entries, "ordering", "key", "tie")
+    ranked = look_back(blocks, by=["ordering"], blocks=["block"], order=["key", "tie"], totals={"rank": F.lit(1)})
+    return materialize(ranked.select("ordering", "rank", "article_id"))

@@ -44,7 +44,8 @@ def describe_labelled(dump: DataFrame, truth_counts: DataFrame, settings: Settin
         .agg(F.expr("sort_array(collect_list(struct(year, patterns))) AS sources"))
     )
     voted = with_era(tally_clean(lines), settings.bc_ratio_pct).join(sources, ["article_id", "shard"])
-    return materialize(with_holdout(join_truth(voted, truth_counts)).select("article_id", "held_out", "era", "truth", "sources"))
+    labelled = with_holdout(join_truth(voted, truth_counts))
+    return materialize(labelled.select("article_id", "held_out", "era", "truth", "sources"))
 
 
 def learn_weights(articles: DataFrame, radius: int) -> Weights:
@@ -78,7 +79,8 @@ def judge_weightings(articles: DataFrame, weightings: Sequence[Weights], radius:
                s.year AS year,
                aggregate(s.patterns, 0L, (total, p) -> total + p.n * weights[p.pattern_no - 1]) AS n))"""
     )
-    return flag_hits(with_period(with_peak(articles.select("*", trials).withColumn("year_counts", weighted), radius), radius))
+    tallies = articles.select("*", trials).withColumn("year_counts", weighted)
+    return flag_hits(with_period(with_peak(tallies, radius), radius))
 
 
 def _changed(weights: Weights, change: tuple[int, int]) -> Weights:

@@ -93,6 +93,17 @@ def with_era(tallies: DataFrame, ratio_pct: Column | int) -> DataFrame:
     return tallies.withColumn("era", voted_era(F.col("bc_mentions"), F.col("other_mentions"), ratio_pct))
 
 
+def article_eras(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``article_id, era`` of the clean articles among kept lines. Cheaper than a whole tally."""
+    bc_mentions = F.size(F.filter("mentions", is_bc_mention))
+    votes = lines.groupBy("article_id").agg(
+        F.sum(bc_mentions).alias("bc_mentions"),
+        (F.sum(F.size("mentions")) - F.sum(bc_mentions)).alias("other_mentions"),
+        F.bool_or("has_redirect").alias("is_redirect"),
+    )
+    return with_era(votes.where("NOT is_redirect"), settings.bc_ratio_pct).select("article_id", "era")
+
+
 def with_peak(tallies: DataFrame, radius: int) -> DataFrame:
     """Add ``peak_score`` and the unsigned ``peak_years``. Neither depends on the era."""
     return _with_fields(tallies, peak_of("year_counts", radius))
@@ -138,14 +149,9 @@ def voted_articles(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_era(tally_clean(mention_lines(dump, settings)), settings.bc_ratio_pct)
 
 
-def date_articles(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every clean article of a dump, dated where it can be."""
-    return date_lines(mention_lines(dump, settings), settings)
-
-
 def dated_articles(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean articles of a dump that get a period."""
-    return drop_undated(date_articles(dump, settings))
+    return drop_undated(date_lines(mention_lines(dump, settings), settings))
 
 
 def signed_years(tallies: DataFrame) -> DataFrame:

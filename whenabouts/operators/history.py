@@ -29,5 +29,5 @@ def decade_versions(records: DataFrame) -> DataFrame:
             "title", F.expr("CAST(opened_before + CAST(opens AS INT) AS INT) AS version_no"), "status", "decade"
         ).agg(F.count("*").alias("records"), F.min("exported_at").alias("valid_from"))
     )
-    ends = versions.where("version_no > 1").selectExpr("title", "version_no - 1 AS version_no", "valid_from AS valid_to")
-    return versions.join(ends, ["title", "version_no"], "left")
+    ends = versions.selectExpr("title", "version_no - 1 AS version_no", "valid_from AS valid_to")
+    return versions.join(ends.where("version_no > 0"), ["title", "version_no"], "left")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.functions.links import (
+    closes_link,
     has_bracket,
     link_continuation,
     link_opening,
@@ -31,38 +32,37 @@ from whenabouts.sources.scratch import materialize
 def link_columns() -> dict[str, Column]:
     """What ``article_links`` needs from each line."""
     line = F.col("line")
-    return {
-        "link_texts": F.when(line.contains("]]"), link_texts(line)),
-        "has_bracket": has_bracket(line),
-        "opening": link_opening(line),
-        "continuation": link_continuation(line),
-    }
+    return {"link_texts": F.when(line.contains("]]"), link_texts(line)), "closes_link": closes_link(line)}
 
 
-def article_links(lines: DataFrame) -> DataFrame:
+def article_links(lines: DataFrame, dump: DataFrame) -> DataFrame:
     """``article_id, target`` for every link, with repeats. ``lines`` is read several times."""
     in_line = lines.select("article_id", F.explode("link_texts").alias("text"))
-    return in_line.unionByName(_links_across_lines(lines)).select("article_id", link_target("text").alias("target"))
+    texts = in_line.unionByName(_links_across_lines(lines, dump))
+    return texts.select("article_id", link_target("text").alias("target"))
 
 
-def _links_across_lines(lines: DataFrame) -> DataFrame:
+def _links_across_lines(lines: DataFrame, dump: DataFrame) -> DataFrame:
     """Find links that hold line breaks, without joining any article into one text.
 
-    Such a link opens at the last bracket of one line and closes at the very next bracket. So each
-    line is tied to the last line with a bracket above it, and only the pieces of links that really
-    close are put together.
+    They are rare, so the text is fetched only for articles that could have one. Such a link opens
+    at the last bracket of one line and closes at the very next bracket. So each line is tied to the
+    last line with a bracket above it, and the pieces of those links that close are put together.
     """
-    closes = F.expr("has_bracket AND continuation IS NOT NULL")
-    affected = skewed_join(lines, lines.where(closes).select("article_id").distinct(), "article_id", "left_semi")
-    pieces = materialize(
-        affected.select("article_id", "shard", "file_name", "block", "line_id", "has_bracket", "opening", "continuation")
+    line = F.coalesce("line", F.lit(""))
+    affected = skewed_join(lines, lines.where("closes_link").select("article_id").distinct(), "article_id", "left_semi")
+    wanted = materialize(affected.select("line_id", "article_id", "block", "closes_link"))
+    pieces = materialize(skewed_join(dump.withColumn("line", line), wanted, "line_id").distinct())
+
+    bracket = F.when(has_bracket(line), F.struct("line_id", link_opening(line).alias("opening")))
+    inside = materialize(
+        look_back_in_article(pieces, latest={"opener": bracket})
+        .withColumn("continuation", link_continuation(line))
+        .where("opener.opening IS NOT NULL AND continuation IS NOT NULL")
     )
-    bracket = F.expr("CASE WHEN has_bracket THEN struct(line_id, opening) END")
-    tied = look_back_in_article(pieces, latest={"opener": bracket})
-    inside = materialize(tied.where("opener.opening IS NOT NULL AND continuation IS NOT NULL"))
     rest = F.sort_array(F.collect_list(F.struct("file_name", "line_id", "continuation")))["continuation"]
     return (
-        skewed_join(inside, inside.where(closes).select("opener"), "opener", "left_semi")
+        skewed_join(inside, inside.where("closes_link"), "opener", "left_semi")
         .groupBy("article_id", "opener")
         .agg(F.concat_ws("\n", "opener.opening", rest).alias("text"))
         .drop("opener")
@@ -114,7 +114,7 @@ class LinkGraph:
         """``source, target, link_count`` for all that pages link to, whether it exists or not."""
         sources = self.articles.where("NOT is_redirect").select("article_id", F.col("name").alias("source"))
         return (
-            skewed_join(article_links(self.lines), sources, "article_id")
+            skewed_join(article_links(self.lines, self._dump), sources, "article_id")
             .groupBy("source", without_anchor("target").alias("target"))
             .agg(F.count("*").alias("link_count"))
         )

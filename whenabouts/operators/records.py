@@ -12,10 +12,9 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whenabouts.functions.arrays import let
 from whenabouts.functions.links import link_targets
 from whenabouts.functions.mentions import find_mentions_in_lines
-from whenabouts.functions.text import has_redirect_tag, is_blank, is_references_heading, strip
+from whenabouts.functions.text import above_references, has_redirect_tag, is_blank, strip
 from whenabouts.functions.tokens import most_common_year
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import date_tallies, tally_lists
@@ -64,12 +63,7 @@ def profile_records(records: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def date_records(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean and date records like the dump's articles: ``status``, ``centre`` and ``decade``."""
-
-    def above_references(lines):
-        heading_no = F.array_position(F.transform(lines, is_references_heading), True).cast("int")
-        return let(heading_no, lambda no: F.when(no > 0, F.slice(lines, 1, F.greatest(no - 2, F.lit(1)))).otherwise(lines))
-
-    kept = records.withColumn("lines", let(F.split("text", r"\r\n?|\n"), above_references))
+    kept = records.withColumn("lines", above_references(F.split("text", r"\r\n?|\n")))
     flagged = kept.withColumn("is_redirect", F.exists("lines", has_redirect_tag))
     mentions = F.when(F.col("is_redirect"), F.array()).otherwise(find_mentions_in_lines("lines", settings.months))
     return date_tallies(tally_lists(flagged, mentions), settings).select(

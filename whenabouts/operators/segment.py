@@ -127,6 +127,11 @@ def article_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def clean_headers(lines: DataFrame) -> DataFrame:
+    """``article_id, shard, title`` of the articles that are no redirects."""
+    return article_headers(lines).where("NOT is_redirect").drop("is_redirect")
+
+
 def look_back_in_article(lines: DataFrame, **what: dict[str, Column]) -> DataFrame:
     """``look_back`` over the lines of each article, in their order."""
     return look_back(lines, by=["article_id", "shard"], blocks=["file_name", "block"], order=["line_id"], **what)

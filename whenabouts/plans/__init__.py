@@ -1,5 +1,6 @@
-"""Ready-made queries. Each takes a session and the folder of the input tables and gives a DataFrame.
+"""Ready-made queries. Each takes a session, the folder of the input tables and optional settings.
 
-They run with the default settings. Those that store something do so in a new folder under
-``spark.checkpoint.dir`` and return what they read back; to keep such output, call the job itself.
+The figures in their descriptions are those of the default settings. Queries that store something do
+so in a new folder under ``spark.checkpoint.dir`` and return what they read back; to keep such
+output, call the job itself.
 """

@@ -2,99 +2,98 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.functions.years import century_of, era_name
-from whenabouts.jobs.evaluate import evaluate
+from whenabouts.jobs.evaluate import Report, evaluate
 from whenabouts.operators import evaluation
 from whenabouts.operators.dating import date_tallies
 from whenabouts.operators.ordered import exact_quantiles, look_back, with_range_blocks
-from whenabouts.plans.shared import fresh_labelled_store, judged_articles, labelled_tallies
-from whenabouts.settings import DEFAULTS
-from whenabouts.sources.scratch import scratch_folder
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
 
 
-def evaluate_dating(spark: SparkSession, data_dir: str, ratio_pct: int = 20) -> DataFrame:
+def evaluate_dating(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often the period holds a true year, overall and for articles with BC truth."""
-    settings = replace(DEFAULTS, bc_ratio_pct=ratio_pct)
-    report = evaluate(fresh_labelled_store(spark, data_dir), scratch_folder(spark, "report"), settings)
+    corpus = Corpus(spark, data_dir, settings)
+    report = evaluate(corpus.store_labelled(), corpus.scratch("report"), settings)
     return report.read().select(F.expr("ratio_pct / 100 AS ratio"), *evaluation.FIGURES)
 
 
-def append_evaluation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that three evaluations leave, at BC ratios of 20, 50 and again 20 percent."""
-    labelled, root = fresh_labelled_store(spark, data_dir), scratch_folder(spark, "report")
-    for ratio_pct in (20, 50, 20):
-        report = evaluate(labelled, root, replace(DEFAULTS, bc_ratio_pct=ratio_pct))
-    return report.read().select("ratio_pct", "entry_no", *evaluation.FIGURES)
+def append_evaluation_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, ratio_pcts: Sequence[int] = (20, 50, 20)
+) -> DataFrame:
+    """The history that a series of evaluations leaves, each at its own BC ratio."""
+    corpus = Corpus(spark, data_dir, settings)
+    labelled, root = corpus.store_labelled(), corpus.scratch("report")
+    for ratio_pct in ratio_pcts:
+        evaluate(labelled, root, replace(settings, bc_ratio_pct=ratio_pct))
+    return Report(spark, root).read().select("ratio_pct", "entry_no", *evaluation.FIGURES)
 
 
-def computed_vs_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+def computed_vs_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each labelled article's period beside its nearest true year, marked as hit or miss."""
-    return evaluation.with_error(judged_articles(spark, data_dir)).select(
+    return evaluation.with_error(Corpus(spark, data_dir, settings).judged()).select(
         "article_id", "title", "period_start", "period_end", "hit", "is_bc", "nearest_truth_year", "error"
     )
 
 
-def sample_bc_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_bc_misses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Up to 100 wrongly dated articles that have a true BC year."""
-    return evaluation.bc_misses(judged_articles(spark, data_dir))
+    return evaluation.bc_misses(Corpus(spark, data_dir, settings).judged())
 
 
-def era_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_confusion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """True era against voted era. ``mirrored`` counts the misses that only have the wrong sign."""
-    cells = (
-        judged_articles(spark, data_dir)
-        .withColumn("mirrored", ~F.col("hit") & evaluation.near_truth(-F.col("centre")))
-        .groupBy(era_name(F.col("is_bc")).alias("truth_era"), F.col("era").alias("voted_era"))
-        .agg(F.expr("count(*) AS articles"), F.expr("count_if(hit) AS correct"), F.expr("count_if(mirrored) AS mirrored"))
+    judged = Corpus(spark, data_dir, settings).judged()
+    cells = judged.groupBy(era_name(judged.is_bc).alias("truth_era"), judged.era.alias("voted_era")).agg(
+        F.count("*").alias("articles"),
+        F.count_if("hit").alias("correct"),
+        F.count_if(~judged.hit & evaluation.near_truth(-judged.centre)).alias("mirrored"),
     )
     return evaluation.for_every(cells, truth_era=["AD", "BC"], voted_era=["AD", "BC"]).withColumn(
         "share", F.expr("try_divide(articles, sum(articles) OVER (PARTITION BY truth_era))")
     )
 
 
-def accuracy_by_century(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_century(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """By century of the lowest true year: how many articles get a period, and the right one."""
     return (
-        evaluation.flag_hits(date_tallies(labelled_tallies(spark, data_dir)))
+        evaluation.flag_hits(date_tallies(Corpus(spark, data_dir, settings).labelled(), settings))
         .groupBy(century_of(F.array_min("truth.year")).alias("century"))
         .agg(F.expr("count(*) AS labelled"), F.expr("count(centre) AS dated"), F.expr("count_if(hit) AS correct"))
         .selectExpr("*", "dated / labelled AS coverage", "try_divide(correct, dated) AS accuracy")
     )
 
 
-def dating_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def dating_error_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact quantiles of the distance between the centre and the nearest true year."""
-    errors = evaluation.with_error(judged_articles(spark, data_dir)).selectExpr(
+    errors = evaluation.with_error(Corpus(spark, data_dir, settings).judged()).selectExpr(
         "explode(array('all', IF(is_bc, 'bc', 'ad'))) AS slice", "abs(error) AS abs_error"
     )
     quantiles = exact_quantiles(errors, "slice", "abs_error", [25, 50, 75, 90, 95, 99, 100])
     return quantiles.withColumnRenamed("size", "articles")
 
 
-def accuracy_by_min_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_min_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accuracy against coverage when periods with a low peak score are withheld."""
-    levels = (
-        judged_articles(spark, data_dir)
-        .groupBy(F.expr("-peak_score AS rank"))
-        .agg(F.expr("count(*) AS articles"), F.expr("count_if(hit) AS hits"))
-    )
-    levels = with_range_blocks(levels, "rank")
+    by_score = Corpus(spark, data_dir, settings).judged().groupBy(F.expr("-peak_score AS rank"))
+    levels = with_range_blocks(by_score.agg(F.count("*").alias("articles"), F.count_if("hit").alias("hits")), "rank")
     above = {"articles_above": F.col("articles"), "hits_above": F.col("hits")}
     return (
         look_back(levels, by=[], blocks=["block"], order=["rank"], totals=above)
         .selectExpr("-rank AS min_score", "articles + articles_above AS kept", "hits + hits_above AS correct")
-        .withColumns(
-            {"accuracy": F.expr("correct / kept"), "coverage": F.col("kept") / levels.agg(F.sum("articles")).scalar()}
-        )
+        .withColumn("accuracy", F.expr("correct / kept"))
+        .withColumn("coverage", F.col("kept") / levels.agg(F.sum("articles")).scalar())
     )
 
 
-def bootstrap_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A 95 percent bootstrap interval around the overall and the BC accuracy."""
-    slices = judged_articles(spark, data_dir).selectExpr("explode(IF(is_bc, array('all', 'bc'), array('all'))) AS slice", "hit")
+    judged = Corpus(spark, data_dir, settings).judged()
+    slices = judged.selectExpr("explode(IF(is_bc, array('all', 'bc'), array('all'))) AS slice", "hit")
     return evaluation.bootstrap_intervals(slices, "slice")

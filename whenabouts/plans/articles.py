@@ -6,32 +6,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whenabouts.functions.text import title_of
 from whenabouts.operators import segment
-from whenabouts.settings import DEFAULTS
-from whenabouts.sources.scratch import materialize, scratch_folder
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize
 from whenabouts.sources.tables import read_dump
-from whenabouts.sources.text_files import write_dump_files
 
 
-def index_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_dump_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Number each shard's lines across its text files, and flag the title lines."""
-    files = write_dump_files(read_dump(spark, data_dir), scratch_folder(spark, "dump"))
+    files = Corpus(spark, data_dir, settings).write_dump_files()
     lines = files.index(files.shards())
-    return lines.withColumn("is_title", title_of(lines.line, DEFAULTS).isNotNull())
+    return lines.withColumn("is_title", lines.line.startswith(settings.title_marker))
 
 
-def assign_lines_to_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_lines_to_articles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every line its article and its place in it. Lines before a shard's first title go."""
-    lines = materialize(segment.article_lines(read_dump(spark, data_dir)).select(*segment.BLOCK, "line_id", "article_id"))
-    return segment.number_lines(lines).select("line_id", "shard", "article_id", "line_no")
+    lines = segment.article_lines(read_dump(spark, data_dir), settings)
+    numbered = segment.number_lines(materialize(lines.select(*segment.BLOCK, "line_id", "article_id")))
+    return numbered.select("line_id", "shard", "article_id", "line_no")
 
 
-def assemble_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_articles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gather the dump's lines into whole titled articles, before any cleaning."""
-    return segment.assemble_articles(read_dump(spark, data_dir))
+    return segment.assemble_articles(read_dump(spark, data_dir), settings)
 
 
-def clean_articles(spark: SparkSession, data_dir: str, shards: Sequence[str] | None = None) -> DataFrame:
+def clean_articles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, shards: Sequence[str] | None = None
+) -> DataFrame:
     """Whole articles of all or some shards, cut before their references and without redirects."""
-    return segment.clean_articles(read_dump(spark, data_dir, shards))
+    return segment.clean_articles(read_dump(spark, data_dir, shards), settings)

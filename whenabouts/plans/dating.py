@@ -2,97 +2,108 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.functions.mentions import is_bc_mention, mention_year
 from whenabouts.functions.years import era_name, era_sign
 from whenabouts.jobs.decades import export_decades, read_decades
-from whenabouts.jobs.mentions import store_mentions
 from whenabouts.jobs.periods import store_periods
 from whenabouts.operators import dating, evidence
-from whenabouts.operators.mentions import mention_lines, numbered_mentions
+from whenabouts.operators.mentions import numbered_mentions
+from whenabouts.operators.segment import drop_redirects
 from whenabouts.partitioning import skewed_join
-from whenabouts.settings import DEFAULTS
-from whenabouts.sources.scratch import materialize, scratch_folder
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.tables import read_dump
-from whenabouts.sources.text_files import write_dump_files
 
 
-def article_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_decades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The main job, from text files to the export: the decade that each article is about."""
-    files = write_dump_files(read_dump(spark, data_dir), scratch_folder(spark, "dump"))
-    return read_decades(export_decades(files, scratch_folder(spark, "decades")))
+    corpus = Corpus(spark, data_dir, settings)
+    return read_decades(export_decades(corpus.write_dump_files(), corpus.scratch("decades"), settings=settings))
 
 
-def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_mentions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every date mention in the clean articles, with its line and the pattern that found it."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir)))
-    return numbered_mentions(lines).select("article_id", "mention_no", "line_no", "pattern_no", "mention")
+    lines = Corpus(spark, data_dir, settings).mention_lines()
+    mentions = drop_redirects(numbered_mentions(lines, settings), tags_from=lines)
+    return mentions.select("article_id", "mention_no", "line_no", "pattern_no", "mention")
 
 
-def article_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_mentions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each article's mentions in order, through the mention store."""
-    return store_mentions(read_dump(spark, data_dir), scratch_folder(spark, "mentions")).read()
+    return Corpus(spark, data_dir, settings).store_mentions().read()
 
 
-def classify_era(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_era(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Vote BC or AD for each article that has a mention."""
-    voted = dating.voted_articles(read_dump(spark, data_dir)).where("bc_mentions + other_mentions > 0")
+    voted = Corpus(spark, data_dir, settings).voted().where("bc_mentions + other_mentions > 0")
     return voted.select("article_id", "title", "bc_mentions", "other_mentions", "era")
 
 
-def mention_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The year of every mention, and that year signed by its article's era rather than its own."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir)))
-    eras = dating.with_era(dating.tally_lines(lines), DEFAULTS.bc_ratio_pct).select("article_id", "era")
+    lines = Corpus(spark, data_dir, settings).mention_lines()
     mention = F.col("mention")
     return (
-        skewed_join(numbered_mentions(lines), eras, "article_id")
+        skewed_join(numbered_mentions(lines, settings), dating.article_eras(lines, settings), "article_id")
         .withColumns({"year": mention_year(mention), "own_era": era_name(is_bc_mention(mention))})
         .withColumn("signed_year", F.col("year") * era_sign(F.col("era")))
         .select("article_id", "mention_no", "year", "own_era", "signed_year")
     )
 
 
-def score_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each article's score, in sixtieths, for every year near one of its mentions."""
-    years = dating.signed_years(dating.voted_articles(read_dump(spark, data_dir)))
-    return dating.score_years(years, ["article_id", "shard"], dating.kernels(DEFAULTS.radius)["centre"]).drop("shard")
+    years = dating.signed_years(Corpus(spark, data_dir, settings).voted())
+    return dating.score_years(years, ["article_id"], dating.kernels(settings.radius)["centre"])
 
 
-def article_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 11-year period that each article is about, through the period table."""
-    table = store_periods(read_dump(spark, data_dir), scratch_folder(spark, "periods"))
+    corpus = Corpus(spark, data_dir, settings)
+    table = store_periods(corpus.dump, corpus.scratch("periods"), settings)
     return table.read().select("article_id", "title", "period_start", "period_end")
 
 
-def periods_from_stored_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date all articles from the mention store alone, at BC ratios of 20 and 50 percent."""
-    mentions = store_mentions(read_dump(spark, data_dir), scratch_folder(spark, "mentions"))
-    return store_periods(mentions, scratch_folder(spark, "periods"), ratio_pcts=[20, 50]).read().drop("shard")
+def periods_from_stored_mentions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, ratio_pcts: Sequence[int] = (20, 50)
+) -> DataFrame:
+    """Date all articles from the mention store alone, at several BC ratios."""
+    corpus = Corpus(spark, data_dir, settings)
+    table = store_periods(corpus.store_mentions(), corpus.scratch("periods"), settings, ratio_pcts=ratio_pcts)
+    return table.read().drop("shard")
 
 
-def period_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_support(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well its mentions back each period. Exposes periods that only come from distant ties."""
-    return evidence.with_support(dating.dated_articles(read_dump(spark, data_dir))).selectExpr(
-        "article_id", "usable_mentions", "supporting", "support", "peak_score", "tied_years AS peak_years", "peak_spread"
+    return evidence.with_support(Corpus(spark, data_dir, settings).dated()).selectExpr(
+        "article_id",
+        "usable_mentions",
+        "supporting",
+        "support",
+        "peak_score",
+        "tied_years AS peak_years",
+        "peak_spread",
     )
 
 
-def top_periods_per_article(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_periods_per_article(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Up to three periods that do not overlap, for articles about more than one time."""
-    return evidence.separate_periods(score_years(spark, data_dir), DEFAULTS.radius)
+    return evidence.separate_periods(score_years(spark, data_dir, settings), settings.radius)
 
 
-def section_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The period of each section of an article, from that section's mentions alone."""
-    return evidence.date_sections(read_dump(spark, data_dir)).select(
+    return evidence.date_sections(read_dump(spark, data_dir), settings).select(
         "article_id", "section_no", "heading", "usable_mentions", "period_start", "period_end"
     )
 
 
-def period_evidence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_evidence_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The line that best explains each article's period."""
-    best = evidence.best_evidence_lines(read_dump(spark, data_dir))
+    best = evidence.best_evidence_lines(read_dump(spark, data_dir), settings)
     return best.select("article_id", "title", "line_no", "line", "supporting")

@@ -9,20 +9,21 @@ from whenabouts.functions.links import link_target, link_texts
 from whenabouts.functions.tokens import split_tokens, token_year
 from whenabouts.jobs.current_decades import merge_chunks, read_current_decades, start_from_dump
 from whenabouts.operators.history import decade_versions
-from whenabouts.operators.records import PROFILE, RECORD, date_records, newest_records, profile_records, split_records
-from whenabouts.sources.scratch import materialize, scratch_folder
-from whenabouts.sources.tables import read_chunks, read_dump
+from whenabouts.operators.records import PROFILE, RECORD, date_records, newest_records, profile_records
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.streaming.replay import split_into_batches
 
 
-def split_dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_dump_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cut the chunks into titled records."""
-    return split_records(read_chunks(spark, data_dir)).select(*RECORD, "text").distinct()
+    return Corpus(spark, data_dir, settings).records().select(*RECORD, "text").distinct()
 
 
-def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The links of every record in order, with normalised targets."""
-    records = split_records(read_chunks(spark, data_dir)).select(*RECORD, link_texts("text").alias("texts")).distinct()
+    records = Corpus(spark, data_dir, settings).records().select(*RECORD, link_texts("text").alias("texts")).distinct()
+    # A plain explode would add a filter that is pushed to the scan and finds all links twice more.
     return (
         records.select(*RECORD, F.posexplode_outer("texts").alias("at", "text"))
         .where("text IS NOT NULL")
@@ -30,54 +31,55 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def find_year_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_year_tokens(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The words in each record that look like a bare year, with their place among all its words."""
+    records = Corpus(spark, data_dir, settings).records()
     return (
-        split_records(read_chunks(spark, data_dir))
-        .select("chunk_id", "record_no", F.posexplode(split_tokens("text")).alias("at", "token"))
+        records.select("chunk_id", "record_no", F.posexplode(split_tokens("text")).alias("at", "token"))
         .select("chunk_id", "record_no", F.expr("at + 1 AS token_no"), "token", token_year("token").alias("year"))
         .where("year IS NOT NULL")
         .distinct()
     )
 
 
-def article_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Title, links, most frequent year and period of every record."""
-    return profile_records(split_records(read_chunks(spark, data_dir))).select(*RECORD, *PROFILE).distinct()
+    return profile_records(Corpus(spark, data_dir, settings).records(), settings).select(*RECORD, *PROFILE).distinct()
 
 
-def latest_profile_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_profile_per_title(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each chunk indexed by title. Where a title comes twice in one chunk, its later record wins."""
-    profiles = profile_records(split_records(read_chunks(spark, data_dir)))
+    profiles = profile_records(Corpus(spark, data_dir, settings).records(), settings)
     return newest_records(profiles, "chunk_id", "title").select(*RECORD, *PROFILE)
 
 
-def date_exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_exported_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean and date every record by the same rules as the dump's articles."""
-    return date_records(split_records(read_chunks(spark, data_dir))).distinct()
+    return date_records(Corpus(spark, data_dir, settings).records(), settings).distinct()
 
 
-def decade_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each title's status or decade changed from one export to the next."""
-    return decade_versions(materialize(date_exported_records(spark, data_dir).where("exported_at IS NOT NULL")))
+    return decade_versions(date_exported_records(spark, data_dir, settings).where("exported_at IS NOT NULL"))
 
 
-def merge_exported_decades(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def merge_exported_decades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The decade of each title after the chunks have been merged, in batches, into the dump's result."""
-    table = start_from_dump(read_dump(spark, data_dir), scratch_folder(spark, "current-decades"))
-    for batch in split_into_batches(read_chunks(spark, data_dir), "chunk_id", batches):
-        merge_chunks(table, batch)
+    corpus = Corpus(spark, data_dir, settings)
+    table = start_from_dump(corpus.dump, corpus.scratch("current-decades"), settings)
+    for batch in split_into_batches(corpus.chunks, "chunk_id"):
+        merge_chunks(table, batch, settings)
     return read_current_decades(table)
 
 
-def approx_frequent_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_link_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The targets that draw about 0.15 percent of all links or more, from a frequent-items sketch.
 
     The sketch tracks 10,000 targets however many there are, which keeps every estimate within 0.03
     percent of all links. So a target with 0.2 percent is never missed, and none below 0.1 appears.
     """
     return (
-        extract_links(spark, data_dir)
+        extract_links(spark, data_dir, settings)
         .selectExpr("approx_top_k(target, 1000, 10000) AS top", "count(*) AS total_links")
         .selectExpr("inline(top) AS (target, approx_links)", "total_links")
         .where("approx_links >= 0.0015 * total_links")

@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.functions.years import decade_of
-from whenabouts.operators import graph as algorithms
 from whenabouts.operators.evaluation import near_truth
+from whenabouts.operators.graph import connected_components, follow_redirects, pagerank, propagate_centres
 from whenabouts.operators.links import LinkGraph
 from whenabouts.operators.ordered import lower_median
-from whenabouts.operators.truth import count_truth, group_truth, with_truth_years
+from whenabouts.operators.truth import group_truth, with_truth_years
 from whenabouts.partitioning import skewed_join
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
-from whenabouts.sources.tables import read_dump, read_triples
+from whenabouts.sources.tables import read_dump
 
+# A date is suspect if it lies more years than this from the median of at least so many neighbours.
+SUSPECT_DISTANCE = 100
+SUSPECT_MIN_NEIGHBOURS = 3
 
-def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def link_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each page links to each other page. Redirects are not followed."""
-    return LinkGraph(read_dump(spark, data_dir), dated=False).edges.select("source", "target", "link_count")
+    return LinkGraph(read_dump(spark, data_dir), settings, dated=False).edges.select("source", "target", "link_count")
 
 
-def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_degrees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every page with its centre and the number of pages that it links to and is linked from."""
-    graph = LinkGraph(read_dump(spark, data_dir))
+    graph = Corpus(spark, data_dir, settings).graph()
     degrees = (
         graph.edges.selectExpr("stack(2, source_id, true, target_id, false) AS (page_id, is_out)")
         .groupBy("page_id")
@@ -32,71 +38,64 @@ def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pages.join(degrees, "page_id", "left").fillna(0, subset=["out_degree", "in_degree"]).drop("page_id")
 
 
-def missing_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_link_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Linked names that no article or redirect has, and the time that their linking pages are about."""
-    graph = LinkGraph(read_dump(spark, data_dir))
+    graph = Corpus(spark, data_dir, settings).graph()
     plain = graph.links.where("target != '' AND NOT contains(target, ':')")
     missing = skewed_join(plain, graph.articles.selectExpr("name AS target").distinct(), "target", "left_anti")
     counts = materialize(
         skewed_join(missing, graph.pages.selectExpr("page AS source", "centre"), "source")
         .groupBy("target", "centre")
-        .agg(F.expr("sum(link_count) AS link_count"), F.expr("count(*) AS pages"))
+        .agg(F.expr("sum(link_count) AS links"), F.expr("count(*) AS pages"))
     )
-    totals = counts.groupBy("target").agg(F.expr("sum(link_count) AS link_count"), F.expr("sum(pages) AS source_pages"))
+    totals = counts.groupBy("target").agg(F.expr("sum(links) AS link_count"), F.expr("sum(pages) AS source_pages"))
     medians = lower_median(counts, "target", "centre", weight="pages").selectExpr("target", "centre AS median_centre")
     return totals.join(medians, "target", "left")
 
 
-def decade_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_link_flows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How pages about one decade link to pages about another."""
-    flows = materialize(
-        LinkGraph(read_dump(spark, data_dir))
-        .edges.dropna(subset=["source_centre", "target_centre"])
-        .groupBy(decade_of("source_centre").alias("source_decade"), decade_of("target_centre").alias("target_decade"))
-        .agg(F.expr("count(*) AS edges"), F.expr("sum(link_count) AS link_count"))
-    )
+    edges = Corpus(spark, data_dir, settings).graph().edges.dropna(subset=["source_centre", "target_centre"])
+    decades = [decade_of("source_centre").alias("source_decade"), decade_of("target_centre").alias("target_decade")]
+    flows = materialize(edges.groupBy(decades).agg(F.count("*").alias("edges"), F.sum("link_count").alias("links")))
     totals = flows.groupBy("source_decade").agg(F.sum("edges").alias("total"))
-    return skewed_join(flows, totals, "source_decade").withColumn("share", F.expr("edges / total")).drop("total")
+    return skewed_join(flows, totals, "source_decade").selectExpr(
+        "source_decade", "target_decade", "edges", "links AS link_count", "edges / total AS share"
+    )
 
 
-def suspect_periods_by_links(
-    spark: SparkSession, data_dir: str, min_neighbours: int = 3, max_distance: int = 100
-) -> DataFrame:
+def suspect_periods_by_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pages dated far from the median of their neighbours. ``era_flip`` marks a likely wrong sign."""
-    neighbours = (
-        LinkGraph(read_dump(spark, data_dir))
-        .edges.dropna(subset=["source_centre", "target_centre"])
-        .selectExpr(
-            """stack(2, source, source_centre, target_id, target_centre, target, target_centre, source_id, source_centre)
-               AS (page, centre, neighbour_id, neighbour_centre)"""
-        )
-        .distinct()
-    )
+    edges = Corpus(spark, data_dir, settings).graph().edges.dropna(subset=["source_centre", "target_centre"])
+    neighbours = edges.selectExpr(
+        """stack(2, source, source_centre, target_id, target_centre,
+                    target, target_centre, source_id, source_centre) AS (page, centre, neighbour, neighbour_centre)"""
+    ).distinct()
     return (
         lower_median(neighbours.withColumn("own", F.struct("page", "centre")), "own", "neighbour_centre")
         .selectExpr("own.page", "own.centre", "size AS dated_neighbours", "neighbour_centre")
-        .where(F.col("dated_neighbours") >= min_neighbours)
-        .where(F.expr("abs(centre - neighbour_centre)") > max_distance)
-        .withColumn("era_flip", F.expr("abs(centre + neighbour_centre)") <= max_distance)
+        .where(F.col("dated_neighbours") >= SUSPECT_MIN_NEIGHBOURS)
+        .where(F.expr("abs(centre - neighbour_centre)") > SUSPECT_DISTANCE)
+        .withColumn("era_flip", F.expr("abs(centre + neighbour_centre)") <= SUSPECT_DISTANCE)
     )
 
 
-def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_redirects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow redirect chains of any length, so that the other names of a page get its date."""
-    graph = LinkGraph(read_dump(spark, data_dir))
-    return algorithms.follow_redirects(graph.redirects, graph.pages)
+    graph = Corpus(spark, data_dir, settings).graph()
+    return follow_redirects(graph.redirects, graph.pages)
 
 
-def truth_through_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+def truth_through_redirects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label more pages by moving true years from redirect titles to the pages that they lead to."""
-    graph = LinkGraph(read_dump(spark, data_dir))
-    resolved = algorithms.follow_redirects(graph.redirects, graph.pages).where("status = 'resolved'")
+    corpus = Corpus(spark, data_dir, settings)
+    graph = corpus.graph()
+    resolved = follow_redirects(graph.redirects, graph.pages).where("status = 'resolved'")
     names = graph.pages.selectExpr("page AS title", "page").unionByName(
         resolved.selectExpr("redirect AS title", "final_page AS page")
     )
     years = materialize(
-        count_truth(read_triples(spark, data_dir))
-        .join(names, "title")
+        names.join(corpus.truth_counts(), "title")
         .groupBy("page", "year")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(IF(title = page, n, 0)) AS own"))
     )
@@ -106,17 +105,17 @@ def truth_through_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_pagerank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The PageRank of every page beside its decade, to find the central pages of each decade."""
-    graph = LinkGraph(read_dump(spark, data_dir))
-    ranks = algorithms.pagerank(graph.pages, graph.edges)
+    graph = Corpus(spark, data_dir, settings).graph()
+    ranks = pagerank(graph.pages, graph.edges)
     return graph.pages.join(ranks, "page_id").select("page", decade_of("centre").alias("decade"), "pagerank")
 
 
-def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_components(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The groups of pages that links connect, each named by its first page, and how many are dated."""
-    graph = LinkGraph(read_dump(spark, data_dir))
-    pages = materialize(algorithms.connected_components(graph.pages, graph.edges))
+    graph = Corpus(spark, data_dir, settings).graph()
+    pages = materialize(connected_components(graph.pages, graph.edges))
     components = pages.groupBy("component_id").agg(
         F.expr("min(page) AS component"),
         F.expr("count(*) AS component_pages"),
@@ -125,7 +124,7 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return skewed_join(pages.select("page", "component_id"), components, "component_id").drop("component_id")
 
 
-def propagate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def propagate_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Date the pages that mention no date from the pages that they link to."""
-    graph = LinkGraph(read_dump(spark, data_dir))
-    return algorithms.propagate_centres(graph.pages, graph.edges).select("page", "centre", "round_no")
+    graph = Corpus(spark, data_dir, settings).graph()
+    return propagate_centres(graph.pages, graph.edges).select("page", "centre", "round_no")

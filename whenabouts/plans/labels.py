@@ -8,34 +8,33 @@ from pyspark.sql import functions as F
 from whenabouts.functions.text import page_name
 from whenabouts.functions.triples import percent_decoded
 from whenabouts.jobs.truth import read_truth_years, store_truth
-from whenabouts.operators.dating import date_articles
+from whenabouts.operators.dating import date_tallies
 from whenabouts.operators.evaluation import flag_hits
 from whenabouts.operators.segment import article_headers, kept_lines
-from whenabouts.operators.truth import count_truth, group_truth, with_truth_years
+from whenabouts.operators.truth import group_truth, with_truth_years
 from whenabouts.partitioning import skewed_join
-from whenabouts.plans.shared import fresh_labelled_store
-from whenabouts.settings import DEFAULTS
-from whenabouts.sources.scratch import materialize, scratch_folder
-from whenabouts.sources.tables import read_dump, read_triples
-from whenabouts.sources.text_files import read_triple_files, write_triple_files
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize
 
 
-def build_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The true years of each title, from triple files through the truth store."""
-    pattern = write_triple_files(read_triples(spark, data_dir), scratch_folder(spark, "triples"))
-    return read_truth_years(store_truth(read_triple_files(spark, pattern), scratch_folder(spark, "truth")))
+    corpus = Corpus(spark, data_dir, settings)
+    return read_truth_years(store_truth(corpus.write_triple_files(), corpus.scratch("truth"), settings))
 
 
-def build_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean articles whose title has true years, through the labelled store."""
-    return with_truth_years(fresh_labelled_store(spark, data_dir).read()).drop("truth")
+    return with_truth_years(Corpus(spark, data_dir, settings).store_labelled().read()).drop("truth")
 
 
-def truth_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def truth_join_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which titles the label join matches, and which it loses on either side."""
-    articles = article_headers(kept_lines(read_dump(spark, data_dir))).select("title", "is_redirect")
+    corpus = Corpus(spark, data_dir, settings)
     return (
-        articles.unionByName(count_truth(read_triples(spark, data_dir)), allowMissingColumns=True)
+        article_headers(kept_lines(corpus.dump, settings))
+        .unionByName(corpus.truth_counts(), allowMissingColumns=True)
         .groupBy("title")
         .agg(
             F.expr("count_if(NOT is_redirect) AS articles"),
@@ -53,26 +52,26 @@ def truth_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_by_normalised_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_by_normalised_title(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Win back the labels that the exact title join loses to spaces and percent escapes."""
-    counts = materialize(count_truth(read_triples(spark, data_dir)))
-    by_name = counts.groupBy(page_name(percent_decoded(F.col("title"))).alias("name"), "year").agg(
-        F.sum("n").alias("n")
-    )
-    exact_titles = counts.selectExpr("title", "true AS is_exact").distinct()
-    articles = date_articles(read_dump(spark, data_dir)).withColumn("name", page_name("title"))
-    labelled = skewed_join(skewed_join(articles, group_truth(by_name, "name"), "name"), exact_titles, "title", "left")
-    return flag_hits(with_truth_years(labelled)).selectExpr(
+    corpus = Corpus(spark, data_dir, settings)
+    counts = materialize(corpus.truth_counts())
+    decoded = page_name(percent_decoded(F.col("title")))
+    truth = group_truth(counts.groupBy(decoded.alias("name"), "year").agg(F.sum("n").alias("n")), "name")
+    labelled = skewed_join(corpus.voted().withColumn("name", page_name("title")), truth, "name")
+    flagged = skewed_join(labelled, counts.selectExpr("title", "true AS is_exact").distinct(), "title", "left")
+    return flag_hits(with_truth_years(date_tallies(flagged, settings))).selectExpr(
         "article_id", "title", "truth_years", "is_exact IS NOT NULL AS in_exact_join", "hit"
     )
 
 
-def truth_year_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def truth_year_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Titles whose true years fit no single period. They make a hit cheap."""
-    width = 2 * DEFAULTS.radius
+    width = 2 * settings.radius
     span = Window.partitionBy("title").orderBy("year").rangeBetween(0, width)
     return (
-        count_truth(read_triples(spark, data_dir))
+        Corpus(spark, data_dir, settings)
+        .truth_counts()
         .withColumn("cover", F.sum("n").over(span))
         .groupBy("title")
         .agg(

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.mentions import find_mentions
 from whenabouts.jobs.audit import audit_dump, audit_triple_files
-from whenabouts.jobs.run_all import JOBS, run_jobs
+from whenabouts.jobs.run_all import run_jobs
 from whenabouts.operators import segment
 from whenabouts.operators.dating import date_lines, tally_lines
-from whenabouts.operators.mentions import mention_lines
 from whenabouts.partitioning import skewed_join
-from whenabouts.sources.scratch import materialize, scratch_folder
-from whenabouts.sources.tables import read_dump, read_triples
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize
+from whenabouts.sources.tables import read_dump
 
 
-def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build all six outputs in two runs, the first ending after the truth, and list what they hold."""
-    dump, triples, root = read_dump(spark, data_dir), read_triples(spark, data_dir), scratch_folder(spark, "outputs")
-    run_jobs(dump, triples, root, jobs=JOBS[: JOBS.index("truth") + 1])
-    outputs = run_jobs(dump, triples, root)
+    corpus = Corpus(spark, data_dir, settings)
+    root = corpus.scratch("outputs")
+    run_jobs(corpus.dump, corpus.triples, root, ["mentions", "periods", "decades", "truth"], settings=settings)
+    outputs = run_jobs(corpus.dump, corpus.triples, root, settings=settings)
     sizes = (
         outputs.read(job).selectExpr(f"'{job}' AS store", "count(*) AS row_count", f"{run_no} AS run_no")
         for job, run_no in outputs.last_runs().items()
@@ -30,19 +32,21 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
-def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_dump_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per dump file: repeated rows, unreadable lines, misplaced markers and carried-over lines."""
-    return audit_dump(read_dump(spark, data_dir), scratch_folder(spark, "suspect-lines"))
+    corpus = Corpus(spark, data_dir, settings)
+    return audit_dump(corpus.dump, corpus.scratch("suspect-lines"), settings)
 
 
-def audit_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_triples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per triple file: how many lines give a true year, and why the others do not."""
-    return audit_triple_files(read_triples(spark, data_dir), scratch_folder(spark, "quarantine"))
+    corpus = Corpus(spark, data_dir, settings)
+    return audit_triple_files(corpus.triples, corpus.scratch("quarantine"), settings)
 
 
-def dump_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account, per shard, for every line and article between the raw dump and the export."""
-    marked = segment.mark_lines(read_dump(spark, data_dir), mentions=find_mentions("line"))
+    marked = segment.mark_lines(read_dump(spark, data_dir), settings, mentions=find_mentions("line", settings.months))
     lines = materialize(segment.assign_articles(marked))
     line_figures = lines.groupBy("shard").agg(
         F.expr("count(*) AS line_count"),
@@ -62,15 +66,14 @@ def dump_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_figures.join(article_figures, "shard", "left").fillna(0)
 
 
-def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_titles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Titles that several articles share, and whether their texts and periods disagree."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir), digest=F.unhex(F.sha2("line", 256))))
-    headers = materialize(segment.article_headers(lines).where("NOT is_redirect"))
-    shared = headers.groupBy("title").count().where("count > 1")
-    sharing = skewed_join(headers, shared, "title", "left_semi").select("article_id")
-    lines = materialize(skewed_join(lines, sharing, "article_id", "left_semi"))
+    all_lines = Corpus(spark, data_dir, settings).mention_lines(digest=F.unhex(F.sha2("line", 256)))
+    headers = materialize(segment.clean_headers(all_lines))
+    sharing = skewed_join(headers, headers.groupBy("title").count().where("count > 1"), "title", "left_semi")
+    lines = materialize(skewed_join(all_lines, sharing, "article_id", "left_semi"))
     return (
-        date_lines(lines)
+        date_lines(lines, settings)
         .join(segment.text_fingerprints(lines), "article_id")
         .groupBy("title")
         .agg(

@@ -6,58 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.functions.mentions import find_mentions, in_pattern_order, mask_mentions, mention_year, own_era_year
-from whenabouts.functions.patterns import CANDIDATE_PATTERNS, PATTERN_NUMBERS
+from whenabouts.functions.patterns import CANDIDATE_PATTERNS, HAS_NUMBER, PATTERN_NUMBERS
 from whenabouts.operators import dating
 from whenabouts.operators.evaluation import accuracy_figures, flag_hits, for_every, near_truth, near_unsigned_truth
-from whenabouts.operators.mentions import explode_mentions, line_if_numbered, mention_lines
-from whenabouts.operators.segment import article_headers, article_lines, strip_references
-from whenabouts.operators.truth import count_truth, join_truth
+from whenabouts.operators.mentions import explode_mentions, line_if_numbered
+from whenabouts.operators.segment import article_lines, clean_headers, strip_references
+from whenabouts.operators.truth import join_truth
 from whenabouts.partitioning import skewed_join
-from whenabouts.settings import ALL_MONTHS, DEFAULT_MONTHS, DEFAULTS
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import ALL_MONTHS, DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
-from whenabouts.sources.tables import read_dump, read_triples
 
 
-def pattern_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def pattern_precision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much each pattern finds, and how often its years are near a true year of either era."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir)))
-    years = (
-        explode_mentions(lines)
-        .groupBy("article_id", "pattern_no", mention_year(F.col("mention")).alias("year"))
-        .agg(F.count("*").alias("n"))
-    )
-    figures = (
-        skewed_join(years, _truth_by_article(lines, read_triples(spark, data_dir), "left"), "article_id")
-        .withColumn("is_near", near_unsigned_truth("year"))
-        .groupBy("pattern_no")
-        .agg(
-            F.expr("sum(n) AS mentions"),
-            F.expr("count(DISTINCT article_id) AS articles"),
-            F.expr("sum(IF(is_near IS NULL, 0, n)) AS labelled_mentions"),
-            F.expr("sum(IF(is_near, n, 0)) AS near_truth"),
-        )
-        .withColumn("near_share", F.try_divide("near_truth", "labelled_mentions"))
+    corpus = Corpus(spark, data_dir, settings)
+    lines = corpus.mention_lines()
+    years = explode_mentions(lines, settings).withColumn("year", mention_year(F.col("mention")))
+    figures = _yield_by("pattern_no", years, lines, corpus).selectExpr(
+        "pattern_no",
+        "matches AS mentions",
+        "articles",
+        "labelled_matches AS labelled_mentions",
+        "near_truth",
+        "try_divide(near_truth, labelled_matches) AS near_share",
     )
     return for_every(figures, pattern_no=PATTERN_NUMBERS)
 
 
-def pattern_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_pattern_yield(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the switched-off patterns would find in the text that the others leave, and how well."""
+    corpus = Corpus(spark, data_dir, settings)
+    lines = corpus.mention_lines(line=line_if_numbered())
+    finds = [
+        F.struct(F.lit(name).alias("candidate"), F.regexp_extract_all("rest", F.lit(pattern), 0).alias("found"))
+        for name, pattern in CANDIDATE_PATTERNS.items()
+    ]
+    years = (
+        lines.where("line IS NOT NULL")
+        .withColumn("rest", mask_mentions(F.col("line"), in_pattern_order("mentions", settings.months)["mention"]))
+        .select("article_id", F.inline(F.when(F.col("rest").rlike(HAS_NUMBER), F.array(finds))))
+        .withColumn("text", F.explode("found"))
+        .withColumn("year", F.regexp_extract("text", "[0-9]+", 0).cast("bigint"))
+    )
+    return for_every(_yield_by("candidate", years, lines, corpus), candidate=CANDIDATE_PATTERNS)
+
+
+def pattern_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accuracy without each pattern in turn; 0 drops none. Later patterns may take the freed text.
 
     Dropping a pattern changes only the lines in which it matched, so only those are scanned again.
     """
-    choices = [0, *PATTERN_NUMBERS]
-    lines = materialize(mention_lines(read_dump(spark, data_dir), line=line_if_numbered()))
-    labels = materialize(_truth_by_article(lines, read_triples(spark, data_dir), "inner"))
-    rescans = (F.when(F.col("rescan_without") == no, find_mentions("line", without=no)) for no in PATTERN_NUMBERS)
+    corpus, choices = Corpus(spark, data_dir, settings), [0, *PATTERN_NUMBERS]
+    lines = corpus.mention_lines(line=line_if_numbered())
+    labels = materialize(join_truth(clean_headers(lines), corpus.truth_counts()).select("article_id", "truth"))
+    rescans = [F.when(F.col("rescan") == no, find_mentions("line", settings.months, no)) for no in PATTERN_NUMBERS]
     variants = (
         skewed_join(lines.where("size(mentions) > 0"), labels, "article_id", "left_semi")
-        .withColumn("matched", in_pattern_order("mentions")["pattern_no"])
+        .withColumn("matched", in_pattern_order("mentions", settings.months)["pattern_no"])
         .withColumn("dropped_pattern", F.explode(F.lit(choices)))
-        .withColumn("rescan_without", F.expr("IF(array_contains(matched, dropped_pattern), dropped_pattern, 0)"))
+        .withColumn("rescan", F.expr("IF(array_contains(matched, dropped_pattern), dropped_pattern, NULL)"))
         .withColumn("mentions", F.coalesce(*rescans, "mentions"))
     )
-    dated = dating.date_tallies(dating.drop_undated(dating.tally_lines(variants, "dropped_pattern")))
+    dated = dating.date_tallies(dating.drop_undated(dating.tally_lines(variants, "dropped_pattern")), settings)
     figures = accuracy_figures(flag_hits(dated.join(labels, "article_id")), "dropped_pattern")
     return for_every(figures, dropped_pattern=choices).selectExpr(
         "dropped_pattern",
@@ -68,34 +79,47 @@ def pattern_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def candidate_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the switched-off patterns would find in the text that the others leave, and how well."""
-    found = F.array(
-        *(
-            F.struct(F.lit(name).alias("candidate"), F.regexp_extract_all("rest", F.lit(pattern), 0).alias("found"))
-            for name, pattern in CANDIDATE_PATTERNS.items()
-        )
-    )
-    lines = materialize(mention_lines(read_dump(spark, data_dir), line=line_if_numbered()))
-    years = (
-        lines.where("line IS NOT NULL")
-        .withColumn("rest", mask_mentions(F.col("line"), in_pattern_order("mentions")["mention"]))
-        .select("article_id", F.inline(found))
-        .withColumn("text", F.explode("found"))
-        .groupBy("article_id", "candidate", F.expr("CAST(regexp_extract(text, '[0-9]+', 0) AS BIGINT) AS year"))
-        .agg(F.count("*").alias("n"))
+def full_month_list_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The articles whose period changes once the patterns know all twelve months."""
+    corpus = Corpus(spark, data_dir, settings)
+    affected = F.col("line").rlike("|".join(sorted(set(ALL_MONTHS) ^ set(settings.months))))
+    lines = corpus.mention_lines(anew=F.when(affected, find_mentions("line", ALL_MONTHS)))
+    new = dating.date_lines(lines.withColumn("mentions", F.coalesce("anew", "mentions")), settings)
+    return _moved_centres(lines, new, corpus)
+
+
+def reference_cut_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The articles whose period would change if their reference sections were kept."""
+    corpus = Corpus(spark, data_dir, settings)
+    lines = materialize(article_lines(corpus.dump, settings, mentions=find_mentions("line", settings.months)))
+    return _moved_centres(strip_references(lines), dating.date_tallies(dating.tally_lines(lines), settings), corpus)
+
+
+def own_era_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The articles whose period changes when each mention keeps its own era and none is voted."""
+    corpus = Corpus(spark, data_dir, settings)
+    lines = corpus.mention_lines()
+    # These years are signed already, so the era must leave them as they are.
+    tallies = dating.tally_lines(lines, year=own_era_year).withColumn("era", F.lit("AD"))
+    new = dating.with_period(dating.with_peak(tallies, settings.radius), settings.radius)
+    return _moved_centres(lines, new, corpus)
+
+
+def _yield_by(pattern: str, matches: DataFrame, lines: DataFrame, corpus: Corpus) -> DataFrame:
+    """Sum up, per pattern, the rows of ``article_id, year`` that belong to clean articles."""
+    articles = join_truth(dating.tally_clean(lines), corpus.truth_counts(), "left").selectExpr(
+        "article_id", "truth", "size(year_counts) = 0 AS is_undated"
     )
-    articles = join_truth(dating.tally_clean(lines), count_truth(read_triples(spark, data_dir)), "left")
-    figures = (
-        skewed_join(years, articles.selectExpr("article_id", "truth", "size(year_counts) = 0 AS is_undated"), "article_id")
+    return (
+        skewed_join(matches.groupBy(pattern, "article_id", "year").count(), articles, "article_id")
         .withColumn("is_near", near_unsigned_truth("year"))
-        .groupBy("candidate", "article_id", "is_undated")
+        .groupBy(pattern, "article_id", "is_undated")
         .agg(
-            F.expr("sum(n) AS matches"),
-            F.expr("sum(IF(is_near IS NULL, 0, n)) AS labelled"),
-            F.expr("sum(IF(is_near, n, 0)) AS near"),
+            F.expr("sum(count) AS matches"),
+            F.expr("sum(IF(is_near IS NULL, 0, count)) AS labelled"),
+            F.expr("sum(IF(is_near, count, 0)) AS near"),
         )
-        .groupBy("candidate")
+        .groupBy(pattern)
         .agg(
             F.expr("sum(matches) AS matches"),
             F.expr("count(*) AS articles"),
@@ -104,44 +128,15 @@ def candidate_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(near) AS near_truth"),
         )
     )
-    return for_every(figures, candidate=CANDIDATE_PATTERNS)
-
-
-def full_month_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles whose period changes once the patterns know all twelve months."""
-    names_new_month = F.col("line").rlike("|".join(month for month in ALL_MONTHS if month not in DEFAULT_MONTHS))
-    anew = F.when(names_new_month, find_mentions("line", ALL_MONTHS))
-    lines = materialize(mention_lines(read_dump(spark, data_dir), anew=anew))
-    new = dating.date_lines(lines.withColumn("mentions", F.coalesce("anew", "mentions")))
-    return _moved_centres(dating.date_lines(lines), new, read_triples(spark, data_dir))
-
-
-def reference_cut_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles whose period would change if their reference sections were kept."""
-    lines = materialize(article_lines(read_dump(spark, data_dir), mentions=find_mentions("line")))
-    new = dating.date_tallies(dating.tally_lines(lines))
-    return _moved_centres(dating.date_lines(strip_references(lines)), new, read_triples(spark, data_dir))
-
-
-def own_era_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles whose period changes when each mention keeps its own era and none is voted."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir)))
-    peaks = dating.with_peak(dating.tally_lines(lines, year=own_era_year), DEFAULTS.radius)
-    new = dating.with_period(peaks.withColumn("era", F.lit("AD")), DEFAULTS.radius)
-    return _moved_centres(dating.date_lines(lines), new, read_triples(spark, data_dir))
-
-
-def _truth_by_article(lines: DataFrame, triples: DataFrame, how: str) -> DataFrame:
-    clean = article_headers(lines).where("NOT is_redirect")
-    return join_truth(clean, count_truth(triples), how).select("article_id", "truth")
 
 
-def _moved_centres(old: DataFrame, new: DataFrame, triples: DataFrame) -> DataFrame:
-    """The articles of ``old`` that ``new`` dates differently, and whether each centre is right."""
+def _moved_centres(lines: DataFrame, new: DataFrame, corpus: Corpus) -> DataFrame:
+    """The clean articles that ``new`` dates otherwise than usual, and whether each centre is right."""
     moved = (
-        old.selectExpr("article_id", "title", "centre AS old_centre")
+        dating.date_lines(lines, corpus.settings)
+        .selectExpr("article_id", "title", "centre AS old_centre")
         .join(new.selectExpr("article_id", "centre AS new_centre"), "article_id")
         .where("old_centre IS DISTINCT FROM new_centre")
     )
-    labelled = join_truth(moved, count_truth(triples), "left")
-    return labelled.withColumns({"old_hit": near_truth("old_centre"), "new_hit": near_truth("new_centre")}).drop("truth")
+    hits = {"old_hit": near_truth("old_centre"), "new_hit": near_truth("new_centre")}
+    return join_truth(moved, corpus.truth_counts(), "left").withColumns(hits).drop("truth")

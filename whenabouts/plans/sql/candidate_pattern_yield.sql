@@ -12,7 +12,8 @@ WITH candidates(candidate, pattern) AS (
            ('bare', ' 1[0-9]{3}|20[0-2][0-9] ')
 ),
 found AS (
-    SELECT candidate, id AS article_id, regexp_extract(unnest(regexp_extract_all(rest, pattern)), '[0-9]+')::BIGINT AS year
+    SELECT candidate, id AS article_id,
+           regexp_extract(unnest(regexp_extract_all(rest, pattern)), '[0-9]+')::BIGINT AS year
     FROM turns_of_clean_lines, candidates
     WHERE pattern_no = 11
 )

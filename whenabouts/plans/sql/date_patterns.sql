@@ -1,5 +1,6 @@
 -- The eleven date forms, under the usual month list and under the full one.
-SELECT months, pattern_no, replace(replace(form, 'MONTH', '(?:' || names || ')'), 'DAY', '(?:[12][0-9]|3[01]|[1-9])') AS pattern
+SELECT months, pattern_no,
+       replace(replace(form, 'MONTH', '(?:' || names || ')'), 'DAY', '(?:[12][0-9]|3[01]|[1-9])') AS pattern
 FROM (VALUES (1, '[1-9][0-9]* (?:BC|BCE) '),
              (2, '[1-9][0-9]* (?:AD|CE) '),
              (3, ' AD [1-9][0-9]{0,2}'),

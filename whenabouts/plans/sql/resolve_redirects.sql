@@ -12,7 +12,8 @@ walks AS (
     WHERE NOT list_contains(seen, name)
 )
 SELECT redirect,
-       CASE WHEN page IS NOT NULL THEN 'resolved' WHEN list_contains(seen, target) THEN 'cycle' ELSE 'broken' END AS status,
+       CASE WHEN page IS NOT NULL THEN 'resolved' WHEN list_contains(seen, target) THEN 'cycle'
+            ELSE 'broken' END AS status,
        page AS final_page, CASE WHEN page IS NOT NULL THEN len(seen)::INT END AS hops, centre
 FROM (FROM walks QUALIFY len(seen) = max(len(seen)) OVER (PARTITION BY redirect))
 LEFT JOIN wiki_pages ON target = page

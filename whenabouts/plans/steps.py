@@ -8,182 +8,182 @@ from pyspark.sql import functions as F
 from whenabouts.functions.links import link_target, link_texts
 from whenabouts.functions.mentions import is_bc_mention, mention_year
 from whenabouts.functions.years import any_bc, decade_of, era_name
-from whenabouts.jobs import decades, evaluate, mentions, periods
-from whenabouts.jobs import truth as truth_job
+from whenabouts.jobs import periods
+from whenabouts.jobs.decades import export_periods
+from whenabouts.jobs.evaluate import evaluate
 from whenabouts.operators import dating, evaluation, records, segment, truth
-from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.ordered import look_back
-from whenabouts.plans.shared import fresh_labelled_store, judged_articles
-from whenabouts.settings import DEFAULTS
-from whenabouts.sources.scratch import materialize, scratch_folder
-from whenabouts.sources.tables import list_shards, read_chunks, read_dump, read_triples
-from whenabouts.sources.text_files import read_triple_files, write_dump_files, write_triple_files
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.tables import list_shards, read_dump, read_triples
 
 
-def scan_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_dump_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every line of the dump's text files, with its shard."""
-    files = write_dump_files(read_dump(spark, data_dir), scratch_folder(spark, "dump"))
+    files = Corpus(spark, data_dir, settings).write_dump_files()
     return files.scan(files.shards()).select("shard", "line")
 
 
-def index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The place, from 0, of each line of the dump table in its shard."""
-    lines = segment.mark_lines(read_dump(spark, data_dir)).select(*segment.BLOCK, "line_id").distinct()
+    lines = segment.mark_lines(read_dump(spark, data_dir), settings).select(*segment.BLOCK, "line_id").distinct()
     placed = look_back(lines, by=["shard"], blocks=["file_name", "block"], order=["line_id"], totals={"pos": F.lit(1)})
     return placed.select("line_id", "shard", "pos")
 
 
-def find_title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_title_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where articles begin."""
-    return _title_lines(spark, data_dir).select("shard", "file_name", "line_id").distinct()
+    marked = segment.mark_lines(read_dump(spark, data_dir), settings)
+    return marked.where("title IS NOT NULL").select("shard", "file_name", "line_id").distinct()
 
 
-def extract_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_titles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The title of every article, redirects included."""
-    return _title_lines(spark, data_dir).selectExpr("line_id AS article_id", "title").distinct()
+    marked = segment.mark_lines(read_dump(spark, data_dir), settings)
+    return marked.where("title IS NOT NULL").selectExpr("line_id AS article_id", "title").distinct()
 
 
-def assign_lines_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_lines_asof(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line with the nearest title line at or before it in its shard, or null."""
-    return segment.assign_articles(segment.mark_lines(read_dump(spark, data_dir))).select("line_id", "shard", "article_id")
+    marked = segment.mark_lines(read_dump(spark, data_dir), settings)
+    return segment.assign_articles(marked).select("line_id", "shard", "article_id")
 
 
-def drop_preamble(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_preamble(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines that belong to an article, with their text."""
-    return segment.article_lines(read_dump(spark, data_dir), line=F.col("line")).select("article_id", "line_id", "line")
+    lines = segment.article_lines(read_dump(spark, data_dir), settings, line=F.col("line"))
+    return lines.select("article_id", "line_id", "line")
 
 
-def strip_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_references(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines that are left once the reference sections are cut off."""
-    return segment.kept_lines(read_dump(spark, data_dir), line=F.col("line")).select("article_id", "line_id", "line")
+    lines = segment.kept_lines(read_dump(spark, data_dir), settings, line=F.col("line"))
+    return lines.select("article_id", "line_id", "line")
 
 
-def drop_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_redirects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The articles that are no redirects."""
-    return segment.article_headers(segment.kept_lines(read_dump(spark, data_dir))).where("NOT is_redirect").drop("is_redirect")
+    return segment.clean_headers(segment.kept_lines(read_dump(spark, data_dir), settings))
 
 
-def drop_undated(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_undated(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean articles that mention a usable year."""
-    return dating.drop_undated(dating.voted_articles(read_dump(spark, data_dir))).select("article_id", "shard", "title")
+    return dating.drop_undated(Corpus(spark, data_dir, settings).voted()).select("article_id", "shard", "title")
 
 
-def parse_mention_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_mention_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each different mention text in the clean articles, how it is read and how often it occurs."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir)))
+    lines = Corpus(spark, data_dir, settings).mention_lines()
     found = segment.drop_redirects(lines.select("article_id", F.explode("mentions").alias("mention")), tags_from=lines)
-    mention = F.col("mention")
     return found.groupBy("mention").agg(
-        mention_year(mention).alias("year"), era_name(is_bc_mention(mention)).alias("own_era"), F.count("*").alias("uses")
+        mention_year(found.mention).alias("year"),
+        era_name(is_bc_mention(found.mention)).alias("own_era"),
+        F.count("*").alias("uses"),
     )
 
 
-def sign_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def sign_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The years that each article mentions, signed by its era, and how often."""
-    years = dating.signed_years(dating.voted_articles(read_dump(spark, data_dir)))
+    years = dating.signed_years(Corpus(spark, data_dir, settings).voted())
     return years.selectExpr("article_id", "year AS signed_year", "n AS mentions")
 
 
-def peak_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_period(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each dated article's top score, the centre of the years that have it, and the period."""
-    dated = dating.dated_articles(read_dump(spark, data_dir))
+    dated = Corpus(spark, data_dir, settings).dated()
     return dated.select("article_id", "peak_score", "centre", "period_start", "period_end")
 
 
-def bucket_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_decades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The decade of each dated article, straight from the dump table and without storing anything."""
-    dated = dating.dated_articles(read_dump(spark, data_dir))
-    return dated.select("article_id", "title", decade_of("centre").alias("decade"))
+    return Corpus(spark, data_dir, settings).dated().select("article_id", "title", decade_of("centre").alias("decade"))
 
 
-def scan_date_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_date_triples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines of the triple files that hold the date predicate."""
-    pattern = write_triple_files(read_triples(spark, data_dir), scratch_folder(spark, "triples"))
-    return truth.date_triples(read_triple_files(spark, pattern)).select("line")
+    return truth.date_triples(Corpus(spark, data_dir, settings).write_triple_files(), settings).select("line")
 
 
-def parse_truth_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_truth_triples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The title and the signed year of every usable date triple."""
-    return truth.parse_triples(read_triples(spark, data_dir))
+    return truth.parse_triples(read_triples(spark, data_dir), settings)
 
 
-def group_truth_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_truth_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The true years of each title, straight from the triple table."""
-    return truth.with_truth_years(truth.group_truth(truth.count_truth(read_triples(spark, data_dir)))).drop("truth")
+    return truth.with_truth_years(truth.group_truth(Corpus(spark, data_dir, settings).truth_counts())).drop("truth")
 
 
-def flag_bc_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_bc_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each title has a true year that is BC."""
-    titles = truth.group_truth(truth.count_truth(read_triples(spark, data_dir)))
+    titles = truth.group_truth(Corpus(spark, data_dir, settings).truth_counts())
     return titles.select("title", any_bc("truth.year").alias("is_bc"))
 
 
-def join_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean articles whose title has true years, with the different ones among these."""
-    labelled = truth.join_truth(drop_redirects(spark, data_dir), truth.count_truth(read_triples(spark, data_dir)))
-    return labelled.selectExpr("article_id", "title", "truth.year AS distinct_years")
+    articles, counts = drop_redirects(spark, data_dir, settings), Corpus(spark, data_dir, settings).truth_counts()
+    return truth.join_truth(articles, counts).selectExpr("article_id", "title", "truth.year AS distinct_years")
 
 
-def flag_period_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_period_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the period of each labelled article holds one of its true years."""
-    return judged_articles(spark, data_dir).select("article_id", "period_start", "period_end", "hit")
+    return Corpus(spark, data_dir, settings).judged().select("article_id", "period_start", "period_end", "hit")
 
 
-def accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accuracy overall and for BC, straight from the input tables and without a report."""
-    return evaluation.accuracy_figures(judged_articles(spark, data_dir))
+    return evaluation.accuracy_figures(Corpus(spark, data_dir, settings).judged())
 
 
-def normalize_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_link_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each different link text in the exported records, and the target that it is read as."""
-    texts = records.split_records(read_chunks(spark, data_dir)).select(F.explode(link_texts("text")).alias("link_text"))
+    texts = Corpus(spark, data_dir, settings).records().select(F.explode(link_texts("text")).alias("link_text"))
     return texts.distinct().withColumn("target", link_target("link_text"))
 
 
-def most_common_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_common_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The most frequent bare year of each exported record."""
-    counted = records.with_top_year(records.split_records(read_chunks(spark, data_dir)))
+    counted = records.with_top_year(Corpus(spark, data_dir, settings).records())
     return counted.select("chunk_id", "record_no", "top_year", "top_year_count").distinct()
 
 
-def latest_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_per_title(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which record stands for each title in each chunk."""
-    keys = records.split_records(read_chunks(spark, data_dir)).drop("text")
+    keys = Corpus(spark, data_dir, settings).records().drop("text")
     return records.newest_records(keys, "chunk_id", "title").select(records.RECORD)
 
 
-def store_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of the truth store: how many triples give a title each year."""
-    return truth_job.store_truth(read_triples(spark, data_dir), scratch_folder(spark, "truth")).read()
+    return Corpus(spark, data_dir, settings).store_truth().read()
 
 
-def store_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each shard of the labelled store holds."""
-    stored = fresh_labelled_store(spark, data_dir).read()
+    stored = Corpus(spark, data_dir, settings).store_labelled().read()
     return stored.groupBy("shard").agg(F.expr("count(*) AS articles"), F.expr("sum(size(lines)) AS lines"))
 
 
-def store_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_mentions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each shard of the mention store holds."""
-    stored = mentions.store_mentions(read_dump(spark, data_dir), scratch_folder(spark, "mentions")).read()
+    stored = Corpus(spark, data_dir, settings).store_mentions().read()
     return stored.groupBy("shard").agg(F.expr("count(*) AS articles"), F.expr("sum(size(mentions)) AS mentions"))
 
 
-def store_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of the period table, with shard, ratio and era."""
-    return periods.store_periods(read_dump(spark, data_dir), scratch_folder(spark, "periods")).read()
+    corpus = Corpus(spark, data_dir, settings)
+    return periods.store_periods(corpus.dump, corpus.scratch("periods"), settings).read()
 
 
-def export_decades_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_decades_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The text lines of the export, written from the period table."""
-    shards = list_shards(read_dump(spark, data_dir))
-    return decades.export_periods(store_periods(spark, data_dir), scratch_folder(spark, "decades"), shards).read()
+    corpus, stored = Corpus(spark, data_dir, settings), store_periods(spark, data_dir, settings)
+    return export_periods(stored, corpus.scratch("decades"), list_shards(corpus.dump)).read()
 
 
-def append_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The entry that one evaluation adds to the report history."""
-    return evaluate.evaluate(fresh_labelled_store(spark, data_dir), scratch_folder(spark, "report")).read().drop("run_no")
-
-
-def _title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment.mark_lines(read_dump(spark, data_dir)).where("title IS NOT NULL")
+    corpus = Corpus(spark, data_dir, settings)
+    return evaluate(corpus.store_labelled(), corpus.scratch("report"), settings).read().drop("run_no")

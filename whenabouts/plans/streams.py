@@ -5,47 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whenabouts.jobs.truth import read_truth_years, store_truth, truth_store
-from whenabouts.sources.scratch import scratch_folder
-from whenabouts.sources.tables import read_chunks, read_dump, read_triples
+from whenabouts.jobs.truth import read_truth_years, truth_store
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.streaming import exports
 from whenabouts.streaming.dump import LiveDecades
 from whenabouts.streaming.replay import replay
 from whenabouts.streaming.truth import follow_truth
 
 
-def stream_article_decades(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The decade of each article, kept current while its lines arrive out of order."""
-    decades = LiveDecades(spark, scratch_folder(spark, "live-decades"))
-    replay(read_dump(spark, data_dir), "line_id", batches, decades.follow)
+def stream_article_decades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The decade of each article, kept current while the dump's files arrive out of order."""
+    corpus = Corpus(spark, data_dir, settings)
+    decades = LiveDecades(spark, corpus.scratch("live-decades"), settings)
+    replay(corpus.dump, "file_name", decades.follow)
     return decades.read()
 
 
-def stream_truth_years(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_truth_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The true years of each title, kept current while triples arrive."""
-    store = truth_store(spark, scratch_folder(spark, "truth"))
-    replay(read_triples(spark, data_dir), "line", batches, lambda triples: follow_truth(triples, store))
+    corpus = Corpus(spark, data_dir, settings)
+    store = truth_store(spark, corpus.scratch("truth"))
+    replay(corpus.triples, "line", lambda triples: follow_truth(triples, store, settings))
     return read_truth_years(store).withColumn("year_count", F.size("truth_years").cast("bigint"))
 
 
-def stream_latest_profiles(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_latest_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest profile of every title, kept current while chunks arrive."""
-    table = exports.profile_table(spark, scratch_folder(spark, "profiles"))
-    replay(read_chunks(spark, data_dir), "chunk_id", batches, lambda chunks: exports.follow_profiles(chunks, table))
+    corpus = Corpus(spark, data_dir, settings)
+    table = exports.profile_table(spark, corpus.scratch("profiles"))
+    replay(corpus.chunks, "chunk_id", lambda chunks: exports.follow_profiles(chunks, table, settings))
     return table.read()
 
 
-def stream_daily_decade_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_daily_decade_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Day by day, which decades the freshly exported pages are about."""
-    table = exports.daily_decade_table(spark, scratch_folder(spark, "daily-decades"))
-    replay(read_chunks(spark, data_dir), "chunk_id", batches, lambda chunks: exports.follow_daily_decades(chunks, table))
+    corpus = Corpus(spark, data_dir, settings)
+    table = exports.daily_decade_table(spark, corpus.scratch("daily-decades"))
+    replay(corpus.chunks, "chunk_id", lambda chunks: exports.follow_daily_decades(chunks, table, settings))
     return table.read()
 
 
-def stream_daily_accuracy(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_daily_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Day by day, how often freshly exported pages are dated right."""
-    truth = store_truth(read_triples(spark, data_dir), scratch_folder(spark, "truth"))
-    table = exports.daily_accuracy_table(spark, scratch_folder(spark, "daily-accuracy"))
-    chunks = read_chunks(spark, data_dir)
-    replay(chunks, "chunk_id", batches, lambda arrived: exports.follow_daily_accuracy(arrived, truth, table))
+    corpus = Corpus(spark, data_dir, settings)
+    truth, table = corpus.store_truth(), exports.daily_accuracy_table(spark, corpus.scratch("daily-accuracy"))
+    replay(corpus.chunks, "chunk_id", lambda chunks: exports.follow_daily_accuracy(chunks, truth, table, settings))
     return table.read()

@@ -12,59 +12,66 @@ from whenabouts.jobs.title_sketches import estimate_titles, store_title_sketches
 from whenabouts.jobs.year_index import store_year_index
 from whenabouts.operators import dating, timeline
 from whenabouts.operators.links import article_links, link_columns
-from whenabouts.operators.mentions import explode_mentions, mention_lines
+from whenabouts.operators.mentions import explode_mentions
 from whenabouts.operators.ordered import lower_median, top_per_group
 from whenabouts.operators.segment import article_lines, strip_references
 from whenabouts.operators.words import count_words
 from whenabouts.partitioning import skewed_join
-from whenabouts.settings import DEFAULTS
-from whenabouts.sources.scratch import materialize, scratch_folder
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize
 from whenabouts.sources.tables import read_dump
 
 
-def decade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The articles about each decade, with shares and a running total."""
-    return timeline.decade_counts(dating.dated_articles(read_dump(spark, data_dir)))
+    return timeline.decade_counts(Corpus(spark, data_dir, settings).dated())
 
 
-def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Articles and mentions by era, century and decade, with subtotals."""
-    return timeline.era_rollup(dating.dated_articles(read_dump(spark, data_dir)))
+    return timeline.era_rollup(Corpus(spark, data_dir, settings).dated())
 
 
-def top_articles_per_decade(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_articles_per_decade(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, places: int = 10
+) -> DataFrame:
     """The articles most strongly about each decade, by peak score."""
-    dated = dating.dated_articles(read_dump(spark, data_dir)).withColumn("decade", decade_of("centre"))
+    dated = Corpus(spark, data_dir, settings).dated().withColumn("decade", decade_of("centre"))
     best = top_per_group(dated, "decade", places, F.desc("peak_score"), "title", "article_id")
     return best.select("decade", "place", "article_id", "title", "peak_score")
 
 
-def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Year by year, how many articles are about it and how many mention it."""
-    return timeline.coverage_by_year(dating.dated_articles(read_dump(spark, data_dir)))
+    return timeline.coverage_by_year(Corpus(spark, data_dir, settings).dated())
 
 
-def build_year_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_year_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole inverted index from years to the articles that mention them."""
-    return store_year_index(read_dump(spark, data_dir), scratch_folder(spark, "year-index")).read().drop("band")
+    corpus = Corpus(spark, data_dir, settings)
+    return store_year_index(corpus.dump, corpus.scratch("year-index"), settings).read().drop("band")
 
 
-def contemporary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def contemporary_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each article, how many others are about the same time."""
-    return timeline.count_contemporaries(dating.dated_articles(read_dump(spark, data_dir)), DEFAULTS.radius)
+    return timeline.count_contemporaries(Corpus(spark, data_dir, settings).dated(), settings.radius)
 
 
-def decade_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_cooccurrence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The decades that articles tend to mention together."""
-    return timeline.decade_pairs(dating.voted_articles(read_dump(spark, data_dir)))
+    return timeline.decade_pairs(Corpus(spark, data_dir, settings).voted())
 
 
-def century_keywords(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
+def century_keywords(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, places: int = 20
+) -> DataFrame:
     """The words most typical of each century: common in its articles and rare in the others."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir), line=F.col("line")))
-    centuries = dating.drop_undated(dating.date_lines(lines)).select("article_id", century_of("centre").alias("century"))
+    lines = Corpus(spark, data_dir, settings).mention_lines(line=F.col("line"))
+    dated = dating.drop_undated(dating.date_lines(lines, settings))
+    centuries = materialize(dated.select("article_id", century_of("centre").alias("century")))
     uses = materialize(
-        skewed_join(count_words(lines), materialize(centuries), "article_id")
+        skewed_join(count_words(lines, settings), centuries, "article_id")
         .groupBy("century", "word")
         .agg(F.count("*").alias("articles"))
     )
@@ -75,12 +82,14 @@ def century_keywords(spark: SparkSession, data_dir: str, places: int = 20) -> Da
     return best.select("century", "place", "word", "articles", "all_articles", "score")
 
 
-def category_timespans(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_timespans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Date each category by its articles. Category links count below the references too."""
-    lines = materialize(article_lines(read_dump(spark, data_dir), mentions=find_mentions("line"), **link_columns()))
-    filings = article_links(lines).select("article_id", category_of(F.col("target")).alias("category")).dropna()
-    centres = dating.date_lines(strip_references(lines)).select("article_id", "centre")
-    counts = materialize(skewed_join(filings.distinct(), centres, "article_id").groupBy("category", "centre").count())
+    dump, mentions = read_dump(spark, data_dir), find_mentions("line", settings.months)
+    lines = materialize(article_lines(dump, settings, mentions=mentions, **link_columns()))
+    filings = article_links(lines, dump).select("article_id", category_of(F.col("target")).alias("category"))
+    centres = dating.date_lines(strip_references(lines), settings).select("article_id", "centre")
+    filed = skewed_join(filings.dropna().distinct(), centres, "article_id")
+    counts = materialize(filed.groupBy("category", "centre").count())
     spans = counts.groupBy("category").agg(
         F.expr("sum(count) AS articles"),
         F.expr("sum(IF(centre IS NULL, 0, count)) AS dated"),
@@ -92,34 +101,33 @@ def category_timespans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_sample_by_century(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
+def review_sample_by_century(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, size: int = 20, seed: int = 0
+) -> DataFrame:
     """A random sample of dated articles from every century, with weights, for checking by hand.
 
     Articles are drawn by a seeded hash of their id, so the order of the input plays no part.
     """
-    dated = dating.dated_articles(read_dump(spark, data_dir))
-    articles = materialize(
-        dated.select("article_id", century_of("centre").alias("century"), "title", "period_start", "period_end")
-    )
+    dated = Corpus(spark, data_dir, settings).dated().withColumn("century", century_of("centre"))
+    articles = materialize(dated.select("article_id", "century", "title", "period_start", "period_end"))
     weights = articles.groupBy("century").agg(F.expr(f"count(*) / least(count(*), {size:d}) AS weight"))
     drawn = top_per_group(articles, "century", size, F.xxhash64(F.lit(seed), "article_id"), "article_id")
     return drawn.join(weights, "century").select(*articles.columns, "weight")
 
 
-def approx_titles_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_titles_per_decade(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """About how many different titles mention each decade, from stored sketches per shard."""
-    return estimate_titles(store_title_sketches(read_dump(spark, data_dir), scratch_folder(spark, "sketches")))
+    corpus = Corpus(spark, data_dir, settings)
+    return estimate_titles(store_title_sketches(corpus.dump, corpus.scratch("sketches"), settings=settings))
 
 
-def approx_mention_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_mention_year_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quantiles of the signed years that each pattern finds, to within a thousandth of their number."""
     pcts = [1, 5, 25, 50, 75, 95, 99]
-    lines = materialize(mention_lines(read_dump(spark, data_dir)))
-    eras = dating.with_era(dating.tally_clean(lines), DEFAULTS.bc_ratio_pct).select("article_id", "era")
-    year = mention_year(F.col("mention")) * era_sign(F.col("era"))
+    lines = Corpus(spark, data_dir, settings).mention_lines()
     return (
-        skewed_join(explode_mentions(lines), eras, "article_id")
-        .select("pattern_no", year.alias("year"))
+        skewed_join(explode_mentions(lines, settings), dating.article_eras(lines, settings), "article_id")
+        .withColumn("year", mention_year(F.col("mention")) * era_sign(F.col("era")))
         .groupBy("pattern_no")
         .agg(
             F.count("year").alias("mentions"),

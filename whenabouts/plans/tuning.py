@@ -1,6 +1,6 @@
 """Studies of the scoring: other ratios, radii and kernels, and simpler methods.
 
-The dump is read once per study. All settings are then tried on the same per-article tallies.
+Each study finds the mentions once and then tries all its settings on the same tallies.
 """
 
 from __future__ import annotations
@@ -11,59 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.functions.mentions import mention_year
-from whenabouts.functions.text import title_fold
+from whenabouts.functions.text import FOLDS, title_fold
 from whenabouts.functions.tokens import token_years
 from whenabouts.functions.years import era_sign
 from whenabouts.operators import dating
 from whenabouts.operators.evaluation import accuracy_figures, flag_hits, for_every, near_truth
-from whenabouts.operators.mentions import explode_mentions, mention_lines
+from whenabouts.operators.mentions import explode_mentions
 from whenabouts.operators.ordered import lower_median, top_per_group
-from whenabouts.operators.truth import count_truth, join_truth
+from whenabouts.operators.truth import join_truth
 from whenabouts.partitioning import skewed_join
-from whenabouts.plans.shared import labelled_tallies
-from whenabouts.settings import DEFAULTS
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
-from whenabouts.sources.tables import read_dump, read_triples
 
-FOLDS = 5
+SWEPT_RATIOS = range(0, 101, 5)
+SWEPT_RADII = [0, 1, 2, 3, 5, 7, 10, 15, 20]
+VALIDATED_RATIOS = [10, 20, 50, 100]
+VALIDATED_RADII = [2, 5, 10]
 
 
-def sweep_bc_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_bc_ratio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accuracy at BC ratios from 0 to 100 percent. The lowest ratio with the most hits is best."""
-    ratios = range(0, 101, 5)
-    dated = dating.date_at_ratios(dating.drop_undated(labelled_tallies(spark, data_dir)), ratios, DEFAULTS.radius)
-    figures = for_every(accuracy_figures(flag_hits(dated), "ratio_pct"), ratio_pct=ratios)
+    tallies = dating.drop_undated(Corpus(spark, data_dir, settings).labelled())
+    judged = flag_hits(dating.date_at_ratios(tallies, SWEPT_RATIOS, settings.radius))
+    figures = for_every(accuracy_figures(judged, "ratio_pct"), ratio_pct=SWEPT_RATIOS)
     return figures.withColumn("is_best", F.expr("row_number() OVER (ORDER BY correct DESC, ratio_pct) = 1"))
 
 
-def sweep_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_radius(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accuracy by radius. ``within_five`` is a yardstick that does not favour wide periods."""
-    radii = [0, 1, 2, 3, 5, 7, 10, 15, 20]
-    voted = dating.with_era(dating.drop_undated(labelled_tallies(spark, data_dir)), DEFAULTS.bc_ratio_pct)
-    figures = (
-        flag_hits(dating.with_period(dating.with_peaks_at_radii(voted, radii), F.col("radius")))
-        .groupBy("radius")
-        .agg(
-            F.expr("count(*) AS total"),
-            F.expr("count_if(hit) AS correct"),
-            F.count_if(near_truth("centre")).alias("within_five"),
-            F.expr("count_if(hit) / count(*) AS accuracy"),
-        )
+    tallies = dating.drop_undated(Corpus(spark, data_dir, settings).labelled())
+    judged = flag_hits(dating.with_period(dating.with_peaks_at_radii(tallies, SWEPT_RADII), F.col("radius")))
+    figures = judged.groupBy("radius").agg(
+        F.count("*").alias("total"),
+        F.count_if("hit").alias("correct"),
+        F.count_if(near_truth("centre")).alias("within_five"),
     )
-    return for_every(figures, radius=radii)
+    return for_every(figures.withColumn("accuracy", F.expr("correct / total")), radius=SWEPT_RADII)
 
 
-def cross_validate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_settings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each fold of titles, choose ratio and radius on the others and test the choice on it."""
-    ratios, radii = [10, 20, 50, 100], [2, 5, 10]
-    peaks = dating.with_peaks_at_radii(dating.drop_undated(labelled_tallies(spark, data_dir)), radii)
-    voted = dating.with_era(peaks.withColumn("ratio_pct", F.explode(F.lit(ratios))), F.col("ratio_pct"))
+    tallies = dating.drop_undated(Corpus(spark, data_dir, settings).labelled())
+    peaks = dating.with_peaks_at_radii(tallies.withColumn("fold", title_fold("title")), VALIDATED_RADII)
+    voted = dating.with_era(peaks.withColumn("ratio_pct", F.explode(F.lit(VALIDATED_RATIOS))), F.col("ratio_pct"))
     tests = (
         dating.with_period(voted, F.col("radius"))
-        .groupBy(title_fold("title", FOLDS).alias("fold"), "ratio_pct", "radius")
+        .groupBy("fold", "ratio_pct", "radius")
         .agg(F.count("*").alias("test_total"), F.count_if(near_truth("centre")).alias("test_correct"))
     )
-    trained = for_every(tests, fold=range(FOLDS), ratio_pct=ratios, radius=radii).withColumn(
+    trained = for_every(tests, fold=range(FOLDS), ratio_pct=VALIDATED_RATIOS, radius=VALIDATED_RADII).withColumn(
         "train_correct", F.expr("sum(test_correct) OVER (PARTITION BY ratio_pct, radius) - test_correct")
     )
     return top_per_group(trained, "fold", 1, F.desc("train_correct"), "ratio_pct", "radius").selectExpr(
@@ -77,11 +74,11 @@ def cross_validate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_kernels(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_kernels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accuracy of centre-weighted, flat and forward-weighted scores, and how many centres move."""
-    dated = dating.date_tallies(dating.drop_undated(labelled_tallies(spark, data_dir)))
-    articles = materialize(dated.selectExpr("article_id", "era", "year_counts", "truth", "centre AS usual_centre"))
-    years, kernels = dating.signed_years(articles), dating.kernels(DEFAULTS.radius)
+    judged = Corpus(spark, data_dir, settings).judged()
+    articles = materialize(judged.selectExpr("article_id", "era", "year_counts", "truth", "centre AS usual_centre"))
+    years, kernels = dating.signed_years(articles), dating.kernels(settings.radius)
     scores = (
         dating.score_years(years, ["article_id"], kernel).withColumn("kernel", F.lit(name))
         for name, kernel in kernels.items()
@@ -91,7 +88,7 @@ def compare_kernels(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(articles, "article_id")
         .groupBy("kernel")
         .agg(
-            F.expr("count(*) AS total"),
+            F.count("*").alias("total"),
             F.count_if(near_truth("centre")).alias("correct"),
             F.expr("count_if(centre != usual_centre) AS moved"),
         )
@@ -100,40 +97,48 @@ def compare_kernels(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_every(figures, kernel=kernels)
 
 
-def compare_dating_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_dating_baselines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weighted peak against the first mention, the median mention and the commonest bare year."""
-    lines = materialize(mention_lines(read_dump(spark, data_dir), tokens=token_years("line")))
-    labelled = dating.date_tallies(join_truth(dating.tally_clean(lines), count_truth(read_triples(spark, data_dir))))
-    articles = materialize(labelled.select("article_id", "era", "year_counts", "truth", "centre"))
-    lines = skewed_join(lines, articles.select("article_id"), "article_id", "left_semi")
+    corpus = Corpus(spark, data_dir, settings)
+    all_lines = corpus.mention_lines(tokens=token_years("line"))
+    dated = dating.date_tallies(join_truth(dating.tally_clean(all_lines), corpus.truth_counts()), settings)
+    articles = materialize(dated.selectExpr("article_id", "era", "year_counts", "truth", "centre AS peak"))
+    lines = skewed_join(all_lines, articles, "article_id", "left_semi")
+    medians = lower_median(dating.signed_years(articles), "article_id", "year", weight="n")
+    methods = ["peak", "first", "median", "token"]
+    figures = (
+        articles.join(_first_years(lines, settings), "article_id", "left")
+        .join(medians.selectExpr("article_id", "year AS median"), "article_id", "left")
+        .join(_commonest_tokens(lines), "article_id", "left")
+        .withColumn("first", F.col("first") * era_sign(F.col("era")))
+        .unpivot("truth", methods, "method", "pick")
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("labelled"),
+            F.count("pick").alias("answered"),
+            F.count_if(near_truth("pick")).alias("correct"),
+        )
+        .withColumn("accuracy", F.try_divide("correct", "answered"))
+    )
+    return for_every(figures, method=methods)
 
-    firsts = (
-        explode_mentions(lines)
+
+def _first_years(lines: DataFrame, settings: Settings) -> DataFrame:
+    return (
+        explode_mentions(lines, settings)
         .withColumn("year", mention_year(F.col("mention")))
         .where("year IS NOT NULL")
         .groupBy("article_id")
         .agg(F.expr("min_by(year, struct(file_name, line_id, place_in_line)) AS first"))
     )
-    medians = lower_median(dating.signed_years(articles), "article_id", "year", weight="n")
-    tokens = (
+
+
+def _commonest_tokens(lines: DataFrame) -> DataFrame:
+    """Of equally frequent years, the one whose last token comes first."""
+    return (
         lines.selectExpr("article_id", "file_name", "line_id", "posexplode(tokens) AS (at, year)")
         .groupBy("article_id", "year")
         .agg(F.expr("count(*) AS n"), F.expr("max(struct(file_name, line_id, at)) AS last_at"))
         .groupBy("article_id")
         .agg(F.expr("min_by(year, struct(-n, last_at)) AS token"))
     )
-    figures = (
-        articles.join(firsts, "article_id", "left")
-        .join(medians.selectExpr("article_id", "year AS median"), "article_id", "left")
-        .join(tokens, "article_id", "left")
-        .withColumn("first", F.col("first") * era_sign(F.col("era")))
-        .selectExpr("truth", "stack(4, 'peak', centre, 'first', first, 'median', median, 'token', token) AS (method, pick)")
-        .groupBy("method")
-        .agg(
-            F.expr("count(*) AS labelled"),
-            F.expr("count(pick) AS answered"),
-            F.count_if(near_truth("pick")).alias("correct"),
-        )
-        .withColumn("accuracy", F.try_divide("correct", "answered"))
-    )
-    return for_every(figures, method=["peak", "first", "median", "token"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType, TimestampType
 
 DUMP_LINES = (
     StructType()
@@ -22,8 +22,11 @@ class SchemaError(ValueError):
 
 
 def check_schema(actual: StructType, declared: StructType, source: str) -> None:
-    """Raise ``SchemaError``, naming every mismatch. Extra columns are fine."""
-    found = {field.name: field.dataType for field in actual}
+    """Raise ``SchemaError``, naming every mismatch. Extra columns are fine.
+
+    A timestamp without a time zone passes for one with; it is read as UTC.
+    """
+    found = {f.name: TimestampType() if f.dataType == TimestampNTZType() else f.dataType for f in actual}
     problems = []
     for field in declared:
         if field.name not in found:

@@ -42,7 +42,10 @@ class LiveDecades:
             newest_by=["has_title"],
         )
         self._decades = VersionedTable(
-            spark, f"{self.root}/decades", "article_id bigint, shard string, title string, decade bigint", key=["article_id"]
+            spark,
+            f"{self.root}/decades",
+            "article_id bigint, shard string, title string, decade bigint",
+            key=["article_id"],
         )
 
     def read(self) -> DataFrame:
@@ -54,7 +57,8 @@ class LiveDecades:
 
     def add_lines(self, batch: DataFrame) -> None:
         """Take in dump lines. Adding them again, also after a stop halfway, only repeats rows."""
-        marked = materialize(mark_lines(batch, self.settings, mentions=find_mentions("line", self.settings.months)))
+        mentions = find_mentions("line", self.settings.months)
+        marked = materialize(mark_lines(batch, self.settings, mentions=mentions).distinct())
         marked.sortWithinPartitions(*BLOCK).write.mode("append").parquet(self._lines)
         touched = marked.groupBy(BLOCK).agg(F.expr("count(title) > 0 AS has_title"))
         self._blocks.upsert(touched)

@@ -13,13 +13,13 @@ from whenabouts.sources.scratch import scratch_folder
 from whenabouts.streaming.arrivals import catch_up, read_arrivals
 
 
-def split_into_batches(rows: DataFrame, key: str, batches: int) -> list[DataFrame]:
+def split_into_batches(rows: DataFrame, key: str, batches: int = 3) -> list[DataFrame]:
     """Deal all rows out to ``batches`` parts by a hash of ``key``, in no useful order."""
     batch_no = F.pmod(F.xxhash64(key), F.lit(batches))
     return [rows.where(batch_no == no) for no in range(batches)]
 
 
-def replay(rows: DataFrame, key: str, batches: int, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(rows: DataFrame, key: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
     """Deliver ``rows`` batch by batch. The job is restarted from its checkpoint for each delivery."""
     inbox = scratch_folder(rows.sparkSession, "inbox")
     for batch in split_into_batches(rows, key, batches):

@@ -58,7 +58,8 @@ class TextDump:
             shard = F.regexp_extract(file_name, f"^(?:{'|'.join(map(re.escape, shards))})", 0)
         else:
             paths = [self._folders[shard] for shard in shards]
-            shard, file_name = self._name_below_root(1), self._name_below_root(2)
+            shard = F.replace(self._name_below_root(1), F.lit("shard="))
+            file_name = F.replace(self._name_below_root(2), F.lit("file_name="))
         part = F.col("_metadata.file_name")
         place = [F.lpad(F.octet_length(part), 3, "0"), part, F.lpad("_metadata.file_block_start", 15, "0")]
         return self.spark.read.text(paths, recursiveFileLookup=True).select(
@@ -106,8 +107,7 @@ class TextDump:
 
     def _name_below_root(self, level: int) -> Column:
         depth = self._qualified_root.count("/") + 1 + level
-        entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-        return F.substring_index(entry, "=", -1)
+        return F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
 
 
 def matching_shards(names: Collection[str], patterns: Sequence[str]) -> list[str]:

@@ -21,7 +21,7 @@ from whenabouts.settings import MAX_RADIUS
 
 def tallies_of(spark, year_lists):
     rows = [(no, [f"May {year}" for year in years]) for no, years in enumerate(year_lists)]
-    return dating.tally_lists(table(spark, rows, "id int, mentions array<string>"))
+    return dating.tally_lists(table(spark, rows, "id int, mentions array<string>"), F.col("mentions"))
 
 
 def weight(distance: int, radius: int) -> Fraction:

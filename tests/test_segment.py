@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import TITLE, bag, dump_of
 from whenabouts import Settings
-from whenabouts.operators import segment
+from whenabouts.operators import articles, segment
 from whenabouts.operators.dating import dated_articles
 from whenabouts.plans.articles import clean_articles
 from whenabouts.sources.tables import read_dump
@@ -34,17 +34,17 @@ CASES = {
 def test_cleaning_rules_wherever_the_blocks_end(spark, lines_per_block):
     dump = dump_of(spark, {name: case[0] for name, case in CASES.items()}, 2**segment.BLOCK_BITS // lines_per_block)
 
-    articles = segment.clean_articles(dump.union(dump)).select("shard", "lines")
+    cleaned = articles.clean_articles(dump.union(dump)).select("shard", "lines")
 
-    assert bag(articles) == bag((name, lines) for name, case in CASES.items() for lines in case[1])
+    assert bag(cleaned) == bag((name, lines) for name, case in CASES.items() for lines in case[1])
 
 
 def test_the_marker_is_literal_text(spark):
     dump = dump_of(spark, {"s": ["(.*) One", "text", "(ab) no title"]})
 
-    articles = segment.clean_articles(dump, Settings(title_marker="(.*)"))
+    cleaned = articles.clean_articles(dump, Settings(title_marker="(.*)"))
 
-    assert bag(articles.select("title", F.size("lines"))) == bag([("One", 3)])
+    assert bag(cleaned.select("title", F.size("lines"))) == bag([("One", 3)])
 
 
 def test_order_and_partitioning_of_the_rows_do_not_matter(spark, odd):

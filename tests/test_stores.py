@@ -17,7 +17,7 @@ KEYED = "key string, seen int, value string"
 
 
 def test_a_shard_is_replaced_alone_even_by_nothing(spark, tmp_path):
-    store = ShardedStore(spark, str(tmp_path), SHARDED)
+    store = ShardedStore(spark, str(tmp_path), SHARDED, ["id"])
     assert store.read().count() == 0
     store.write(["007", "b", "c"], lambda _: table(spark, [(1, "007"), (2, "b"), (3, "c")], SHARDED))
     untouched = file_times(tmp_path / "shard=007")
@@ -31,7 +31,7 @@ def test_a_shard_is_replaced_alone_even_by_nothing(spark, tmp_path):
 
 
 def test_a_failed_job_loses_only_its_own_shards(spark, tmp_path):
-    store = ShardedStore(spark, str(tmp_path), SHARDED)
+    store = ShardedStore(spark, str(tmp_path), SHARDED, ["id"])
     rows = table(spark, [(1, "a"), (2, "b"), (3, "c")], SHARDED)
 
     def failing_at_b(shards):
@@ -49,7 +49,7 @@ def test_a_failed_job_loses_only_its_own_shards(spark, tmp_path):
 
 def test_a_shard_name_cannot_leave_the_store(spark, tmp_path):
     with pytest.raises(ValueError, match="folder names"):
-        ShardedStore(spark, str(tmp_path), SHARDED).write(["a/../../b"], lambda _: table(spark, [], SHARDED))
+        ShardedStore(spark, str(tmp_path), SHARDED, ["id"]).write(["a/../../b"], lambda _: table(spark, [], SHARDED))
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):

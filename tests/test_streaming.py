@@ -30,7 +30,7 @@ def deliver(spark, tmp_path):
 
     def deliver_rows(rows, schema, job):
         table(spark, rows, schema).write.mode("append").parquet(f"{tmp_path}/inbox")
-        catch_up(job(read_arrivals(spark, f"{tmp_path}/inbox", schema)))
+        catch_up(spark, job(read_arrivals(spark, f"{tmp_path}/inbox", schema)))
 
     return deliver_rows
 

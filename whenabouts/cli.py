@@ -21,11 +21,12 @@ from whenabouts.jobs.year_index import store_year_index
 from whenabouts.plans.catalog import find_queries
 from whenabouts.settings import ALL_MONTHS, DEFAULTS, Settings
 from whenabouts.sources import schemas
+from whenabouts.sources.dumps import Dump, lines_of, shards_of
 from whenabouts.sources.stores import ShardedStore, VersionedTable
-from whenabouts.sources.tables import list_shards, only_shards, read_table
-from whenabouts.sources.text_files import TextDump, matching_shards, read_triple_files
+from whenabouts.sources.tables import read_table
+from whenabouts.sources.text_files import ALL_SHARDS, TextDump, read_triple_files
 from whenabouts.streaming import exports
-from whenabouts.streaming.arrivals import catch_up, read_arrivals
+from whenabouts.streaming.arrivals import catch_up, read_arrivals, start
 from whenabouts.streaming.dump import LiveDecades
 from whenabouts.streaming.truth import follow_truth
 
@@ -49,20 +50,17 @@ class Run:
         )
 
     def decades(self) -> None:
-        """Export each article's decade from the dump's text files."""
-        if self.options.layout == "parquet":
-            raise SystemExit("decades reads text files; for a Parquet dump use: all --jobs decades")
-        export_decades(self._text_dump(), self.options.output, self.options.shards, self.settings, **self._how())
+        """Export the decade of each article by shard."""
+        export_decades(self._dump(), self.options.output, self.options.shards, self.settings, **self._how())
 
     def mentions(self) -> None:
         """Store each article's date mentions by shard."""
-        dump, shards = self._dump()
-        store_mentions(dump, self.options.output, shards, self.settings, **self._how())
+        store_mentions(self._dump(), self.options.output, self.options.shards, self.settings, **self._how())
 
     def periods(self) -> None:
         """Store each article's period, from stored mentions if given, else from the dump."""
         stored = self.options.mentions
-        source = _written(mention_store(self.spark, stored)) if stored else self._dump()[0]
+        source = _written(mention_store(self.spark, stored)) if stored else self._lines()
         store_periods(source, self.options.output, self.settings)
 
     def truth(self) -> None:
@@ -72,8 +70,7 @@ class Run:
     def labelled(self) -> None:
         """Store the clean articles that have true years, by shard."""
         truth = self._truth()
-        dump, shards = self._dump()
-        store_labelled(dump, truth, self.options.output, shards, self.settings, **self._how())
+        store_labelled(self._dump(), truth, self.options.output, self.options.shards, self.settings, **self._how())
 
     def evaluate(self) -> None:
         """Append the accuracy on the labelled articles to a report; show it and the BC misses."""
@@ -84,24 +81,24 @@ class Run:
 
     def all(self) -> None:
         """Build whatever is missing of all six outputs."""
-        dump, shards = self._dump()
-        run_jobs(dump, self._triples(), self.options.output, self.options.jobs, shards, self.settings)
+        options = self.options
+        run_jobs(self._dump(), self._triples(), options.output, options.jobs, options.shards, self.settings)
 
     def audit(self) -> None:
         """Validate the dump and the triples; store the figures and the offending lines."""
         output, settings = self.options.output, self.settings
-        audit_dump(self._dump()[0], f"{output}/suspect_lines", settings).write.parquet(f"{output}/dump_files")
+        audit_dump(self._lines(), f"{output}/suspect_lines", settings).write.parquet(f"{output}/dump_files")
         audit_triple_files(self._triples(), f"{output}/quarantine", settings).write.parquet(f"{output}/triple_files")
 
     def index(self) -> None:
         """Store the index from years to the articles that mention them."""
-        store_year_index(self._dump()[0], self.options.output, self.settings)
+        store_year_index(self._lines(), self.options.output, self.settings)
 
     def merge(self) -> None:
         """Merge exported chunks into the table of decades by title, starting it from the dump if new."""
         table = current_decade_table(self.spark, self.options.output)
         if not table.last_run():
-            table = start_from_dump(self._dump()[0], self.options.output, self.settings)
+            table = start_from_dump(self._lines(), self.options.output, self.settings)
         merge_chunks(table, read_table(self.spark, self.options.chunks, schemas.DUMP_CHUNKS), self.settings)
 
     def follow(self) -> None:
@@ -121,26 +118,23 @@ class Run:
                 table = exports.daily_accuracy_table(spark, output)
                 writer = exports.follow_daily_accuracy(arrivals, self._truth(), table, settings)
         if self.options.once:
-            catch_up(writer)
+            catch_up(spark, writer)
         else:
-            writer.trigger(processingTime="1 minute").start().awaitTermination()
+            start(spark, writer.trigger(processingTime="1 minute")).awaitTermination()
 
     def query(self) -> None:
         """Run a ready-made query on a folder of Parquet tables and write its rows as Parquet."""
         result = find_queries()[self.options.name](self.spark, self.options.tables, self.settings)
         result.write.parquet(self.options.output)
 
-    def _text_dump(self) -> TextDump:
+    def _dump(self) -> Dump:
+        if self.options.layout == "parquet":
+            return read_table(self.spark, self._needed("dump"), schemas.DUMP_LINES)
         return TextDump(self.spark, self._needed("dump"), flat=self.options.layout == "flat")
 
-    def _dump(self) -> tuple[DataFrame, list[str]]:
-        if self.options.layout == "parquet":
-            table = read_table(self.spark, self._needed("dump"), schemas.DUMP_LINES)
-            shards = matching_shards(list_shards(table), self.options.shards)
-            return only_shards(table, shards), shards
-        files = self._text_dump()
-        shards = files.shards(self.options.shards)
-        return files.as_table(shards), shards
+    def _lines(self) -> DataFrame:
+        dump = self._dump()
+        return lines_of(dump, shards_of(dump, self.options.shards))
 
     def _truth(self) -> VersionedTable:
         return _written(truth_store(self.spark, self._needed("truth")))
@@ -175,7 +169,7 @@ STREAMS = {
 }
 OPTIONS: dict[str, dict] = {
     "dump": {"help": "folder of the dump's text files, or its Parquet table"},
-    "shards": {"nargs": "+", "default": ["*"], "help": "name patterns, or file name prefixes if flat; default: all"},
+    "shards": {"nargs": "+", "default": ALL_SHARDS, "help": "name patterns, or name prefixes if flat; default: all"},
     "resume": {"action": "store_true", "help": "skip the shards that an earlier run finished"},
     "shards-per-job": {"type": int, "help": "finish this many shards at a time; default: all at once"},
     "triples": {"required": True, "help": "pattern of the triple files, or their Parquet table"},

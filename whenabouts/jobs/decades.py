@@ -10,49 +10,51 @@ from pyspark.sql import functions as F
 from whenabouts.functions.mentions import find_mentions
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import date_lines, drop_undated
+from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.segment import assign_articles, drop_preamble, mark_lines, strip_references
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.dumps import Dump, shards_of
 from whenabouts.sources.scratch import materialize
 from whenabouts.sources.stores import ShardedStore
 from whenabouts.sources.tables import only_shards
-from whenabouts.sources.text_files import TextDump
+from whenabouts.sources.text_files import ALL_SHARDS, TextDump
 
 
 def decade_export(spark: SparkSession, root: str) -> ShardedStore:
-    return ShardedStore(spark, root, "shard string, line string", file_format="text")
+    return ShardedStore(spark, root, "shard string, line string", split_by=["article_id"], file_format="text")
 
 
 def decade_lines(periods: DataFrame) -> DataFrame:
     """Format periods for the export. It has no quoting, so commas in titles become spaces."""
     title = F.replace("title", F.lit(","), F.lit(" "))
     decade = decade_of(F.expr("(period_start + period_end) div 2"))
-    return periods.select("shard", F.concat_ws(",", title, decade).alias("line"))
+    return periods.select("article_id", "shard", F.concat_ws(",", title, decade).alias("line"))
 
 
 def export_decades(
-    dump: TextDump,
-    root: str,
-    shards: Sequence[str] = ("*",),
-    settings: Settings = DEFAULTS,
-    *,
-    resume: bool = False,
-    shards_per_job: int | None = None,
+    dump: Dump, root: str, shards: Sequence[str] = ALL_SHARDS, settings: Settings = DEFAULTS, **how
 ) -> ShardedStore:
-    """Date the shards that match the given name patterns, reading their text once.
+    """Date and export the shards that match the name patterns. For ``how``, see ``ShardedStore.write``.
 
-    With ``resume``, shards that an earlier run finished are neither read nor written again.
+    With ``resume=True``, shards that an earlier run finished are neither read nor written again.
     """
 
-    def lines_of(group: list[str]) -> DataFrame:
-        marked = mark_lines(dump.scan(group), settings, mentions=find_mentions("line", settings.months))
-        lines = assign_articles(materialize(marked), has_copies=False)
-        return decade_lines(drop_undated(date_lines(strip_references(drop_preamble(lines)), settings)))
+    def export_of(group: list[str]) -> DataFrame:
+        return decade_lines(drop_undated(date_lines(_mention_lines(dump, group, settings), settings)))
 
-    export = decade_export(dump.spark, root)
-    export.write(dump.shards(shards), lines_of, resume=resume, shards_per_job=shards_per_job)
+    export = decade_export(dump.sparkSession, root)
+    export.write(shards_of(dump, shards), export_of, **how)
     return export
 
 
+def _mention_lines(dump: Dump, shards: list[str], settings: Settings) -> DataFrame:
+    """The export holds no ids, so text need not be numbered first: one read of it is enough."""
+    if not isinstance(dump, TextDump):
+        return mention_lines(only_shards(dump, shards), settings)
+    marked = materialize(mark_lines(dump.scan(shards), settings, mentions=find_mentions("line", settings.months)))
+    return strip_references(drop_preamble(assign_articles(marked, has_copies=False)))
+
+
 def export_periods(periods: DataFrame, root: str, shards: Sequence[str], **how) -> ShardedStore:
     """Write the same export from periods that are known already. See ``ShardedStore.write``."""
     export = decade_export(periods.sparkSession, root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whenabouts.functions.mentions import find_mentions_in_lines
-from whenabouts.operators.dating import date_tallies, drop_undated, tally_lists
+from whenabouts.operators.dating import date_tallies, drop_undated, tally_parts
 from whenabouts.operators.evaluation import accuracy_figures, bc_misses, flag_hits
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.filesystem import FileSystem
@@ -54,8 +54,10 @@ def evaluate(labelled: ShardedStore, root: str, settings: Settings = DEFAULTS, *
 
     Only articles that get a period count.
     """
-    tallies = tally_lists(labelled.read(), find_mentions_in_lines("lines", settings.months))
-    dated = flag_hits(date_tallies(drop_undated(tallies), settings))
+    parts = labelled.read()
+    tallies = tally_parts(parts.withColumn("mentions", find_mentions_in_lines("lines", settings.months)))
+    truth = parts.select("article_id", "truth").distinct()
+    dated = flag_hits(date_tallies(drop_undated(tallies), settings).join(truth, "article_id"))
     judged = materialize(dated.select("article_id", "title", "period_start", "period_end", "truth", "hit", "is_bc"))
     report = Report(labelled.spark, root)
     report.misses(settings.bc_ratio_pct).replace(bc_misses(judged))

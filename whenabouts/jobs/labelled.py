@@ -5,33 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from whenabouts.operators.segment import clean_articles
-from whenabouts.operators.truth import join_truth
+from whenabouts.operators.articles import PART_COLUMNS, PART_ORDER, gather_parts, join_parts, parts_of
+from whenabouts.operators.segment import clean_headers, kept_lines
+from whenabouts.operators.truth import join_truth, with_truth_years
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.dumps import Dump, lines_of, shards_of
+from whenabouts.sources.scratch import materialize
 from whenabouts.sources.stores import ShardedStore, VersionedTable
-from whenabouts.sources.tables import list_shards, only_shards
+from whenabouts.sources.text_files import ALL_SHARDS
 
 
 def labelled_store(spark: SparkSession, root: str) -> ShardedStore:
-    schema = """article_id bigint, shard string, title string, lines array<string>,
-                truth array<struct<year: bigint, n: bigint>>"""
-    return ShardedStore(spark, root, schema)
+    """One row per part of an article; see ``operators.articles``."""
+    schema = f"""article_id bigint, shard string, title string, lines array<string>,
+                 truth array<struct<year: bigint, n: bigint>>, {PART_COLUMNS}"""
+    return ShardedStore(spark, root, schema, split_by=["article_id", *PART_ORDER])
 
 
 def store_labelled(
-    dump: DataFrame,
+    dump: Dump,
     truth: VersionedTable,
     root: str,
-    shards: Sequence[str] | None = None,
+    shards: Sequence[str] = ALL_SHARDS,
     settings: Settings = DEFAULTS,
     **how,
 ) -> ShardedStore:
-    """Label the given shards, or all, from the truth store. For ``how``, see ``ShardedStore.write``."""
+    """Label the matching shards from the truth store. For ``how``, see ``ShardedStore.write``."""
 
     def labelled_in(group: list[str]) -> DataFrame:
-        return join_truth(clean_articles(only_shards(dump, group), settings), truth.read())
+        lines = kept_lines(lines_of(dump, group), settings, line=F.col("line"))
+        parts = materialize(gather_parts(lines, "line", "lines"))
+        return parts_of(parts, join_truth(clean_headers(parts), truth.read()))
 
     store = labelled_store(dump.sparkSession, root)
-    store.write(list_shards(dump) if shards is None else shards, labelled_in, **how)
+    store.write(shards_of(dump, shards), labelled_in, **how)
     return store
+
+
+def read_labelled(store: ShardedStore) -> DataFrame:
+    """One row per article of all shards: ``article_id, shard, title, lines, truth_years``."""
+    return with_truth_years(join_parts(store.read(), "lines")).drop("truth")

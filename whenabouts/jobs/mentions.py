@@ -6,21 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whenabouts.operators.mentions import mention_lists
+from whenabouts.operators.articles import PART_COLUMNS, PART_ORDER, join_parts
+from whenabouts.operators.mentions import mention_parts
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.dumps import Dump, lines_of, shards_of
 from whenabouts.sources.stores import ShardedStore
-from whenabouts.sources.tables import list_shards, only_shards
+from whenabouts.sources.text_files import ALL_SHARDS
 
 
 def mention_store(spark: SparkSession, root: str) -> ShardedStore:
-    return ShardedStore(spark, root, "article_id bigint, shard string, title string, mentions array<string>")
+    """One row per part of an article; see ``operators.articles``."""
+    schema = f"article_id bigint, shard string, title string, mentions array<string>, {PART_COLUMNS}"
+    return ShardedStore(spark, root, schema, split_by=["article_id", *PART_ORDER])
 
 
 def store_mentions(
-    dump: DataFrame, root: str, shards: Sequence[str] | None = None, settings: Settings = DEFAULTS, **how
+    dump: Dump, root: str, shards: Sequence[str] = ALL_SHARDS, settings: Settings = DEFAULTS, **how
 ) -> ShardedStore:
-    """Extract the given shards, or all. For ``how``, see ``ShardedStore.write``."""
+    """Extract the matching shards. For ``how``, see ``ShardedStore.write``."""
     store = mention_store(dump.sparkSession, root)
-    shards = list_shards(dump) if shards is None else shards
-    store.write(shards, lambda group: mention_lists(only_shards(dump, group), settings), **how)
+    store.write(shards_of(dump, shards), lambda group: mention_parts(lines_of(dump, group), settings), **how)
     return store
+
+
+def read_mentions(store: ShardedStore) -> DataFrame:
+    """One row per article of all shards: ``article_id, shard, title, mentions``."""
+    return join_parts(store.read(), "mentions")

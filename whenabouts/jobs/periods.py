@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whenabouts.operators.dating import date_at_ratios, drop_undated, tally_clean, tally_lists
+from whenabouts.operators.dating import date_at_ratios, drop_undated, tally_clean, tally_parts
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.stores import ShardedStore, VersionedTable
@@ -32,7 +32,7 @@ def store_periods(
         ratio_pcts: BC ratios to date at side by side, in place of the one in the settings.
     """
     if isinstance(source, ShardedStore):
-        tallies = tally_lists(source.read())
+        tallies = tally_parts(source.read())
     else:
         tallies = tally_clean(mention_lines(source, settings))
     ratios = sorted(set(ratio_pcts or [settings.bc_ratio_pct]))

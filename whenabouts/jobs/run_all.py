@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from whenabouts.jobs.decades import decade_export, export_periods
 from whenabouts.jobs.evaluate import Report, evaluate
-from whenabouts.jobs.labelled import labelled_store, store_labelled
-from whenabouts.jobs.mentions import mention_store, store_mentions
+from whenabouts.jobs.labelled import labelled_store, read_labelled, store_labelled
+from whenabouts.jobs.mentions import mention_store, read_mentions, store_mentions
 from whenabouts.jobs.periods import period_table, store_periods
 from whenabouts.jobs.truth import read_truth_years, store_truth, truth_store
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources import schemas
+from whenabouts.sources.dumps import Dump, shards_of
 from whenabouts.sources.filesystem import FileSystem
-from whenabouts.sources.tables import list_shards
+from whenabouts.sources.text_files import ALL_SHARDS
 
 JOBS = ("mentions", "periods", "decades", "truth", "labelled", "report")
 READS_FROM = {"periods": "mentions", "decades": "periods", "labelled": "truth", "report": "labelled"}
@@ -34,8 +35,10 @@ class Outputs:
         self.report = Report(spark, f"{root}/report")
 
     def read(self, job: str) -> DataFrame:
-        """What a job has stored; the truth as one row per title."""
-        return read_truth_years(self.truth) if job == "truth" else getattr(self, job).read()
+        """What a job has stored, with articles and the years of titles put together again."""
+        store = getattr(self, job)
+        readers = {"mentions": read_mentions, "truth": read_truth_years, "labelled": read_labelled}
+        return readers[job](store) if job in readers else store.read()
 
     def last_runs(self) -> dict[str, int]:
         """For each output, the number of the run that last wrote to it, or 0."""
@@ -43,11 +46,11 @@ class Outputs:
 
 
 def run_jobs(
-    dump: DataFrame,
+    dump: Dump,
     triples: DataFrame,
     root: str,
     jobs: Collection[str] = JOBS,
-    shards: Sequence[str] | None = None,
+    shards: Sequence[str] = ALL_SHARDS,
     settings: Settings = DEFAULTS,
 ) -> Outputs:
     """Do what is still missing of the given jobs and of those that they read from.
@@ -57,8 +60,10 @@ def run_jobs(
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {', '.join(JOBS)}")
-    schemas.check_schema(dump.schema, schemas.DUMP_LINES, "dump")
+    if isinstance(dump, DataFrame):
+        schemas.check_schema(dump.schema, schemas.DUMP_LINES, "dump")
     schemas.check_schema(triples.schema, schemas.TRIPLES, "triples")
+    shards = shards_of(dump, shards)
     _claim_location(dump.sparkSession, root, settings)
 
     wanted = set(jobs)
@@ -68,7 +73,6 @@ def run_jobs(
     out = Outputs(dump.sparkSession, root)
     written_by = out.last_runs()
     run_no = max(written_by.values()) + 1
-    shards = list_shards(dump) if shards is None else shards
 
     if "mentions" in wanted:
         store_mentions(dump, out.mentions.root, shards, settings, resume=True, run_no=run_no)

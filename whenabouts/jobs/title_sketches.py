@@ -10,32 +10,33 @@ from pyspark.sql import functions as F
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import signed_years, voted_articles
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.dumps import Dump, lines_of, shards_of
 from whenabouts.sources.stores import ShardedStore
-from whenabouts.sources.tables import list_shards, only_shards
+from whenabouts.sources.text_files import ALL_SHARDS
 
 # HyperLogLog with 2 ** 14 buckets: at most 16 KB per sketch, for a standard error below 1 percent.
 SKETCH_BITS = 14
 
 
 def sketch_store(spark: SparkSession, root: str) -> ShardedStore:
-    return ShardedStore(spark, root, "decade bigint, shard string, mentions bigint, titles binary")
+    return ShardedStore(spark, root, "decade bigint, shard string, mentions bigint, titles binary", split_by=["decade"])
 
 
 def store_title_sketches(
-    dump: DataFrame, root: str, shards: Sequence[str] | None = None, settings: Settings = DEFAULTS, **how
+    dump: Dump, root: str, shards: Sequence[str] = ALL_SHARDS, settings: Settings = DEFAULTS, **how
 ) -> ShardedStore:
-    """Summarise the given shards, or all. For ``how``, see ``ShardedStore.write``."""
+    """Summarise the matching shards. For ``how``, see ``ShardedStore.write``."""
 
     def sketches_of(group: list[str]) -> DataFrame:
         # Titles are hashed first because the sketch would skip the empty one.
         return (
-            signed_years(voted_articles(only_shards(dump, group), settings))
+            signed_years(voted_articles(lines_of(dump, group), settings))
             .groupBy("shard", decade_of("year").alias("decade"))
             .agg(F.sum("n").alias("mentions"), F.hll_sketch_agg(F.xxhash64("title"), SKETCH_BITS).alias("titles"))
         )
 
     store = sketch_store(dump.sparkSession, root)
-    store.write(list_shards(dump) if shards is None else shards, sketches_of, **how)
+    store.write(shards_of(dump, shards), sketches_of, **how)
     return store
 
 

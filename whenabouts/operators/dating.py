@@ -62,11 +62,15 @@ def tally_clean(lines: DataFrame, *by: str, year: Callable[[Column], Column] = m
     return tally_lines(lines, *by, year=year).where("NOT is_redirect").drop("is_redirect")
 
 
-def tally_lists(rows: DataFrame, mentions: Column | str = "mentions") -> DataFrame:
-    """Add a tally to rows that already hold all mentions of their article. Needs no shuffle."""
-    if not isinstance(mentions, str):
-        rows, mentions = rows.withColumn("_mentions", F.explode(F.array(mentions))), "_mentions"
-    return _with_fields(rows, _tally_of(mentions)).drop("_mentions")
+def tally_parts(parts: DataFrame) -> DataFrame:
+    """Tally the ``mentions`` in the stored parts of clean articles."""
+    return tally_clean(parts.withColumn("has_redirect", F.lit(False)))
+
+
+def tally_lists(rows: DataFrame, mentions: Column) -> DataFrame:
+    """Add a tally to rows that each hold all mentions of one record. Needs no shuffle."""
+    listed = _with_fields(rows, F.struct(mentions.alias("_mentions")))
+    return _with_fields(listed, _tally_of("_mentions")).drop("_mentions")
 
 
 @cache

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.mentions import find_mentions, in_pattern_order
 from whenabouts.functions.patterns import HAS_NUMBER
-from whenabouts.operators.segment import drop_redirects, gather_articles, kept_lines, number_lines
+from whenabouts.operators.articles import gather_parts, parts_of
+from whenabouts.operators.segment import clean_headers, kept_lines, number_lines
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize
 
 
 def mention_lines(dump: DataFrame, settings: Settings = DEFAULTS, **wanted: Column) -> DataFrame:
@@ -28,23 +30,18 @@ def explode_mentions(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def numbered_mentions(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The mentions of clean articles with ``line_no`` and ``mention_no``.
+    """One row per mention with its ``line_no`` and ``mention_no``. ``lines`` is read twice.
 
-    Mentions count from 1 by line, then pattern, then position. ``lines`` is read several times.
+    Mentions count from 1 by line, then pattern, then position.
     """
-    numbered = number_lines(lines, mentions_above=F.size("mentions"))
-    relevant = numbered.where("size(mentions) > 0")
-    mentions = explode_mentions(drop_redirects(relevant, tags_from=lines), settings)
-    return mentions.withColumn("mention_no", F.expr("CAST(mentions_above + place_in_line + 1 AS INT)"))
+    numbered = number_lines(lines, mentions_above=F.size("mentions")).where("size(mentions) > 0")
+    mention_no = F.expr("CAST(mentions_above + place_in_line + 1 AS INT)")
+    return explode_mentions(numbered, settings).withColumn("mention_no", mention_no)
 
 
-def mention_lists(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per clean article that has mentions: ``article_id, shard, title, mentions``."""
+def mention_parts(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The parts of clean articles that have ``mentions``, with these in order."""
     lines = mention_lines(dump, settings).where("title IS NOT NULL OR has_redirect OR size(mentions) > 0")
     ordered = lines.withColumn("mentions", in_pattern_order("mentions", settings.months)["mention"])
-    return (
-        gather_articles(ordered, "mentions", "by_line")
-        .where("NOT is_redirect")
-        .select("article_id", "shard", "title", F.flatten("by_line").alias("mentions"))
-        .where("size(mentions) > 0")
-    )
+    parts = materialize(gather_parts(ordered, "mentions", "mentions").withColumn("mentions", F.flatten("mentions")))
+    return parts_of(parts.where("size(mentions) > 0"), clean_headers(parts))

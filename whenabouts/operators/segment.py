@@ -113,15 +113,15 @@ def kept_lines(dump: DataFrame, settings: Settings = DEFAULTS, **wanted: Column)
 
 
 def drop_redirects(rows: DataFrame, *, tags_from: DataFrame) -> DataFrame:
-    """Drop the rows of articles that have a redirect tag in a kept line of ``tags_from``."""
-    redirects = tags_from.where("has_redirect AND NOT is_cut").select("article_id").distinct()
+    """Drop the rows of articles that have a redirect tag in the kept lines ``tags_from``."""
+    redirects = tags_from.where("has_redirect").select("article_id").distinct()
     return skewed_join(rows, redirects, "article_id", "left_anti")
 
 
 def article_headers(lines: DataFrame) -> DataFrame:
-    """One row per article: ``article_id, shard, title, is_redirect``."""
+    """``article_id, shard, title, is_redirect`` for each article among kept lines."""
     return (
-        lines.where("title IS NOT NULL OR (has_redirect AND NOT is_cut)")
+        lines.where("title IS NOT NULL OR has_redirect")
         .groupBy("article_id", "shard")
         .agg(F.max("title").alias("title"), F.bool_or("has_redirect").alias("is_redirect"))
     )
@@ -154,27 +154,3 @@ def text_fingerprints(lines: DataFrame) -> DataFrame:
     )
     parts = [F.expr(f"bit_xor(CAST(conv(substr(hash, {at}, 15), 16, 10) AS BIGINT))") for at in (1, 16, 31, 46)]
     return placed.groupBy("article_id").agg(F.array(parts).alias("fingerprint"))
-
-
-def gather_articles(lines: DataFrame, column: str, name: str) -> DataFrame:
-    """One row per article, with the values of ``column`` in line order as the array ``name``.
-
-    This is for results that are whole articles by definition. Dating never needs it.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("file_name", "line_id", column)))
-    return lines.groupBy("article_id", "shard").agg(
-        F.max("title").alias("title"),
-        F.bool_or(F.expr("has_redirect AND NOT is_cut")).alias("is_redirect"),
-        in_order[column].alias(name),
-    )
-
-
-def assemble_articles(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whole articles before any cleaning: ``article_id, shard, title, lines``."""
-    return gather_articles(article_lines(dump, settings, line=F.col("line")), "line", "lines").drop("is_redirect")
-
-
-def clean_articles(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whole articles without references, and no redirects: ``article_id, shard, title, lines``."""
-    articles = gather_articles(kept_lines(dump, settings, line=F.col("line")), "line", "lines")
-    return articles.where("NOT is_redirect").drop("is_redirect")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Spark cuts no input into splits smaller than this, so a smaller share per core leaves cores idle.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Less input than this is not worth starting a task for.
@@ -41,7 +43,7 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
 def _task_count(rows: DataFrame) -> int:
     """The configured number of shuffle partitions, or one per core if none is configured."""
     spark = rows.sparkSession
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
 def skewed_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whenabouts.operators import segment
+from whenabouts.operators import articles, segment
 from whenabouts.plans.corpus import Corpus
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
@@ -29,11 +29,11 @@ def assign_lines_to_articles(spark: SparkSession, data_dir: str, settings: Setti
 
 def assemble_articles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gather the dump's lines into whole titled articles, before any cleaning."""
-    return segment.assemble_articles(read_dump(spark, data_dir), settings)
+    return articles.assemble_articles(read_dump(spark, data_dir), settings)
 
 
 def clean_articles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, shards: Sequence[str] | None = None
 ) -> DataFrame:
     """Whole articles of all or some shards, cut before their references and without redirects."""
-    return segment.clean_articles(read_dump(spark, data_dir, shards), settings)
+    return articles.clean_articles(read_dump(spark, data_dir, shards), settings)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from whenabouts.functions.mentions import is_bc_mention, mention_year
 from whenabouts.functions.years import era_name, era_sign
 from whenabouts.jobs.decades import export_decades, read_decades
+from whenabouts.jobs.mentions import read_mentions
 from whenabouts.jobs.periods import store_periods
 from whenabouts.operators import dating, evidence
 from whenabouts.operators.mentions import numbered_mentions
@@ -35,7 +36,7 @@ def extract_mentions(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def article_mentions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each article's mentions in order, through the mention store."""
-    return Corpus(spark, data_dir, settings).store_mentions().read()
+    return read_mentions(Corpus(spark, data_dir, settings).store_mentions())
 
 
 def classify_era(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

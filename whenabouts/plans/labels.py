@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.text import page_name
 from whenabouts.functions.triples import percent_decoded
+from whenabouts.jobs.labelled import read_labelled
 from whenabouts.jobs.truth import read_truth_years, store_truth
 from whenabouts.operators.dating import date_tallies
 from whenabouts.operators.evaluation import flag_hits
@@ -26,7 +27,7 @@ def build_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def build_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean articles whose title has true years, through the labelled store."""
-    return with_truth_years(Corpus(spark, data_dir, settings).store_labelled().read()).drop("truth")
+    return read_labelled(Corpus(spark, data_dir, settings).store_labelled())
 
 
 def truth_join_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -162,13 +162,17 @@ def store_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def store_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each shard of the labelled store holds."""
     stored = Corpus(spark, data_dir, settings).store_labelled().read()
-    return stored.groupBy("shard").agg(F.expr("count(*) AS articles"), F.expr("sum(size(lines)) AS lines"))
+    return stored.groupBy("shard").agg(
+        F.expr("count(DISTINCT article_id) AS articles"), F.expr("sum(size(lines)) AS lines")
+    )
 
 
 def store_mentions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each shard of the mention store holds."""
     stored = Corpus(spark, data_dir, settings).store_mentions().read()
-    return stored.groupBy("shard").agg(F.expr("count(*) AS articles"), F.expr("sum(size(mentions)) AS mentions"))
+    return stored.groupBy("shard").agg(
+        F.expr("count(DISTINCT article_id) AS articles"), F.expr("sum(size(mentions)) AS mentions")
+    )
 
 
 def store_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

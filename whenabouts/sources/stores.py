@@ -38,14 +38,18 @@ class ShardedStore:
     """One folder ``shard=<name>`` per shard, each finished and replaced on its own.
 
     Args:
-        schema: The columns as DDL, ``shard`` included. A large shard is split among writers by the
-            first of the others.
+        schema: The columns as DDL, ``shard`` included.
+        split_by: Columns that tell a shard's rows apart, so that many tasks can write a large one.
+            They need not be stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, split_by: Sequence[str], file_format: str = "parquet"
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self.split_by = split_by
         self.file_format = file_format
         self._fs = FileSystem(spark, root)
 
@@ -103,8 +107,7 @@ class ShardedStore:
     def _write_group(self, shards: list[str], rows: DataFrame, run_no: int) -> None:
         attempt = f"run-{run_no}-{uuid.uuid4().hex[:12]}"
         staging, replaced = f"{self.root}/_staging/{attempt}", f"{self.root}/_replaced/{attempt}"
-        split_by = next(name for name in self.schema.names if name != "shard")
-        clustered = cluster_by(rows.select(self.schema.names), "shard", split_by)
+        clustered = cluster_by(rows, "shard", *self.split_by).select(self.schema.names)
         clustered.write.save(staging, self.file_format, partitionBy="shard")
 
         def publish(shard: str) -> None:

@@ -24,16 +24,18 @@ from whenabouts.sources.filesystem import FileSystem
 from whenabouts.sources.scratch import materialize
 from whenabouts.sources.tables import empty_table
 
+ALL_SHARDS = ("*",)
+
 
 @dataclass(frozen=True)
 class TextDump:
-    """A dump in text files under ``root``."""
+    """A dump in text files under ``root``. It names its session as a DataFrame does, to stand in for one."""
 
-    spark: SparkSession
+    sparkSession: SparkSession
     root: str
     flat: bool = False
 
-    def shards(self, patterns: Sequence[str] = ("*",)) -> list[str]:
+    def shards(self, patterns: Sequence[str] = ALL_SHARDS) -> list[str]:
         """The shards whose names match one of the patterns. A flat dump takes plain prefixes."""
         if not self.flat:
             return matching_shards(self._folders, patterns)
@@ -51,7 +53,7 @@ class TextDump:
         what is derived from it before two branches of a plan read it.
         """
         if not shards:
-            return empty_table(self.spark, schemas.DUMP_LINES)
+            return empty_table(self.sparkSession, schemas.DUMP_LINES)
         if self.flat:
             paths = [f"{self._qualified_root}/{shard}*" for shard in shards]
             file_name = self._name_below_root(1)
@@ -62,7 +64,7 @@ class TextDump:
             file_name = F.replace(self._name_below_root(2), F.lit("file_name="))
         part = F.col("_metadata.file_name")
         place = [F.lpad(F.octet_length(part), 3, "0"), part, F.lpad("_metadata.file_block_start", 15, "0")]
-        return self.spark.read.text(paths, recursiveFileLookup=True).select(
+        return self.sparkSession.read.text(paths, recursiveFileLookup=True).select(
             F.monotonically_increasing_id().alias("line_id"),
             shard.alias("shard"),
             F.concat_ws(" ", file_name, *place).alias("file_name"),
@@ -95,14 +97,14 @@ class TextDump:
 
     @cached_property
     def _qualified_root(self) -> str:
-        found = FileSystem(self.spark, self.root).glob(self.root)
+        found = FileSystem(self.sparkSession, self.root).glob(self.root)
         if len(found) != 1:
             raise FileNotFoundError(f"{self.root} must be one existing folder")
         return found[0].rstrip("/")
 
     @cached_property
     def _folders(self) -> dict[str, str]:
-        paths = FileSystem(self.spark, self.root).glob(f"{self._qualified_root}/[!_.]*")
+        paths = FileSystem(self.sparkSession, self.root).glob(f"{self._qualified_root}/[!_.]*")
         return {path.rpartition("/")[2].removeprefix("shard="): path for path in paths}
 
     def _name_below_root(self, level: int) -> Column:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from whenabouts.partitioning import SHUFFLE_PARTITIONS
 from whenabouts.sources.stores import VersionedTable
 
 
@@ -27,6 +28,21 @@ def upsert_into(table: VersionedTable, rows: DataFrame) -> DataStreamWriter:
     return checkpointed(rows, table.root).foreachBatch(lambda batch, _batch_id: table.upsert(batch))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with one state partition per core, unless shuffle partitions are configured.
+
+    Spark never merges state partitions, and commits files for each in every batch. Its default of
+    200 is many times too slow for a small machine and too few for a large cluster.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process all files that have arrived so far, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(spark, writer.trigger(availableNow=True)).awaitTermination()

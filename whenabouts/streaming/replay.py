@@ -21,7 +21,8 @@ def split_into_batches(rows: DataFrame, key: str, batches: int = 3) -> list[Data
 
 def replay(rows: DataFrame, key: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
     """Deliver ``rows`` batch by batch. The job is restarted from its checkpoint for each delivery."""
-    inbox = scratch_folder(rows.sparkSession, "inbox")
+    spark = rows.sparkSession
+    inbox = scratch_folder(spark, "inbox")
     for batch in split_into_batches(rows, key, batches):
         spread(batch).write.mode("append").parquet(inbox)
-        catch_up(job(read_arrivals(rows.sparkSession, inbox, rows.schema)))
+        catch_up(spark, job(read_arrivals(spark, inbox, rows.schema)))

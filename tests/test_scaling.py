@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import TITLE, physical_plan, session_options
 from whenabouts.operators.dating import dated_articles
-from whenabouts.operators.segment import article_lines
+from whenabouts.operators.segment import MAX_BLOCK_ROWS, article_lines
 from whenabouts.partitioning import skewed_join
 from whenabouts.plans import accuracy, articles, exports, steps, timeline
 
@@ -61,8 +61,10 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark):
     assert "skew=true" not in physical_plan(plain)
 
 
-def test_one_huge_article_is_shared_among_tasks(spark):
-    dump = spark.range(200_000).selectExpr(
+@pytest.mark.parametrize("copies", [0, 1000, 150_000])
+def test_one_huge_article_and_one_much_copied_line_are_shared_among_tasks(spark, copies):
+    ids = spark.range(200_000).union(spark.range(copies).selectExpr("1L AS id"))
+    dump = ids.selectExpr(
         "id * 20 AS line_id",
         "'s' AS shard",
         "'f' AS file_name",
@@ -70,8 +72,9 @@ def test_one_huge_article_is_shared_among_tasks(spark):
     )
 
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        per_task = article_lines(dump).groupBy(F.spark_partition_id()).count().collect()
+        lines = article_lines(dump)
+        per_task = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
 
-    assert sum(row["count"] for row in per_task) == 200_000
-    assert max(row["count"] for row in per_task) < 200_000 / 4
+    assert sum(per_task) == 200_000 and max(per_task) < 200_000 / 4
+    assert ("HashAggregate" in physical_plan(lines)) == (copies > MAX_BLOCK_ROWS)
     assert [(row.centre, row.other_mentions) for row in dated_articles(dump).collect()] == [(1945, 199_999)]

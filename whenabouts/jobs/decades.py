@@ -11,7 +11,8 @@ from whenabouts.functions.mentions import find_mentions
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import date_lines, drop_undated
 from whenabouts.operators.mentions import mention_lines
-from whenabouts.operators.segment import assign_articles, drop_preamble, mark_lines, strip_references
+from whenabouts.operators.segment import assign_articles, drop_preamble, mark_lines, replace_text, strip_references
+from whenabouts.partitioning import spread
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.dumps import Dump, shards_of
 from whenabouts.sources.scratch import materialize
@@ -51,8 +52,9 @@ def _mention_lines(dump: Dump, shards: list[str], settings: Settings) -> DataFra
     """The export holds no ids, so text need not be numbered first: one read of it is enough."""
     if not isinstance(dump, TextDump):
         return mention_lines(only_shards(dump, shards), settings)
-    marked = materialize(mark_lines(dump.scan(shards), settings, mentions=find_mentions("line", settings.months)))
-    return strip_references(drop_preamble(assign_articles(marked, has_copies=False)))
+    marked = mark_lines(spread(dump.scan(shards)), settings)
+    pinned = materialize(replace_text(marked, mentions=find_mentions("line", settings.months)))
+    return strip_references(drop_preamble(assign_articles(pinned)))
 
 
 def export_periods(periods: DataFrame, root: str, shards: Sequence[str], **how) -> ShardedStore:

@@ -11,59 +11,74 @@ is read, so the text itself is not shuffled unless it is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.functions.text import has_redirect_tag, is_references_heading, title_of
 from whenabouts.operators.ordered import look_back
 from whenabouts.partitioning import skewed_join, spread
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize_measured
 
 # A block spans 2 ** BLOCK_BITS ids, and so holds at most that many lines.
 BLOCK_BITS = 16
 BLOCK = ["block", "shard", "file_name"]
+# How many rows, copies included, one task may be asked to sort for a block.
+MAX_BLOCK_ROWS = 2 * 2**BLOCK_BITS
 
 
-def mark_lines(dump: DataFrame, settings: Settings = DEFAULTS, **wanted: Column) -> DataFrame:
-    """Reduce each line to its role in the markup and the ``wanted`` expressions over ``line``.
+def mark_lines(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each line its ``block`` and its role in the markup.
 
     ``title`` is set on title lines only. An unreadable line counts as an empty one.
     """
     line = F.col("line")
-    # No key is ever null. Saying so keeps the two branches of assign_articles equal, and so shared.
-    lines = dump.where("line_id IS NOT NULL AND shard IS NOT NULL AND file_name IS NOT NULL").selectExpr(
+    readable = dump.selectExpr(
         f"shiftright(line_id, {BLOCK_BITS}) AS block", "shard", "file_name", "line_id", "coalesce(line, '') AS line"
     )
-    return spread(lines).select(
-        *BLOCK,
-        "line_id",
-        title_of(line, settings).alias("title"),
-        is_references_heading(line).alias("is_references"),
-        has_redirect_tag(line).alias("has_redirect"),
-        *(value.alias(name) for name, value in wanted.items()),
-    )
+    roles = {
+        "title": title_of(line, settings),
+        "is_references": is_references_heading(line),
+        "has_redirect": has_redirect_tag(line),
+    }
+    return readable.withColumns(roles)
+
 
+def replace_text(marked: DataFrame, **wanted: Column) -> DataFrame:
+    """Swap the text of each line for the ``wanted`` expressions over it."""
+    others = [name for name in marked.columns if name != "line"]
+    return marked.select(*others, *(value.alias(name) for name, value in wanted.items()))
 
-def assign_articles(marked: DataFrame, *, has_copies: bool = True) -> DataFrame:
+
+def assign_articles(marked: DataFrame, **wanted: Column) -> DataFrame:
     """Give each marked line, once, its ``article_id`` and tell whether it ``is_cut``.
 
     ``article_id`` is the id of the title line, and null before a shard's first one. A line is cut
     from its article's first References heading on. The line above that heading goes too, unless it
-    is the title line.
+    is the title line. The text is replaced by the ``wanted`` expressions over ``line``.
+
+    The blocks are summed up at once, in a first pass over ``marked``; the rest is lazy.
     """
-    in_block = Window.partitionBy(*BLOCK).orderBy("line_id")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = (marked.distinct() if has_copies else marked).withColumns(
-        {
-            "own_article_id": F.expr("max(CASE WHEN title IS NOT NULL THEN line_id END)").over(so_far),
-            "own_in_references": F.expr(
-                "last(CASE WHEN title IS NOT NULL THEN false WHEN is_references THEN true END, true)"
-            ).over(so_far),
-            "own_references_next": F.lead("is_references").over(in_block),
-        }
-    )
-    return scanned.join(_block_context(marked), BLOCK, "left").selectExpr(
-        *marked.columns,
+    context, seen = materialize_measured(_block_context(marked), most_rows=F.max("block_rows"))
+    # Copies of a line end up side by side in their block, and are dropped there for free. Only if
+    # they would overfill a block do they need a shuffle of their own.
+    if (seen["most_rows"] or 0) > MAX_BLOCK_ROWS:
+        lines = replace_text(spread(marked), **wanted).distinct()
+    else:
+        lines = replace_text(spread(marked, *BLOCK), **wanted)
+
+    in_block = f"PARTITION BY {', '.join(BLOCK)} ORDER BY line_id"
+    so_far = f"{in_block} ROWS UNBOUNDED PRECEDING"
+    scanned = lines.selectExpr(
+        "*",
+        f"max(CASE WHEN title IS NOT NULL THEN line_id END) OVER ({so_far}) AS own_article_id",
+        f"""last(CASE WHEN title IS NOT NULL THEN false WHEN is_references THEN true END, true)
+            OVER ({so_far}) AS own_in_references""",
+        f"lead(is_references) OVER ({in_block}) AS own_references_next",
+        f"lead(line_id) OVER ({in_block}) AS next_id",
+    ).where("next_id IS DISTINCT FROM line_id")
+    return scanned.join(context, BLOCK, "left").selectExpr(
+        *lines.columns,
         "coalesce(own_article_id, open_article_id) AS article_id",
         """coalesce(own_in_references, opens_in_references, false)
            OR (title IS NULL AND coalesce(own_references_next, references_follow, false)) AS is_cut""",
@@ -71,26 +86,22 @@ def assign_articles(marked: DataFrame, *, has_copies: bool = True) -> DataFrame:
 
 
 def _block_context(marked: DataFrame) -> DataFrame:
-    """What each block needs to know of the blocks around it.
-
-    Minima and maxima ignore repeated rows, so this is aggregated straight from the scan.
-    """
+    """What each block needs to know of the blocks around it, and its number of rows."""
     summaries = marked.groupBy(BLOCK).agg(
+        F.expr("count(*) AS block_rows"),
         F.expr("max(CASE WHEN title IS NOT NULL THEN line_id END) AS last_title"),
         F.expr("max(CASE WHEN is_references THEN line_id END) AS last_references"),
         F.expr("min(CASE WHEN is_references THEN line_id END) <=> min(line_id) AS starts_with_references"),
     )
-    ends_in_references = F.expr(
-        """CASE WHEN greatest(last_title, last_references) = last_references THEN true
-                WHEN last_title IS NOT NULL THEN false END"""
-    )
-    in_shard = Window.partitionBy("shard").orderBy("file_name", "block")
-    earlier = in_shard.rowsBetween(Window.unboundedPreceding, -1)
-    return summaries.select(
+    in_shard = "PARTITION BY shard ORDER BY file_name, block"
+    earlier = f"{in_shard} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return summaries.selectExpr(
         *BLOCK,
-        F.last("last_title", ignorenulls=True).over(earlier).alias("open_article_id"),
-        F.last(ends_in_references, ignorenulls=True).over(earlier).alias("opens_in_references"),
-        F.lead("starts_with_references").over(in_shard).alias("references_follow"),
+        "block_rows",
+        f"last(last_title, true) OVER ({earlier}) AS open_article_id",
+        f"""last(CASE WHEN greatest(last_title, last_references) = last_references THEN true
+                      WHEN last_title IS NOT NULL THEN false END, true) OVER ({earlier}) AS opens_in_references""",
+        f"lead(starts_with_references) OVER ({in_shard}) AS references_follow",
     )
 
 
@@ -104,7 +115,7 @@ def strip_references(lines: DataFrame) -> DataFrame:
 
 def article_lines(dump: DataFrame, settings: Settings = DEFAULTS, **wanted: Column) -> DataFrame:
     """Every line that belongs to an article, with the ``wanted`` expressions over ``line``."""
-    return drop_preamble(assign_articles(mark_lines(dump, settings, **wanted)))
+    return drop_preamble(assign_articles(mark_lines(dump, settings), **wanted))
 
 
 def kept_lines(dump: DataFrame, settings: Settings = DEFAULTS, **wanted: Column) -> DataFrame:

@@ -13,7 +13,7 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 SMALLEST_TASK_BYTES = 128 * 2**10
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split among them when read.
 
     Larger inputs and streams are returned as they are, so this never shuffles much.
@@ -23,7 +23,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def shuffle_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -46,8 +46,8 @@ def audit_triples(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def dump_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account, per shard, for every line and article between the raw dump and the export."""
-    marked = segment.mark_lines(read_dump(spark, data_dir), settings, mentions=find_mentions("line", settings.months))
-    lines = materialize(segment.assign_articles(marked))
+    marked = segment.mark_lines(read_dump(spark, data_dir), settings)
+    lines = materialize(segment.assign_articles(marked, mentions=find_mentions("line", settings.months)))
     line_figures = lines.groupBy("shard").agg(
         F.expr("count(*) AS line_count"),
         F.expr("count_if(article_id IS NULL) AS preamble_lines"),

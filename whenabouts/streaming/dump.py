@@ -19,7 +19,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from whenabouts.functions.mentions import find_mentions
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import date_tallies, tally_lines
-from whenabouts.operators.segment import BLOCK, assign_articles, drop_preamble, mark_lines, strip_references
+from whenabouts.operators.segment import (
+    BLOCK,
+    assign_articles,
+    drop_preamble,
+    mark_lines,
+    replace_text,
+    strip_references,
+)
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize, materialize_measured
 from whenabouts.sources.stores import VersionedTable
@@ -58,7 +65,7 @@ class LiveDecades:
     def add_lines(self, batch: DataFrame) -> None:
         """Take in dump lines. Adding them again, also after a stop halfway, only repeats rows."""
         mentions = find_mentions("line", self.settings.months)
-        marked = materialize(mark_lines(batch, self.settings, mentions=mentions).distinct())
+        marked = materialize(replace_text(mark_lines(batch, self.settings), mentions=mentions).distinct())
         marked.sortWithinPartitions(*BLOCK).write.mode("append").parquet(self._lines)
         touched = marked.groupBy(BLOCK).agg(F.expr("count(title) > 0 AS has_title"))
         self._blocks.upsert(touched)

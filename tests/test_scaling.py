@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import TITLE, physical_plan, session_options
 from whenabouts.operators.dating import dated_articles
-from whenabouts.operators.segment import MAX_BLOCK_ROWS, article_lines
+from whenabouts.operators.segment import MAX_SORTED_ROWS, article_lines
 from whenabouts.partitioning import skewed_join
 from whenabouts.plans import accuracy, articles, exports, steps, timeline
 
@@ -76,5 +76,5 @@ def test_one_huge_article_and_one_much_copied_line_are_shared_among_tasks(spark,
         per_task = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
 
     assert sum(per_task) == 200_000 and max(per_task) < 200_000 / 4
-    assert ("HashAggregate" in physical_plan(lines)) == (copies > MAX_BLOCK_ROWS)
+    assert ("HashAggregate" in physical_plan(lines)) == (copies > MAX_SORTED_ROWS)
     assert [(row.centre, row.other_mentions) for row in dated_articles(dump).collect()] == [(1945, 199_999)]

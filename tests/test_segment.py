@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TITLE, bag, dump_of
+from tests.support import TITLE, bag, dump_of, session_options
 from whenabouts import Settings
 from whenabouts.operators import articles, segment
 from whenabouts.operators.dating import dated_articles
@@ -28,6 +28,7 @@ CASES = {
     "equal-articles": ([A, A], [[A], [A]]),
     "no-title": (["x", "y"], []),
 }
+EXPECTED = bag((name, lines) for name, case in CASES.items() for lines in case[1])
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 2, 2**segment.BLOCK_BITS])
@@ -36,7 +37,7 @@ def test_cleaning_rules_wherever_the_blocks_end(spark, lines_per_block):
 
     cleaned = articles.clean_articles(dump.union(dump)).select("shard", "lines")
 
-    assert bag(cleaned) == bag((name, lines) for name, case in CASES.items() for lines in case[1])
+    assert bag(cleaned) == EXPECTED
 
 
 def test_the_marker_is_literal_text(spark):
@@ -55,6 +56,15 @@ def test_order_and_partitioning_of_the_rows_do_not_matter(spark, odd):
     assert bag(centres) == bag(odd.rows("dated_articles", "article_id, centre"))
 
 
+def test_the_ways_for_many_blocks_and_many_copies_give_the_same_articles(spark, odd, monkeypatch):
+    monkeypatch.setattr(segment, "MAX_SORTED_ROWS", 1)
+    cases = dump_of(spark, {name: case[0] for name, case in CASES.items()}, id_step=2**segment.BLOCK_BITS)
+
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert bag(articles.clean_articles(read_dump(spark, odd.data_dir))) == bag(odd.rows("clean_articles"))
+        assert bag(articles.clean_articles(cases).select("shard", "lines")) == EXPECTED
+
+
 def test_chosen_shards_give_what_they_give_among_all(spark, odd):
     expected = odd["clean_articles"].filter("shard IN ('007', 'odd')").fetchall()
 

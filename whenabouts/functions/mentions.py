@@ -62,7 +62,7 @@ def is_bc_mention(mention: Column) -> Column:
 def mention_year(mention: Column) -> Column:
     """The unsigned year: the last run of digits, or null if it is too long to be a year."""
     last_number = rf"^(?:.*[^0-9])?([0-9]{{1,{MAX_YEAR_DIGITS}}}+)[^0-9]*+\z"
-    return F.nullif(F.regexp_extract(mention, last_number, 1), F.lit("")).cast("bigint")
+    return F.regexp_extract(mention, last_number, 1).try_cast("bigint")
 
 
 def own_era_year(mention: Column) -> Column:

@@ -57,9 +57,9 @@ def tally_lines(lines: DataFrame, *by: str, year: Callable[[Column], Column] = m
     )
 
 
-def tally_clean(lines: DataFrame, *by: str, year: Callable[[Column], Column] = mention_year) -> DataFrame:
+def tally_clean(lines: DataFrame) -> DataFrame:
     """As ``tally_lines``, without the redirects."""
-    return tally_lines(lines, *by, year=year).where("NOT is_redirect").drop("is_redirect")
+    return tally_lines(lines).where("NOT is_redirect").drop("is_redirect")
 
 
 def tally_parts(parts: DataFrame) -> DataFrame:
@@ -139,8 +139,8 @@ def date_at_ratios(tallies: DataFrame, ratio_pcts: Sequence[int], radius: int) -
 
 def with_peaks_at_radii(tallies: DataFrame, radii: Sequence[int]) -> DataFrame:
     """One row per tally and ``radius``, with the peak at that radius."""
-    peaks = [peak_of("year_counts", radius).withField("radius", F.lit(radius)) for radius in radii]
-    return tallies.select("*", F.inline(F.array(peaks)))
+    peaks = [F.struct(F.lit(radius).alias("radius"), peak_of("year_counts", radius).alias("peak")) for radius in radii]
+    return tallies.select("*", F.inline(F.array(peaks))).select(*tallies.columns, "radius", "peak.*")
 
 
 def date_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

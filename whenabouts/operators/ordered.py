@@ -18,6 +18,7 @@ def look_back(
     order: Sequence[str],
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """Add to each row what lies before it in its group, without sorting a group in one task.
 
@@ -30,15 +31,18 @@ def look_back(
         order: The order of rows within a block.
         totals: New columns that hold the sum of an integer over all earlier rows, 0 at first.
         latest: New columns that hold the last non-null value among all earlier rows.
+        descending: Reverse both orders, and so look ahead.
     """
     totals, latest = totals or {}, latest or {}
     block_key = [*by, *blocks]
-    earlier_rows = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*by).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = earlier.partitionBy(*block_key).orderBy(*map(direction, order))
+    earlier_blocks = earlier.partitionBy(*by).orderBy(*map(direction, blocks))
 
     summaries = rows.groupBy(block_key).agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in latest.items()),
+        *(last_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in latest.items()),
     )
     carried = summaries.select(
         *block_key,
@@ -59,13 +63,13 @@ def look_back(
     )
 
 
-def with_range_blocks(rows: DataFrame, *order: str) -> DataFrame:
-    """Add a ``block`` for ``look_back`` to rows that have no natural one.
+def with_range_blocks(rows: DataFrame, *order: str, name: str = "block") -> DataFrame:
+    """Add a block for ``look_back`` to rows that have no natural one.
 
     Blocks are ranges of similar size in the given order, however the values are distributed. Their
     bounds come from a sample, so the result is materialized to pin them.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
 def exact_quantiles(rows: DataFrame, by: str, value: str, pcts: Sequence[int], weight: str | None = None) -> DataFrame:

@@ -11,11 +11,13 @@ is read, so the text itself is not shuffled unless it is asked for.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.functions.text import has_redirect_tag, is_references_heading, title_of
-from whenabouts.operators.ordered import look_back
+from whenabouts.operators.ordered import look_back, with_range_blocks
 from whenabouts.partitioning import skewed_join, spread
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize_measured
@@ -23,8 +25,8 @@ from whenabouts.sources.scratch import materialize_measured
 # A block spans 2 ** BLOCK_BITS ids, and so holds at most that many lines.
 BLOCK_BITS = 16
 BLOCK = ["block", "shard", "file_name"]
-# How many rows, copies included, one task may be asked to sort for a block.
-MAX_BLOCK_ROWS = 2 * 2**BLOCK_BITS
+# The most rows, of lines with their copies or of blocks, that are sorted as one group.
+MAX_SORTED_ROWS = 2 * 2**BLOCK_BITS
 
 
 def mark_lines(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,10 +61,11 @@ def assign_articles(marked: DataFrame, **wanted: Column) -> DataFrame:
 
     The blocks are summed up at once, in a first pass over ``marked``; the rest is lazy.
     """
-    context, seen = materialize_measured(_block_context(marked), most_rows=F.max("block_rows"))
+    blocks, seen = materialize_measured(_sum_up_blocks(marked), blocks=F.count("*"), most_rows=F.max("block_rows"))
+    context = _block_context(blocks) if seen["blocks"] <= MAX_SORTED_ROWS else _block_context_in_stretches(blocks)
     # Copies of a line end up side by side in their block, and are dropped there for free. Only if
     # they would overfill a block do they need a shuffle of their own.
-    if (seen["most_rows"] or 0) > MAX_BLOCK_ROWS:
+    if (seen["most_rows"] or 0) > MAX_SORTED_ROWS:
         lines = replace_text(spread(marked), **wanted).distinct()
     else:
         lines = replace_text(spread(marked, *BLOCK), **wanted)
@@ -85,26 +88,36 @@ def assign_articles(marked: DataFrame, **wanted: Column) -> DataFrame:
     )
 
 
-def _block_context(marked: DataFrame) -> DataFrame:
-    """What each block needs to know of the blocks around it, and its number of rows."""
-    summaries = marked.groupBy(BLOCK).agg(
+def _sum_up_blocks(marked: DataFrame) -> DataFrame:
+    return marked.groupBy(BLOCK).agg(
         F.expr("count(*) AS block_rows"),
         F.expr("max(CASE WHEN title IS NOT NULL THEN line_id END) AS last_title"),
-        F.expr("max(CASE WHEN is_references THEN line_id END) AS last_references"),
-        F.expr("min(CASE WHEN is_references THEN line_id END) <=> min(line_id) AS starts_with_references"),
+        F.expr("min_by(is_references, line_id) AS starts_with_references"),
+        F.expr("max_by(is_references, IF(is_references OR title IS NOT NULL, line_id, NULL)) AS ends_in_references"),
     )
+
+
+def _block_context(blocks: DataFrame) -> DataFrame:
+    """What each block needs to know of the blocks around it."""
     in_shard = "PARTITION BY shard ORDER BY file_name, block"
     earlier = f"{in_shard} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return summaries.selectExpr(
+    return blocks.selectExpr(
         *BLOCK,
-        "block_rows",
         f"last(last_title, true) OVER ({earlier}) AS open_article_id",
-        f"""last(CASE WHEN greatest(last_title, last_references) = last_references THEN true
-                      WHEN last_title IS NOT NULL THEN false END, true) OVER ({earlier}) AS opens_in_references""",
+        f"last(ends_in_references, true) OVER ({earlier}) AS opens_in_references",
         f"lead(starts_with_references) OVER ({in_shard}) AS references_follow",
     )
 
 
+def _block_context_in_stretches(blocks: DataFrame) -> DataFrame:
+    """The same, for a dump so large or with ids so sparse that even a shard's blocks are too many."""
+    in_shard = partial(look_back, by=["shard"], blocks=["stretch"], order=["file_name", "block"])
+    stretches = with_range_blocks(blocks, "shard", "file_name", "block", name="stretch")
+    earlier = {"open_article_id": F.col("last_title"), "opens_in_references": F.col("ends_in_references")}
+    following = {"references_follow": F.col("starts_with_references")}
+    return in_shard(in_shard(stretches, latest=earlier), latest=following, descending=True)
+
+
 def drop_preamble(lines: DataFrame) -> DataFrame:
     return lines.where("article_id IS NOT NULL")
 

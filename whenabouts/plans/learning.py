@@ -12,42 +12,40 @@ from whenabouts.learning.clusters import cluster_articles
 from whenabouts.learning.confidence import describe_articles, fit_era_model, fit_hit_model
 from whenabouts.learning.neighbours import nearest_timelines
 from whenabouts.learning.topics import topic_weights
-from whenabouts.operators.dating import voted_articles
-from whenabouts.operators.truth import count_truth
-from whenabouts.settings import DEFAULTS
-from whenabouts.sources.scratch import scratch_folder
-from whenabouts.sources.tables import read_dump, read_triples
+from whenabouts.plans.corpus import Corpus
+from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.tables import read_dump
 
 
-def learn_era(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_era(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The learned chance that each dated article is about BC times, in place of the ratio vote."""
-    scored = fit_era_model(describe_articles(*_dump_and_truth(spark, data_dir)), scratch_folder(spark, "era-model"))
-    probability = F.col("probability")
-    return scored.select(
-        "article_id",
-        "held_out",
-        "is_bc",
-        probability.alias("bc_probability"),
-        era_name(probability >= 0.5).alias("predicted_era"),
-    )
+    corpus = Corpus(spark, data_dir, settings)
+    articles = describe_articles(corpus.dump, corpus.truth_counts(), settings)
+    scored = fit_era_model(articles, corpus.scratch("era-model")).withColumnRenamed("probability", "bc_probability")
+    predicted = era_name(scored.bc_probability >= 0.5).alias("predicted_era")
+    return scored.select("article_id", "held_out", "is_bc", "bc_probability", predicted)
 
 
-def learn_hit_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_hit_probability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The learned chance that each period is right, so that users can filter by confidence."""
-    scored = fit_hit_model(describe_articles(*_dump_and_truth(spark, data_dir)), scratch_folder(spark, "hit-model"))
+    corpus = Corpus(spark, data_dir, settings)
+    articles = describe_articles(corpus.dump, corpus.truth_counts(), settings)
+    scored = fit_hit_model(articles, corpus.scratch("hit-model"))
     return scored.selectExpr("article_id", "held_out", "hit", "probability AS hit_probability")
 
 
-def learn_century_from_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_century_from_words(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The century of every clean article as its words alone suggest it."""
-    return fit_century_model(*_dump_and_truth(spark, data_dir), scratch_folder(spark, "century-model"))
+    corpus = Corpus(spark, data_dir, settings)
+    return fit_century_model(corpus.dump, corpus.truth_counts(), corpus.scratch("century-model"), settings)
 
 
-def learn_pattern_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_pattern_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A learned weight for each pattern, with the training and test hits before and after."""
-    articles = pattern_weights.describe_labelled(*_dump_and_truth(spark, data_dir))
-    weights = pattern_weights.learn_weights(articles, DEFAULTS.radius)
-    hits = pattern_weights.judge_weightings(articles, [pattern_weights.EQUAL, weights], DEFAULTS.radius).selectExpr(
+    corpus = Corpus(spark, data_dir, settings)
+    articles = pattern_weights.describe_labelled(corpus.dump, corpus.truth_counts(), settings)
+    weights = pattern_weights.learn_weights(articles, settings.radius)
+    hits = pattern_weights.judge_weightings(articles, [pattern_weights.EQUAL, weights], settings.radius).selectExpr(
         "count_if(hit AND trial = 0 AND NOT held_out) AS train_baseline",
         "count_if(hit AND trial = 0 AND held_out) AS test_baseline",
         "count_if(hit AND trial = 1 AND NOT held_out) AS train_correct",
@@ -57,20 +55,16 @@ def learn_pattern_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_pattern.selectExpr("at + 1 AS pattern_no", "weight", *hits.columns)
 
 
-def similar_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_timelines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each dated article, up to five others that dwell on the same years."""
-    return nearest_timelines(voted_articles(read_dump(spark, data_dir)), DEFAULTS.radius)
+    return nearest_timelines(Corpus(spark, data_dir, settings).voted(), settings.radius)
 
 
-def cluster_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_timelines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Up to twelve groups of articles whose mentions spread alike over the centuries."""
-    return cluster_articles(voted_articles(read_dump(spark, data_dir)))
+    return cluster_articles(Corpus(spark, data_dir, settings).voted())
 
 
-def topics_by_century(spark: SparkSession, data_dir: str) -> DataFrame:
+def topics_by_century(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Topics learned from the articles' words, and the weight of each in every century."""
-    return topic_weights(read_dump(spark, data_dir))
-
-
-def _dump_and_truth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_dump(spark, data_dir), count_truth(read_triples(spark, data_dir))
+    return topic_weights(read_dump(spark, data_dir), settings)

@@ -86,7 +86,8 @@ class ShardedStore:
 
         Args:
             rows_of: Gives the rows of some of the shards. A shard without rows finishes too.
-            resume: Skip finished shards instead of replacing them.
+            resume: Skip finished shards instead of replacing them. They are taken on trust to come
+                from the same input and settings.
             shards_per_job: Finish this many shards at a time, so that a stop loses less work. By
                 default one Spark job writes them all.
             run_no: The number to mark the shards with; by default the store's next.

@@ -32,7 +32,7 @@ def start_from_dump(dump: DataFrame, root: str, settings: Settings = DEFAULTS) -
 
 
 def merge_chunks(table: VersionedTable, chunks: DataFrame, settings: Settings = DEFAULTS) -> None:
-    table.upsert(newest_records(date_records(split_records(chunks, settings), settings), "title"))
+    table.upsert(newest_records(date_records(split_records(chunks.distinct(), settings), settings), "title"))
 
 
 def read_current_decades(table: VersionedTable) -> DataFrame:

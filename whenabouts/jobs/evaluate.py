@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from whenabouts.functions.mentions import find_mentions_in_lines
 from whenabouts.operators.dating import date_tallies, drop_undated, tally_parts
 from whenabouts.operators.evaluation import accuracy_figures, bc_misses, flag_hits
+from whenabouts.partitioning import spread
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.filesystem import FileSystem
 from whenabouts.sources.scratch import materialize
@@ -55,7 +56,7 @@ def evaluate(labelled: ShardedStore, root: str, settings: Settings = DEFAULTS, *
     Only articles that get a period count.
     """
     parts = labelled.read()
-    tallies = tally_parts(parts.withColumn("mentions", find_mentions_in_lines("lines", settings.months)))
+    tallies = tally_parts(spread(parts).withColumn("mentions", find_mentions_in_lines("lines", settings.months)))
     truth = parts.select("article_id", "truth").distinct()
     dated = flag_hits(date_tallies(drop_undated(tallies), settings).join(truth, "article_id"))
     judged = materialize(dated.select("article_id", "title", "period_start", "period_end", "truth", "hit", "is_bc"))

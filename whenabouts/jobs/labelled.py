@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whenabouts.operators.articles import PART_COLUMNS, PART_ORDER, gather_parts, join_parts, parts_of
+from whenabouts.operators.articles import PART_COLUMNS, gather_parts, join_parts, parts_of
 from whenabouts.operators.segment import clean_headers, kept_lines
 from whenabouts.operators.truth import join_truth, with_truth_years
 from whenabouts.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ def labelled_store(spark: SparkSession, root: str) -> ShardedStore:
     """One row per part of an article; see ``operators.articles``."""
     schema = f"""article_id bigint, shard string, title string, lines array<string>,
                  truth array<struct<year: bigint, n: bigint>>, {PART_COLUMNS}"""
-    return ShardedStore(spark, root, schema, split_by=["article_id", *PART_ORDER])
+    return ShardedStore(spark, root, schema)
 
 
 def store_labelled(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whenabouts.operators.articles import PART_COLUMNS, PART_ORDER, join_parts
+from whenabouts.operators.articles import PART_COLUMNS, join_parts
 from whenabouts.operators.mentions import mention_parts
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.dumps import Dump, lines_of, shards_of
@@ -17,7 +17,7 @@ from whenabouts.sources.text_files import ALL_SHARDS
 def mention_store(spark: SparkSession, root: str) -> ShardedStore:
     """One row per part of an article; see ``operators.articles``."""
     schema = f"article_id bigint, shard string, title string, mentions array<string>, {PART_COLUMNS}"
-    return ShardedStore(spark, root, schema, split_by=["article_id", *PART_ORDER])
+    return ShardedStore(spark, root, schema)
 
 
 def store_mentions(

@@ -1,8 +1,8 @@
 """Exported chunks: several articles in one string, cut into *records*.
 
 A record is one row from the start, so everything here works row by row, without a shuffle, and on
-streams as well as on tables. A chunk that is delivered twice gives its records twice; drop the
-copies with ``distinct()`` once the text has been reduced to what is needed.
+streams as well as on tables. A chunk that is delivered twice gives its records twice, so drop the
+copies from a table first.
 """
 
 from __future__ import annotations

@@ -66,7 +66,7 @@ def assign_articles(marked: DataFrame, **wanted: Column) -> DataFrame:
     # Copies of a line end up side by side in their block, and are dropped there for free. Only if
     # they would overfill a block do they need a shuffle of their own.
     if (seen["most_rows"] or 0) > MAX_SORTED_ROWS:
-        lines = replace_text(spread(marked), **wanted).distinct()
+        lines = replace_text(marked.distinct(), **wanted)
     else:
         lines = replace_text(spread(marked, *BLOCK), **wanted)
 

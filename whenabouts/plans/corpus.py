@@ -44,7 +44,8 @@ class Corpus:
         return read_chunks(self.spark, self.data_dir)
 
     def records(self) -> DataFrame:
-        return split_records(self.chunks, self.settings)
+        """The records of the exported chunks. A repeated chunk counts once."""
+        return split_records(self.chunks.distinct(), self.settings)
 
     def truth_counts(self) -> DataFrame:
         return count_truth(self.triples, self.settings)

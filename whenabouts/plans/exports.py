@@ -12,22 +12,23 @@ from whenabouts.operators.history import decade_versions
 from whenabouts.operators.records import PROFILE, RECORD, date_records, newest_records, profile_records
 from whenabouts.plans.corpus import Corpus
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize
 from whenabouts.streaming.replay import split_into_batches
 
 
 def split_dump_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cut the chunks into titled records."""
-    return Corpus(spark, data_dir, settings).records().select(*RECORD, "text").distinct()
+    return Corpus(spark, data_dir, settings).records().select(*RECORD, "text")
 
 
 def extract_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The links of every record in order, with normalised targets."""
-    records = Corpus(spark, data_dir, settings).records().select(*RECORD, link_texts("text").alias("texts")).distinct()
-    # A plain explode would add a filter that is pushed to the scan and finds all links twice more.
+    links = F.posexplode(link_texts("text")).alias("at", "link")
     return (
-        records.select(*RECORD, F.posexplode_outer("texts").alias("at", "text"))
-        .where("text IS NOT NULL")
-        .select("chunk_id", "record_no", F.expr("at + 1 AS link_no"), "title", link_target("text").alias("target"))
+        Corpus(spark, data_dir, settings)
+        .records()
+        .select(*RECORD, links)
+        .select("chunk_id", "record_no", F.expr("at + 1 AS link_no"), "title", link_target("link").alias("target"))
     )
 
 
@@ -38,13 +39,12 @@ def find_year_tokens(spark: SparkSession, data_dir: str, settings: Settings = DE
         records.select("chunk_id", "record_no", F.posexplode(split_tokens("text")).alias("at", "token"))
         .select("chunk_id", "record_no", F.expr("at + 1 AS token_no"), "token", token_year("token").alias("year"))
         .where("year IS NOT NULL")
-        .distinct()
     )
 
 
 def article_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Title, links, most frequent year and period of every record."""
-    return profile_records(Corpus(spark, data_dir, settings).records(), settings).select(*RECORD, *PROFILE).distinct()
+    return profile_records(Corpus(spark, data_dir, settings).records(), settings).select(*RECORD, *PROFILE)
 
 
 def latest_profile_per_title(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,12 +55,13 @@ def latest_profile_per_title(spark: SparkSession, data_dir: str, settings: Setti
 
 def date_exported_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean and date every record by the same rules as the dump's articles."""
-    return date_records(Corpus(spark, data_dir, settings).records(), settings).distinct()
+    return date_records(Corpus(spark, data_dir, settings).records(), settings)
 
 
 def decade_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each title's status or decade changed from one export to the next."""
-    return decade_versions(date_exported_records(spark, data_dir, settings).where("exported_at IS NOT NULL"))
+    records = date_exported_records(spark, data_dir, settings).where("exported_at IS NOT NULL")
+    return decade_versions(materialize(records))
 
 
 def merge_exported_decades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

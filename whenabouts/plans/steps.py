@@ -145,7 +145,7 @@ def normalize_link_targets(spark: SparkSession, data_dir: str, settings: Setting
 def most_common_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The most frequent bare year of each exported record."""
     counted = records.with_top_year(Corpus(spark, data_dir, settings).records())
-    return counted.select("chunk_id", "record_no", "top_year", "top_year_count").distinct()
+    return counted.select("chunk_id", "record_no", "top_year", "top_year_count")
 
 
 def latest_per_title(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whenabouts.partitioning import cluster_by
 from whenabouts.sources.filesystem import FileSystem
 from whenabouts.sources.tables import empty_table
 
@@ -37,19 +36,13 @@ def _finished(fs: FileSystem, folders: str) -> list[tuple[str, int]]:
 class ShardedStore:
     """One folder ``shard=<name>`` per shard, each finished and replaced on its own.
 
-    Args:
-        schema: The columns as DDL, ``shard`` included.
-        split_by: Columns that tell a shard's rows apart, so that many tasks can write a large one.
-            They need not be stored.
+    ``schema`` gives the columns as DDL, ``shard`` included.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, split_by: Sequence[str], file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str, file_format: str = "parquet") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema)
-        self.split_by = split_by
         self.file_format = file_format
         self._fs = FileSystem(spark, root)
 
@@ -108,8 +101,9 @@ class ShardedStore:
     def _write_group(self, shards: list[str], rows: DataFrame, run_no: int) -> None:
         attempt = f"run-{run_no}-{uuid.uuid4().hex[:12]}"
         staging, replaced = f"{self.root}/_staging/{attempt}", f"{self.root}/_replaced/{attempt}"
-        clustered = cluster_by(rows, "shard", *self.split_by).select(self.schema.names)
-        clustered.write.save(staging, self.file_format, partitionBy="shard")
+        # Rebalancing gives a small shard one file and splits a large one among tasks by its bytes.
+        balanced = rows.select(self.schema.names).hint("rebalance", "shard")
+        balanced.write.save(staging, self.file_format, partitionBy="shard")
 
         def publish(shard: str) -> None:
             staged, folder = f"{staging}/shard={shard}", self.folder(shard)

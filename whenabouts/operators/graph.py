@@ -42,13 +42,14 @@ def pagerank(
         bases = pages.selectExpr("page_id", f"{base!r}D AS rank")
         return flows.unionByName(bases).groupBy("page_id").agg(F.expr("sum(rank) AS rank"))
 
+    # Rounding noise in the huge rank of a hub must not keep the loop alive.
+    change = F.expr("IF(abs(rank - before) < 1e-12 * rank, 0D, rank - before)")
     ranks, base = pages.selectExpr("page_id", "1D AS rank"), 1 - damping
     slowest_decay, last_error, has_leapt = damping**steps_per_check, math.inf, False
     while True:
         start = ranks
         for _ in range(steps_per_check):
             before, ranks = ranks, step(ranks, base)
-        change = F.expr("rank - before")
         checked, seen = materialize_measured(
             ranks.join(before.withColumnRenamed("rank", "before"), "page_id"),
             low=F.min(change),

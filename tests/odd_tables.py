@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from tests.support import FILLER, TABLES, TITLE, arrow_table, date_triple
 from whenabouts import DEFAULTS
+from whenabouts.sources import schemas
 
 TITLES = [
     *(f"Page {no}" for no in range(25)),
@@ -108,6 +109,9 @@ def write_odd_tables(base_dir: str, folder: Path, seed: int = 7) -> None:
         extra = arrow_table(rows + rng.choices(rows, k=len(rows) // 10), TABLES[name])
         both = pa.concat_tables([pq.read_table(f"{base_dir}/{name}.parquet").cast(extra.schema), extra])
         pq.write_table(both.take(rng.sample(range(len(both)), len(both))), folder / f"{name}.parquet")
+    ends = [None, -(10**15), -3001, -44, 0, 1905, 1945, 3000, 10**15 - 1, 2**63 - 1]
+    ranges = [(first, last) for first in ends for last in ends]
+    pq.write_table(arrow_table(ranges * 2, schemas.YEAR_RANGES), folder / "year_searches.parquet")
 
 
 def _article(rng: random.Random) -> list[str]:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,7 @@ from whenabouts.sources import schemas
 TITLE = DEFAULTS.title_marker
 FILLER = DEFAULTS.filler_marker
 TABLES = {"dump_lines": schemas.DUMP_LINES, "dump_chunks": schemas.DUMP_CHUNKS, "infobox_triples": schemas.TRIPLES}
+ALL_TABLES = TABLES | {"year_searches": schemas.YEAR_RANGES}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -56,6 +58,17 @@ def write_files(root: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(root)
 
 
+def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """A folder of all input tables. Those that are not named are empty."""
+    for name, schema in ALL_TABLES.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
+
+
 def file_times(root: Path) -> dict[Path, int]:
     """Every file below a folder with its time of change, to show that nothing was rewritten."""
     return {path: path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
@@ -63,13 +76,16 @@ def file_times(root: Path) -> dict[Path, int]:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in options}
     for name, value in options.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in options:
+        for name, value in before.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -99,7 +115,7 @@ class Definitions:
     def __init__(self, data_dir: str) -> None:
         self.data_dir = data_dir
         self.db = duckdb.connect()
-        for name in TABLES:
+        for name in ALL_TABLES:
             self.db.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
 
     def __getitem__(self, name: str) -> duckdb.DuckDBPyRelation:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. Nothing here overwrites or deletes."""
+    """The Hadoop file system that holds ``location``. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -16,7 +16,7 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern. Meant for folders and markers, not for data files."""
+        """The paths that match a pattern. They are listed in one place, as Spark lists its input."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 
     def make_folder(self, path: str) -> None:
@@ -29,3 +29,7 @@ class FileSystem:
     def move(self, source: str, target: str) -> None:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def remove_own_folder(self, path: str) -> None:
+        """Only for a scratch folder that the caller has itself named and written in this run."""
+        self._fs.delete(self._path(path), True)

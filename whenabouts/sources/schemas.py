@@ -1,4 +1,4 @@
-"""Declared schemas of the three inputs."""
+"""Declared schemas of the inputs."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ DUMP_CHUNKS = (
     StructType().add("chunk_id", LongType()).add("exported_at", TimestampType()).add("chunk", StringType())
 )
 TRIPLES = StructType().add("file_name", StringType()).add("line", StringType())
+YEAR_RANGES = StructType().add("from_year", LongType()).add("to_year", LongType())
 
 
 class SchemaError(ValueError):

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from whenabouts.sources.filesystem import FileSystem
+
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``.
@@ -24,9 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     ``checkpoint()``, a table lets later reads skip columns and tells the planner its true size, so
     it is broadcast only if it is known to be small.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_table(rows, _CLEANUP.get())
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -36,12 +42,41 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return table, observation.get
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """On leaving, remove the tables that this thread materialized inside. Nothing may read them later."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it needed on the way."""
+    outer_cleanup = _CLEANUP.get()
+    with temporary_tables():
+        return _write_table(build(), outer_cleanup)
+
+
+def _write_table(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    # The write fails if the folder exists, so only a folder made here is ever removed.
+    rows.write.parquet(folder)
+    if cleanup is not None:
+        cleanup.callback(FileSystem(spark, folder).remove_own_folder, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="whenabouts-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='whenabouts-')}"

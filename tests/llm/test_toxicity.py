@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpora import assert_extras_kept, awkward_corpus, documents, prose, with_clashing_columns
 from tests.support import bag, table
 from whenabouts.llm.linear import SparseRows, fit_logistic, sigmoid
-from whenabouts.llm.queries import with_toxicity
+from whenabouts.llm.queries import read, with_toxicity
 from whenabouts.llm.toxicity import score_documents, train_chain
 
 CATEGORIES = ("insult", "threat", "severe")
@@ -74,11 +74,11 @@ def test_a_predecessor_that_only_memorises_is_not_trusted(spark):
 
 
 def test_held_out_toxic_documents_are_caught(spark, sample_dir):
-    labels = spark.read.parquet(f"{sample_dir}/../sf0.1/labels.parquet")
-    scored = with_toxicity(spark.read.parquet(f"{sample_dir}/../sf0.1/documents.parquet"), labels.where("doc_id % 4 > 0"))
+    corpus, labels = (read(spark, f"{sample_dir}/../sf0.1", name) for name in ("documents", "labels"))
 
-    outcomes = bag(scored.join(labels.where("doc_id % 4 = 0"), "doc_id").selectExpr("toxic", "probabilities.toxic > 0.5"))
+    tested = with_toxicity(corpus, labels.where("doc_id % 4 > 0")).join(labels.where("doc_id % 4 = 0"), "doc_id")
 
+    outcomes = bag(tested.selectExpr("toxic", "probabilities.toxic > 0.5"))
     assert outcomes[1, True] > 0.85 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] < 0.01 * outcomes[0, False]
 

@@ -68,8 +68,8 @@ def train_chain(
 
     A repeatable sample of at most ``max_examples`` labelled documents is used. Their features are
     computed in tasks, from whole texts, and the models are fitted in one place. A null label leaves
-    the row out for that category only. Of repeated labels, a 1 wins. A category without a positive
-    example is never predicted.
+    the row out for that category only. Of repeated labels, a 1 wins. A category that lacks positive
+    or negative examples is never predicted.
     """
     if folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
@@ -97,7 +97,7 @@ def train_chain(
 def score_documents(documents: DataFrame, chain: Chain) -> DataFrame:
     """Add ``probabilities``, a struct with one field for each category of the chain.
 
-    A null or empty text has no features and gets what the intercepts say. Texts of any length are
+    A null or empty text has probability 0 in every category. Texts of any length are
     read whole, and equal texts get equal scores. Nothing is shuffled.
     """
 
@@ -107,8 +107,9 @@ def score_documents(documents: DataFrame, chain: Chain) -> DataFrame:
             wanted[link.features] = True
         for texts in batches:
             for stretch in text_slices(texts):
-                probabilities = chain.predict(word_features(texts[stretch], wanted))
-                yield pa.StructArray.from_arrays(list(probabilities.T), list(chain.categories))
+                has_text = Ragged.from_binary(texts[stretch]).lengths > 0
+                probabilities = chain.predict(word_features(texts[stretch], wanted)).T * has_text
+                yield pa.StructArray.from_arrays(list(probabilities), list(chain.categories))
 
     fields = StructType([StructField(name, DoubleType()) for name in chain.categories])
     # Unless it is marked so, a filter on the result is pushed down as a second scoring.
@@ -152,7 +153,7 @@ def _gather(examples: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]:
 
 
 def _fit_link(texts: SparseRows, dense: np.ndarray, positive: np.ndarray, used: np.ndarray) -> Link:
-    if not (positive & used).any():
+    if positive[used].all() or not positive[used].any():
         return Link(np.empty(0, np.int64), np.empty(0), -CONSTANT * np.eye(dense.shape[1])[0])
     features, scales = _telling_features(texts, positive & used, ~positive & used)
     chosen = _only(texts, features)

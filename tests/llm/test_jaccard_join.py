@@ -23,15 +23,17 @@ from tests.llm.corpora import (
 from tests.support import bag, table
 from whenabouts.llm.arrays import Ragged, offsets_of
 from whenabouts.llm.components import smallest_reachable
-from whenabouts.llm.jaccard_join import drop_near_duplicates, similarity_components
+from whenabouts.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from whenabouts.llm.partenum import PartEnum
 
 
+def shingles_of(text: str | None, width: int) -> set:
+    words = tuple(words_of(lower_ascii(text)))
+    return {words[at : at + width] for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def all_pairs_components(rows: list, width: int, threshold: Fraction) -> Counter:
-    sets = []
-    for doc_id, text in rows:
-        words = tuple(words_of(lower_ascii(text)))
-        sets.append((doc_id, {words[at : at + width] for at in range(max(len(words) - width + 1, bool(words)))}))
+    sets = [(doc_id, shingles_of(text, width)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in rows}
     for (a, left), (b, right) in combinations(sets, 2):
         if None not in (a, b) and left and len(left & right) >= threshold * len(left | right):
@@ -81,6 +83,19 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, sizes):
     assert bag(result) == all_pairs_components(rows, width, Fraction(threshold))
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    rows = awkward_corpus()
+    usable = sorted((doc_id, text) for doc_id, text in rows if doc_id is not None and words_of(text))
+    first = {text: doc_id for doc_id, text in reversed(usable)}
+    sets = [(doc_id, shingles_of(text, 5)) for text, doc_id in first.items()]
+
+    pairs, copies = similar_pairs(documents(spark, rows), tile_documents=8)
+
+    scored = ((min(a, b), max(a, b), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2))
+    assert bag(pairs) == bag(pair for pair in scored if pair[2] >= 0.8)
+    assert bag(copies) == bag((doc_id, first[text]) for doc_id, text in usable if doc_id != first[text])
+
+
 def test_rare_links_in_a_large_loose_group_are_all_found(spark):
     rng = random.Random(3)
     base = prose(rng, 150)

@@ -27,7 +27,7 @@ from whenabouts.llm.components import smallest_reachable
 from whenabouts.llm.frames import map_groups, restore, set_aside, text_slices
 from whenabouts.llm.partenum import PartEnum, Signatures, shingle_sets
 from whenabouts.partitioning import skewed_join
-from whenabouts.sources.scratch import materialize, materialize_measured
+from whenabouts.sources.scratch import materialize, materialize_measured, materialize_only
 
 BYTES_PER_WORD = 6
 # A tile holds about this many documents, or fewer if they average more than so many shingles.
@@ -55,12 +55,8 @@ def similarity_components(
     links with nothing. Texts of any length are used whole. Rows with the same ``doc_id`` are in the
     same component. A row with a null ``doc_id`` links with nothing and has a null component.
     """
-    similarity = _Similarity(shingle_words, PartEnum(Fraction(threshold).limit_denominator(10**6)))
-    blocks = Blocks(documents.select(F.col("doc_id").cast("bigint"), "text"), block_bytes)
-    schema = "doc_id bigint, n_shingles bigint, homes array<bigint>, text string"
-    keys_per_byte = similarity.scheme.signatures_per_element / BYTES_PER_WORD
-    signed = materialize(blocks.census(similarity.sign, _list_neighbourhoods, schema, keys_per_byte))
-
+    similarity = _Similarity.of(shingle_words, threshold)
+    signed = _sign(documents, similarity, block_bytes)
     members = signed.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
     sizes = members.groupBy("home").agg(_tiles_for(F.lit(True), tile_documents).alias("tiles"))
     crowded, seen = materialize_measured(sizes.where("tiles > 1"), n=F.count("*"))
@@ -74,14 +70,44 @@ def similarity_components(
     return _with_component(signed.select("doc_id", "n_shingles"), roots)
 
 
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+    tile_documents: int = TILE_DOCUMENTS,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``similarity_components``, without spelling out the pairs among exact copies.
+
+    The first table is ``doc_id, other_id, jaccard``, with the smaller id first: one row per linked
+    pair of different texts, each named by its first document. The second is ``doc_id, same_as`` for
+    all later documents with one of these texts, or with any other repeated text that has words.
+    A group of near copies has quadratically many links, so ask for components where they suffice.
+    """
+    similarity = _Similarity.of(shingle_words, threshold)
+    candidates = _sign(documents, similarity, block_bytes).where("text IS NOT NULL")
+    candidates = candidates.withColumn("digest", F.sha2("text", 256))
+    firsts = candidates.groupBy("digest").agg(F.min_by(F.struct("*"), "doc_id").alias("first")).select("first.*")
+    texts = materialize(firsts)
+    copies = skewed_join(candidates, texts.selectExpr("digest", "doc_id AS same_as"), "digest")
+
+    members = texts.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
+    tiles = _pair_up(members, F.lit(True), tile_documents).select("group", "doc_id", "text", "batch")
+    pairs = map_groups(tiles, similarity.list_pairs, "doc_id bigint, other_id bigint, jaccard double")
+    return pairs.distinct(), copies.where("doc_id != same_as").select("doc_id", "same_as")
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each component of ``similarity_components``.
 
     Rows that share that id all stay, and so do rows without an id or without words.
     """
-    later = similarity_components(documents, shingle_words, threshold).where("doc_id != component_id")
-    kept = set_aside(documents, "doc_id").join(materialize(later.select("doc_id")), "doc_id", "left_anti")
-    return restore(kept, documents)
+
+    def later_ids() -> DataFrame:
+        components = similarity_components(documents, shingle_words, threshold)
+        return components.where("doc_id != component_id").select("doc_id").distinct()
+
+    return restore(set_aside(documents, "doc_id").join(materialize_only(later_ids), "doc_id", "left_anti"), documents)
 
 
 @dataclass(frozen=True)
@@ -91,6 +117,10 @@ class _Similarity:
     shingle_words: int
     scheme: PartEnum
 
+    @staticmethod
+    def of(shingle_words: int, threshold: float) -> _Similarity:
+        return _Similarity(shingle_words, PartEnum(Fraction(threshold).limit_denominator(10**6)))
+
     def sign(self, block: pa.Table) -> Signatures:
         return self.scheme.sign(shingle_sets(block["text"], self.shingle_words))
 
@@ -99,10 +129,35 @@ class _Similarity:
         sets, doc_ids = shingle_sets(tiles["text"], self.shingle_words), tiles["doc_id"].to_numpy()
         roots = np.empty_like(doc_ids)
         for first, last in pairwise(run_offsets(tiles["group"].to_numpy()).tolist()):
-            similar = _similar(sets.rows(first, last), self.scheme.threshold)
-            roots[first:last] = doc_ids[first + _first_connected(similar)]
+            tile = sets.rows(first, last)
+            roots[first:last] = doc_ids[first + _first_connected(self._suffices(_overlaps(tile), tile.lengths))]
         return pa.table({"doc_id": doc_ids, "component_id": roots}).filter(doc_ids != roots)
 
+    def list_pairs(self, tiles: pa.Table) -> pa.Table:
+        """The links within each tile of one ``batch``, and across each tile of two."""
+        sets, found = shingle_sets(tiles["text"], self.shingle_words), []
+        for first, last in pairwise(run_offsets(tiles["group"].to_numpy()).tolist()):
+            doc_ids, batches = (tiles[name][first:last].to_numpy() for name in ("doc_id", "batch"))
+            tile = sets.rows(first, last)
+            overlaps, sizes = _overlaps(tile), tile.lengths
+            is_due = (batches[:, None] != batches) | (batches.min() == batches.max())
+            one, other = np.nonzero(self._suffices(overlaps, sizes) & is_due & (doc_ids[:, None] < doc_ids))
+            jaccard = overlaps[one, other] / (sizes[one] + sizes[other] - overlaps[one, other])
+            found.append(pa.table({"doc_id": doc_ids[one], "other_id": doc_ids[other], "jaccard": jaccard}))
+        return pa.concat_tables(found).combine_chunks()
+
+    def _suffices(self, overlaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where overlap / (a + b - overlap) reaches the threshold, without division."""
+        numerator, denominator = self.scheme.threshold.as_integer_ratio()
+        return overlaps * (numerator + denominator) - numerator * sizes >= numerator * sizes[:, None]
+
+
+def _sign(documents: DataFrame, similarity: _Similarity, block_bytes: int) -> DataFrame:
+    blocks = Blocks(documents.select(F.col("doc_id").cast("bigint"), "text"), block_bytes)
+    schema = "doc_id bigint, n_shingles bigint, homes array<bigint>, text string"
+    keys_per_byte = similarity.scheme.signatures_per_element / BYTES_PER_WORD
+    return materialize(blocks.census(similarity.sign, _list_neighbourhoods, schema, keys_per_byte))
+
 
 def _list_neighbourhoods(block: pa.Table, signatures: Signatures, sharing: Sharing) -> pa.Table:
     """Each row's set size and neighbourhoods. Only a row that has some needs its text from here on."""
@@ -146,24 +201,28 @@ def _overlapping_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, tile_documents: int) -> DataFrame:
-    """Tiles that hold every pair of a neighbourhood that may still join two components.
-
-    The members outside its main component fill the first ``loose`` batches and the rest follow.
-    A tile is a loose batch with itself or any later one. Members go by the id of their component.
-    """
+    """Tiles for all pairs that are not within a neighbourhood's main component. Members go by their component."""
     sizes = members.groupBy("home", "component_id").count()
     mains = sizes.groupBy("home").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
-    members = skewed_join(members, materialize(mains), "home")
-    is_loose = F.col("component_id") != F.col("main")
+    tiles = _pair_up(skewed_join(members, materialize(mains), "home"), F.expr("component_id != main"), tile_documents)
+    return tiles.withColumn("doc_id", F.col("component_id"))
+
+
+def _pair_up(members: DataFrame, is_loose: Column, tile_documents: int) -> DataFrame:
+    """Copy members into tiles, named by ``group``, so that each loose one meets all of its neighbourhood.
+
+    Loose members fill the first batches and the rest follow. A tile is a loose batch with itself or a later one.
+    """
     shapes = members.groupBy("home").agg(
         _tiles_for(is_loose, tile_documents).alias("loose"), _tiles_for(~is_loose, tile_documents).alias("settled")
     )
-    batched = skewed_join(members, materialize(shapes.where("loose > 0")), "home").withColumn(
-        "batch", F.when(is_loose, _draw("loose", "batch")).otherwise(F.col("loose") + _draw("settled", "batch"))
+    batch = F.when(is_loose, _draw("loose", "batch")).otherwise(F.col("loose") + _draw("settled", "batch"))
+    return (
+        skewed_join(members, materialize(shapes.where("loose > 0")), "home")
+        .withColumn("batch", batch)
+        .withColumn("partner", F.expr("explode(sequence(0L, IF(batch < loose, loose + settled, loose) - 1))"))
+        .withColumn("group", F.xxhash64("home", F.least("batch", "partner"), F.greatest("batch", "partner")))
     )
-    paired = batched.withColumn("partner", F.expr("explode(sequence(0L, IF(batch < loose, loose + settled, loose) - 1))"))
-    tile = F.xxhash64("home", F.least("batch", "partner"), F.greatest("batch", "partner"))
-    return paired.select(tile.alias("group"), F.col("component_id").alias("doc_id"), "text")
 
 
 def _without_loners(members: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -189,11 +248,11 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _similar(sets: Ragged, threshold: Fraction) -> np.ndarray:
-    """Which of a tile's sets are similar, from a matrix product over the elements that several hold."""
-    sizes, order = sets.lengths, np.argsort(sets.values, kind="stable")
+def _overlaps(sets: Ragged) -> np.ndarray:
+    """How many elements any two of a tile's sets share, from a matrix product over those that several hold."""
+    order = np.argsort(sets.values, kind="stable")
     holders = np.diff(run_offsets(sets.values[order]))
-    rows = owners(sizes)[order][np.repeat(holders > 1, holders)]
+    rows = owners(sets.lengths)[order][np.repeat(holders > 1, holders)]
     columns = owners(holders[holders > 1])
 
     overlaps, width = np.zeros((len(sets), len(sets)), np.int64), max(1, MATRIX_CELLS // len(sets))
@@ -201,10 +260,7 @@ def _similar(sets: Ragged, threshold: Fraction) -> np.ndarray:
         matrix = np.zeros((len(sets), columns[last - 1] - columns[first] + 1), np.float32)
         matrix[rows[first:last], columns[first:last] - columns[first]] = 1
         np.add(overlaps, matrix @ matrix.T, out=overlaps, casting="unsafe")
-    # overlap / (a + b - overlap) >= threshold, without division.
-    overlaps *= threshold.denominator + threshold.numerator
-    overlaps -= threshold.numerator * sizes
-    return overlaps >= threshold.numerator * sizes[:, None]
+    return overlaps
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:

@@ -68,7 +68,7 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
 
     profiles = profile_rules(documents(spark, rows), rules)
 
-    assert [(each.rule.name, each.rejection_rate) for each in profiles] == [("cheap", 0.5), ("costly", 0.5), ("idle", 0)]
+    assert [(p.rule.name, p.rejection_rate) for p in profiles] == [("cheap", 0.5), ("costly", 0.5), ("idle", 0)]
 
 
 def test_a_rejected_document_reaches_no_later_rule(spark):

@@ -121,7 +121,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to runs of 20 words that occurred before."""
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_words(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         "n_words",

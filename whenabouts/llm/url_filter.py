@@ -83,7 +83,8 @@ def train_url_model(
         F.explode(F.array(*map(_suffix, SUFFIXES))).alias("suffix"),
         F.array_remove(F.lit(list(range(-1, FOLDS))), F.col("fold")).alias("folds"),
     ).withColumn("fold", F.explode("folds"))
-    counts = materialize(counted.groupBy("suffix", "fold").agg(F.expr("count(*) AS n"), F.expr("sum(label) AS blocked")))
+    tallies = F.count("*").alias("n"), F.sum("label").alias("blocked")
+    counts = materialize(counted.groupBy("suffix", "fold").agg(*tallies))
     if block_rate in (0, 1):
         return UrlModel(None, counts, block_rate)
     training = materialize(_with_features(examples, counts, block_rate).select("features", "label"))

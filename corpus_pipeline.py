@@ -2,10 +2,17 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 holds the side tables ``labels`` and ``benchmark``. All stages but the last return documents.
+
+Those four keep every column of their input, whatever its name, and read texts of any length whole.
+Rows with a null or empty text pass through them unchanged, and are packed as just the end id. Rows
+that share a ``doc_id`` are no copies of each other, and a row without one is no near copy of any.
+An empty table stays empty.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +22,7 @@ from whenabouts.llm.jaccard_join import drop_near_duplicates
 from whenabouts.llm.packing import pack_documents
 from whenabouts.llm.queries import TOXIC_ABOVE, describe_pieces, read, standard_encoding, with_toxicity
 from whenabouts.llm.suffix_dedup import remove_repeated_bytes
-from whenabouts.sources.scratch import materialize
+from whenabouts.sources.scratch import materialize_only
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is stored in the shared folder."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` table.
+
+    Each result is written to the shared folder and read back, and is removed once the next is written.
+    """
+
+    def through(count: int) -> DataFrame:
+        docs = materialize_only(partial(through, count - 1)) if count > 1 else read(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return stage(spark, docs, sf_dir)
+
+    return materialize_only(partial(through, len(STAGES)))
 
 
 def _as_documents(cut: DataFrame, docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from whenabouts.llm.queries import standard_encoding
 from whenabouts.llm.token_files import read_token_files, write_token_files
 from whenabouts.llm.tokenizing import Encoder, Encoding
 
-FRAGMENTS = [*"aZs.,'! \n\t\x0b\x1c\x85\u00a0\u0301\u0338éÉßΣİ1東<=", "'ll", "<|endoftext|>", "</w>", "word"]
+FRAGMENTS = [*"aZs.,'! \n\t\x0b\x1c\x85\u00a0\u0301\u0338éÉ×ßΣİ1東<=", "'ll", "<|endoftext|>", "</w>", "word"]
 
 
 @cache
@@ -49,7 +49,7 @@ def pieces_of(*lengths: int) -> list[Piece]:
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_remembering_words_changes_no_id(texts):
-    assert shared_encoder().by_word
+    assert shared_encoder().memo
     assert encode(shared_encoder(), texts) == list(map(ids_of, texts))
 
 
@@ -59,14 +59,14 @@ def test_a_full_memo_is_forgotten(monkeypatch):
 
     for text in ("one two three", "three four five"):
         assert encode(encoder, [text]) == [ids_of(text)]
-        assert len(encoder.known) == 3
+        assert len(encoder.memo.numbers) == 3
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     encoder = Encoder(Encoding.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256))
     text = "Two  spaces,\nand a line."
 
-    assert not encoder.by_word
+    assert not encoder.memo
     assert encoder.tokenizer.decode(encode(encoder, [text])[0][:-1]) == text
 
 

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from whenabouts.llm.arrays import Ragged, offsets_of, ranges
 from whenabouts.llm.texts import Words, byte_class, classify
 
-ENCODE_BYTES = 4 * 2**20
-# A task forgets the words that it has seen once they are this many, or this long together.
-MEMO_WORDS, MEMO_BYTES = 900_000, 2**25
+# A task forgets the words that it has seen once they are this many, or have this many ids.
+MEMO_WORDS, MEMO_IDS = 900_000, 2**23
 WORDS_PER_CALL = 200
 
 ASCII_LETTER = byte_class(rb"[A-Za-z]")
-STOP = byte_class(rb"[.,]")
-LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+PUNCTUATION = byte_class(rb"[!-/:;=?@]")
+# The letters of ASCII and Latin-1. In UTF-8 the latter are 0xC3 followed by one of LATIN_TAIL.
+PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+LATIN_TAIL = byte_class(rb"[\x80-\x96\x98-\xB6\xB8-\xBF]")
 # Texts on which a tokenizer must give the same ids word by word as it does at once.
 PROBES = (
+    ". ".join([PLAIN_LETTERS, *PLAIN_LETTERS]),
     "The quick  brown fox's dog,\tand 1,234.5 Éclairs...\n\nIt isn't e.g. x.y,z\r\n",
     " lead\x0bing\x0c \u0301 Straße, ΟΔΟΣ. 東京 \U0001f600 trailing ",
 )
@@ -54,55 +59,68 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(encoding.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.n_ids = max(self.end_id, *vocabulary.values()) + 1
-
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends_word = np.zeros(self.n_ids, bool)
-        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._forget()
-        probes = pa.array([*PROBES, *map(str, self.tokenizer.get_added_tokens_decoder().values())])
-        self.by_word = bool(suffix) and np.array_equal(self._by_word(probes).values, self._at_once(probes).values)
+        self.n_ids = max(self.end_id, *self.tokenizer.get_vocab().values()) + 1
+        self.memo = None
+        if getattr(self.tokenizer.model, "end_of_word_suffix", None) and self.tokenizer.pre_tokenizer is not None:
+            memo = WordMemo(self.tokenizer)
+            probes = [*PROBES, *map(str, self.tokenizer.get_added_tokens_decoder().values())]
+            if np.array_equal(memo.encode(pa.array(probes)).values, _encode_each(self.tokenizer, probes).values):
+                self.memo = memo
 
     def encode(self, texts: pa.Array) -> Ragged:
-        ids = self._by_word(texts) if self.by_word else self._at_once(texts)
+        ids = self.memo.encode(texts) if self.memo else _encode_each(self.tokenizer, texts.fill_null("").to_pylist())
         return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(len(ids) + 1))
 
-    def _at_once(self, texts: pa.Array) -> Ragged:
-        encode = self.tokenizer.encode_batch_fast
-        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts.fill_null("").to_pylist()]
-        return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids))))
 
-    def _by_word(self, texts: pa.Array) -> Ragged:
-        if len(self.known) > MEMO_WORDS or self.known.nbytes > MEMO_BYTES:
+class WordMemo:
+    """The ids of the words seen so far. A word ends at ASCII white space, and at punctuation after a letter."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+        # A word of plain letters is prepared letter by letter, so it can be handed straight to the model.
+        self.model_only = Tokenizer(tokenizer.model)
+        self.model_only.pre_tokenizer = WhitespaceSplit()
+        self.prepared = list(map(chr, range(0x100)))
+        for letter in PLAIN_LETTERS:
+            normal = letter if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(letter)
+            self.prepared[ord(letter)] = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        if len(self.numbers) > MEMO_WORDS or len(self.ids.values) > MEMO_IDS:
             self._forget()
         data = Ragged.from_binary(texts).values
-        stops = np.flatnonzero(classify(data[1:], STOP)) + 1
-        words = Words(texts, breaks=stops[classify(data[stops - 1], ASCII_LETTER)])
-
-        # Numbers are given in order of appearance, so the known words keep theirs.
-        numbered = pa.concat_arrays([self.known, words.take()]).dictionary_encode()
-        numbers = numbered.indices[len(self.known) :].to_numpy()
-        new = self._new_words(numbered.dictionary[len(self.known) :].cast(pa.large_string()))
-        self.known = numbered.dictionary
+        stops = np.flatnonzero(classify(data[2:], PUNCTUATION)) + 2
+        after_latin = classify(data[stops - 1], LATIN_TAIL) & (data[stops - 2] == 0xC3)
+        words = Words(texts, breaks=stops[classify(data[stops - 1], ASCII_LETTER) | after_latin])
+
+        distinct = words.take().dictionary_encode()
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.__getitem__, spellings), np.int64, len(spellings))
+        new = self._encode_words(distinct.dictionary.filter(numbers >= len(self.ids)).cast(pa.large_string()))
         self.ids = Ragged(
             np.append(self.ids.values, new.values), np.append(self.ids.offsets, self.ids.offsets[-1] + new.offsets[1:])
         )
-        ids = self.ids.slices(self.ids.offsets[numbers], self.ids.lengths[numbers])
+        which = distinct.indices.to_numpy()
+        ids = self.ids.slices(self.ids.offsets[numbers][which], self.ids.lengths[numbers][which])
         return Ragged(ids.values, ids.offsets[words.offsets])
 
-    def _new_words(self, words: pa.Array) -> Ragged:
+    def _encode_words(self, words: pa.Array) -> Ragged:
         """Plain words have one word end each, so many can share a call and be told apart afterwards."""
-        is_plain = pc.match_substring_regex(words, LATIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
         bounds = np.append(np.arange(0, len(plain), WORDS_PER_CALL), len(plain))
-        lines = pc.binary_join(pa.LargeListArray.from_arrays(bounds, plain), pa.scalar(" ", words.type))
-        plain_ids = self._at_once(lines).values
+        lines = pc.binary_join(pa.LargeListArray.from_arrays(bounds, plain), pa.scalar(" ", words.type)).to_pylist()
+        plain_ids = _encode_each(self.model_only, [line.translate(self.prepared) for line in lines]).values
         word_ends = np.flatnonzero(self.ends_word[plain_ids])
         if len(word_ends) != len(plain):
-            return self._at_once(words)
+            return _encode_each(self.tokenizer, words.to_pylist())
 
-        others = self._at_once(words.filter(~is_plain))
+        others = _encode_each(self.tokenizer, words.filter(~is_plain).to_pylist())
         lengths = np.empty(len(words), np.int64)
         lengths[is_plain], lengths[~is_plain] = np.diff(word_ends, prepend=-1), others.lengths
         ids = Ragged(np.empty(lengths.sum(), "<u4"), offsets_of(lengths))
@@ -111,5 +129,11 @@ class Encoder:
         return ids
 
     def _forget(self) -> None:
-        self.known = pa.array([], pa.large_binary())
+        # A new word gets the next number, which is also its row in ``ids``.
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
         self.ids = Ragged(np.empty(0, "<u4"), offsets_of([]))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids))))

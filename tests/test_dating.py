@@ -117,7 +117,7 @@ def test_shifting_and_reordering_the_years_only_shifts_the_period(spark, year_li
 
 @pytest.mark.parametrize(
     "bad",
-    [{"radius": -1}, {"radius": 21}, {"bc_ratio_pct": 0.2}, {"title_marker": ""}, {"months": ()}, {"months": ("a|b",)}],
+    [{"radius": -1}, {"radius": 21}, {"bc_ratio_pct": -1}, {"title_marker": ""}, {"months": ()}, {"months": ("a|b",)}],
 )
 def test_unusable_settings_are_refused(bad):
     with pytest.raises(ValueError):

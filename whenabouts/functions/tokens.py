@@ -22,6 +22,15 @@ def split_tokens(text: Column | str) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 
 
+def numbered_year_tokens(text: Column | str) -> Column:
+    """``(token_no, token)`` for the year tokens of a text, numbered from 1 among all its tokens."""
+
+    def if_year(token: Column, at: Column) -> Column:
+        return F.when(token.rlike(rf"^{YEAR_TOKEN}\z"), F.struct((at + 1).alias("token_no"), token.alias("token")))
+
+    return F.array_compact(F.transform(split_tokens(text), if_year))
+
+
 def token_year(token: Column | str) -> Column:
     """The year that a token spells, or null if it is any other word."""
     return F.nullif(F.regexp_extract(token, rf"^{YEAR_TOKEN}\z", 1), F.lit("")).cast("bigint")

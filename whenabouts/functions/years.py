@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from whenabouts.functions.arrays import let
+from whenabouts.settings import Percent, exact_ratio
 
 
 def floor_to(year: Column | str, step: int) -> Column:
@@ -33,9 +34,16 @@ def era_sign(era: Column) -> Column:
     return F.when(era == "BC", -1).otherwise(1)
 
 
-def voted_era(bc_mentions: Column, other_mentions: Column, ratio_pct: Column | int) -> Column:
-    """BC if there are BC mentions and they reach ``ratio_pct`` percent of the others."""
-    return era_name((bc_mentions > 0) & (bc_mentions * 100 >= other_mentions * ratio_pct))
+def ratio_terms(ratio_pct: Column | Percent) -> Column:
+    """A percentage as ``(numerator, denominator)``. A column must hold whole percentages."""
+    terms = (ratio_pct, 100) if isinstance(ratio_pct, Column) else map(str, exact_ratio(ratio_pct).as_integer_ratio())
+    numerator, denominator = (F.lit(term).cast("decimal(24, 0)") for term in terms)
+    return F.struct(numerator.alias("numerator"), denominator.alias("denominator"))
+
+
+def voted_era(bc_mentions: Column, other_mentions: Column, ratio: Column) -> Column:
+    """BC if there are BC mentions and they reach a share of the others, given by its ``ratio_terms``."""
+    return era_name((bc_mentions > 0) & (bc_mentions * ratio["denominator"] >= other_mentions * ratio["numerator"]))
 
 
 def score_unit(radius: int) -> int:

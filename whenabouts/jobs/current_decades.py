@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import dated_articles
-from whenabouts.operators.records import EXPORT_ORDER, date_records, newest_records, split_records
+from whenabouts.operators.records import EXPORT_ORDER, date_records, distinct_chunks, newest_records, split_records
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.stores import VersionedTable
 
@@ -32,7 +32,7 @@ def start_from_dump(dump: DataFrame, root: str, settings: Settings = DEFAULTS) -
 
 
 def merge_chunks(table: VersionedTable, chunks: DataFrame, settings: Settings = DEFAULTS) -> None:
-    table.upsert(newest_records(date_records(split_records(chunks.distinct(), settings), settings), "title"))
+    table.upsert(newest_records(date_records(split_records(distinct_chunks(chunks), settings), settings), "title"))
 
 
 def read_current_decades(table: VersionedTable) -> DataFrame:

@@ -12,7 +12,6 @@ from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import date_lines, drop_undated
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.segment import assign_articles, drop_preamble, mark_lines, replace_text, strip_references
-from whenabouts.partitioning import spread
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.dumps import Dump, shards_of
 from whenabouts.sources.scratch import materialize
@@ -44,7 +43,7 @@ def export_decades(
         return decade_lines(drop_undated(date_lines(_mention_lines(dump, group, settings), settings)))
 
     export = decade_export(dump.sparkSession, root)
-    export.write(shards_of(dump, shards), export_of, **how)
+    export.write(shards_of(dump, shards, settings), export_of, **how)
     return export
 
 
@@ -52,7 +51,7 @@ def _mention_lines(dump: Dump, shards: list[str], settings: Settings) -> DataFra
     """The export holds no ids, so text need not be numbered first: one read of it is enough."""
     if not isinstance(dump, TextDump):
         return mention_lines(only_shards(dump, shards), settings)
-    marked = mark_lines(spread(dump.scan(shards)), settings)
+    marked = mark_lines(dump.scan(shards), settings)
     pinned = materialize(replace_text(marked, mentions=find_mentions("line", settings.months)))
     return strip_references(drop_preamble(assign_articles(pinned)))
 

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whenabouts.functions.mentions import find_mentions_in_lines
+from whenabouts.operators.articles import PART_ORDER
 from whenabouts.operators.dating import date_tallies, drop_undated, tally_parts
 from whenabouts.operators.evaluation import accuracy_figures, bc_misses, flag_hits
-from whenabouts.partitioning import spread
-from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.settings import DEFAULTS, Percent, Settings
 from whenabouts.sources.filesystem import FileSystem
-from whenabouts.sources.scratch import materialize
+from whenabouts.sources.scratch import materialize, temporary_tables
 from whenabouts.sources.stores import ShardedStore, VersionedTable
 from whenabouts.sources.tables import empty_table
 
-HISTORY_SCHEMA = """ratio_pct int, entry_no int, run_no int, radius int,
+HISTORY_SCHEMA = """ratio_pct double, entry_no int, run_no int, radius int,
                     bc_correct bigint, bc_total bigint, bc_accuracy double,
                     total bigint, correct bigint, accuracy double"""
 
@@ -39,14 +39,15 @@ class Report:
     def last_run(self) -> int:
         return self.read().agg(F.max("run_no")).first()[0] or 0
 
-    def misses(self, ratio_pct: int) -> VersionedTable:
+    def misses(self, ratio_pct: Percent) -> VersionedTable:
         schema = "article_id bigint, title string, period_start bigint, period_end bigint, truth_years array<bigint>"
-        return VersionedTable(self.spark, f"{self.root}/misses/{ratio_pct}", schema)
+        return VersionedTable(self.spark, f"{self.root}/misses/{float(ratio_pct)}", schema)
 
     def append(self, figures: DataFrame, settings: Settings, run_no: int | None = None) -> None:
-        entry_no = self.read().where(F.col("ratio_pct") == settings.bc_ratio_pct).count() + 1
-        labels = {"ratio_pct": settings.bc_ratio_pct, "entry_no": entry_no, "run_no": run_no, "radius": settings.radius}
-        entry = figures.withColumns({name: F.lit(value).cast("int") for name, value in labels.items()})
+        ratio_pct = float(settings.bc_ratio_pct)
+        entry_no = self.read().where(F.col("ratio_pct") == ratio_pct).count() + 1
+        labels = {"ratio_pct": ratio_pct, "entry_no": entry_no, "run_no": run_no, "radius": settings.radius}
+        entry = figures.withColumns({name: F.lit(labels[name]).cast(self._schema[name].dataType) for name in labels})
         entry.select(self._schema.names).write.mode("append").partitionBy("ratio_pct").parquet(self._history)
 
 
@@ -55,12 +56,17 @@ def evaluate(labelled: ShardedStore, root: str, settings: Settings = DEFAULTS, *
 
     Only articles that get a period count.
     """
-    parts = labelled.read()
-    tallies = tally_parts(spread(parts).withColumn("mentions", find_mentions_in_lines("lines", settings.months)))
-    truth = parts.select("article_id", "truth").distinct()
-    dated = flag_hits(date_tallies(drop_undated(tallies), settings).join(truth, "article_id"))
-    judged = materialize(dated.select("article_id", "title", "period_start", "period_end", "truth", "hit", "is_bc"))
+    # The parts of a long article lie side by side in the store, and are dealt out to be searched.
+    parts = labelled.read().repartition("article_id", *PART_ORDER)
+    # The tally carries the title once per part, so the truth rides along with it.
+    searched = parts.withColumns(
+        {"title": F.struct("title", "truth"), "mentions": find_mentions_in_lines("lines", settings.months)}
+    )
+    tallies = tally_parts(searched).withColumns({"title": F.col("title.title"), "truth": F.col("title.truth")})
+    dated = flag_hits(date_tallies(drop_undated(tallies), settings))
     report = Report(labelled.spark, root)
-    report.misses(settings.bc_ratio_pct).replace(bc_misses(judged))
-    report.append(accuracy_figures(judged), settings, run_no)
+    with temporary_tables():
+        judged = materialize(dated.select("article_id", "title", "period_start", "period_end", "truth", "hit", "is_bc"))
+        report.misses(settings.bc_ratio_pct).replace(bc_misses(judged))
+        report.append(accuracy_figures(judged), settings, run_no)
     return report

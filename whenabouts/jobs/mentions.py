@@ -25,7 +25,7 @@ def store_mentions(
 ) -> ShardedStore:
     """Extract the matching shards. For ``how``, see ``ShardedStore.write``."""
     store = mention_store(dump.sparkSession, root)
-    store.write(shards_of(dump, shards), lambda group: mention_parts(lines_of(dump, group), settings), **how)
+    store.write(shards_of(dump, shards, settings), lambda group: mention_parts(lines_of(dump, group), settings), **how)
     return store
 
 

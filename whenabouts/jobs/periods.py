@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from whenabouts.operators.dating import date_at_ratios, drop_undated, tally_clean, tally_parts
 from whenabouts.operators.mentions import mention_lines
-from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.settings import DEFAULTS, Percent, Settings
 from whenabouts.sources.stores import ShardedStore, VersionedTable
 
 
 def period_table(spark: SparkSession, root: str) -> VersionedTable:
-    schema = """ratio_pct int, article_id bigint, shard string, title string, era string,
+    schema = """ratio_pct double, article_id bigint, shard string, title string, era string,
                 period_start bigint, period_end bigint"""
     return VersionedTable(spark, root, schema)
 
@@ -23,7 +23,7 @@ def store_periods(
     root: str,
     settings: Settings = DEFAULTS,
     *,
-    ratio_pcts: Sequence[int] | None = None,
+    ratio_pcts: Sequence[Percent] | None = None,
     run_no: int | None = None,
 ) -> VersionedTable:
     """Date all articles of ``source``, which is a dump or a mention store.

@@ -15,7 +15,7 @@ from whenabouts.jobs.periods import period_table, store_periods
 from whenabouts.jobs.truth import read_truth_years, store_truth, truth_store
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources import schemas
-from whenabouts.sources.dumps import Dump, shards_of
+from whenabouts.sources.dumps import Dump, lines_of, shards_of
 from whenabouts.sources.filesystem import FileSystem
 from whenabouts.sources.text_files import ALL_SHARDS
 
@@ -63,7 +63,7 @@ def run_jobs(
     if isinstance(dump, DataFrame):
         schemas.check_schema(dump.schema, schemas.DUMP_LINES, "dump")
     schemas.check_schema(triples.schema, schemas.TRIPLES, "triples")
-    shards = shards_of(dump, shards)
+    shards = shards_of(dump, shards, settings)
     _claim_location(dump.sparkSession, root, settings)
 
     wanted = set(jobs)
@@ -73,9 +73,12 @@ def run_jobs(
     out = Outputs(dump.sparkSession, root)
     written_by = out.last_runs()
     run_no = max(written_by.values()) + 1
+    # Text files are numbered once, for both jobs that read them.
+    finished = [getattr(out, job).finished() for job in ("mentions", "labelled") if job in wanted]
+    lines = lines_of(dump, [shard for shard in shards if any(shard not in done for done in finished)])
 
     if "mentions" in wanted:
-        store_mentions(dump, out.mentions.root, shards, settings, resume=True, run_no=run_no)
+        store_mentions(lines, out.mentions.root, shards, settings, resume=True, run_no=run_no)
     if "periods" in wanted and written_by["periods"] < max(out.mentions.last_run(), 1):
         store_periods(out.mentions, out.periods.root, settings, run_no=run_no)
     if "decades" in wanted:
@@ -83,7 +86,7 @@ def run_jobs(
     if "truth" in wanted and not written_by["truth"]:
         store_truth(triples, out.truth.root, settings, run_no=run_no)
     if "labelled" in wanted:
-        store_labelled(dump, out.truth, out.labelled.root, shards, settings, resume=True, run_no=run_no)
+        store_labelled(lines, out.truth, out.labelled.root, shards, settings, resume=True, run_no=run_no)
     if "report" in wanted and written_by["report"] < max(out.labelled.last_run(), 1):
         evaluate(out.labelled, out.report.root, settings, run_no=run_no)
     return out

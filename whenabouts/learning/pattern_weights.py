@@ -20,7 +20,6 @@ from whenabouts.operators.dating import tally_clean, with_era, with_peak, with_p
 from whenabouts.operators.evaluation import flag_hits
 from whenabouts.operators.mentions import explode_mentions, mention_lines
 from whenabouts.operators.truth import join_truth
-from whenabouts.partitioning import shuffle_by
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
 
@@ -50,7 +49,7 @@ def describe_labelled(dump: DataFrame, truth_counts: DataFrame, settings: Settin
 
 def learn_weights(articles: DataFrame, radius: int) -> Weights:
     """The weighting with the most training hits among all tried. On ties the earlier one stays."""
-    training = shuffle_by(articles.where("NOT held_out"), "article_id")
+    training = articles.where("NOT held_out")
     tried: dict[Weights, int] = {}
 
     def best_after(weightings: Sequence[Weights]) -> Weights:

@@ -7,7 +7,7 @@ definition ever put one into a single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.operators.segment import BLOCK, article_lines, kept_lines
@@ -39,6 +39,17 @@ def gather_parts(lines: DataFrame, column: str, name: str) -> DataFrame:
     return _gather(lines, [*BLOCK, "article_id"], column, name)
 
 
+def outline_parts(lines: DataFrame) -> DataFrame:
+    """As ``gather_parts``, but without any array: where each article lies."""
+    return lines.groupBy(*BLOCK, "article_id").agg(*_markup())
+
+
+def lines_in_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """The lines of the given parts. They are matched by block, so lines that are sorted in blocks stay put."""
+    wanted = parts.groupBy(BLOCK).agg(F.collect_list("article_id").alias("wanted"))
+    return lines.join(wanted, BLOCK).where("array_contains(wanted, article_id)").drop("wanted")
+
+
 def parts_of(parts: DataFrame, articles: DataFrame) -> DataFrame:
     """The parts of the given articles, each with its article's title and other columns."""
     return skewed_join(parts.drop("title", "has_redirect"), articles, ["article_id", "shard"])
@@ -53,7 +64,9 @@ def join_parts(parts: DataFrame, name: str) -> DataFrame:
 
 def _gather(lines: DataFrame, by: list[str], column: str, name: str) -> DataFrame:
     return lines.groupBy(by).agg(
-        F.max("title").alias("title"),
-        F.bool_or("has_redirect").alias("has_redirect"),
-        F.sort_array(F.collect_list(F.struct("file_name", "line_id", column)))[column].alias(name),
+        *_markup(), F.sort_array(F.collect_list(F.struct("file_name", "line_id", column)))[column].alias(name)
     )
+
+
+def _markup() -> list[Column]:
+    return [F.max("title").alias("title"), F.bool_or("has_redirect").alias("has_redirect")]

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.arrays import count_years
 from whenabouts.functions.mentions import is_bc_mention, mention_year
-from whenabouts.functions.years import centre_of, era_sign, floor_div, peak_of, score_unit, voted_era
+from whenabouts.functions.years import centre_of, era_sign, floor_div, peak_of, ratio_terms, score_unit, voted_era
 from whenabouts.operators.mentions import mention_lines
-from whenabouts.partitioning import shuffle_by
-from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.settings import DEFAULTS, Percent, Settings
 
 # What a mention adds to the year that lies a given offset after its own.
 Kernel = Mapping[int, int]
@@ -47,7 +46,7 @@ def tally_lines(lines: DataFrame, *by: str, year: Callable[[Column], Column] = m
             F.expr("bool_or(has_redirect) AS has_redirect"),
         )
     )
-    by_article = shuffle_by(by_year, "article_id").groupBy("article_id", "shard", *by)
+    by_article = by_year.repartition("article_id").groupBy("article_id", "shard", *by)
     return by_article.agg(
         F.expr("max(title) AS title"),
         F.expr("bool_or(has_redirect) AS is_redirect"),
@@ -93,8 +92,8 @@ def drop_undated(tallies: DataFrame) -> DataFrame:
     return tallies.where("size(year_counts) > 0")
 
 
-def with_era(tallies: DataFrame, ratio_pct: Column | int) -> DataFrame:
-    return tallies.withColumn("era", voted_era(F.col("bc_mentions"), F.col("other_mentions"), ratio_pct))
+def with_era(tallies: DataFrame, ratio_pct: Column | Percent) -> DataFrame:
+    return tallies.withColumn("era", voted_era(F.col("bc_mentions"), F.col("other_mentions"), ratio_terms(ratio_pct)))
 
 
 def article_eras(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -131,10 +130,12 @@ def date_tallies(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return with_period(with_era(with_peak(tallies, settings.radius), settings.bc_ratio_pct), settings.radius)
 
 
-def date_at_ratios(tallies: DataFrame, ratio_pcts: Sequence[int], radius: int) -> DataFrame:
+def date_at_ratios(tallies: DataFrame, ratio_pcts: Sequence[Percent], radius: int) -> DataFrame:
     """Date each tally once per ``ratio_pct``, finding its peak only once."""
-    per_ratio = with_peak(tallies, radius).withColumn("ratio_pct", F.explode(F.lit(list(ratio_pcts))))
-    return with_period(with_era(per_ratio, F.col("ratio_pct")), radius)
+    ratios = F.map_from_arrays(F.lit([float(pct) for pct in ratio_pcts]), F.array(*map(ratio_terms, ratio_pcts)))
+    per_ratio = with_peak(tallies, radius).select("*", F.explode(ratios).alias("ratio_pct", "ratio"))
+    era = voted_era(F.col("bc_mentions"), F.col("other_mentions"), F.col("ratio"))
+    return with_period(per_ratio.withColumn("era", era).drop("ratio"), radius)
 
 
 def with_peaks_at_radii(tallies: DataFrame, radii: Sequence[int]) -> DataFrame:

@@ -18,7 +18,6 @@ from whenabouts.functions.text import above_references, has_redirect_tag, is_bla
 from whenabouts.functions.tokens import most_common_year
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import date_tallies, tally_lists
-from whenabouts.partitioning import spread
 from whenabouts.settings import DEFAULTS, Settings
 
 RECORD = ["chunk_id", "record_no", "title"]
@@ -28,6 +27,11 @@ PROFILE = ["links", "top_year", "top_year_count", "period_start", "period_end"]
 EXPORT_ORDER = ["exported_at", "chunk_id", "record_no"]
 
 
+def distinct_chunks(chunks: DataFrame) -> DataFrame:
+    """Each chunk of a table once. Copies are told by their id alone."""
+    return chunks.dropDuplicates(["chunk_id"])
+
+
 def split_records(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Cut chunks at every title marker: ``chunk_id, exported_at, record_no, text, title``.
 
@@ -36,8 +40,7 @@ def split_records(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """
     pieces = F.filter(F.split("chunk", re.escape(settings.title_marker)), lambda piece: ~is_blank(piece))
     return (
-        spread(chunks)
-        .select("chunk_id", "exported_at", F.posexplode(pieces).alias("at", "piece"))
+        chunks.select("chunk_id", "exported_at", F.posexplode(pieces).alias("at", "piece"))
         .select(
             "chunk_id",
             "exported_at",

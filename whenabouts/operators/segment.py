@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.text import has_redirect_tag, is_references_heading, title_of
 from whenabouts.operators.ordered import look_back, with_range_blocks
-from whenabouts.partitioning import skewed_join, spread
+from whenabouts.partitioning import skewed_join
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize_measured
 
@@ -65,10 +65,7 @@ def assign_articles(marked: DataFrame, **wanted: Column) -> DataFrame:
     context = _block_context(blocks) if seen["blocks"] <= MAX_SORTED_ROWS else _block_context_in_stretches(blocks)
     # Copies of a line end up side by side in their block, and are dropped there for free. Only if
     # they would overfill a block do they need a shuffle of their own.
-    if (seen["most_rows"] or 0) > MAX_SORTED_ROWS:
-        lines = replace_text(marked.distinct(), **wanted)
-    else:
-        lines = replace_text(spread(marked, *BLOCK), **wanted)
+    lines = replace_text(marked.distinct() if (seen["most_rows"] or 0) > MAX_SORTED_ROWS else marked, **wanted)
 
     in_block = f"PARTITION BY {', '.join(BLOCK)} ORDER BY line_id"
     so_far = f"{in_block} ROWS UNBOUNDED PRECEDING"

@@ -2,33 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# Spark cuts no input into splits smaller than this, so a smaller share per core leaves cores idle.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-# Less input than this is not worth starting a task for.
-SMALLEST_TASK_BYTES = 128 * 2**10
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that is too small to be split among them when read.
-
-    Larger inputs and streams are returned as they are, so this never shuffles much.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
-
-
-def shuffle_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle ahead of work that is heavy for its few bytes, which Spark would merge into one task."""
-    return rows.repartition(_task_count(rows), *keys)
+# The largest Bloom filter, in 64-bit words: 32 MB.
+MAX_FILTER_WORDS = 2**22
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -37,13 +15,22 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     Each value of the first key ends up in few files, yet a large one is still written by many
     tasks as long as the later keys tell its rows apart.
     """
-    return rows.repartitionByRange(_task_count(rows), *keys).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def _task_count(rows: DataFrame) -> int:
-    """The configured number of shuffle partitions, or one per core if none is configured."""
-    spark = rows.sparkSession
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+def might_be_in(wanted: DataFrame, key: str, count: int) -> Column:
+    """A Bloom filter: true for each ``key`` among the ``count`` rows of ``wanted``, and for few others.
+
+    Applied to a large table before a join, it keeps the rows that cannot match out of the shuffle.
+    Its size is bounded, so beyond some ten million keys it only lets more rows through.
+    """
+    n_words = max(1, min(count, MAX_FILTER_WORDS))
+    word = F.pmod(F.xxhash64(key), F.lit(n_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({probe}, {key}) & 63)" for probe in range(3)))
+    empty_words = wanted.sparkSession.range(n_words).selectExpr("id AS word", "0L AS bits")
+    words = empty_words.union(wanted.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bloom = words.agg(F.expr("sort_array(collect_list(struct(word, bits))).bits")).scalar()
+    return bloom[word.cast("int")].bitwiseAND(bits) == bits
 
 
 def skewed_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -32,7 +32,7 @@ def append_evaluation_reports(
     labelled, root = corpus.store_labelled(), corpus.scratch("report")
     for ratio_pct in ratio_pcts:
         evaluate(labelled, root, replace(settings, bc_ratio_pct=ratio_pct))
-    return Report(spark, root).read().select("ratio_pct", "entry_no", *evaluation.FIGURES)
+    return Report(spark, root).read().select(F.col("ratio_pct").cast("int"), "entry_no", *evaluation.FIGURES)
 
 
 def computed_vs_truth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,7 +14,7 @@ from whenabouts.operators import dating
 from whenabouts.operators.evaluation import flag_hits
 from whenabouts.operators.links import LinkGraph
 from whenabouts.operators.mentions import mention_lines
-from whenabouts.operators.records import split_records
+from whenabouts.operators.records import distinct_chunks, split_records
 from whenabouts.operators.truth import count_truth, join_truth
 from whenabouts.settings import Settings
 from whenabouts.sources.scratch import materialize, scratch_folder
@@ -45,7 +45,7 @@ class Corpus:
 
     def records(self) -> DataFrame:
         """The records of the exported chunks. A repeated chunk counts once."""
-        return split_records(self.chunks.distinct(), self.settings)
+        return split_records(distinct_chunks(self.chunks), self.settings)
 
     def truth_counts(self) -> DataFrame:
         return count_truth(self.triples, self.settings)

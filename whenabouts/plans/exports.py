@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.functions.links import link_target, link_texts
-from whenabouts.functions.tokens import split_tokens, token_year
+from whenabouts.functions.tokens import numbered_year_tokens, token_year
 from whenabouts.jobs.current_decades import merge_chunks, read_current_decades, start_from_dump
 from whenabouts.operators.history import decade_versions
 from whenabouts.operators.records import PROFILE, RECORD, date_records, newest_records, profile_records
@@ -35,11 +35,8 @@ def extract_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def find_year_tokens(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The words in each record that look like a bare year, with their place among all its words."""
     records = Corpus(spark, data_dir, settings).records()
-    return (
-        records.select("chunk_id", "record_no", F.posexplode(split_tokens("text")).alias("at", "token"))
-        .select("chunk_id", "record_no", F.expr("at + 1 AS token_no"), "token", token_year("token").alias("year"))
-        .where("year IS NOT NULL")
-    )
+    tokens = records.select("chunk_id", "record_no", F.inline(numbered_year_tokens("text")))
+    return tokens.withColumn("year", token_year("token"))
 
 
 def article_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,7 +15,8 @@ from whenabouts.operators import dating, evaluation, records, segment, truth
 from whenabouts.operators.ordered import look_back
 from whenabouts.plans.corpus import Corpus
 from whenabouts.settings import DEFAULTS, Settings
-from whenabouts.sources.tables import list_shards, read_dump, read_triples
+from whenabouts.sources.dumps import shards_of
+from whenabouts.sources.tables import read_dump, read_triples
 
 
 def scan_dump_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -184,7 +185,7 @@ def store_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def export_decades_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The text lines of the export, written from the period table."""
     corpus, stored = Corpus(spark, data_dir, settings), store_periods(spark, data_dir, settings)
-    return export_periods(stored, corpus.scratch("decades"), list_shards(corpus.dump)).read()
+    return export_periods(stored, corpus.scratch("decades"), shards_of(corpus.dump, settings=settings)).read()
 
 
 def append_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field
+from fractions import Fraction
+
+Percent = int | float | Fraction
 
 # The month names that the date patterns know by default. April, October and Oct are left out on
 # purpose: established results were made without them, and adding them moves some periods.
@@ -16,6 +20,16 @@ ALL_MONTHS = (*DEFAULT_MONTHS, "April", "October", "Oct")
 MAX_RADIUS = 20
 
 
+def exact_ratio(percent: Percent) -> Fraction:
+    """A percentage as a fraction of one. A float counts as the decimal that it prints as."""
+    if not isinstance(percent, Percent) or not 0 <= percent < math.inf:
+        raise ValueError(f"a ratio must be a percentage from 0 up, not {percent!r}")
+    ratio = Fraction(str(percent)) / 100
+    if max(ratio.numerator, ratio.denominator) >= 10**24:
+        raise ValueError(f"{percent!r} has too many digits to be compared exactly")
+    return ratio
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that changes what a job computes.
@@ -26,23 +40,26 @@ class Settings:
         resource_prefix: What precedes a page's name in the subject of a triple.
         date_predicate: The predicate, with its angle brackets, of triples that give true dates.
         bc_ratio_pct: An article is BC once its BC mentions reach this percentage of its others.
+            It may be fractional, and is compared exactly.
         radius: How many years a mention reaches to either side, and half the width of a period.
         months: The month names that the date patterns recognise.
+        max_shards: Jobs refuse a dump with more shards, in either form. Each shard is a folder in
+            every store, and their names are held in memory. No result depends on this.
     """
 
     title_marker: str = "$$$===dump===$$$===Title===$$$"
     filler_marker: str = "$$$===dump===$$$===dump===$$$"
     resource_prefix: str = "http://kb.example/resource/"
     date_predicate: str = "<http://kb.example/ontology/date>"
-    bc_ratio_pct: int = 20
+    bc_ratio_pct: Percent = 20
     radius: int = 5
     months: tuple[str, ...] = DEFAULT_MONTHS
+    max_shards: int = field(default=10_000, repr=False)
 
     def __post_init__(self) -> None:
         if not self.title_marker or not self.filler_marker:
             raise ValueError("the title and filler markers must not be empty")
-        if not isinstance(self.bc_ratio_pct, int) or self.bc_ratio_pct < 0:
-            raise ValueError(f"bc_ratio_pct must be a whole percentage, not {self.bc_ratio_pct!r}")
+        exact_ratio(self.bc_ratio_pct)
         if not 0 <= self.radius <= MAX_RADIUS:
             raise ValueError(f"radius must lie between 0 and {MAX_RADIUS}, not {self.radius!r}")
         if not isinstance(self.months, tuple) or not self.months:

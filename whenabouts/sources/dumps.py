@@ -7,17 +7,24 @@ from glob import has_magic
 
 from pyspark.sql import DataFrame
 
-from whenabouts.sources.tables import list_shards, only_shards
+from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.tables import only_shards
 from whenabouts.sources.text_files import ALL_SHARDS, TextDump, matching_shards
 
 Dump = DataFrame | TextDump
 
 
-def shards_of(dump: Dump, patterns: Sequence[str] = ALL_SHARDS) -> list[str]:
+def shards_of(dump: Dump, patterns: Sequence[str] = ALL_SHARDS, settings: Settings = DEFAULTS) -> list[str]:
     """The names of the shards that match one of the patterns. Plain names need no scan of a table."""
     if isinstance(dump, TextDump):
-        return dump.shards(patterns)
-    return matching_shards(list_shards(dump) if any(map(has_magic, patterns)) else patterns, patterns)
+        names = dump.shards(patterns)
+    elif any(map(has_magic, patterns)):
+        names = [row.shard for row in dump.select("shard").distinct().take(settings.max_shards + 1)]
+    else:
+        names = list(patterns)
+    if len(names) > settings.max_shards:
+        raise ValueError(f"more than {settings.max_shards} shards; raise max_shards, or group the files into fewer")
+    return matching_shards(names, patterns)
 
 
 def lines_of(dump: Dump, shards: Sequence[str]) -> DataFrame:

@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whenabouts.sources.filesystem import FileSystem
+from whenabouts.sources.scratch import temporary_tables
 from whenabouts.sources.tables import empty_table
 
 # An empty file. Its name ends in the number of the run that wrote the folder.
 FINISHED = "_FINISHED-"
 
+# A text store reads each of its files whole, so they are kept short.
+TEXT_FILE_LINES = 250_000
+
 SHARD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -63,8 +67,13 @@ class ShardedStore:
         folders = [self.folder(shard) for shard in self.finished()]
         if not folders:
             return empty_table(self.spark, self.schema)
-        stored = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.root)
-        return stored.select(self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        if self.file_format != "text":
+            return reader.load(folders, self.file_format).select(self.schema.names)
+        # Read line by line, a file would lose a U+FEFF at its start.
+        (text,) = set(self.schema.names) - {"shard"}
+        lines = F.explode(F.regexp_extract_all(text, F.lit("([^\n]*+)\n")))
+        return reader.text(folders, wholetext=True).withColumn(text, lines).select(self.schema.names)
 
     def write(
         self,
@@ -95,7 +104,8 @@ class ShardedStore:
         step = shards_per_job or len(pending) or 1
         for start in range(0, len(pending), step):
             group = pending[start : start + step]
-            self._write_group(group, rows_of(group), run_no)
+            with temporary_tables():
+                self._write_group(group, rows_of(group), run_no)
         return pending
 
     def _write_group(self, shards: list[str], rows: DataFrame, run_no: int) -> None:
@@ -103,7 +113,8 @@ class ShardedStore:
         staging, replaced = f"{self.root}/_staging/{attempt}", f"{self.root}/_replaced/{attempt}"
         # Rebalancing gives a small shard one file and splits a large one among tasks by its bytes.
         balanced = rows.select(self.schema.names).hint("rebalance", "shard")
-        balanced.write.save(staging, self.file_format, partitionBy="shard")
+        most_rows = TEXT_FILE_LINES if self.file_format == "text" else 0
+        balanced.write.save(staging, self.file_format, partitionBy="shard", maxRecordsPerFile=most_rows)
 
         def publish(shard: str) -> None:
             staged, folder = f"{staging}/shard={shard}", self.folder(shard)

@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 
 from whenabouts.sources import schemas
 
-# Each shard is a folder in every store, so jobs hold their names in memory.
-MAX_SHARDS = 10_000
-
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with a declared schema, after checking that the files agree with it.
@@ -36,16 +33,12 @@ def read_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/infobox_triples.parquet", schemas.TRIPLES)
 
 
-def only_shards(rows: DataFrame, shards: Sequence[str] | None) -> DataFrame:
-    return rows if shards is None else rows.where(F.col("shard").isin(list(shards)))
+def read_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, f"{data_dir}/year_searches.parquet", schemas.YEAR_RANGES)
 
 
-def list_shards(rows: DataFrame) -> list[str]:
-    """The distinct shard names of a table, in code point order."""
-    shards = sorted(row.shard for row in rows.select("shard").distinct().limit(MAX_SHARDS + 1).collect())
-    if len(shards) > MAX_SHARDS:
-        raise ValueError(f"more than {MAX_SHARDS} shards; group the files into fewer")
-    return shards
+def only_shards(rows: DataFrame, shards: Sequence[str] | None) -> DataFrame:
+    return rows if shards is None else rows.where(F.col("shard").isin(list(shards)))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

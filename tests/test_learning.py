@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import TITLE, bag, dump_of, table
 from whenabouts.learning import confidence
 from whenabouts.learning.centuries import fit_century_model
-from whenabouts.learning.neighbours import nearest_timelines
+from whenabouts.learning.neighbours import Timelines, nearest_timelines
 from whenabouts.learning.topics import topic_weights
 from whenabouts.operators.dating import voted_articles
 from whenabouts.operators.truth import count_truth
@@ -109,6 +111,16 @@ def test_century_of_articles_without_words_and_with_held_out_words(spark, tmp_pa
     assert [row.predicted_century for row in result[3:]] == [1900, 1900]
 
 
+def test_held_out_labels_move_no_predicted_century(spark, odd, tmp_path):
+    dump, truth = read_dump(spark, odd.data_dir), count_truth(read_triples(spark, odd.data_dir))
+    forged = truth.withColumn("year", F.expr("IF(crc32(title) % 5 = 0, 7777, year)"))
+
+    true, wrong = (fit_century_model(dump, rows, f"{tmp_path}/{no}") for no, rows in enumerate((truth, forged)))
+
+    assert bag(true) != bag(wrong)
+    assert bag(true.drop("truth_century")) == bag(wrong.drop("truth_century"))
+
+
 def test_pattern_weights_score_what_they_claim_and_beat_the_simple_ones(spark, odd):
     labelled = {article_id: rest for article_id, *rest in odd.rows("build_labelled", "article_id, title, truth_years")}
     mentions = defaultdict(list)
@@ -143,13 +155,34 @@ def from_reach_one(spark, data_dir):
 @pytest.mark.parametrize(("tables", "search"), [("sample", learning.similar_timelines), ("odd", from_reach_one)])
 def test_similar_timelines_against_all_pairs(spark, request, tables, search):
     definitions = request.getfixturevalue(tables)
-    number, timelines = matrix_of(definitions.rows("score_years"))
+
+    assert_near_the_best(search(spark, definitions.data_dir), definitions.rows("score_years"))
+
+
+def test_a_year_that_a_third_of_the_articles_share_costs_linear_work(spark):
+    rng, pairs_scored = np.random.default_rng(0), []
+    for size in (600, 2400):
+        others = (rng.integers(1700, 2000, rng.integers(no % 3 > 0, 4)).tolist() for no in range(size))
+        years = [Counter([1945] * 3 * (no % 3 == 0) + more) for no, more in enumerate(others)]
+        schema = "article_id bigint, era string, year_counts array<struct<year: bigint, n: bigint>>"
+        timelines = Timelines(table(spark, [(no, "AD", sorted(n.items())) for no, n in enumerate(years)], schema), 5, 5)
+        mentions = [(no, year) for no, counts in enumerate(years) for year in counts.elements()]
+        scores = [(no, year + step, 1 / (abs(step) + 1)) for no, year in mentions for step in range(-5, 6)]
+
+        assert_near_the_best(timelines.nearest(reach=2), scores)
+        pairs_scored.append(timelines.pairs_scored)
+
+    assert pairs_scored[1] < 6 * pairs_scored[0]
+
+
+def assert_near_the_best(result, scores):
+    number, timelines = matrix_of(scores)
     timelines /= np.linalg.norm(timelines, axis=1, keepdims=True)
     cosines = timelines @ timelines.T
     np.fill_diagonal(cosines, 0)
 
     found = defaultdict(list)
-    for row in search(spark, definitions.data_dir).collect():
+    for row in result.collect():
         found[number[row.article_id]].append((row.place, number[row.neighbour_id], row.similarity))
 
     sums = np.zeros(len(number))
@@ -199,3 +232,16 @@ def test_topics_separate_two_subjects_and_follow_their_centuries(spark):
         assert set(main.top_words[:3]) == set(words.split())
         assert (main.articles, main.weight + minor.weight) == (15, pytest.approx(1))
         assert main.lift > 1 > minor.lift
+
+
+def test_a_topic_is_found_among_the_rarest_of_many_words_and_every_dated_article_counts(spark):
+    words, rng = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)], np.random.default_rng(0)
+    common, rare = words[:5500], words[5500:6000]
+    texts = [(1900, common, 1500)] * 150 + [(1200, rare, 250)] * 12 + [(1200, rare, 0)]
+    articles = ([f"{TITLE} Page in {year}", " ".join(rng.choice(pool, n, replace=False))] for year, pool, n in texts)
+
+    result = topic_weights(dump_of(spark, {"s": [line for lines in articles for line in lines]}), topics=3).collect()
+
+    assert {(row.century, row.articles) for row in result} == {(1900, 150), (1200, 13)}
+    medieval = max((row for row in result if row.century == 1200), key=lambda row: row.weight)
+    assert medieval.weight > 0.9 and len(medieval.top_words) == 10 and set(medieval.top_words) <= set(rare)

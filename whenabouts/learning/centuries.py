@@ -2,14 +2,17 @@
 
 The model is multinomial naive Bayes. Each century's word frequencies are smoothed towards those of
 the whole corpus (Zhai and Lafferty, 2001); adding a constant to every count instead would drown the
-many centuries that have few articles. The model is two tables, so the vocabulary has no size limit.
+many centuries that have few articles. The model is two tables, so every word has its place in it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from whenabouts.functions.text import title_fold
 from whenabouts.functions.years import century_of
 from whenabouts.learning.holdout import with_holdout
 from whenabouts.operators.segment import clean_headers, kept_lines
@@ -19,12 +22,10 @@ from whenabouts.partitioning import skewed_join
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
 
-# How many words of average text each century is credited with before its own are counted.
-SMOOTHING_WORDS = 10_000
-
-# Words whose spread over the centuries differs less than this, in nats, from that of all text say
-# nothing about time. They are also the commonest, so leaving them out saves most of the scoring.
-MIN_DIVERGENCE = 0.1
+# How many words of average text each century is credited with before its own are counted. One of
+# these is chosen by its accuracy on a fold of the training titles.
+SMOOTHINGS = [10.0**power for power in range(2, 8)]
+VALIDATION_FOLD = 1
 
 
 def fit_century_model(dump: DataFrame, truth_counts: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,13 +33,15 @@ def fit_century_model(dump: DataFrame, truth_counts: DataFrame, root: str, setti
     lines = materialize(kept_lines(dump, settings, line=F.col("line")))
     words = materialize(count_words(lines, settings))
     labelled = with_holdout(join_truth(clean_headers(lines), truth_counts, "left"))
-    articles = materialize(
-        labelled.select("article_id", "held_out", century_of(F.array_min("truth.year")).alias("truth_century"))
-    )
+    truth_century = century_of(F.array_min("truth.year")).alias("truth_century")
+    articles = materialize(labelled.select("article_id", "held_out", truth_century, title_fold("title").alias("fold")))
     training = articles.where("NOT held_out AND truth_century IS NOT NULL")
-    _store_model(training.selectExpr("article_id", "truth_century AS century"), words, root)
+    word_model, century_model = _count(training, words)
+    word_model.write.parquet(f"{root}/model/words")
+    smoothing = F.lit(_best_smoothing(training, words))
+    century_model.withColumn("smoothing", smoothing).write.parquet(f"{root}/model/centuries")
 
-    scored = materialize(predict_centuries(articles, words, root))
+    scored = materialize(predict_centuries(articles.drop("fold"), words, root))
     report = scored.where("held_out AND truth_century IS NOT NULL").selectExpr(
         "count(*) AS held_out", "avg(CAST(predicted_century = truth_century AS INT)) AS accuracy"
     )
@@ -49,50 +52,65 @@ def fit_century_model(dump: DataFrame, truth_counts: DataFrame, root: str, setti
 def predict_centuries(articles: DataFrame, words: DataFrame, root: str) -> DataFrame:
     """Add ``predicted_century``. An article without known words gets the commonest century."""
     spark = articles.sparkSession
-    known = skewed_join(words, spark.read.parquet(f"{root}/model/words"), "word")
+    word_model, century_model = (spark.read.parquet(f"{root}/model/{name}") for name in ("words", "centuries"))
+    smoothing = century_model.agg(F.max("smoothing")).first()[0] or SMOOTHINGS[0]
+    predicted = _predict(articles, words, word_model, century_model, [smoothing])
+    return predicted.select(*articles.columns, F.col("predictions")[0].alias("predicted_century"))
+
+
+def _best_smoothing(training: DataFrame, words: DataFrame) -> float:
+    """Of equally good values, the smallest."""
+    is_validation = F.col("fold") == VALIDATION_FOLD
+    tried = _predict(training.where(is_validation), words, *_count(training.where(~is_validation), words), SMOOTHINGS)
+    hits = tried.selectExpr(*(f"count_if(predictions[{no}] = truth_century)" for no in range(len(SMOOTHINGS)))).first()
+    return SMOOTHINGS[hits.index(max(hits))]
+
+
+def _count(training: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each word, its uses in each century over its share of all text; and the sizes of the centuries."""
+    training = training.selectExpr("article_id", "truth_century AS century")
+    uses = materialize(skewed_join(words, training, "article_id").groupBy("word", "century").agg(F.sum("n").alias("n")))
+    sizes = uses.groupBy("century").agg(F.sum("n").alias("words"))
+    by_word = uses.groupBy("word").agg(F.expr("collect_list(struct(century, n)) AS uses"), F.expr("sum(n) AS total"))
+    word_model = by_word.withColumn("all_words", uses.agg(F.sum("n")).scalar()).selectExpr(
+        "word", "transform(uses, u -> struct(u.century AS century, u.n / total * all_words AS weight)) AS weights"
+    )
+    return word_model, training.groupBy("century").agg(F.count("*").alias("articles")).join(sizes, "century", "left")
+
+
+def _predict(
+    articles: DataFrame, words: DataFrame, word_model: DataFrame, century_model: DataFrame, smoothings: Sequence[float]
+) -> DataFrame:
+    """Add ``predictions``, the best century under each smoothing.
+
+    A century's log score is its prior, less a cost for every known word, plus a lift for each that it has.
+    """
+    known = skewed_join(skewed_join(words, articles, "article_id", "left_semi"), word_model, "word")
+    lifts = F.array(*(F.expr(f"sum(n * log1p(entry.weight / {smoothing}D))") for smoothing in smoothings))
     # The null century counts all known words; the others add up each century's evidence.
     evidence = (
-        known.selectExpr("article_id", "n", "explode(array_append(lifts, NULL)) AS entry")
+        known.selectExpr("article_id", "n", "explode(array_append(weights, NULL)) AS entry")
         .groupBy("article_id", "entry.century")
-        .agg(F.expr("sum(n * coalesce(entry.lift, 1)) AS total"))
+        .agg(lifts.alias("lifts"), F.sum("n").alias("n"))
         .groupBy("article_id")
         .agg(
-            F.expr("max(IF(century IS NULL, total, NULL)) AS known_words"),
-            F.expr("map_from_entries(collect_list(IF(century IS NULL, NULL, struct(century, total)))) AS lifts"),
+            F.expr("max(IF(century IS NULL, n, NULL)) AS known_words"),
+            F.expr("map_from_entries(collect_list(IF(century IS NULL, NULL, struct(century, lifts)))) AS lifts"),
         )
     )
     # True years have four digits, so this list holds at most 200 centuries.
-    centuries = spark.read.parquet(f"{root}/model/centuries").agg(F.expr("collect_list(struct(*))")).scalar()
-    best = F.expr(
-        """array_max(transform(centuries, c -> struct(
-               c.prior + c.cost_per_word * coalesce(known_words, 0) + coalesce(try_element_at(lifts, c.century), 0),
-               c.century AS century))).century"""
+    centuries = century_model.agg(F.expr("collect_list(struct(*))")).scalar()
+    predictions = (
+        F.expr(
+            f"""array_max(transform(centuries, c -> struct(
+                    ln(c.articles) - zeroifnull(known_words * log1p(c.words / {smoothing}D))
+                        + zeroifnull(try_element_at(lifts, c.century)[{no}]),
+                    c.century AS century))).century"""
+        )
+        for no, smoothing in enumerate(smoothings)
     )
     return (
         articles.join(evidence, "article_id", "left")
         .withColumn("centuries", centuries)
-        .select(*articles.columns, best.alias("predicted_century"))
-    )
-
-
-def _store_model(training: DataFrame, words: DataFrame, root: str) -> None:
-    """A century's log score is its prior, plus a cost for every word, plus a lift for words it knows."""
-    uses = materialize(skewed_join(words, training, "article_id").groupBy("word", "century").agg(F.sum("n").alias("n")))
-    sizes = uses.groupBy("century").agg(F.sum("n").alias("century_words"))
-    centuries = training.groupBy("century").count().join(sizes, "century", "left")
-    centuries.selectExpr(
-        "century", "ln(count) AS prior", f"-log1p(coalesce(century_words, 0) / {SMOOTHING_WORDS}) AS cost_per_word"
-    ).write.parquet(f"{root}/model/centuries")
-
-    lifts = (
-        skewed_join(uses, sizes, "century")
-        .withColumn("word_uses", F.expr("sum(n) OVER (PARTITION BY word)"))
-        .withColumn("all_words", uses.agg(F.sum("n")).scalar())
-        .withColumn("lift", F.expr(f"log1p(n / word_uses * all_words / {SMOOTHING_WORDS})"))
-        .groupBy("word")
-        .agg(
-            F.expr("collect_list(struct(century, lift)) AS lifts"),
-            F.expr("sum(n / word_uses * ln(n / word_uses * all_words / century_words)) AS divergence"),
-        )
+        .select(*articles.columns, F.array(*predictions).alias("predictions"))
     )
-    lifts.where(F.col("divergence") >= MIN_DIVERGENCE).write.parquet(f"{root}/model/words")

@@ -1,16 +1,16 @@
 """For each article, others that dwell on the same years.
 
 An article's timeline is its score by year, and similarity is the cosine of two timelines. Comparing
-all articles that share a year would be quadratic in the busiest decade. So likely neighbours are
-found in two ways whose work is linear, and the exact cosine is computed for those:
+all articles that share a year would be quadratic in the busiest decade. So articles with equal
+timelines are merged, likely neighbours are found in two ways, and their exact cosine is computed:
 
-* Articles are sorted by weighted min-hashes of their timelines, under several seeds. Those that end
-  up near each other tend to agree in all their heavy years.
-* Each article is tried against those most concentrated on each year that it mentions. That serves
+* Timelines are sorted by weighted min-hashes, under several seeds. Those that end up near each
+  other tend to agree in all their heavy years.
+* Each timeline is tried against those most concentrated on each year that it mentions. That serves
   the thinly covered times, where nothing agrees well.
 
-How far both reach is not fixed. Some articles are searched exactly, against all others, and the
-reach doubles until the search does nearly as well for nearly all of them.
+Every timeline decides for itself how far to reach. It doubles its reach, scoring only the new
+candidates, until its neighbours are provably good enough or a doubling has hardly improved them.
 """
 
 from __future__ import annotations
@@ -22,86 +22,116 @@ from pyspark.sql import functions as F
 
 from whenabouts.operators.dating import Kernel, kernels, score_years, signed_years
 from whenabouts.operators.ordered import look_back, top_per_group, with_range_blocks
-from whenabouts.partitioning import shuffle_by, skewed_join
-from whenabouts.sources.scratch import materialize
+from whenabouts.partitioning import skewed_join
+from whenabouts.sources.scratch import materialize, materialize_measured
 
 ORDERINGS = 8
 HASHES_PER_ORDERING = 3
-FIRST_REACH = 3
+FIRST_REACH = 2
 
-# The search is good enough once this share of the audited articles get this share of their best sum.
-AUDITED_ARTICLES = 200
-GOOD_ARTICLES = 0.95
-GOOD_SUM = 0.9
+# No cosine exceeds 1, so neighbours with this mean similarity have this share of the best possible sum.
+GOOD_MEAN = 0.9
+# A search also ends once a doubling raises the sum of its similarities by less than this factor.
+LEAST_GAIN = 1.02
 
 
 def nearest_timelines(tallies: DataFrame, radius: int, count: int = 5, reach: int = FIRST_REACH) -> DataFrame:
     """``article_id, neighbour_id, place, similarity``. The choice is approximate, the values exact."""
-    timelines = _Timelines(tallies, radius)
+    return Timelines(tallies, radius, count).nearest(reach)
 
-    def best(cosines: DataFrame) -> DataFrame:
-        return top_per_group(cosines, "article_id", count, F.desc("similarity"), "neighbour_id")
 
-    def sums(neighbours: DataFrame, name: str) -> DataFrame:
-        return neighbours.groupBy("article_id").agg(F.sum("similarity").alias(name))
+class Timelines:
+    """The different timelines of some tallies, each named by the first article that has it.
 
-    possible = materialize(sums(best(timelines.all_cosines_of_a_sample()), "possible"))
-    while True:
-        found = materialize(best(timelines.cosines_of_candidates(reach)))
-        audit = possible.join(sums(found, "found"), "article_id", "left")
-        good = audit.selectExpr(f"avg(IF(found >= {GOOD_SUM} * possible, 1, 0))").first()[0]
-        if good is None or good >= GOOD_ARTICLES:
-            return found.select("article_id", "neighbour_id", "place", "similarity")
-        reach *= 2
+    A timeline's *affinity* for a year is its dot product, at unit length, with the timeline of one
+    mention of that year. A cosine is then a sum over just the mentions of the other timeline.
 
-
-class _Timelines:
-    """The timelines of all articles, as rows.
-
-    An article's *affinity* for a year is the dot product of its unit timeline with the timeline of
-    one mention of that year. A cosine is then a sum over just the mentions of the other article.
+    Attributes:
+        pairs_scored: How many pairs the searches so far have compared.
     """
 
-    def __init__(self, tallies: DataFrame, radius: int) -> None:
+    def __init__(self, tallies: DataFrame, radius: int, count: int) -> None:
+        self.count, self.pairs_scored = count, 0
         years = materialize(signed_years(tallies).selectExpr("article_id", "year", "double(n) AS n"))
-        overlaps = _overlaps(kernels(radius)["centre"])
-        products = materialize(score_years(shuffle_by(years, "article_id"), ["article_id"], overlaps))
-        own_products = years.join(products, ["article_id", "year"])
-        self._lengths = materialize(own_products.groupBy("article_id").agg(F.expr("sqrt(sum(n * score)) AS length")))
-        self._affinities = products.join(self._lengths, "article_id").selectExpr(
-            "article_id", "year", "score / length AS affinity"
-        )
-        self._mentions = years.join(self._lengths, "article_id").selectExpr(
-            "article_id AS neighbour_id", "year", "n / length AS weight"
+        self._articles = materialize(_with_timeline(years))
+        # One article more than is asked for is enough for every other article, and for each of these.
+        some = top_per_group(self._articles, "timeline", count + 1, "article_id")
+        self._members = materialize(some.groupBy("timeline").agg(F.collect_list("article_id").alias("members")))
+
+        years = skewed_join(years.withColumnRenamed("article_id", "timeline"), self._members, "timeline", "left_semi")
+        products = materialize(score_years(years, ["timeline"], _overlaps(kernels(radius)["centre"])))
+        own_products = years.join(products, ["timeline", "year"]).groupBy("timeline")
+        sizes = materialize(own_products.agg(F.expr("sqrt(sum(n * score)) AS length"), F.expr("count(*) AS size")))
+        affinities, mentions = (skewed_join(rows, sizes, "timeline") for rows in (products, years))
+        self._affinities = materialize(affinities.selectExpr("timeline", "size", "year", "score / length AS affinity"))
+        self._mentions = materialize(mentions.selectExpr("timeline", "size", "year", "n / length AS weight"))
+        self._ranks = _ranks_by_min_hash(self._affinities)
+
+    def nearest(self, reach: int) -> DataFrame:
+        searching = self._members.where(F.size("members") <= self.count).selectExpr("timeline", "0D AS earlier_sum")
+        best = self._members.selectExpr("timeline", "explode(members) AS neighbour_id", "1D AS similarity")
+        reached = 0
+        while True:
+            pairs, seen = materialize_measured(self._candidates(searching, reached, reach), n=F.count("*"))
+            self.pairs_scored += seen["n"]
+            best = materialize(self._improved(best, self._cosines(pairs)))
+            # Each list holds the article itself, whose similarity of 1 does not count.
+            sums = best.groupBy("timeline").agg(F.expr("sum(similarity) - 1 AS total")).join(searching, "timeline")
+            unfinished = sums.where(f"total < {GOOD_MEAN * self.count} AND total > {LEAST_GAIN} * earlier_sum")
+            searching, seen = materialize_measured(
+                unfinished.selectExpr("timeline", "total AS earlier_sum"), n=F.count("*")
+            )
+            if not seen["n"]:
+                return self._by_article(best)
+            reached, reach = reach, 2 * reach
+
+    def _candidates(self, searching: DataFrame, reached: int, reach: int) -> DataFrame:
+        """The pairs that come into reach, as the ``short`` timeline, with fewer years, and the ``long`` one."""
+        steps = F.concat(F.sequence(F.lit(-reach), F.lit(-reached - 1)), F.sequence(F.lit(reached + 1), F.lit(reach)))
+        probes = self._ranks.join(searching, "timeline", "left_semi").withColumn("step", F.explode(steps))
+        probes = probes.selectExpr("ordering", "rank + step AS rank", "struct(size, timeline) AS one")
+        nearby = probes.join(self._ranks.selectExpr("*", "struct(size, timeline) AS other"), ["ordering", "rank"])
+
+        leaders = top_per_group(self._affinities, "year", reach, F.desc("affinity"), "timeline")
+        leaders = leaders.where(F.col("place") > reached).selectExpr("year", "struct(size, timeline) AS other")
+        mentions = skewed_join(self._mentions, searching, "timeline", "left_semi")
+        led = skewed_join(mentions.selectExpr("year", "struct(size, timeline) AS one"), leaders, "year")
+        pairs = nearby.select("one", "other").unionByName(led.select("one", "other")).where("one != other")
+        ends = "least(one, other).timeline AS short", "greatest(one, other).timeline AS long"
+        return pairs.selectExpr(*ends).distinct()
+
+    def _cosines(self, pairs: DataFrame) -> DataFrame:
+        """A pair costs as many rows as its shorter timeline has years, however long the other is."""
+        probes = skewed_join(pairs, self._mentions.selectExpr("timeline AS short", "year", "weight"), "short")
+        terms = skewed_join(probes, self._affinities.withColumnRenamed("timeline", "long"), ["long", "year"])
+        return terms.groupBy("short", "long").agg(F.expr("least(sum(weight * affinity), 1D) AS similarity"))
+
+    def _improved(self, best: DataFrame, cosines: DataFrame) -> DataFrame:
+        """Let both ends of each pair keep the other's articles, if they beat those known so far."""
+        offers = cosines.selectExpr("stack(2, short, long, long, short) AS (timeline, other)", "similarity")
+        offers = top_per_group(offers, "timeline", self.count, F.desc("similarity"), "other")
+        offered = skewed_join(offers, self._members.withColumnRenamed("timeline", "other"), "other").selectExpr(
+            "timeline", "explode(members) AS neighbour_id", "similarity"
         )
-        self._ranks = _ranks_by_min_hash(products)
+        known = best.union(offered).groupBy("timeline", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+        return top_per_group(known, "timeline", self.count + 1, F.desc("similarity"), "neighbour_id").drop("place")
 
-    def all_cosines_of_a_sample(self) -> DataFrame:
-        sample = self._lengths.orderBy(F.xxhash64("article_id")).limit(AUDITED_ARTICLES)
-        audited = materialize(self._affinities.join(sample, "article_id", "left_semi"))
-        return _sum_cosines(skewed_join(self._mentions, audited, "year"))
-
-    def cosines_of_candidates(self, reach: int) -> DataFrame:
-        ahead = self._ranks.withColumn("rank", F.expr(f"explode(sequence(rank + 1, rank + {reach}))"))
-        nearby = ahead.join(self._ranks.withColumnRenamed("article_id", "other_id"), ["ordering", "rank"]).selectExpr(
-            "least(article_id, other_id) AS article_id", "greatest(article_id, other_id) AS neighbour_id"
-        )
-        leaders = top_per_group(self._affinities, "year", reach, F.desc("affinity"), "article_id")
-        pairs = nearby.unionByName(skewed_join(self._mentions, leaders, "year").select(nearby.columns)).distinct()
-        probes = skewed_join(pairs, self._mentions, "neighbour_id")
-        terms = skewed_join(probes, self._affinities, ["article_id", "year"])
-        both_ways = "stack(2, article_id, neighbour_id, neighbour_id, article_id) AS (article_id, neighbour_id)"
+    def _by_article(self, best: DataFrame) -> DataFrame:
+        ranked = F.expr("sort_array(collect_list(struct(similarity, neighbour_id)), false) AS ranked")
+        others = f"slice(filter(ranked, entry -> entry.neighbour_id != article_id), 1, {self.count})"
         return (
-            _sum_cosines(terms)
-            .selectExpr(both_ways, "similarity")
-            .groupBy("article_id", "neighbour_id")
-            .agg(F.max("similarity").alias("similarity"))
+            skewed_join(self._articles, best.groupBy("timeline").agg(ranked), "timeline")
+            .selectExpr("article_id", f"posexplode({others}) AS (at, entry)")
+            .selectExpr("article_id", "entry.neighbour_id", "at + 1 AS place", "entry.similarity")
         )
 
 
-def _sum_cosines(terms: DataFrame) -> DataFrame:
-    pairs = terms.where("article_id != neighbour_id").groupBy("article_id", "neighbour_id")
-    return pairs.agg(F.expr("least(sum(weight * affinity), 1D) AS similarity"))
+def _with_timeline(years: DataFrame) -> DataFrame:
+    """``article_id, timeline``. Equal lists of years are told by a 128-bit fingerprint, without gathering them."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "year", "n")) for half in range(2))
+    prints = years.groupBy("article_id").agg(F.array(*halves).alias("fingerprint"))
+    firsts = prints.groupBy("fingerprint").agg(F.min("article_id").alias("timeline"))
+    return skewed_join(prints, firsts, "fingerprint").drop("fingerprint")
 
 
 def _overlaps(kernel: Kernel) -> Kernel:
@@ -112,24 +142,24 @@ def _overlaps(kernel: Kernel) -> Kernel:
     return overlaps
 
 
-def _ranks_by_min_hash(scores: DataFrame) -> DataFrame:
-    """``ordering, rank, article_id``: the place of each article in each of the orderings."""
+def _ranks_by_min_hash(affinities: DataFrame) -> DataFrame:
+    """``ordering, rank, timeline, size``: the place of each timeline in each of the orderings."""
 
     def drawn_year(ordering: int, hash_no: int) -> str:
-        """A year drawn in proportion to its squared score, with the same luck for all articles."""
+        """A year drawn in proportion to its squared affinity, with the same luck for all timelines."""
         luck = f"-ln((shiftrightunsigned(xxhash64({ordering}, {hash_no}, year), 11) + 1) / {2**53}D)"
-        return f"min_by(year, {luck} / (score * score))"
+        return f"min_by(year, {luck} / (affinity * affinity))"
 
     keys = [
         F.struct([F.expr(drawn_year(ordering, hash_no)) for hash_no in range(HASHES_PER_ORDERING)])
         for ordering in range(ORDERINGS)
     ]
     entries = materialize(
-        scores.groupBy("article_id")
+        affinities.groupBy("timeline", "size")
         .agg(F.array(keys).alias("keys"))
-        .selectExpr("article_id", "posexplode(keys) AS (ordering, key)")
-        .withColumn("tie", F.xxhash64("ordering", "article_id"))
+        .selectExpr("timeline", "size", "posexplode(keys) AS (ordering, key)")
+        .withColumn("tie", F.xxhash64("ordering", "timeline"))
     )
     blocks = with_range_blocks(entries, "ordering", "key", "tie")
     ranked = look_back(blocks, by=["ordering"], blocks=["block"], order=["key", "tie"], totals={"rank": F.lit(1)})
-    return materialize(ranked.select("ordering", "rank", "article_id"))
+    return materialize(ranked.select("ordering", "rank", "timeline", "size"))

@@ -1,71 +1,88 @@
-"""Topics of the clean articles, and how their weight shifts from century to century."""
+"""Topics of the clean articles, and how their weight shifts from century to century.
+
+Every word of every article takes part. Words are hashed into a fixed number of features, so no
+vocabulary is ever collected or cut, and a topic's words are found afterwards by a join. There is no
+stop list either: a feature counts by its inverse article frequency, so grammar weighs almost nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from whenabouts.functions.years import century_of
 from whenabouts.operators.dating import date_lines
 from whenabouts.operators.mentions import mention_lines
+from whenabouts.operators.ordered import top_per_group
 from whenabouts.operators.words import count_words
-from whenabouts.partitioning import shuffle_by, skewed_join
+from whenabouts.partitioning import skewed_join
 from whenabouts.settings import DEFAULTS, Settings
-from whenabouts.sources.scratch import materialize, materialize_measured
-from whenabouts.sources.tables import empty_table
-
-RESULT = "century bigint, topic_no int, top_words array<string>, articles bigint, weight double, lift double"
+from whenabouts.sources.scratch import materialize
 
-# Words in a larger share of the articles are grammar, not subject matter.
-MAX_ARTICLE_SHARE = 0.05
+PASSES = 15
+TOP_WORDS = 10
 
 
 def topic_weights(
-    dump: DataFrame, settings: Settings = DEFAULTS, *, topics: int = 8, vocabulary_size: int = 5000, seed: int = 0
+    dump: DataFrame, settings: Settings = DEFAULTS, *, topics: int = 8, features: int = 2**16, seed: int = 0
 ) -> DataFrame:
     """Fit latent Dirichlet allocation to all clean articles and average it over the dated ones.
 
-    One row per century and topic. ``weight`` is the topic's mean share in the century's articles,
-    so a century's weights add up to 1. ``lift`` compares that with its share in all dated articles.
-    Articles without a word of the vocabulary have no topics and are not counted.
+    One row per century and topic. ``articles`` counts all dated articles of the century, and
+    ``weight`` is the topic's mean share in them, so a century's weights add up to 1. ``lift``
+    compares that with its share in all dated articles. An article without a telling word has
+    equal shares of all topics.
     """
     lines = materialize(mention_lines(dump, settings, line=F.col("line")))
-    centuries = date_lines(lines, settings).select("article_id", century_of("centre").alias("century"))
-    articles, seen = materialize_measured(centuries, articles=F.count("*"))
-    words = materialize(skewed_join(count_words(lines, settings), articles, "article_id"))
-    chosen = materialize(_vocabulary(words, seen["articles"], vocabulary_size))
-    vocabulary = sorted(row.word for row in chosen.take(vocabulary_size))
-    if not vocabulary:
-        return empty_table(dump.sparkSession, StructType.fromDDL(RESULT))
-
-    # Each word counts once per article, which bounds a row and keeps long lists from taking a topic.
-    known = skewed_join(words, chosen, "word", "left_semi")
-    bags = shuffle_by(known, "article_id").groupBy("article_id", "century").agg(F.collect_list("word").alias("words"))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    documents = materialize(counter.transform(bags).drop("words"))
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=2.0, seed=seed).fit(documents)
+    articles = materialize(date_lines(lines, settings).select("article_id", century_of("centre").alias("century")))
+    words = materialize(skewed_join(count_words(lines, settings), articles, "article_id", "left_semi"))
+    shares = _topic_shares(words, topics, features, seed)
 
-    top_words = model.describeTopics(10).select(
-        F.col("topic").alias("topic_no"),
-        F.transform("termIndices", lambda at: F.split(F.lit(" ".join(vocabulary)), " ")[at]).alias("top_words"),
-    )
     weights = materialize(
-        model.transform(documents.where("century IS NOT NULL"))
-        .select("century", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share"))
+        articles.where("century IS NOT NULL")
+        .join(shares, "article_id", "left")
+        .select("century", F.posexplode(F.coalesce("shares", F.lit([1 / topics] * topics))).alias("topic_no", "share"))
         .groupBy("century", "topic_no")
         .agg(F.count("*").alias("articles"), F.avg("share").alias("weight"))
     )
     overall = weights.groupBy("topic_no").agg(F.expr("sum(weight * articles) / sum(articles) AS overall"))
-    return skewed_join(weights, overall.join(top_words, "topic_no"), "topic_no").selectExpr(
-        "century", "topic_no", "top_words", "articles", "weight", "weight / overall AS lift"
+    return skewed_join(weights, overall.join(_top_words(words, shares, topics), "topic_no", "left"), "topic_no").select(
+        "century",
+        "topic_no",
+        F.expr("coalesce(top_words, array()) AS top_words"),
+        "articles",
+        "weight",
+        F.expr("weight / overall AS lift"),
     )
 
 
-def _vocabulary(words: DataFrame, articles: int, size: int) -> DataFrame:
-    """The commonest words that several articles use but not too many; at most ``size`` of them."""
-    usable = words.groupBy("word").count().where(F.col("count").between(2, max(MAX_ARTICLE_SHARE * articles, 20)))
-    return usable.orderBy(F.desc("count"), "word").limit(size)
+def _topic_shares(words: DataFrame, topics: int, features: int, seed: int) -> DataFrame:
+    """``article_id, shares`` for the articles with a feature that some other article lacks."""
+    if words.isEmpty():
+        return words.select("article_id", F.lit([0.0] * topics).alias("shares"))
+    # A term counts once per article, which bounds a row and keeps long lists from taking a topic.
+    term = F.pmod(F.hash("word"), F.lit(16 * features))
+    bags = words.groupBy("article_id").agg(F.collect_set(term).alias("terms"))
+    hashing = HashingTF(numFeatures=features, binary=True, inputCol="terms", outputCol="used")
+    hashed = materialize(hashing.transform(bags).drop("terms"))
+    weighed = IDF(inputCol="used", outputCol="features").fit(hashed).transform(hashed)
+    # Passes are slow for the bytes that they read, so each gets all shuffle partitions.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    documents = materialize(weighed.select("article_id", "features").repartition(tasks, "article_id"))
+    model = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
+    shares = model.transform(documents).select("article_id", vector_to_array("topicDistribution").alias("shares"))
+    return materialize(shares).where("array_max(shares) > 0")
+
+
+def _top_words(words: DataFrame, shares: DataFrame, topics: int) -> DataFrame:
+    """The words that add most to how far each topic's word frequencies diverge from those of all text."""
+    masses = F.array(*(F.sum(F.col("shares")[topic]) for topic in range(topics))).alias("shares")
+    by_word = materialize(skewed_join(words, shares, "article_id").groupBy("word").agg(masses, F.count("*").alias("n")))
+    usual = by_word.agg(masses, F.sum("n").alias("n")).selectExpr("transform(shares, mass -> mass / n)").scalar()
+    scored = by_word.select("word", "n", usual.alias("usual"), F.posexplode("shares").alias("topic_no", "mass"))
+    scored = scored.selectExpr("topic_no", "word", "mass * ln(mass / n / usual[topic_no]) AS score")
+    best = top_per_group(scored, "topic_no", TOP_WORDS, F.desc("score"), "word")
+    return best.groupBy("topic_no").agg(F.expr("sort_array(collect_list(struct(place, word))).word AS top_words"))

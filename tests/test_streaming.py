@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import TITLE, bag, date_triple, table, triples_of
+from tests.support import TITLE, bag, date_triple, physical_plan, scratch_tables, session_options, table, triples_of
 from whenabouts import cli
 from whenabouts.jobs.truth import read_truth_years, store_truth, truth_store
 from whenabouts.sources import schemas
 from whenabouts.sources.stores import VersionedTable
 from whenabouts.sources.tables import read_dump
-from whenabouts.streaming import exports
+from whenabouts.streaming import dump, exports
 from whenabouts.streaming.arrivals import catch_up, read_arrivals
 from whenabouts.streaming.dump import LiveDecades, blocks_to_redo
 from whenabouts.streaming.replay import replay
@@ -30,7 +32,7 @@ def deliver(spark, tmp_path):
 
     def deliver_rows(rows, schema, job):
         table(spark, rows, schema).write.mode("append").parquet(f"{tmp_path}/inbox")
-        catch_up(spark, job(read_arrivals(spark, f"{tmp_path}/inbox", schema)))
+        catch_up(job(read_arrivals(spark, f"{tmp_path}/inbox", schema)))
 
     return deliver_rows
 
@@ -135,3 +137,68 @@ def test_only_the_blocks_around_a_change_are_read_again(spark):
     redo = blocks_to_redo(blocks, blocks.where("shard = 's' AND block = 3")).select("block", "is_stale")
 
     assert bag(redo) == bag([(1, True), (2, True), (3, True), (4, True), (5, False)])
+
+
+def test_a_small_batch_reads_only_its_own_buckets_and_leaves_no_scratch_table(spark, tmp_path, monkeypatch):
+    history = [(n, f"s{n // 20}", f"f{n // 2 % 10}", "in 1500" if n % 2 else f"{TITLE} T{n}") for n in range(100)]
+    decades, before = LiveDecades(spark, str(tmp_path)), scratch_tables(spark)
+    decades.add_lines(table(spark, history, schemas.DUMP_LINES))
+    materialize, files = dump.materialize, []
+    monkeypatch.setattr(dump, "materialize", lambda rows: files.extend(rows.inputFiles()) or materialize(rows))
+
+    late = [(100, "s0", "f0", "#REDIRECT"), (101, "s4", "f9", "#REDIRECT")]
+    decades.add_lines(table(spark, late, schemas.DUMP_LINES))
+
+    assert len(list(tmp_path.glob("lines/bucket=*"))) == 50
+    assert len({file.split("/")[-2] for file in files if "/lines/" in file}) == 4
+    assert decades.read().count() == 48
+    assert scratch_tables(spark) == before
+
+
+def test_no_window_sorts_the_blocks_of_a_whole_shard(spark):
+    blocks = spark.range(50).selectExpr("id AS block", "'s' AS shard", "'f' AS file_name", "true AS has_title")
+
+    plan = physical_plan(blocks_to_redo(blocks, blocks.limit(1)))
+
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert windows and all("stretch" in window for window in windows)
+
+
+def test_a_repeated_chunk_is_shuffled_and_dated_once(spark, tmp_path, monkeypatch):
+    table(spark, [RECENT] * 500 + [SAME_DAY], schemas.DUMP_CHUNKS).coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    truth = store_truth(triples_of(spark, [("War", "1945-01-01")]), f"{tmp_path}/truth")
+    report, before = exports.daily_accuracy_table(spark, f"{tmp_path}/accuracy"), scratch_tables(spark)
+    dater = exports.date_records
+    monkeypatch.setattr(exports, "date_records", lambda rows, how: dater(rows.observe("dated", F.count("*")), how))
+
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", schemas.DUMP_CHUNKS)
+    query = exports.follow_daily_accuracy(arrivals, truth, report).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    progress = query.recentProgress[0]
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, progress.observedMetrics["dated"][0]) == (501, 4)
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    assert scratch_tables(spark) == before
+
+
+def test_daily_counts_survive_a_replay(spark, tmp_path, deliver, crash_after_first_upsert):
+    counts = exports.daily_decade_table(spark, f"{tmp_path}/counts")
+
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        deliver([RECENT], schemas.DUMP_CHUNKS, lambda arrived: exports.follow_daily_decades(arrived, counts))
+    deliver([SAME_DAY], schemas.DUMP_CHUNKS, lambda arrived: exports.follow_daily_decades(arrived, counts))
+
+    assert bag(counts.read()) == bag([(date(2017, 3, 20), 1940, 4, 2)])
+
+
+def test_a_backfill_sizes_its_state_without_touching_the_callers_session(spark, tmp_path):
+    store, setting = truth_store(spark, str(tmp_path)), "spark.sql.shuffle.partitions"
+
+    with session_options(spark, {setting: "1"}):
+        spark.conf.unset(setting)
+        replay(triples_of(spark, [("War", "1945-05-08")]), "line", lambda rows: follow_truth(rows, store), batches=1)
+        assert spark.conf.get(setting, None) is None
+
+    assert bag(read_truth_years(store)) == bag([("War", [1945])])
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 1

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from whenabouts.partitioning import SHUFFLE_PARTITIONS
 from whenabouts.sources.stores import VersionedTable
 
 
@@ -19,7 +18,8 @@ def checkpointed(rows: DataFrame, root: str) -> DataStreamWriter:
     """A writer of each batch's new or changed rows that keeps its progress beside the output.
 
     The caller chooses a trigger and starts the query. Started again with the same ``root``, it goes
-    on from where it stopped.
+    on from where it stopped. Spark fixes the number of state partitions at the first start, from
+    ``spark.sql.shuffle.partitions``, so set that for the volume that the stream will reach.
     """
     return rows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint")
 
@@ -28,21 +28,6 @@ def upsert_into(table: VersionedTable, rows: DataFrame) -> DataStreamWriter:
     return checkpointed(rows, table.root).foreachBatch(lambda batch, _batch_id: table.upsert(batch))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with one state partition per core, unless shuffle partitions are configured.
-
-    Spark never merges state partitions, and commits files for each in every batch. Its default of
-    200 is many times too slow for a small machine and too few for a large cluster.
-    """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return writer.start()
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(writer: DataStreamWriter) -> None:
     """Process all files that have arrived so far, then stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,21 +4,20 @@ No article is ever known to be complete: a late line can change its date, cut it
 redirect or split it in two. Nor is a line's article known on arrival, so there is no key for
 Spark's state store. The job keeps its own tables instead: the lines so far, reduced to their
 markup role and mentions, and a list of their blocks. After each batch it dates again only the
-articles that reach into the blocks that the batch touched.
+articles that reach into the blocks that the batch touched. The lines lie in buckets by shard, file
+and block, and only the buckets that hold these articles are read.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from whenabouts.functions.mentions import find_mentions
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.dating import date_tallies, tally_lines
+from whenabouts.operators.ordered import look_back, with_range_blocks
 from whenabouts.operators.segment import (
     BLOCK,
     assign_articles,
@@ -27,11 +26,15 @@ from whenabouts.operators.segment import (
     replace_text,
     strip_references,
 )
+from whenabouts.partitioning import skewed_join
 from whenabouts.settings import DEFAULTS, Settings
-from whenabouts.sources.scratch import materialize, materialize_measured
+from whenabouts.sources.scratch import materialize, materialize_measured, temporary_tables
 from whenabouts.sources.stores import VersionedTable
 from whenabouts.streaming.arrivals import checkpointed
 
+BUCKETS = 2**16
+NEIGHBOUR_BITS = 6
+
 
 class LiveDecades:
     """A table of decades by article under ``root``, and the state that keeps it current."""
@@ -62,16 +65,22 @@ class LiveDecades:
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         return checkpointed(lines, self.root).foreachBatch(lambda batch, _batch_id: self.add_lines(batch))
 
+    @temporary_tables()
     def add_lines(self, batch: DataFrame) -> None:
         """Take in dump lines. Adding them again, also after a stop halfway, only repeats rows."""
         mentions = find_mentions("line", self.settings.months)
         marked = materialize(replace_text(mark_lines(batch, self.settings), mentions=mentions).distinct())
-        marked.sortWithinPartitions(*BLOCK).write.mode("append").parquet(self._lines)
+        in_buckets = marked.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        in_buckets.write.mode("append").partitionBy("bucket").parquet(self._lines)
         touched = marked.groupBy(BLOCK).agg(F.expr("count(title) > 0 AS has_title"))
         self._blocks.upsert(touched)
 
-        stored = self.spark.read.schema(marked.schema).parquet(self._lines)
-        lines = _lines_in(stored, blocks_to_redo(self._blocks.read(), touched))
+        needed = blocks_to_redo(self._blocks.read(), touched)
+        blocks, seen = materialize_measured(needed, buckets=F.collect_set(_bucket()))
+        if not seen["buckets"]:
+            return
+        folders = [f"{self._lines}/bucket={bucket}" for bucket in seen["buckets"]]
+        lines = materialize(self.spark.read.schema(marked.schema).parquet(*folders).join(blocks, BLOCK))
         kept = strip_references(drop_preamble(assign_articles(lines)))
         # An article that starts in a block read only for its first lines may be incomplete here.
         complete = tally_lines(kept.withColumn("title", F.expr("IF(is_stale, title, NULL)"))).where("title IS NOT NULL")
@@ -86,22 +95,27 @@ def blocks_to_redo(blocks: DataFrame, touched: DataFrame) -> DataFrame:
     start in a span end there or in the first block of the next. So a span ``is_stale`` if one of
     these blocks was touched, and they are all that has to be read for it.
     """
-    in_shard = Window.partitionBy("shard").orderBy("file_name", "block")
-    memberships = (
-        blocks.join(touched.select(*BLOCK, F.lit(True).alias("is_touched")), BLOCK, "left")
-        .withColumn("own_span", F.count_if("has_title").over(in_shard))
-        .withColumn("span", F.expr("explode(IF(has_title, array(own_span - 1, own_span), array(own_span)))"))
+    # A shard's blocks may be too many for one task, so their spans are numbered in stretches.
+    in_touched_shards = skewed_join(blocks, touched.select("shard").distinct(), "shard", "left_semi")
+    flagged = in_touched_shards.join(touched.select(*BLOCK, F.lit(True).alias("is_touched")), BLOCK, "left")
+    counted = look_back(
+        with_range_blocks(flagged, "shard", "file_name", "block", name="stretch"),
+        by=["shard"],
+        blocks=["stretch"],
+        order=["file_name", "block"],
+        totals={"spans_before": F.col("has_title").cast("int")},
+    )
+    memberships = counted.withColumn("own_span", F.expr("spans_before + int(has_title)")).withColumn(
+        "span", F.expr("explode(sequence(spans_before, own_span))")
     )
+    stale_spans = memberships.where("is_touched AND span > 0").select("shard", "span").distinct()
     return (
-        memberships.withColumn("span_touched", F.bool_or("is_touched").over(Window.partitionBy("shard", "span")))
-        .where("span_touched AND span > 0")
+        skewed_join(memberships, stale_spans, ["shard", "span"], "left_semi")
         .groupBy(BLOCK)
         .agg(F.expr("bool_or(span = own_span) AS is_stale"))
     )
 
 
-def _lines_in(stored: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Join lines to blocks. The blocks' bounds go to the scan, which skips row groups outside them."""
-    blocks, bounds = materialize_measured(blocks, **{name: F.array(F.min(name), F.max(name)) for name in BLOCK})
-    within_bounds = reduce(operator.and_, (F.col(name).between(*bounds[name]) for name in BLOCK))
-    return stored.where(within_bounds).join(blocks, BLOCK)
+def _bucket() -> Column:
+    """The folder of a block. Neighbouring blocks of a file share one, as they are read together."""
+    return F.pmod(F.xxhash64("shard", "file_name", F.shiftright("block", NEIGHBOUR_BITS)), F.lit(BUCKETS))

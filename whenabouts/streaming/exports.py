@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +14,7 @@ from whenabouts.functions.years import any_bc, any_within
 from whenabouts.operators.records import date_records, newest_records, profile_records, split_records, with_export_day
 from whenabouts.operators.truth import join_truth
 from whenabouts.settings import DEFAULTS, Settings
-from whenabouts.sources.scratch import materialize
+from whenabouts.sources.scratch import materialize, temporary_tables
 from whenabouts.sources.stores import VersionedTable
 from whenabouts.streaming.arrivals import checkpointed, upsert_into
 
@@ -28,7 +32,7 @@ def daily_decade_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def daily_accuracy_table(spark: SparkSession, root: str) -> VersionedTable:
     schema = "export_day date, total bigint, correct bigint, accuracy double, bc_total bigint, bc_correct bigint"
-    return VersionedTable(spark, root, schema)
+    return VersionedTable(spark, root, schema, key=["export_day"])
 
 
 def follow_profiles(chunks: DataFrame, table: VersionedTable, settings: Settings = DEFAULTS) -> DataStreamWriter:
@@ -40,18 +44,24 @@ def follow_profiles(chunks: DataFrame, table: VersionedTable, settings: Settings
 def follow_daily_decades(chunks: DataFrame, table: VersionedTable, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Count records and different titles per day of export and decade.
 
-    A stream cannot count distinct values. So each record states two facts, that it exists and that
-    its title occurs, and the first sighting of each fact is counted. That drops repeated chunks too.
+    A stream cannot count distinct values. So its state remembers in which batch each title first
+    came up, and a second kind of row, without a title, counts the records of each batch.
     """
-    facts = _dated_by_day(chunks, settings).selectExpr(
-        "export_day", "decade", "stack(2, chunk_id, record_no, NULL, NULL, NULL, title) AS (chunk_id, record_no, title)"
-    )
-    counts = (
-        facts.dropDuplicates()
-        .groupBy("export_day", "decade")
-        .agg(F.count("record_no").alias("records"), F.count("title").alias("titles"))
+    facts = (
+        _dated_by_day(chunks, settings)
+        .withColumn("now", F.current_timestamp())
+        .selectExpr("export_day", "decade", "now", "stack(2, title, NULL, NULL, now) AS (title, batch)")
+        .groupBy("export_day", "decade", "title", "batch")
+        .agg(F.expr("count(batch) AS records"), F.expr("min(now) = max(now) AS is_new"))
     )
-    return upsert_into(table, counts)
+
+    def add_batch(changed: DataFrame, batch_id: int) -> None:
+        gains = changed.groupBy(table.key).agg(
+            F.expr("sum(records) AS records"), F.expr("count_if(is_new AND title IS NOT NULL) AS titles")
+        )
+        table.upsert(_running_totals(table, gains, batch_id))
+
+    return checkpointed(facts, table.root).foreachBatch(add_batch)
 
 
 def follow_daily_accuracy(
@@ -59,32 +69,58 @@ def follow_daily_accuracy(
 ) -> DataStreamWriter:
     """Measure each new record against the truth store as it stands when the record arrives.
 
-    What a batch adds to each day is kept under the batch's id, so a replay replaces it. Records are
-    counted by title and centre before the join, which leaves few rows of even the busiest title.
+    Records are counted by title and centre before the join, which leaves few rows of even the
+    busiest title.
     """
-    schema = "batch_id bigint, export_day date, total bigint, correct bigint, bc_total bigint, bc_correct bigint"
-    parts = VersionedTable(table.spark, f"{table.root}/_by_batch", schema, key=["batch_id", "export_day"])
 
+    @temporary_tables()
     def add_batch(records: DataFrame, batch_id: int) -> None:
         counts = materialize(records.groupBy("export_day", "title", "centre").count())
         judged = join_truth(counts, truth.read()).withColumns(
             {"hit": any_within("truth.year", F.col("centre"), settings.radius), "is_bc": any_bc("truth.year")}
         )
-        parts.upsert(
-            judged.groupBy("export_day").agg(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.expr("sum(count) AS total"),
-                F.expr("sum(IF(hit, count, 0)) AS correct"),
-                F.expr("sum(IF(is_bc, count, 0)) AS bc_total"),
-                F.expr("sum(IF(is_bc AND hit, count, 0)) AS bc_correct"),
-            )
+        gains = judged.groupBy(table.key).agg(
+            F.expr("sum(count) AS total"),
+            F.expr("sum(IF(hit, count, 0)) AS correct"),
+            F.expr("sum(IF(is_bc, count, 0)) AS bc_total"),
+            F.expr("sum(IF(is_bc AND hit, count, 0)) AS bc_correct"),
         )
-        days = parts.read().groupBy("export_day").agg(*(F.sum(name).alias(name) for name in parts.schema.names[2:]))
-        table.replace(days.withColumn("accuracy", F.expr("correct / total")))
+        table.upsert(_running_totals(table, gains, batch_id).withColumn("accuracy", F.expr("correct / total")))
+
+    return checkpointed(_dated_by_day(chunks, settings), table.root).foreachBatch(add_batch)
 
-    records = _dated_by_day(chunks, settings).dropDuplicates(["chunk_id", "record_no"])
-    return checkpointed(records, table.root).foreachBatch(add_batch)
+
+def first_deliveries(chunks: DataFrame) -> DataFrame:
+    """Each chunk of a stream once, however late its copies come. The state is one id per chunk.
+
+    A stream's de-duplication has no step before its shuffle, so tasks first drop the copies that
+    they can see. Otherwise all copies of a chunk would be sent to one partition.
+    """
+
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["chunk_id"], return_index=True)[1])
+
+    return chunks.mapInArrow(without_copies, chunks.schema).dropDuplicates(["chunk_id"])
 
 
 def _dated_by_day(chunks: DataFrame, settings: Settings) -> DataFrame:
-    return with_export_day(date_records(split_records(chunks, settings), settings)).where("status = 'dated'")
+    records = split_records(first_deliveries(chunks), settings)
+    return with_export_day(date_records(records, settings)).where("status = 'dated'")
+
+
+def _running_totals(table: VersionedTable, gains: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's counts to those kept beside ``table``, and return the rows that it changed.
+
+    Each row remembers the last batch in it, so a batch that is replayed after a stop adds nothing.
+    """
+    gains = gains.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    totals = VersionedTable(table.spark, f"{table.root}/_totals", gains.schema.simpleString(), key=table.key)
+    before = totals.read().select(*table.key, F.struct("*").alias("before"))
+    is_replay = F.col("before.batch_id") == batch_id
+    sums = {
+        name: F.zeroifnull(f"before.{name}") + F.when(is_replay, 0).otherwise(F.col(name))
+        for name in gains.drop(*table.key, "batch_id").columns
+    }
+    totals.upsert(gains.join(before, table.key, "left").withColumns(sums))
+    return totals.read().where(F.col("batch_id") == batch_id)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from whenabouts.partitioning import spread
 from whenabouts.sources.scratch import scratch_folder
 from whenabouts.streaming.arrivals import catch_up, read_arrivals
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_STATE_PARTITION = 100_000
+
 
 def split_into_batches(rows: DataFrame, key: str, batches: int = 3) -> list[DataFrame]:
     """Deal all rows out to ``batches`` parts by a hash of ``key``, in no useful order."""
@@ -21,8 +23,23 @@ def split_into_batches(rows: DataFrame, key: str, batches: int = 3) -> list[Data
 
 def replay(rows: DataFrame, key: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
     """Deliver ``rows`` batch by batch. The job is restarted from its checkpoint for each delivery."""
-    spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
+    session, inbox = _session_for(rows), scratch_folder(rows.sparkSession, "inbox")
     for batch in split_into_batches(rows, key, batches):
-        spread(batch).write.mode("append").parquet(inbox)
-        catch_up(spark, job(read_arrivals(spark, inbox, rows.schema)))
+        batch.write.mode("append").parquet(inbox)
+        catch_up(job(read_arrivals(session, inbox, rows.schema)))
+
+
+def _session_for(rows: DataFrame) -> SparkSession:
+    """The caller's session if it sets a number of partitions, else a copy that has enough for ``rows``.
+
+    Spark never merges state partitions, and commits files for each of them in every batch.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS, 1 + rows.count() // ROWS_PER_STATE_PARTITION)
+    return session

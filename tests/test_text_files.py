@@ -5,10 +5,15 @@ from __future__ import annotations
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import TITLE, bag, session_options, write_files
+from tests.support import TITLE, Definitions, bag, date_triple, dump_of, session_options, write_files, write_tables
+from whenabouts import Settings
 from whenabouts.jobs.decades import export_decades, read_decades
-from whenabouts.sources.text_files import TextDump
+from whenabouts.plans import articles, dating, steps
+from whenabouts.sources.dumps import shards_of
+from whenabouts.sources.tables import read_dump
+from whenabouts.sources.text_files import BYTE_ORDER_MARK, TextDump, write_flat_dump_files
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
 
@@ -61,7 +66,61 @@ def test_choosing_shards(spark, tmp_path):
     assert TextDump(spark, root).shards(["s*", "s1"]) == ["s1", "s2"]
     with pytest.raises(ValueError, match="no shard matches u"):
         TextDump(spark, root).shards(["t", "u"])
-    with pytest.raises(ValueError, match="start with another"):
-        TextDump(spark, root, flat=True).shards(["s", "s1"])
+    with pytest.raises(ValueError, match="plain prefixes"):
+        TextDump(spark, root, flat=True).shards(["s*"])
     with pytest.raises(FileNotFoundError):
         TextDump(spark, f"{root}/missing").shards()
+
+
+def test_too_many_shards_are_refused_in_either_form(spark, tmp_path):
+    files = TextDump(spark, write_files(tmp_path, {"s/a": [], "t/a": []}))
+    for dump in (files, dump_of(spark, {"s": [""], "t": [""]})):
+        assert shards_of(dump, settings=Settings(max_shards=2)) == ["s", "t"]
+        with pytest.raises(ValueError, match="max_shards"):
+            shards_of(dump, settings=Settings(max_shards=1))
+
+
+@pytest.mark.parametrize("partitions", [1, 2, 8])
+def test_a_leading_byte_order_mark_survives_every_round_trip(spark, tmp_path, partitions):
+    mark = BYTE_ORDER_MARK
+    files = {
+        "s-1": [f"{TITLE} A", "in 1945"],
+        "s-2": [f"{mark}{TITLE} B", "in 1066 in 1066"],
+        "t-1": [f"{TITLE} {mark}Foo", "in 1500"],
+        "u-1": [f"{mark * (1 + no % 2)}{no}" for no in range(40)],
+    }
+    lines = [(name[0], name, line) for name, texts in files.items() for line in texts]
+    facts = [f"{mark * (no % 3)}{date_triple('A', f'19{no}0-01-01')}" for no in range(6)]
+    triples = [("mixed", fact) for fact in facts] + [("marked", facts[1])]
+    numbered = [(no, *row) for no, row in enumerate(lines)]
+    data_dir = write_tables(tmp_path, dump_lines=numbered * 2, infobox_triples=triples)
+    options = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    with session_options(spark, options):
+        indexed = articles.index_dump_lines(spark, data_dir).orderBy("shard", "pos").collect()
+        decades, flat = bag(dating.article_decades(spark, data_dir)), bag(dating.flat_dump_decades(spark, data_dir))
+        scanned = bag(steps.scan_date_triples(spark, data_dir))
+
+    assert [(row.shard, row.file_name, row.line) for row in indexed] == lines
+    assert decades == flat == bag([("s", "A", 1060), ("t", f"{mark}Foo", 1500)])
+    assert scanned == bag((line,) for _, line in triples)
+
+
+def test_a_flat_file_serves_every_prefix_of_its_name_in_order_without_its_suffix(spark, tmp_path):
+    # With its suffix, "ab1.gz" would come after "ab1-2".
+    lines = [("a", "ab1-2", "in 1500 in 1500"), ("ab", "ab1", f"{TITLE} X in 1100"), ("none", "ac", "in 1900 " * 3)]
+    lines += [("a", "Ab", "#REDIRECT")]
+    data_dir = write_tables(tmp_path, dump_lines=[(no, *row) for no, row in enumerate(lines)])
+
+    write_flat_dump_files(read_dump(spark, data_dir), f"{tmp_path}/flat", F.col("file_name") == "ab1")
+
+    assert sorted(path.name for path in tmp_path.glob("flat/[!.]*")) == ["Ab", "ab1-2", "ab1.gz", "ac"]
+    assert gzip.decompress((tmp_path / "flat/ab1.gz").read_bytes()).decode() == f"{TITLE} X in 1100\n"
+    assert bag(dating.flat_dump_decades(spark, data_dir)) == bag([("a", "X in 1100", 1900), ("ab", "X in 1100", 1500)])
+
+
+def test_the_flat_export_equals_the_main_job_on_the_same_lines(spark, sample, odd, tmp_path):
+    by_prefix = Definitions(write_tables(tmp_path, dump_lines=odd.rows("prefix_lines")))
+
+    assert bag(dating.flat_dump_decades(spark, odd.data_dir)) == bag(by_prefix.rows("article_decades"))
+    assert bag(dating.flat_dump_decades(spark, sample.data_dir)) == bag(sample.rows("article_decades"))

@@ -18,7 +18,9 @@ from whenabouts.operators.segment import drop_redirects
 from whenabouts.partitioning import skewed_join
 from whenabouts.plans.corpus import Corpus
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.dumps import shards_of
 from whenabouts.sources.tables import read_dump
+from whenabouts.sources.text_files import write_flat_dump_files
 
 
 def article_decades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,6 +29,14 @@ def article_decades(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return read_decades(export_decades(corpus.write_dump_files(), corpus.scratch("decades"), settings=settings))
 
 
+def flat_dump_decades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The main job on files that lie side by side, those with an odd last digit gzipped. Shards are name prefixes."""
+    corpus = Corpus(spark, data_dir, settings)
+    files = write_flat_dump_files(corpus.dump, corpus.scratch("dump"), compress=F.col("file_name").rlike("[13579]$"))
+    prefixes = shards_of(corpus.dump, settings=settings)
+    return read_decades(export_decades(files, corpus.scratch("decades"), prefixes, settings))
+
+
 def extract_mentions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every date mention in the clean articles, with its line and the pattern that found it."""
     lines = Corpus(spark, data_dir, settings).mention_lines()
@@ -76,7 +86,7 @@ def periods_from_stored_mentions(
     """Date all articles from the mention store alone, at several BC ratios."""
     corpus = Corpus(spark, data_dir, settings)
     table = store_periods(corpus.store_mentions(), corpus.scratch("periods"), settings, ratio_pcts=ratio_pcts)
-    return table.read().drop("shard")
+    return table.read().drop("shard").withColumn("ratio_pct", F.col("ratio_pct").cast("int"))
 
 
 def period_support(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,29 +2,33 @@
 
 A dump lies in one of two layouts. In the nested one, each shard is a folder named ``<shard>`` or
 ``shard=<shard>``. In the flat one, all files lie side by side and a shard is a prefix of their
-names. Either way a shard's files are read in the order of their names, and a long file may be a
-folder of numbered parts, as Spark writes it.
+names, so a file may serve several. Either way a shard's files are read in the order of their names
+without ``.gz``, and a long file may be a folder of numbered parts, as Spark writes it.
+
+A U+FEFF at the very start of a file is its byte order mark, and is dropped on reading. Anywhere
+else it is text. So where the first line of a file begins with one, the writers put another before it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import cached_property
-from itertools import pairwise
+from glob import has_magic
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from whenabouts.partitioning import cluster_by
 from whenabouts.sources import schemas
 from whenabouts.sources.filesystem import FileSystem
 from whenabouts.sources.scratch import materialize
 from whenabouts.sources.tables import empty_table
 
 ALL_SHARDS = ("*",)
+BYTE_ORDER_MARK = "\ufeff"
+GZIP = ".gz"
 
 
 @dataclass(frozen=True)
@@ -39,10 +43,9 @@ class TextDump:
         """The shards whose names match one of the patterns. A flat dump takes plain prefixes."""
         if not self.flat:
             return matching_shards(self._folders, patterns)
-        prefixes = sorted(set(patterns))
-        if any("*" in prefix for prefix in prefixes) or any(b.startswith(a) for a, b in pairwise(prefixes)):
-            raise ValueError("the shards of a flat dump must be named, and none may start with another")
-        return prefixes
+        if any(map(has_magic, patterns)):
+            raise ValueError("the shards of a flat dump must be named by plain prefixes")
+        return sorted(set(patterns))
 
     def scan(self, shards: Sequence[str]) -> DataFrame:
         """Read the shards in one pass, with the columns of the dump table.
@@ -52,24 +55,26 @@ class TextDump:
         ``line_id`` is unique and rises within a split, but depends on that packing. Materialize
         what is derived from it before two branches of a plan read it.
         """
-        if not shards:
-            return empty_table(self.sparkSession, schemas.DUMP_LINES)
         if self.flat:
-            paths = [f"{self._qualified_root}/{shard}*" for shard in shards]
+            paths = self._prefix_patterns(shards)
             file_name = self._name_below_root(1)
-            shard = F.regexp_extract(file_name, f"^(?:{'|'.join(map(re.escape, shards))})", 0)
+            prefixes = F.split(F.lit("/".join(shards)), "/")
+            shard = F.explode(F.filter(prefixes, lambda prefix: file_name.startswith(prefix)))
         else:
             paths = [self._folders[shard] for shard in shards]
             shard = F.replace(self._name_below_root(1), F.lit("shard="))
             file_name = F.replace(self._name_below_root(2), F.lit("file_name="))
+        if not paths:
+            return empty_table(self.sparkSession, schemas.DUMP_LINES)
+        plain_name = F.replace(F.concat(file_name, F.lit(" ")), F.lit(f"{GZIP} "), F.lit(" "))
         part = F.col("_metadata.file_name")
         place = [F.lpad(F.octet_length(part), 3, "0"), part, F.lpad("_metadata.file_block_start", 15, "0")]
-        return self.sparkSession.read.text(paths, recursiveFileLookup=True).select(
-            F.monotonically_increasing_id().alias("line_id"),
+        lines = self.sparkSession.read.text(paths, recursiveFileLookup=True).select(
             shard.alias("shard"),
-            F.concat_ws(" ", file_name, *place).alias("file_name"),
+            F.concat(plain_name, F.concat_ws(" ", *place)).alias("file_name"),
             F.col("value").alias("line"),
         )
+        return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
     def index(self, shards: Sequence[str]) -> DataFrame:
         """Number each shard's lines from 0 across its files: ``shard, pos, file_name, line``.
@@ -107,6 +112,13 @@ class TextDump:
         paths = FileSystem(self.sparkSession, self.root).glob(f"{self._qualified_root}/[!_.]*")
         return {path.rpartition("/")[2].removeprefix("shard="): path for path in paths}
 
+    def _prefix_patterns(self, prefixes: Sequence[str]) -> list[str]:
+        """Patterns that match every file with one of the prefixes once, and none that match nothing."""
+        known = set(prefixes)
+        shortest = (prefix for prefix in known if known.isdisjoint(prefix[:end] for end in range(len(prefix))))
+        patterns = (f"{self._qualified_root}/{prefix}*" for prefix in sorted(shortest))
+        return list(filter(FileSystem(self.sparkSession, self.root).glob, patterns))
+
     def _name_below_root(self, level: int) -> Column:
         depth = self._qualified_root.count("/") + 1 + level
         return F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
@@ -114,20 +126,56 @@ class TextDump:
 
 def matching_shards(names: Collection[str], patterns: Sequence[str]) -> list[str]:
     """The names that match any pattern. A pattern other than ``*`` that matches none is a mistake."""
-    matches = {pattern: [name for name in names if fnmatchcase(name, pattern)] for pattern in patterns}
+    known = set(names)
+    matches = {
+        pattern: [name for name in known if fnmatchcase(name, pattern)] if has_magic(pattern) else known & {pattern}
+        for pattern in patterns
+    }
     if unmatched := [pattern for pattern, found in matches.items() if not found and pattern != "*"]:
         raise ValueError(f"no shard matches {', '.join(unmatched)}")
     return sorted({name for found in matches.values() for name in found})
 
 
 def write_dump_files(dump: DataFrame, root: str) -> TextDump:
-    """Write a dump table as text files in the nested layout: repeated rows once, null as empty."""
-    lines = dump.select("shard", "file_name", "line_id", F.coalesce("line", F.lit("")).alias("line")).distinct()
-    ordered = cluster_by(lines, "shard", "file_name", "line_id")
-    ordered.drop("line_id").write.partitionBy("shard", "file_name").text(root)
+    """Write a dump table as text files in the nested layout: repeated rows once, null as empty.
+
+    The text is shuffled once, into ranges, so a long file is written in parts by many tasks.
+    """
+    order = ["shard", "file_name", "line_id"]
+    lines = dump.select(*order, F.coalesce("line", F.lit("")).alias("line"))
+    firsts = dump.groupBy("shard", "file_name").agg(F.min("line_id").alias("line_id"), F.lit(True).alias("is_first"))
+    flagged = lines.where(_starts_with_mark()).join(firsts, order, "left")
+    lines = lines.where(~_starts_with_mark()).unionByName(flagged, allowMissingColumns=True)
+
+    ordered = lines.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    # The low 33 bits of this id count the rows of a task.
+    in_tasks = ordered.withColumn("opens_task", F.monotonically_increasing_id() % 2**33 == 0)
+    text = in_tasks.select("shard", "file_name", _marked_if(F.col("is_first") | F.col("opens_task")))
+    text.write.option("maxRecordsPerFile", 0).partitionBy("shard", "file_name").text(root)
     return TextDump(dump.sparkSession, root)
 
 
+def write_flat_dump_files(dump: DataFrame, root: str, compress: Column) -> TextDump:
+    """Write a dump table in the flat layout, as one file per ``file_name``; gzip where ``compress`` holds."""
+    spark, staging = dump.sparkSession, f"{root}-staging"
+    lines = dump.select("file_name", "line_id", F.coalesce("line", F.lit("")).alias("line")).distinct()
+    numbered = lines.withColumn("line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("line_id")))
+    for codec, chosen in (("gzip", compress), ("none", ~compress)):
+        ordered = numbered.where(chosen).sortWithinPartitions("file_name", "line_id")
+        writer = ordered.select("file_name", _marked_if(F.col("line_no") == 1)).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file_name").text(f"{staging}/{codec}", compression=codec)
+
+    def publish(path: str) -> None:
+        name = path.split("/")[-2].removeprefix("file_name=")
+        files.move(path, f"{root}/{name}{GZIP if path.endswith(GZIP) else ''}")
+
+    files = FileSystem(spark, root)
+    files.make_folder(root)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(publish, files.glob(f"{staging}/*/file_name=*/part-*")))
+    return TextDump(spark, root, flat=True)
+
+
 def read_triple_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_name, line`` from all text files in or below the paths that match ``pattern``."""
     return spark.read.text(pattern, recursiveFileLookup=True).selectExpr("_metadata.file_name", "value AS line")
@@ -135,5 +183,19 @@ def read_triple_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def write_triple_files(triples: DataFrame, root: str) -> str:
     """Write a triple table as text, one folder per file name. Returns the pattern to read."""
-    triples.select("file_name", F.coalesce("line", F.lit(""))).write.partitionBy("file_name").text(root)
+    lines = triples.select("file_name", F.coalesce("line", F.lit("")).alias("line"))
+    # The few lines that start with a mark get a part of their own in each folder.
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
+    apart = lines.where(_starts_with_mark()).withColumn("place", place)
+    together = lines.where(~_starts_with_mark()).unionByName(apart, allowMissingColumns=True)
+    text = together.sortWithinPartitions("file_name", "place").select("file_name", _marked_if(F.col("place") == 1))
+    text.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(root)
     return f"{root}/*"
+
+
+def _starts_with_mark() -> Column:
+    return F.col("line").startswith(BYTE_ORDER_MARK)
+
+
+def _marked_if(opens_file: Column) -> Column:
+    return F.when(opens_file & _starts_with_mark(), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))

@@ -7,8 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import table
-from whenabouts.operators.graph import connected_components, pagerank
+from tests.support import bag, physical_plan, table
+from whenabouts.operators.graph import connected_components, pagerank, propagate_centres
 from whenabouts.plans.graph import link_pagerank
 
 
@@ -59,3 +59,14 @@ def test_components_of_long_chains(spark):
 
     assert [len({labels[page] for page in group}) for group in groups] == [1, 1, 1, 1]
     assert len(set(labels.values())) == 4
+
+
+def test_dates_travel_down_a_long_chain_in_a_plan_that_does_not_grow(spark):
+    def down_chain(length):
+        pages, edges = graph_of(spark, length + 1, [(page + 1, page) for page in range(length - 1)])
+        return propagate_centres(pages.selectExpr("page_id", "IF(page_id = 0, 1945L, NULL) AS centre"), edges)
+
+    short, long = down_chain(2), down_chain(21)
+
+    assert bag(long) == bag([*((page, 1945, page) for page in range(21)), (21, None, None)])
+    assert physical_plan(long).count("\n") == physical_plan(short).count("\n")

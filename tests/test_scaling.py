@@ -7,11 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TITLE, physical_plan, session_options
+from tests.support import TITLE, bag, physical_plan, session_options, triples_of
+from whenabouts.jobs import evaluate
+from whenabouts.jobs.labelled import store_labelled
+from whenabouts.jobs.truth import store_truth
 from whenabouts.operators.dating import dated_articles
+from whenabouts.operators.links import article_links, link_columns
 from whenabouts.operators.segment import MAX_SORTED_ROWS, article_lines
-from whenabouts.partitioning import skewed_join
+from whenabouts.partitioning import might_be_in, skewed_join
 from whenabouts.plans import accuracy, articles, exports, steps, timeline
+from whenabouts.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -26,9 +31,11 @@ def test_mentions_are_found_once_in_the_jvm_and_nothing_meets_in_one_task(spark,
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_dating_shuffles_no_text(spark, odd_dir):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_dating_shuffles_no_text(spark, sample_dir, size):
     with session_options(spark, NO_BROADCAST):
-        shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(steps.bucket_decades(spark, odd_dir)))
+        plan = physical_plan(steps.bucket_decades(spark, f"{sample_dir}/../{size}"))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
 
     assert shuffled and not any(re.search(r"\bline#", columns) for columns in shuffled)
 
@@ -78,3 +85,45 @@ def test_one_huge_article_and_one_much_copied_line_are_shared_among_tasks(spark,
     assert sum(per_task) == 200_000 and max(per_task) < 200_000 / 4
     assert ("HashAggregate" in physical_plan(lines)) == (copies > MAX_SORTED_ROWS)
     assert [(row.centre, row.other_mentions) for row in dated_articles(dump).collect()] == [(1945, 199_999)]
+
+
+def test_a_huge_labelled_article_is_searched_by_many_tasks(spark, tmp_path, monkeypatch):
+    dump = spark.range(60_000).selectExpr(
+        "id * 60 AS line_id", "'s' AS shard", "'f' AS file_name", f"IF(id = 0, '{TITLE} List', 'in 1945') AS line"
+    )
+    truth = store_truth(triples_of(spark, [("List", "1945-01-01")]), f"{tmp_path}/truth")
+    labelled = store_labelled(dump, truth, f"{tmp_path}/labelled")
+    tally, per_task = evaluate.tally_parts, []
+
+    def watched(parts):
+        per_task.extend(row[1] for row in parts.groupBy(F.spark_partition_id()).agg(F.sum(F.size("lines"))).collect())
+        return tally(parts)
+
+    monkeypatch.setattr(evaluate, "tally_parts", watched)
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = evaluate.evaluate(labelled, f"{tmp_path}/report")
+
+    assert bag(report.read().select("total", "correct")) == bag([(1, 1)])
+    assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 4
+
+
+def test_the_bloom_filter_passes_all_wanted_keys_and_few_others(spark):
+    passed = spark.range(-50_000, 50_000).where(might_be_in(spark.range(-50_000, 50_000, 500), "id", 200)).collect()
+
+    assert {row.id for row in passed} >= set(range(-50_000, 50_000, 500)) and len(passed) < 400
+
+
+def test_only_the_lines_inside_links_are_fetched_again(spark):
+    special = {0: f"{TITLE} Page", 65_535: "see [[Old", 65_536: "city", 65_537: None, 65_538: "gate|it]] and [[Wall]]"}
+    line = F.lit("plain text")
+    for line_id, text in special.items():
+        line = F.when(F.col("id") == line_id, text).otherwise(line)
+    lines = spark.range(100_000).withColumn("line", line)
+    dump = materialize(lines.selectExpr("id AS line_id", "'s' AS shard", "'f' AS file_name", "line"))
+
+    with session_options(spark, NO_BROADCAST):
+        links = article_links(materialize(article_lines(dump, **link_columns())), dump).select("target")
+        assert sorted(row.target for row in links.collect()) == ["Old\ncity\n\ngate", "Wall"]
+
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", physical_plan(links))
+    assert shuffled and max(map(float, shuffled)) < 1000

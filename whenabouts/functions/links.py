@@ -25,6 +25,12 @@ def link_target(link_text: Column | str) -> Column:
     return page_name(strip(F.substring_index(link_text, "|", 1)))
 
 
+def display_name(link_text: Column | str) -> Column:
+    """What a link shows: its label, the piece after the first bar, or its target if that is empty or missing."""
+    pieces = F.split(link_text, r"\|", 3)
+    return strip(F.coalesce(F.nullif(F.get(pieces, 1), F.lit("")), pieces[0]))
+
+
 def link_targets(text: Column | str) -> Column:
     return F.transform(link_texts(text), link_target)
 
@@ -43,16 +49,11 @@ def has_bracket(line: Column) -> Column:
     return line.contains("[") | line.contains("]")
 
 
-def closes_link(line: Column) -> Column:
-    """Whether the line's first brackets would close a link that is open above it."""
-    return line.contains("]]") & line.rlike(LINK_END_AT_START)
+def link_closing(line: Column) -> Column:
+    """The text before the line's first brackets if these would close a link that is open above it, or null."""
+    return F.when(line.contains("]]") & line.rlike(LINK_END_AT_START), F.substring_index(line, "]", 1))
 
 
 def link_opening(line: Column) -> Column:
     """The start of a link that is still open at the end of the line, or null."""
-    return F.when(line.rlike(OPEN_LINK_AT_END), F.substring_index(line, "[", -1))
-
-
-def link_continuation(line: Column) -> Column:
-    """What a line adds to a link left open above it, or null if the line would break that link."""
-    return F.when(~has_bracket(line) | closes_link(line), F.substring_index(line, "]", 1))
+    return F.when(line.contains("[[") & line.rlike(OPEN_LINK_AT_END), F.substring_index(line, "[", -1))

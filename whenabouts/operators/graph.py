@@ -141,18 +141,22 @@ def propagate_centres(pages: DataFrame, edges: DataFrame) -> DataFrame:
     A page takes the lower median of its dated targets in the first step in which it has any, and
     keeps it. ``round_no`` is that step, and so its distance from a page dated by its own text.
     """
-    undated = pages.where("centre IS NULL").selectExpr("page_id AS source_id")
-    waiting = materialize(skewed_join(edges.select("source_id", "target_id"), undated, "source_id", "left_semi"))
-    newest = pages.where("centre IS NOT NULL").selectExpr("page_id", "centre", "0 AS round_no")
-    dated = [newest]
+    start = pages.selectExpr("page_id", "centre", "IF(centre IS NULL, NULL, 0) AS round_no")
+    own, undated = start.where("centre IS NOT NULL"), start.where("centre IS NULL")
+    waiting = materialize(
+        skewed_join(edges.selectExpr("source_id AS page_id", "target_id"), undated, "page_id", "left_semi")
+    )
+    # All that has been learned is one table of the undated pages, so no plan grows with the steps.
+    newest = own
     for round_no in count(1):
-        offers = skewed_join(waiting, newest.selectExpr("page_id AS target_id", "centre"), "target_id")
-        medians = lower_median(offers, "source_id", "centre")
-        newest, seen = materialize_measured(
-            medians.selectExpr("source_id AS page_id", "centre", f"{round_no} AS round_no"), pages=F.count("*")
+        offers = skewed_join(waiting, newest.selectExpr("page_id AS target_id", "centre AS offer"), "target_id")
+        updated = undated.join(lower_median(offers, "page_id", "offer"), "page_id", "left").selectExpr(
+            "page_id",
+            "coalesce(centre, offer) AS centre",
+            f"coalesce(round_no, IF(offer IS NULL, NULL, {round_no})) AS round_no",
         )
-        if not seen["pages"]:
-            break
-        dated.append(newest)
-        waiting = materialize(skewed_join(waiting, newest.selectExpr("page_id AS source_id"), "source_id", "left_anti"))
-    return pages.drop("centre").join(reduce(DataFrame.unionByName, dated), "page_id", "left")
+        is_new = F.col("round_no") == round_no
+        undated, seen = materialize_measured(updated, new=F.count_if(is_new), left=F.count_if(F.isnull("centre")))
+        if not seen["new"] or not seen["left"]:
+            return pages.drop("centre").join(own.unionByName(undated), "page_id")
+        newest = undated.where(is_new)

@@ -11,62 +11,58 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whenabouts.functions.links import (
-    closes_link,
-    has_bracket,
-    link_continuation,
-    link_opening,
-    link_target,
-    link_texts,
-    without_anchor,
-)
+from whenabouts.functions.links import has_bracket, link_closing, link_opening, link_target, link_texts, without_anchor
 from whenabouts.functions.text import page_name
 from whenabouts.operators.dating import date_tallies, tally_lines
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.segment import article_headers, kept_lines, look_back_in_article
-from whenabouts.partitioning import skewed_join
+from whenabouts.partitioning import might_be_in, skewed_join
 from whenabouts.settings import DEFAULTS, Settings
-from whenabouts.sources.scratch import materialize
+from whenabouts.sources.scratch import materialize, materialize_measured
 
 
 def link_columns() -> dict[str, Column]:
-    """What ``article_links`` needs from each line."""
+    """What ``article_links`` needs from each line: its whole links, and the ends of those that it shares."""
     line = F.col("line")
-    return {"link_texts": F.when(line.contains("]]"), link_texts(line)), "closes_link": closes_link(line)}
+    return {
+        "link_texts": F.when(line.contains("]]"), link_texts(line)),
+        "has_bracket": has_bracket(line),
+        "link_opening": link_opening(line),
+        "link_closing": link_closing(line),
+    }
 
 
 def article_links(lines: DataFrame, dump: DataFrame) -> DataFrame:
-    """``article_id, target`` for every link, with repeats. ``lines`` is read several times."""
+    """``article_id, text, target`` for every link, with repeats. ``lines`` is read several times."""
     in_line = lines.select("article_id", F.explode("link_texts").alias("text"))
-    texts = in_line.unionByName(_links_across_lines(lines, dump))
-    return texts.select("article_id", link_target("text").alias("target"))
+    return in_line.unionByName(_links_across_lines(lines, dump)).withColumn("target", link_target("text"))
 
 
 def _links_across_lines(lines: DataFrame, dump: DataFrame) -> DataFrame:
     """Find links that hold line breaks, without joining any article into one text.
 
-    They are rare, so the text is fetched only for articles that could have one. Such a link opens
-    at the last bracket of one line and closes at the very next bracket. So each line is tied to the
-    last line with a bracket above it, and the pieces of those links that close are put together.
+    Such a link opens at the last bracket of one line and closes at the very next bracket. So each
+    line is tied to the last line with a bracket above it, and the pieces of those links that close
+    are put together. Only a line that lies wholly inside a link has to be fetched from the dump.
     """
-    line = F.coalesce("line", F.lit(""))
-    affected = skewed_join(lines, lines.where("closes_link").select("article_id").distinct(), "article_id", "left_semi")
-    wanted = materialize(affected.select("line_id", "article_id", "block", "closes_link"))
-    pieces = materialize(skewed_join(dump.withColumn("line", line), wanted, "line_id").distinct())
-
-    bracket = F.when(has_bracket(line), F.struct("line_id", link_opening(line).alias("opening")))
-    inside = materialize(
-        look_back_in_article(pieces, latest={"opener": bracket})
-        .withColumn("continuation", link_continuation(line))
-        .where("opener.opening IS NOT NULL AND continuation IS NOT NULL")
-    )
-    rest = F.sort_array(F.collect_list(F.struct("file_name", "line_id", "continuation")))["continuation"]
-    return (
-        skewed_join(inside, inside.where("closes_link"), "opener", "left_semi")
-        .groupBy("article_id", "opener")
-        .agg(F.concat_ws("\n", "opener.opening", rest).alias("text"))
-        .drop("opener")
+    closers = lines.where("link_closing IS NOT NULL").select("article_id").distinct()
+    affected = materialize(skewed_join(lines.drop("link_texts", "mentions"), closers, "article_id", "left_semi"))
+    bracket = F.when(F.col("has_bracket"), F.struct("line_id", "link_opening"))
+    below_opening = look_back_in_article(affected, latest={"opener": bracket}).where("opener.link_opening IS NOT NULL")
+    closed = below_opening.where("link_closing IS NOT NULL").select("opener")
+    pieces, seen = materialize_measured(
+        skewed_join(below_opening, closed, "opener", "left_semi").selectExpr(
+            "article_id", "opener", "file_name", "line_id", "link_closing AS piece"
+        ),
+        inner_lines=F.count_if(F.isnull("piece")),
     )
+    if seen["inner_lines"]:
+        is_inner = might_be_in(pieces.where("piece IS NULL"), "line_id", seen["inner_lines"])
+        fetched = dump.where(is_inner).select("line_id", "line").distinct()
+        pieces = pieces.join(fetched, "line_id", "left").withColumn("piece", F.coalesce("piece", "line", F.lit("")))
+    rest = F.sort_array(F.collect_list(F.struct("file_name", "line_id", "piece")))["piece"]
+    links = pieces.groupBy("article_id", "opener").agg(F.concat_ws("\n", "opener.link_opening", rest).alias("text"))
+    return links.drop("opener")
 
 
 class LinkGraph:
@@ -109,15 +105,17 @@ class LinkGraph:
             )
         )
 
+    @cached_property
+    def occurrences(self) -> DataFrame:
+        """``source, text, target`` for every link of a page. The target has no anchor and need not exist."""
+        sources = self.articles.where("NOT is_redirect").select("article_id", F.col("name").alias("source"))
+        links = skewed_join(article_links(self.lines, self._dump), sources, "article_id")
+        return links.select("source", "text", without_anchor("target").alias("target"))
+
     @cached_property
     def links(self) -> DataFrame:
         """``source, target, link_count`` for all that pages link to, whether it exists or not."""
-        sources = self.articles.where("NOT is_redirect").select("article_id", F.col("name").alias("source"))
-        return (
-            skewed_join(article_links(self.lines, self._dump), sources, "article_id")
-            .groupBy("source", without_anchor("target").alias("target"))
-            .agg(F.count("*").alias("link_count"))
-        )
+        return self.occurrences.groupBy("source", "target").agg(F.count("*").alias("link_count"))
 
     @cached_property
     def edges(self) -> DataFrame:

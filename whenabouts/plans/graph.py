@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whenabouts.functions.links import display_name
 from whenabouts.functions.years import decade_of
 from whenabouts.operators.evaluation import near_truth
 from whenabouts.operators.graph import connected_components, follow_redirects, pagerank, propagate_centres
@@ -105,6 +106,25 @@ def truth_through_redirects(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
+def link_display_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The pages, and so the times, that each text shown by links can mean. Redirects are followed."""
+    graph = Corpus(spark, data_dir, settings).graph()
+    resolved = follow_redirects(graph.redirects, graph.pages).where("status = 'resolved'")
+    destinations = graph.pages.selectExpr("page AS target", "page", "centre").unionByName(
+        resolved.selectExpr("redirect AS target", "final_page AS page", "centre")
+    )
+    named = graph.occurrences.groupBy("source", "target", display_name("text").alias("display_name")).count()
+    meanings = materialize(
+        skewed_join(named.where("display_name != ''"), destinations, "target")
+        .groupBy("display_name", "page", "centre")
+        .agg(F.sum("count").alias("link_count"), F.count_distinct("source").alias("source_pages"))
+    )
+    totals = meanings.groupBy("display_name").agg(F.sum("link_count").alias("total"))
+    return skewed_join(meanings, totals, "display_name").selectExpr(
+        "display_name", "page", "link_count", "source_pages", "link_count / total AS share", "centre"
+    )
+
+
 def link_pagerank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The PageRank of every page beside its decade, to find the central pages of each decade."""
     graph = Corpus(spark, data_dir, settings).graph()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +14,9 @@ from whenabouts.plans.definitions import definition, has_definition
 
 QUERIES = {name: query for name, query in find_queries().items() if has_definition(name)}
 ON_ORDINARY_TABLES = ["article_decades", "evaluate_dating", "article_profiles"]
+DOCUMENTED_COLUMNS = dict(
+    re.findall(r"- \[?`(\w+)`.*\n  Columns: `(.*)`", (Path(__file__).parents[1] / "docs/queries.md").read_text())
+)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +25,7 @@ def results(request, spark, odd_dir, sample_dir):
 
     def run(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        return result.columns, bag(result)
+        return result.dtypes, bag(result)
 
     folders = {test_query_on_awkward_tables: odd_dir, test_query_on_ordinary_tables: sample_dir}
     selected = [item for item in request.session.items if getattr(item, "function", None) in folders]
@@ -41,5 +46,10 @@ def test_query_on_awkward_tables(request, results, odd, name):
     columns, rows = results[request.node].result()
 
     assert odd.rows(name), "the test tables should give every query something to return"
-    assert columns == odd[name].columns
+    assert [column for column, _ in columns] == odd[name].columns
+    assert ", ".join(map(" ".join, columns)) == DOCUMENTED_COLUMNS[name]
     assert rows == bag(odd.rows(name))
+
+
+def test_every_query_is_documented():
+    assert DOCUMENTED_COLUMNS.keys() == find_queries().keys()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -11,10 +12,12 @@ from whenabouts import Settings, cli
 from whenabouts.jobs import audit, current_decades
 from whenabouts.jobs.decades import export_decades
 from whenabouts.jobs.evaluate import Report
+from whenabouts.jobs.labelled import store_labelled
 from whenabouts.jobs.periods import period_table
 from whenabouts.jobs.run_all import run_jobs
-from whenabouts.jobs.year_index import search_years, store_year_index
-from whenabouts.sources import schemas
+from whenabouts.jobs.truth import store_truth
+from whenabouts.jobs.year_index import search_ranges, search_years, store_year_index
+from whenabouts.sources import schemas, scratch
 from whenabouts.sources.text_files import TextDump
 
 SHARDS = {
@@ -131,3 +134,49 @@ def test_late_older_exports_neither_overwrite_nor_revive(spark, tmp_path):
     assert bag(current_decades.read_current_decades(decades)) == bag(
         [("War", 1810, 1, 1), ("New", 1060, 2, 3), ('"Peace", at last', 1640, None, None)]
     )
+
+
+def test_a_fractional_ratio_is_used_unrounded_from_the_command_line(spark, tmp_path):
+    lines = [f"{TITLE} Eight", "44 BC " + "in 44 " * 8, f"{TITLE} Nine", "44 BC " + "in 44 " * 9]
+    dump = write_files(tmp_path / "dump", {"a/1": lines})
+    triples = write_files(tmp_path / "triples", {"1": [date_triple(name, "-0044-03-15") for name in ("Eight", "Nine")]})
+
+    cli.main(["all", "--dump", dump, "--triples", triples, "--ratio", "12.5", "--output", f"{tmp_path}/out"])
+
+    periods = period_table(spark, f"{tmp_path}/out/periods").read()
+    assert bag(periods.select("ratio_pct", "title", "era")) == bag([(12.5, "Eight", "BC"), (12.5, "Nine", "AD")])
+    report = Report(spark, f"{tmp_path}/out/report")
+    assert bag(report.read().select("ratio_pct", "accuracy")) == bag([(12.5, 0.5)])
+    assert bag(report.misses(12.5).read().select("title")) == bag([("Nine",)])
+
+
+def test_a_text_dump_is_numbered_once_for_all_jobs(spark, tmp_path, monkeypatch):
+    dump = TextDump(spark, write_files(tmp_path / "dump", {f"{shard}/1": lines for shard, lines in SHARDS.items()}))
+    scan, scanned = TextDump.scan, []
+    monkeypatch.setattr(TextDump, "scan", lambda self, shards: scanned.extend(shards) or scan(self, shards))
+
+    run_jobs(dump, triples_of(spark, TRUTH), f"{tmp_path}/out", jobs=["mentions", "labelled"])
+
+    assert scanned == ["a", "b", "c"]
+
+
+def test_labelling_puts_no_text_into_scratch_tables(spark, tmp_path, monkeypatch):
+    truth, write, written = store_truth(triples_of(spark, TRUTH), f"{tmp_path}/truth"), scratch._write_table, []
+    monkeypatch.setattr(scratch, "_write_table", lambda rows, scope: written.extend(rows.columns) or write(rows, scope))
+
+    store = store_labelled(dump_of(spark, SHARDS), truth, f"{tmp_path}/labelled")
+
+    assert {row.title for row in store.read().collect()} == {"War", "Ides", "Undated"}
+    assert "title" in written and not {"line", "lines"} & set(written)
+
+
+def test_ranges_are_answered_from_the_index_alone(spark, tmp_path):
+    index = store_year_index(dump_of(spark, SHARDS), f"{tmp_path}/index")
+
+    ranges = ["--range", "1600:", "--range=:-44", "--range", "1945:1944"]
+    cli.main(["search", "--index", f"{tmp_path}/index", *ranges, "--output", f"{tmp_path}/found"])
+
+    found = spark.read.parquet(f"{tmp_path}/found").select("from_year", "to_year", "title", "mentions")
+    assert bag(found) == bag([(1600, None, "War", 1), (1600, None, '"Peace", at last', 1), (None, -44, "Ides", 4)])
+    narrow = physical_plan(search_ranges(index, table(spark, [(1940, 1949)], schemas.YEAR_RANGES)))
+    assert re.search(r"PartitionFilters: .*band#\d+L = 1500", narrow)

@@ -8,7 +8,7 @@ from inspect import signature
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from tests.support import TABLES, Definitions, arrow_table, bag
+from tests.support import TABLES, Definitions, bag, write_tables
 from whenabouts import DEFAULTS, Settings
 from whenabouts.plans.catalog import find_queries
 
@@ -32,11 +32,12 @@ def test_every_query_takes_settings():
 
 
 def test_empty_tables(spark, tmp_path):
-    for name, schema in TABLES.items():
-        pq.write_table(arrow_table([], schema), tmp_path / f"{name}.parquet")
+    write_tables(tmp_path)
     with_fixed_rows = ["run_all_jobs", "evaluate_dating", "sweep_bc_ratio", "cross_validate_settings", "period_rollup"]
+    with_fixed_rows += ["evaluate_fractional_ratios"]
     without_rows = ["article_decades", "stream_article_decades", "link_pagerank", "link_components", "learn_era"]
     without_rows += ["learn_century_from_words", "similar_timelines", "cluster_timelines", "topics_by_century"]
+    without_rows += ["flat_dump_decades", "search_year_range", "link_display_names", "propagate_periods"]
     definitions = Definitions(str(tmp_path))
 
     results = run_all(spark, with_fixed_rows + without_rows, tmp_path)
@@ -45,6 +46,7 @@ def test_empty_tables(spark, tmp_path):
 
 
 def test_other_markers_and_vocabulary_give_the_same_results(spark, odd, tmp_path):
+    write_tables(tmp_path)
     for name, schema in TABLES.items():
         rows = pq.read_table(f"{odd.data_dir}/{name}.parquet")
         text = rows[schema.names[-1]]

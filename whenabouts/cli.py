@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from typing import TypeVar
+from fractions import Fraction
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +18,16 @@ from whenabouts.jobs.mentions import mention_store, store_mentions
 from whenabouts.jobs.periods import store_periods
 from whenabouts.jobs.run_all import JOBS, run_jobs
 from whenabouts.jobs.truth import store_truth, truth_store
-from whenabouts.jobs.year_index import store_year_index
+from whenabouts.jobs.year_index import search_ranges, store_year_index, year_index
 from whenabouts.plans.catalog import find_queries
-from whenabouts.settings import ALL_MONTHS, DEFAULTS, Settings
+from whenabouts.settings import ALL_MONTHS, DEFAULTS, Percent, Settings
 from whenabouts.sources import schemas
 from whenabouts.sources.dumps import Dump, lines_of, shards_of
 from whenabouts.sources.stores import ShardedStore, VersionedTable
 from whenabouts.sources.tables import read_table
 from whenabouts.sources.text_files import ALL_SHARDS, TextDump, read_triple_files
 from whenabouts.streaming import exports
-from whenabouts.streaming.arrivals import catch_up, read_arrivals, start
+from whenabouts.streaming.arrivals import catch_up, read_arrivals
 from whenabouts.streaming.dump import LiveDecades
 from whenabouts.streaming.truth import follow_truth
 
@@ -47,6 +48,7 @@ class Run:
             bc_ratio_pct=options.ratio,
             radius=options.radius,
             months=ALL_MONTHS if options.all_months else DEFAULTS.months,
+            max_shards=options.max_shards,
         )
 
     def decades(self) -> None:
@@ -77,7 +79,8 @@ class Run:
         labelled = _written(labelled_store(self.spark, self.options.labelled))
         report = evaluate(labelled, self.options.output, self.settings)
         report.misses(self.settings.bc_ratio_pct).read().show(100, truncate=60)
-        report.read().where(f"ratio_pct = {self.settings.bc_ratio_pct}").orderBy("entry_no", ascending=False).show()
+        history = report.read()
+        history.where(history.ratio_pct == float(self.settings.bc_ratio_pct)).orderBy(history.entry_no.desc()).show()
 
     def all(self) -> None:
         """Build whatever is missing of all six outputs."""
@@ -94,6 +97,15 @@ class Run:
         """Store the index from years to the articles that mention them."""
         store_year_index(self._lines(), self.options.output, self.settings)
 
+    def search(self) -> None:
+        """Write the articles that mention each of some ranges of years, from a stored index."""
+        index = _written(year_index(self.spark, self.options.index))
+        if self.options.searches:
+            ranges = read_table(self.spark, self.options.searches, schemas.YEAR_RANGES)
+        else:
+            ranges = self.spark.createDataFrame(self._needed("range"), schemas.YEAR_RANGES)
+        search_ranges(index, ranges).write.parquet(self.options.output)
+
     def merge(self) -> None:
         """Merge exported chunks into the table of decades by title, starting it from the dump if new."""
         table = current_decade_table(self.spark, self.options.output)
@@ -118,9 +130,9 @@ class Run:
                 table = exports.daily_accuracy_table(spark, output)
                 writer = exports.follow_daily_accuracy(arrivals, self._truth(), table, settings)
         if self.options.once:
-            catch_up(spark, writer)
+            catch_up(writer)
         else:
-            start(spark, writer.trigger(processingTime="1 minute")).awaitTermination()
+            writer.trigger(processingTime="1 minute").start().awaitTermination()
 
     def query(self) -> None:
         """Run a ready-made query on a folder of Parquet tables and write its rows as Parquet."""
@@ -134,12 +146,12 @@ class Run:
 
     def _lines(self) -> DataFrame:
         dump = self._dump()
-        return lines_of(dump, shards_of(dump, self.options.shards))
+        return lines_of(dump, shards_of(dump, self.options.shards, self.settings))
 
     def _truth(self) -> VersionedTable:
         return _written(truth_store(self.spark, self._needed("truth")))
 
-    def _needed(self, option: str) -> str:
+    def _needed(self, option: str) -> Any:
         if not getattr(self.options, option):
             raise SystemExit(f"this run needs --{option}")
         return getattr(self.options, option)
@@ -160,6 +172,17 @@ def _written(store: Store) -> Store:
     return store
 
 
+def percent(text: str) -> Percent:
+    """Read ``20``, ``12.5`` or ``100/3`` without rounding."""
+    value = Fraction(text)
+    return int(value) if value.denominator == 1 else value
+
+
+def year_range(text: str) -> tuple[int | None, int | None]:
+    first, last = (int(end) if end else None for end in text.split(":"))
+    return first, last
+
+
 STREAMS = {
     "decades": schemas.DUMP_LINES,
     "truth": schemas.TRIPLES,
@@ -177,6 +200,9 @@ OPTIONS: dict[str, dict] = {
     "mentions": {"help": "location of a mention store"},
     "truth": {"help": "location of the truth store"},
     "labelled": {"required": True, "help": "location of the labelled store"},
+    "index": {"required": True, "help": "location of the year index"},
+    "range": {"type": year_range, "action": "append", "help": "like 1939:1945, 1900: or --range=-500:-1"},
+    "searches": {"help": "Parquet table of from_year and to_year, in place of --range"},
     "jobs": {"nargs": "+", "choices": JOBS, "default": JOBS, "help": "outputs to build; default: all"},
     "stream": {"required": True, "choices": STREAMS, "help": "the table to keep current"},
     "inbox": {"required": True, "help": "folder in which the files arrive"},
@@ -196,6 +222,7 @@ COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
     Run.all: ("dump", "shards", "triples", "jobs"),
     Run.audit: ("dump", "shards", "triples"),
     Run.index: ("dump", "shards"),
+    Run.search: ("index", "range", "searches"),
     Run.merge: ("dump", "shards", "chunks"),
     Run.follow: ("stream", "inbox", "truth", "files-per-batch", "once"),
     Run.query: ("name", "tables"),
@@ -212,8 +239,9 @@ def build_parser() -> argparse.ArgumentParser:
         help="the inputs are text with a folder per shard (default), text in one folder, or Parquet",
     )
     group = common.add_argument_group("settings")
-    group.add_argument("--ratio", type=int, default=DEFAULTS.bc_ratio_pct, help="BC ratio in percent: %(default)s")
+    group.add_argument("--ratio", type=percent, default=DEFAULTS.bc_ratio_pct, help="BC ratio in percent: %(default)s")
     group.add_argument("--radius", type=int, default=DEFAULTS.radius, help="years to either side: %(default)s")
+    group.add_argument("--max-shards", type=int, default=DEFAULTS.max_shards, help="refuse more than %(default)s")
     group.add_argument("--all-months", action="store_true", help="also recognise April, October and Oct")
     for name in ("title_marker", "filler_marker", "resource_prefix", "date_predicate"):
         group.add_argument(f"--{name.replace('_', '-')}", default=getattr(DEFAULTS, name), help="%(default)s")

@@ -77,3 +77,6 @@ def _any_month(months: Sequence[str]) -> str:
 
 def _any_of(characters: Iterable[str]) -> str:
     return f"[{''.join(sorted(set(characters)))}]"
+
+# A whole word, perhaps with a dot, then a space and a whole number that could be a year.
+CUED_NUMBER = r"(?<!\p{L})\p{L}++\.? [1-9][0-9]{0,3}(?![0-9])"

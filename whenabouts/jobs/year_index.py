@@ -9,9 +9,9 @@ from whenabouts.functions.years import century_of, floor_to
 from whenabouts.operators.evidence import dated_mentions
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.segment import number_lines
-from whenabouts.partitioning import cluster_by
+from whenabouts.partitioning import cluster_by, skewed_join
 from whenabouts.settings import DEFAULTS, Settings
-from whenabouts.sources.scratch import materialize
+from whenabouts.sources.scratch import materialize, materialize_measured
 from whenabouts.sources.stores import VersionedTable
 
 # One folder per band of years. Far-off years share the outermost bands, which bounds their number.
@@ -45,5 +45,31 @@ def search_years(index: VersionedTable, first: int, last: int) -> DataFrame:
     return index.read().where(in_bands & F.col("year").between(first, last)).drop("band")
 
 
-def _band(year: Column) -> Column:
-    return floor_to(F.greatest(F.least(year, F.lit(LAST_BAND)), F.lit(-LAST_BAND)), BAND_YEARS)
+def search_ranges(index: VersionedTable, searches: DataFrame) -> DataFrame:
+    """One row per different ``from_year, to_year`` and article that mentions a year in that range.
+
+    Both ends are included, and a null end sets no limit. Ranges meet entries in an equi-join on the
+    decades that they cover, of which even an open one has few. Bands that none covers are not read.
+    """
+    first, last = F.coalesce("from_year", F.lit(-(2**63))), F.coalesce("to_year", F.lit(2**63 - 1))
+    ranges = searches.select("from_year", "to_year").distinct().where(first <= last)
+    decades, seen = materialize_measured(
+        ranges.withColumn("decade", F.explode(F.sequence(_band(first, 10), _band(last, 10), F.lit(10)))),
+        bands=F.collect_set(_band(F.col("decade"))),
+    )
+    entries = index.read().where(F.col("band").isin(seen["bands"])).withColumn("decade", _band(F.col("year"), 10))
+    return (
+        skewed_join(entries, decades, "decade")
+        .where(F.col("year").between(first, last))
+        .groupBy("from_year", "to_year", "article_id", "title")
+        .agg(
+            F.count("*").alias("years"),
+            F.sum("mentions").alias("mentions"),
+            F.min("first_line_no").alias("first_line_no"),
+            F.bool_or("in_period").alias("in_period"),
+        )
+    )
+
+
+def _band(year: Column, width: int = BAND_YEARS) -> Column:
+    return floor_to(F.greatest(F.least(year, F.lit(LAST_BAND)), F.lit(-LAST_BAND)), width)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.functions.mentions import find_mentions, in_pattern_order, mask_mentions, mention_year, own_era_year
-from whenabouts.functions.patterns import CANDIDATE_PATTERNS, HAS_NUMBER, PATTERN_NUMBERS
+from whenabouts.functions.patterns import CANDIDATE_PATTERNS, CUED_NUMBER, HAS_NUMBER, PATTERN_NUMBERS
 from whenabouts.operators import dating
 from whenabouts.operators.evaluation import accuracy_figures, flag_hits, for_every, near_truth, near_unsigned_truth
 from whenabouts.operators.mentions import explode_mentions, line_if_numbered
-from whenabouts.operators.segment import article_lines, clean_headers, strip_references
+from whenabouts.operators.segment import article_lines, clean_headers, kept_lines, strip_references
 from whenabouts.operators.truth import join_truth
 from whenabouts.partitioning import skewed_join
 from whenabouts.plans.corpus import Corpus
@@ -23,7 +23,7 @@ def pattern_precision(spark: SparkSession, data_dir: str, settings: Settings = D
     corpus = Corpus(spark, data_dir, settings)
     lines = corpus.mention_lines()
     years = explode_mentions(lines, settings).withColumn("year", mention_year(F.col("mention")))
-    figures = _yield_by("pattern_no", years, lines, corpus).selectExpr(
+    figures = _yield_by("pattern_no", years, _with_undated(lines), corpus).selectExpr(
         "pattern_no",
         "matches AS mentions",
         "articles",
@@ -49,7 +49,26 @@ def candidate_pattern_yield(spark: SparkSession, data_dir: str, settings: Settin
         .withColumn("text", F.explode("found"))
         .withColumn("year", F.regexp_extract("text", "[0-9]+", 0).cast("bigint"))
     )
-    return for_every(_yield_by("candidate", years, lines, corpus), candidate=CANDIDATE_PATTERNS)
+    return for_every(_yield_by("candidate", years, _with_undated(lines), corpus), candidate=CANDIDATE_PATTERNS)
+
+
+def discover_date_cues(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every word that stands before a number of up to four digits, and how often that is near a true year."""
+    corpus = Corpus(spark, data_dir, settings)
+    uses = F.regexp_extract_all(line_if_numbered(), F.lit(CUED_NUMBER), 0)
+    lines = materialize(kept_lines(corpus.dump, settings, uses=uses))
+    years = lines.select("article_id", F.explode("uses").alias("use")).selectExpr(
+        "article_id", "lower(substring_index(use, ' ', 1)) AS cue", "bigint(substring_index(use, ' ', -1)) AS year"
+    )
+    articles = clean_headers(lines).withColumn("is_undated", F.lit(None).cast("boolean"))
+    return _yield_by("cue", years, articles, corpus).selectExpr(
+        "cue",
+        "matches AS uses",
+        "articles",
+        "labelled_matches AS labelled_uses",
+        "near_truth",
+        "try_divide(near_truth, labelled_matches) AS near_share",
+    )
 
 
 def pattern_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,11 +124,13 @@ def own_era_changes(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return _moved_centres(lines, new, corpus)
 
 
-def _yield_by(pattern: str, matches: DataFrame, lines: DataFrame, corpus: Corpus) -> DataFrame:
-    """Sum up, per pattern, the rows of ``article_id, year`` that belong to clean articles."""
-    articles = join_truth(dating.tally_clean(lines), corpus.truth_counts(), "left").selectExpr(
-        "article_id", "truth", "size(year_counts) = 0 AS is_undated"
-    )
+def _with_undated(lines: DataFrame) -> DataFrame:
+    return dating.tally_clean(lines).withColumn("is_undated", F.size("year_counts") == 0)
+
+
+def _yield_by(pattern: str, matches: DataFrame, clean: DataFrame, corpus: Corpus) -> DataFrame:
+    """Sum up, per pattern, the rows of ``article_id, year`` that belong to the ``clean`` articles."""
+    articles = join_truth(clean, corpus.truth_counts(), "left").select("article_id", "truth", "is_undated")
     return (
         skewed_join(matches.groupBy(pattern, "article_id", "year").count(), articles, "article_id")
         .withColumn("is_near", near_unsigned_truth("year"))

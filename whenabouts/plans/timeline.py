@@ -9,7 +9,7 @@ from whenabouts.functions.links import category_of
 from whenabouts.functions.mentions import find_mentions, mention_year
 from whenabouts.functions.years import century_of, decade_of, era_sign
 from whenabouts.jobs.title_sketches import estimate_titles, store_title_sketches
-from whenabouts.jobs.year_index import store_year_index
+from whenabouts.jobs.year_index import search_ranges, store_year_index
 from whenabouts.operators import dating, timeline
 from whenabouts.operators.links import article_links, link_columns
 from whenabouts.operators.mentions import explode_mentions
@@ -20,7 +20,7 @@ from whenabouts.partitioning import skewed_join
 from whenabouts.plans.corpus import Corpus
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
-from whenabouts.sources.tables import read_dump
+from whenabouts.sources.tables import read_dump, read_searches
 
 
 def decade_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,6 +53,13 @@ def build_year_index(spark: SparkSession, data_dir: str, settings: Settings = DE
     return store_year_index(corpus.dump, corpus.scratch("year-index"), settings).read().drop("band")
 
 
+def search_year_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The articles that mention each searched range of years, answered from the stored index."""
+    corpus = Corpus(spark, data_dir, settings)
+    index = store_year_index(corpus.dump, corpus.scratch("year-index"), settings)
+    return search_ranges(index, read_searches(spark, data_dir))
+
+
 def contemporary_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each article, how many others are about the same time."""
     return timeline.count_contemporaries(Corpus(spark, data_dir, settings).dated(), settings.radius)

@@ -18,6 +18,7 @@ from whenabouts.operators import dating
 from whenabouts.operators.evaluation import accuracy_figures, flag_hits, for_every, near_truth
 from whenabouts.operators.mentions import explode_mentions
 from whenabouts.operators.ordered import lower_median, top_per_group
+from whenabouts.operators.ratios import accuracy_at_turning_ratios
 from whenabouts.operators.truth import join_truth
 from whenabouts.partitioning import skewed_join
 from whenabouts.plans.corpus import Corpus
@@ -25,6 +26,8 @@ from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize
 
 SWEPT_RATIOS = range(0, 101, 5)
+# As numerator and denominator: 12.5 percent, 20 percent and infinity.
+ALWAYS_TRIED_RATIOS = [(1, 8), (1, 5), (1, 0)]
 SWEPT_RADII = [0, 1, 2, 3, 5, 7, 10, 15, 20]
 VALIDATED_RATIOS = [10, 20, 50, 100]
 VALIDATED_RADII = [2, 5, 10]
@@ -38,6 +41,12 @@ def sweep_bc_ratio(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return figures.withColumn("is_best", F.expr("row_number() OVER (ORDER BY correct DESC, ratio_pct) = 1"))
 
 
+def evaluate_fractional_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Accuracy at every BC ratio at which an article's vote turns, and so the best ratio of all."""
+    tallies = dating.drop_undated(Corpus(spark, data_dir, settings).labelled())
+    return accuracy_at_turning_ratios(tallies, settings.radius, ALWAYS_TRIED_RATIOS)
+
+
 def sweep_radius(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accuracy by radius. ``within_five`` is a yardstick that does not favour wide periods."""
     tallies = dating.drop_undated(Corpus(spark, data_dir, settings).labelled())

@@ -2,31 +2,35 @@
 
 The deduplication operators give a document hundreds of keys, most of which occur only once. As
 rows of a join they would outweigh the text several times. Here documents are dealt into blocks of
-bounded size, and a block reports each of its distinct keys once, packed into one row per range of
+bounded size, and a block reports each of its distinct keys once, in one parcel per range of
 keys. A key in a third of all documents therefore costs its range one entry per block. The answers
 return to the blocks, which Spark reads again from the same shuffle: the text moves only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whenabouts.llm.arrays import Ragged, run_offsets
+from whenabouts.llm.arrays import offsets_of, run_offsets
 from whenabouts.llm.frames import parts_needed
+from whenabouts.llm.parcels import FAN_OUT, Entries, Parcels
 
 BLOCK_BYTES = 4 * 2**20
-KEYS_PER_RANGE = 2**20
+# A range holds one key for this many bytes that a block holds.
+BYTES_PER_KEY = 4
 
-REPORTS = "key_range bigint, block bigint, keys binary, counts binary, places binary"
-ANSWERS = f"{REPORTS}, home_blocks binary"
+# ``holder`` and ``place`` say where a key is: in a report within its block, and in an answer at its home.
+REPORT = {"to": "<u4", "key": "<u4", "count": "<u4", "holder": "<u4", "place": "<u2"}
+ANSWER = REPORT | {"key_range": "<u4"}
 
 
 class Keyed(Protocol):
@@ -53,12 +57,18 @@ class Sharing:
 
 
 class Blocks:
-    """Documents dealt evenly into blocks of about ``block_bytes``. They must read the same every time."""
+    """Documents dealt by a hash of ``by`` into blocks of about ``block_bytes``. They must read the same every time."""
 
-    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        self.block_bytes = block_bytes
+    def __init__(
+        self,
+        documents: DataFrame,
+        block_bytes: int = BLOCK_BYTES,
+        fan_out: int = FAN_OUT,
+        by: Sequence[str] = ("doc_id", "text"),
+    ) -> None:
+        self.fan_out = fan_out
         self.count = parts_needed(documents, block_bytes)
-        self.rows = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
+        self.rows = documents.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(self.count)))
 
     def meet(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
@@ -76,18 +86,23 @@ class Blocks:
         keys_per_byte: float,
     ) -> DataFrame:
         """Count the keys of all blocks, then let ``use`` turn each block and its counts into rows."""
-        n_ranges = 1 + int(self.count * self.block_bytes * keys_per_byte) // KEYS_PER_RANGE
+        n_ranges = 1 + int(self.count * keys_per_byte * BYTES_PER_KEY)
+        reports, answers = Parcels(REPORT, n_ranges, self.fan_out), Parcels(ANSWER, self.count, self.fan_out)
 
         def report(block: pa.Table) -> pa.Table:
-            found = find_keys(_in_order(block))
-            return _report(block["block"][0].as_py(), _shorten(found.keys, n_ranges), found.places)
+            number, found = block["block"][0].as_py(), find_keys(_in_order(block))
+            return reports.pack(_report(number, _shorten(found.keys, n_ranges), found.places), number)
+
+        def answer(parcels: pa.Table) -> pa.Table:
+            return answers.pack(_answer(reports.unpack(parcels)), parcels["address"][0].as_py())
 
-        def resume(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def resume(block: pa.Table, parcels: pa.Table) -> pa.Table:
             found = find_keys(block)
-            return use(block, found, _look_up(answers, _shorten(found.keys, n_ranges)))
+            return use(block, found, _look_up(answers.unpack(parcels), _shorten(found.keys, n_ranges)))
 
-        reports = self.rows.groupBy("block").applyInArrow(report, REPORTS)
-        return self.meet(reports.groupBy("key_range").applyInArrow(_answer, ANSWERS), resume, schema)
+        reported = reports.forward(self.rows.groupBy("block").applyInArrow(report, reports.schema))
+        answered = answers.forward(reported.groupBy("address").applyInArrow(answer, answers.schema))
+        return self.meet(answered.withColumnRenamed("address", "block"), resume, schema)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -95,58 +110,45 @@ def _in_order(block: pa.Table) -> pa.Table:
 
 
 def _shorten(keys: np.ndarray, n_ranges: int) -> np.ndarray:
-    """A key as its range, which a whole row shares, above the 32 bits that are sent."""
+    """A key as the number of its range, above the 32 bits that tell it apart there."""
     return ((keys >> 32) % n_ranges << 32 | keys & 0xFFFFFFFF).view(np.int64)
 
 
-def _report(block: int, keys: np.ndarray, places: np.ndarray) -> pa.Table:
+def _report(block: int, keys: np.ndarray, places: np.ndarray) -> Entries:
     order = np.argsort(keys)
     runs = run_offsets(keys[order])
     distinct = keys[order[runs[:-1]]]
-    rows = run_offsets(distinct >> 32)
-    first_places = np.minimum.reduceat(places[order].astype("<u2"), runs[:-1])
-    packed = _pack(rows, keys=distinct.astype("<u4"), counts=np.diff(runs).astype("<u4"), places=first_places)
-    return pa.table({"key_range": distinct[rows[:-1]] >> 32, "block": np.full(len(rows) - 1, block), **packed})
+    return {
+        "to": distinct >> 32,
+        "key": distinct,
+        "count": np.diff(runs),
+        "holder": np.full(len(distinct), block),
+        "place": np.minimum.reduceat(places[order], runs[:-1]),
+    }
 
 
-def _answer(reports: pa.Table) -> pa.Table:
+def _answer(reports: Entries) -> Entries:
     """Add up the reports on one range, and tell each block about those of its keys that repeat."""
-    reports = reports.sort_by("block")
-    keys = Ragged.from_binary(reports["keys"], "<u4")
-    blocks = np.repeat(reports["block"].to_numpy().astype("<u4"), keys.lengths)
-    ordered = np.sort(keys.values.astype(np.uint64) << 32 | np.arange(len(blocks), dtype=np.uint64))
+    ordered = np.sort(reports["key"].astype(np.uint64) << 32 | np.arange(len(reports["key"]), dtype=np.uint64))
     order, runs = ordered.astype(np.uint32), run_offsets(ordered >> 32)
-    totals = np.add.reduceat(_unpack(reports, "counts", "<u4")[order], runs[:-1], dtype=np.int64)
-
-    counts, firsts = np.empty(len(order), "<u4"), np.empty_like(order)
-    counts[order] = np.repeat(np.minimum(totals, 2**32 - 1), np.diff(runs))
-    firsts[order] = np.repeat(order[runs[:-1]], np.diff(runs))
-    shared = np.flatnonzero(counts > 1)
-    rows, homes = run_offsets(blocks[shared]), firsts[shared]
-    packed = _pack(
-        rows,
-        keys=keys.values[shared],
-        counts=counts[shared],
-        places=_unpack(reports, "places", "<u2")[homes],
-        home_blocks=blocks[homes],
-    )
-    key_range = np.full(len(rows) - 1, reports["key_range"][0].as_py())
-    return pa.table({"key_range": key_range, "block": blocks[shared[rows[:-1]]].astype(np.int64), **packed})
-
-
-def _look_up(answers: pa.Table, keys: np.ndarray) -> Sharing:
-    answers = answers.sort_by("key_range")
-    sent = Ragged.from_binary(answers["keys"], "<u4")
-    shared = np.repeat(answers["key_range"].to_numpy(), sent.lengths) << 32 | sent.values
-    at = np.searchsorted(shared, keys)
-    at[np.append(shared, -1)[at] != keys] = len(shared)
-    homes = _unpack(answers, "home_blocks", "<u4").astype(np.int64) << 16 | _unpack(answers, "places", "<u2")
-    return Sharing(np.append(_unpack(answers, "counts", "<u4").astype(np.int64), 1)[at], np.append(homes, -1)[at])
-
-
-def _pack(rows: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
-    return {name: Ragged(values, rows).to_binary() for name, values in columns.items()}
-
-
-def _unpack(table: pa.Table, name: str, dtype: str) -> np.ndarray:
-    return Ragged.from_binary(table[name], dtype).values
+    totals = np.add.reduceat(reports["count"][order], runs[:-1], dtype=np.int64)
+    shared, holders = order[np.repeat(totals > 1, np.diff(runs))], np.diff(runs)[totals > 1]
+    homes = np.repeat(np.minimum.reduceat(_homes(reports)[shared], offsets_of(holders)[:-1]), holders)
+    return {
+        "to": reports["holder"][shared],
+        "key_range": reports["to"][shared],
+        "key": reports["key"][shared],
+        "count": np.repeat(np.minimum(totals[totals > 1], 2**32 - 1), holders),
+        "holder": homes >> 16,
+        "place": homes,
+    }
+
+
+def _look_up(answers: Entries, keys: np.ndarray) -> Sharing:
+    shared = answers["key_range"].astype(np.int64) << 32 | answers["key"]
+    at = pc.index_in(keys, pa.array(shared)).fill_null(len(shared)).to_numpy()
+    return Sharing(np.append(answers["count"].astype(np.int64), 1)[at], np.append(_homes(answers), -1)[at])
+
+
+def _homes(entries: Entries) -> np.ndarray:
+    return entries["holder"].astype(np.int64) << 16 | entries["place"]

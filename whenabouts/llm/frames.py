@@ -68,4 +68,5 @@ def map_groups(
         if waiting:
             yield from function(pa.Table.from_batches(waiting)).to_batches()
 
-    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(apply, schema)
+    # In a total order, a task that is run again cuts the same tables and so emits the same rows.
+    return rows.repartition("group").sortWithinPartitions("group", *rows.columns).mapInArrow(apply, schema)

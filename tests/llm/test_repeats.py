@@ -29,14 +29,15 @@ from tests.support import physical_plan
 from whenabouts.llm.arrays import Ragged, owners
 from whenabouts.llm.census import Blocks
 from whenabouts.llm.fm_index import FMIndex, WaveletTree
+from whenabouts.llm.parcels import Parcels
 from whenabouts.llm.passages import PASSAGES, Limits, Windows
 from whenabouts.llm.substring_dedup import remove_repeated_words
 from whenabouts.llm.suffix_dedup import maximal_repeats, remove_repeated_bytes, repeat_groups
 from whenabouts.llm.suffixes import SuffixArray
 from whenabouts.llm.texts import Bytes
 
-# So small that a few rows need many blocks, salted shards and several rounds of the play-off.
-TINY = Limits(block_bytes=20_000, page=64, crowd=3, shard_bytes=8000, fan_in=3)
+# So small that a few rows need many blocks, repacked parcels, salted shards and several rounds of the play-off.
+TINY = Limits(block_bytes=20_000, page=64, crowd=1, shard_bytes=8000, fan_out=3)
 SEQUENCES = st.lists(st.text("abc", min_size=1, max_size=40) | st.text("a", min_size=1), min_size=1, max_size=5)
 
 
@@ -183,7 +184,7 @@ def test_a_passage_in_every_document_is_spread_over_bounded_groups(spark):
     rng = random.Random(2)
     passage = prose(rng, 40)
     blocks = Blocks(documents(spark, [(n, prose(rng, 10) + passage) for n in range(1000)]), 50_000)
-    windows = Windows(Bytes, 50, Limits(crowd=32))
+    windows = Windows(Bytes, 50, Limits(crowd=2))
 
     passages = blocks.census(windows.find_anchors, windows.route, PASSAGES, 0.1)
 
@@ -192,6 +193,18 @@ def test_a_passage_in_every_document_is_spread_over_bounded_groups(spark):
     assert max(row.n for row in sizes) < 300
 
 
+def test_parcels_stay_full_however_many_addresses_there_are(spark):
+    parcels = Parcels({"to": "<u4", "sender": "<u2"}, n_addresses=60, fan_out=4)
+    sent = [parcels.pack({"to": np.arange(60), "sender": np.full(60, sender)}, sender) for sender in range(64)]
+
+    arrived = parcels.forward(spark.createDataFrame(pa.concat_tables(sent))).toArrow()
+
+    entries = parcels.unpack(arrived)
+    assert max(map(len, sent)) == 4 and len(arrived) == 4 * 60
+    assert sorted(entries["to"] * 64 + entries["sender"]) == list(range(60 * 64))
+    assert all({*parcels.unpack(arrived[no : no + 1])["to"]} == {arrived["address"][no].as_py()} for no in range(240))
+
+
 def test_the_text_is_shuffled_once(spark, sample_dir):
     result = remove_repeated_bytes(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     result.collect()

@@ -8,8 +8,9 @@ An index per shard of documents would miss every repeat between two shards. So s
 2. A census counts all anchors. A window whose anchor occurs once cannot repeat, and goes no further.
 3. Every other window goes to the home of its anchor. Neighbours mostly have the same home, and
    travel as one passage. An index over a shard's passages then finds the windows that repeat.
-4. A *crowded* anchor, one with many occurrences, is salted over several shards. The windows that
-   come first in each of these meet in a play-off, which is keyed by their whole text.
+4. The more occurrences an anchor has, the narrower is its home, so that no home draws too much.
+   Beyond that it is *crowded*, and is salted over several shards. The windows that come first in
+   each of these meet in a play-off, which is keyed by their whole text.
 
 Hashes only decide where text is sent. Whether two windows are equal is always read from the text.
 """
@@ -26,9 +27,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whenabouts.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, true_runs, window_hashes, window_minima
+from whenabouts.llm.arrays import (
+    Ragged,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    true_runs,
+    window_hashes,
+    window_minima,
+)
 from whenabouts.llm.census import BLOCK_BYTES, Blocks, Sharing
 from whenabouts.llm.frames import map_groups, restore, set_aside
+from whenabouts.llm.parcels import FAN_OUT
 from whenabouts.llm.texts import SPANS, Bytes, Spans, Words
 
 Units = Bytes | Words
@@ -36,10 +48,12 @@ Units = Bytes | Words
 # A row without a doc_id comes after all others.
 LAST_ID = 2**63 - 1
 WINDOWS_PER_STEP = 2**15
+# How often a page can be halved to give a narrower home.
+HALVINGS = 4
 
 # ``origin`` names an input row: its block, above 32 bits for its place in the block.
 PASSAGES = "group bigint, crowded boolean, origin bigint, doc_id bigint, start bigint, text binary"
-FINDINGS = "origin bigint, doc_id bigint, start bigint, length bigint, contender binary"
+FINDINGS = "origin bigint, doc_id bigint, start bigint, length bigint, contender binary, more_starts binary"
 
 
 @dataclass(frozen=True)
@@ -48,17 +62,17 @@ class Limits:
 
     Attributes:
         block_bytes: Text in one block of the census.
-        page: Positions of a document that count as one home.
-        crowd: Occurrences of one anchor that are sent to one shard.
+        page: Positions of a document in the widest home.
+        crowd: Occurrences of an anchor that such a home takes. One half as wide takes twice as many.
         shard_bytes: Passage text in one index.
-        fan_in: Blocks' worth of contenders that meet in one round of the play-off.
+        fan_out: Parcels that a task of the census makes, and blocks whose contenders meet in one heat.
     """
 
     block_bytes: int = BLOCK_BYTES
     page: int = 2048
     crowd: int = 128
     shard_bytes: int = 2**17
-    fan_in: int = 4096
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -116,16 +130,19 @@ class Windows:
         ends = np.minimum(runs.ends, lengths[runs.rows] - self.length + 1)
         inside = runs.starts < ends
         runs = Spans(runs.rows[inside], runs.starts[inside], ends[inside])
-        pages = offsets_of(-(-lengths // self.limits.page))[runs.rows] + runs.starts // self.limits.page
-        return Anchors(units, runs, mix(np.concatenate(keys)[inside]), pages)
+        pages_before = offsets_of(-(-lengths // self.limits.page))[runs.rows]
+        places = (pages_before << HALVINGS) + (runs.starts << HALVINGS) // self.limits.page
+        return Anchors(units, runs, mix(np.concatenate(keys)[inside]), places)
 
     def route(self, block: pa.Table, anchors: Anchors, sharing: Sharing) -> pa.Table:
         shared = np.flatnonzero(sharing.counts > 1)
         block_base = block["block"][0].as_py() << 32
-        # Powers of two let neighbouring anchors with similar counts agree on the salt.
-        salts = 2 ** np.ceil(np.log2(sharing.counts[shared] / self.limits.crowd)).clip(0).astype(np.uint64)
-        groups = mix(sharing.homes[shared]) + mix(block_base + anchors.places[shared]) % salts
-        stretches = run_offsets(groups, salts > 1, anchors.runs.rows[shared], shared - np.arange(len(shared)))
+        # Powers of two let neighbouring anchors with similar counts agree on where to go.
+        doublings = np.ceil(np.log2(sharing.counts[shared] / self.limits.crowd)).clip(0).astype(np.int64)
+        homes = sharing.homes[shared] >> (HALVINGS - doublings).clip(0)
+        salts = 2 ** (doublings - HALVINGS).clip(0).astype(np.uint64)
+        groups = mix(homes << 6 | doublings) + mix(block_base + (anchors.places[shared] >> HALVINGS)) % salts
+        stretches = run_offsets(groups, anchors.runs.rows[shared], shared - np.arange(len(shared)))
         first, last = stretches[:-1], stretches[1:] - 1
 
         rows, starts = anchors.runs.rows[shared[first]], anchors.runs.starts[shared[first]]
@@ -156,7 +173,7 @@ def remove_windows(
     in that shard. ``precedence`` lists the columns of a passage that define "earlier".
     """
     rows = set_aside(documents, "doc_id", "text")
-    blocks = Blocks(rows, windows.limits.block_bytes)
+    blocks = Blocks(rows, windows.limits.block_bytes, windows.limits.fan_out)
 
     def judge(shard: pa.Table) -> pa.Table:
         units = windows.unit(shard["text"])
@@ -165,8 +182,8 @@ def remove_windows(
     def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
         return _cut_block(block, windows.unit(block["text"]), repeats, size_column)
 
-    findings = _play_off(windows.in_shards(blocks, judge, FINDINGS), precedence, blocks.count, windows.limits.fan_in)
-    repeats = findings.select(F.shiftright("origin", 32).alias("block"), "origin", "start", "length")
+    findings = _play_off(windows.in_shards(blocks, judge, FINDINGS), precedence, blocks.count, windows.limits.fan_out)
+    repeats = findings.drop("doc_id", "contender").withColumn("block", F.shiftright("origin", 32))
     schema = StructType([*rows.schema, *StructType.fromDDL(f"{size_column} bigint, removed {SPANS}")])
     return restore(blocks.meet(repeats, cut, schema), documents, size_column, "removed")
 
@@ -181,19 +198,33 @@ def _findings(shard: pa.Table, units: Units, repeated: np.ndarray, length: int)
     """The spans that are known to repeat, and as contenders the windows that another shard may beat."""
     firsts, lasts = true_runs(repeated)
     crowded = np.flatnonzero(shard["crowded"].to_numpy())
-    contenders = ranges(units.offsets[crowded], np.diff(units.offsets)[crowded] - length + 1)
+    n_windows = np.diff(units.offsets)[crowded] - length + 1
+    contenders = ranges(units.offsets[crowded], n_windows)
+    origins = np.repeat(shard["origin"].to_numpy()[crowded], n_windows)[~repeated[contenders]]
     contenders = contenders[~repeated[contenders]]
 
-    starts, ends = np.append(firsts, contenders), np.append(lasts - 1, contenders) + length
-    spans = Spans.locate(units.offsets, starts, ends)
-    texts = [pa.nulls(len(firsts), pa.binary()), units.spell(contenders, contenders + length)]
+    # Equal windows of one row win or lose together, so one of them stands for all.
+    texts = units.spell(contenders, contenders + length)
+    numbers = texts.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((origins, numbers))
+    teams = run_offsets(numbers[order], origins[order])
+    captains, others = order[teams[:-1]], contenders[np.delete(order, teams[:-1])]
+
+    def in_documents(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        located = Spans.locate(units.offsets, positions, positions)
+        return located.rows, shard["start"].to_numpy()[located.rows] + located.starts
+
+    rows, starts = in_documents(np.append(firsts, contenders[captains]))
+    more_starts = Ragged(in_documents(others)[1], teams - np.arange(len(teams))).to_binary()
+    for_spans = pa.nulls(len(firsts), pa.binary())
     return pa.table(
         {
-            "origin": shard["origin"].take(spans.rows),
-            "doc_id": shard["doc_id"].take(spans.rows),
-            "start": shard["start"].to_numpy()[spans.rows] + spans.starts,
-            "length": ends - starts,
-            "contender": pa.concat_arrays(texts),
+            "origin": shard["origin"].take(rows),
+            "doc_id": shard["doc_id"].take(rows),
+            "start": starts,
+            "length": np.append(lasts - firsts - 1, np.zeros_like(captains)) + length,
+            "contender": pa.concat_arrays([for_spans, texts.take(captains)]),
+            "more_starts": pa.concat_arrays([for_spans, more_starts]),
         }
     )
 
@@ -214,8 +245,10 @@ def _play_off(findings: DataFrame, precedence: tuple[str, ...], heats: int, fan_
 
 
 def _cut_block(block: pa.Table, units: Units, repeats: pa.Table, size_column: str) -> pa.Table:
-    texts, starts = block["text"], repeats["start"].to_numpy()
-    spans = Spans(repeats["origin"].to_numpy() & 0xFFFFFFFF, starts, starts + repeats["length"].to_numpy()).merged()
+    texts, more = block["text"], Ragged.from_binary(repeats["more_starts"], "i8")
+    finding = np.append(np.arange(len(repeats)), owners(more.lengths))
+    rows, starts = repeats["origin"].to_numpy()[finding] & 0xFFFFFFFF, np.append(repeats["start"], more.values)
+    spans = Spans(rows, starts, starts + repeats["length"].to_numpy()[finding]).merged()
     if isinstance(units, Bytes) and pa.types.is_string(texts.type):
         spans = _whole_characters(units, spans)
     rest = pc.if_else(texts.is_valid(), units.without(spans).view(texts.type), texts)

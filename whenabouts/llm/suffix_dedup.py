@@ -62,7 +62,7 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limi
             {"repeat_sha256": digests.take(group), "length": lengths[group], "doc_id": doc_ids[at], "start": starts[at]}
         )
 
-    blocks = Blocks(documents.select("doc_id", "text"), limits.block_bytes)
+    blocks = Blocks(documents.select("doc_id", "text"), limits.block_bytes, limits.fan_out)
     schema = "repeat_sha256 string, length bigint, doc_id bigint, start bigint"
     groups = Windows(Bytes, min_bytes, limits).in_shards(blocks, list_groups, schema)
     return groups.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))

@@ -21,6 +21,7 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import bag, table
+from whenabouts.llm import jaccard_join
 from whenabouts.llm.arrays import Ragged, offsets_of
 from whenabouts.llm.components import smallest_reachable
 from whenabouts.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
@@ -73,7 +74,7 @@ def test_sets_that_share_only_a_stock_phrase_are_not_checked():
 
 @pytest.mark.parametrize(
     ("width", "threshold", "sizes"),
-    [(3, "9/10", {}), (5, "4/5", {"block_bytes": 20_000, "tile_documents": 8})],
+    [(3, "9/10", {}), (5, "4/5", {"block_bytes": 20_000, "batch_documents": 8})],
 )
 def test_components_equal_those_of_all_pairs(spark, width, threshold, sizes):
     rows = awkward_corpus()
@@ -89,7 +90,7 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     first = {text: doc_id for doc_id, text in reversed(usable)}
     sets = [(doc_id, shingles_of(text, 5)) for text, doc_id in first.items()]
 
-    pairs, copies = similar_pairs(documents(spark, rows), tile_documents=8)
+    pairs, copies = similar_pairs(documents(spark, rows), batch_documents=8)
 
     scored = ((min(a, b), max(a, b), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2))
     assert bag(pairs) == bag(pair for pair in scored if pair[2] >= 0.8)
@@ -100,13 +101,28 @@ def test_rare_links_in_a_large_loose_group_are_all_found(spark):
     rng = random.Random(3)
     base = prose(rng, 150)
     variants = [edited(rng, base, rng.randint(2, 8)) for _ in range(60)]
-    rows = list(enumerate(variants + [edited(rng, text, 1) for text in variants[:30]]))
+    variants += [edited(rng, text, 1) for text in variants[:30]] + [text[rng.randrange(90) :] for text in variants[40:]]
+    rows = list(enumerate(variants))
 
-    result = similarity_components(documents(spark, rows), 3, 0.9, tile_documents=4)
+    result = similarity_components(documents(spark, rows), 3, 0.9, batch_documents=4)
 
     assert bag(result) == all_pairs_components(rows, 3, Fraction(9, 10))
 
 
+def test_a_large_group_whose_members_just_miss_each_other_costs_linear_work(spark, monkeypatch):
+    rng = random.Random(5)
+    # One changed word links a text with the others of its kind, and three link it with nothing.
+    changes = [set(rng.sample(range(3, 147, 3), 1 if doc_id < 1000 else 3)) for doc_id in range(2000)]
+    texts = [" ".join(f"x{no}" if at in own else f"w{at}" for at in range(150)) for no, own in enumerate(changes)]
+    links, sizes = jaccard_join._links, []
+    monkeypatch.setattr(jaccard_join, "_links", lambda tiles, *how: sizes.append(tiles.count()) or links(tiles, *how))
+
+    result = similarity_components(documents(spark, enumerate(texts)), 3, 0.9, batch_documents=32)
+
+    assert bag(result) == bag((doc_id, 148, doc_id * (doc_id >= 1000)) for doc_id in range(2000))
+    assert sum(sizes) < 10 * 2000
+
+
 def test_the_threshold_is_exact(spark):
     words = [f"w{n}" for n in range(22)]
     # Of the first text's 20 shingles, the second has 18 and the third another 17.

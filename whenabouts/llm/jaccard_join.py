@@ -5,8 +5,10 @@
 2. Neighbourhoods are checked in tiles of bounded size. A tile computes true similarities and emits
    one link per document, never its pairs.
 3. A neighbourhood that needs several tiles is first checked in random, overlapping ones. That joins
-   a large group of copies or near copies at linear cost. Only documents that stay outside its main
-   component, and do not have too many shingles of their own, are then checked against all of it.
+   a large group of copies or near copies at linear cost.
+4. For documents that stay outside its main component, a second census counts the shingles that
+   they share with any other component. That bounds the size of a partner, usually to none, and they
+   are checked against all members within that bound.
 """
 
 from __future__ import annotations
@@ -18,22 +20,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whenabouts.llm.arrays import Ragged, owners, run_offsets
+from whenabouts.llm.arrays import Ragged, mix, owners, run_offsets, segment_sums
 from whenabouts.llm.census import BLOCK_BYTES, Blocks, Sharing
 from whenabouts.llm.components import smallest_reachable
-from whenabouts.llm.frames import map_groups, restore, set_aside, text_slices
+from whenabouts.llm.frames import map_groups, restore, set_aside
 from whenabouts.llm.partenum import PartEnum, Signatures, shingle_sets
+from whenabouts.llm.tiles import BATCH_DOCUMENTS, all_tiles, batches_for, overlapping_tiles, remaining_tiles
 from whenabouts.partitioning import skewed_join
 from whenabouts.sources.scratch import materialize, materialize_measured, materialize_only
 
 BYTES_PER_WORD = 6
-# A tile holds about this many documents, or fewer if they average more than so many shingles.
-TILE_DOCUMENTS, TILE_SHINGLES_EACH = 1024, 256
-# One document in this many also goes to a second tile, which ties a neighbourhood's tiles together.
-BRIDGE_EVERY = 8
 MATRIX_CELLS = 2**22
 
 
@@ -42,14 +41,14 @@ def similarity_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
-    tile_documents: int = TILE_DOCUMENTS,
+    batch_documents: int = BATCH_DOCUMENTS,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row; other columns are ignored.
 
     Two documents link if the Jaccard similarity of their shingle sets is at least ``threshold``,
     which is compared exactly. ``component_id`` is the smallest id reachable by links. Words are
     separated by ASCII white space, A-Z count as a-z, and shingles are compared by 64-bit hashes.
-    ``block_bytes`` and ``tile_documents`` bound the memory of tasks and never change the result.
+    ``block_bytes`` and ``batch_documents`` bound the memory of tasks and never change the result.
 
     A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has none and
     links with nothing. Texts of any length are used whole. Rows with the same ``doc_id`` are in the
@@ -58,13 +57,17 @@ def similarity_components(
     similarity = _Similarity.of(shingle_words, threshold)
     signed = _sign(documents, similarity, block_bytes)
     members = signed.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
-    sizes = members.groupBy("home").agg(_tiles_for(F.lit(True), tile_documents).alias("tiles"))
-    crowded, seen = materialize_measured(sizes.where("tiles > 1"), n=F.count("*"))
-    roots = smallest_reachable(materialize(_links(_overlapping_tiles(members, crowded), similarity)))
+    sizes = members.groupBy("home").agg(batches_for(F.lit(True), batch_documents).alias("batches"))
+    crowded = materialize(sizes.where("batches > 1"))
+    roots = smallest_reachable(materialize(_links(overlapping_tiles(members, crowded), similarity)))
+
+    in_crowds = _with_component(skewed_join(members, crowded, "home", "left_semi"), roots)
+    divided = in_crowds.groupBy("home").agg(F.expr("min(component_id) < max(component_id) AS is_divided"))
+    divided, seen = materialize_measured(divided.where("is_divided"), n=F.count("*"))
     if seen["n"]:
-        in_crowds = materialize(_with_component(skewed_join(members, crowded, "home", "left_semi"), roots))
-        tiles = _remaining_tiles(_without_loners(in_crowds, similarity), tile_documents)
-        late_links, seen = materialize_measured(_links(tiles, similarity), n=F.count("*"))
+        unsettled = materialize(skewed_join(in_crowds, divided, "home", "left_semi"))
+        tiles = remaining_tiles(_with_reach(unsettled, similarity, block_bytes), batch_documents)
+        late_links, seen = materialize_measured(_links(tiles, similarity, "component_id"), n=F.count("*"))
         if seen["n"]:
             roots = smallest_reachable(roots.unionByName(late_links))
     return _with_component(signed.select("doc_id", "n_shingles"), roots)
@@ -75,7 +78,7 @@ def similar_pairs(
     shingle_words: int = 5,
     threshold: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
-    tile_documents: int = TILE_DOCUMENTS,
+    batch_documents: int = BATCH_DOCUMENTS,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link of ``similarity_components``, without spelling out the pairs among exact copies.
 
@@ -92,7 +95,7 @@ def similar_pairs(
     copies = skewed_join(candidates, texts.selectExpr("digest", "doc_id AS same_as"), "digest")
 
     members = texts.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
-    tiles = _pair_up(members, F.lit(True), tile_documents).select("group", "doc_id", "text", "batch")
+    tiles = all_tiles(members, batch_documents).select("group", "doc_id", "text", "batch")
     pairs = map_groups(tiles, similarity.list_pairs, "doc_id bigint, other_id bigint, jaccard double")
     return pairs.distinct(), copies.where("doc_id != same_as").select("doc_id", "same_as")
 
@@ -110,6 +113,16 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return restore(set_aside(documents, "doc_id").join(materialize_only(later_ids), "doc_id", "left_anti"), documents)
 
 
+@dataclass(frozen=True)
+class _Shingles:
+    """A block's sets, and as ``keys`` their elements once per ``doc_id``. ``key_of`` leads from one to the other."""
+
+    sets: Ragged
+    key_of: np.ndarray
+    keys: np.ndarray
+    places: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Similarity:
     """The work that tasks do on texts."""
@@ -146,6 +159,19 @@ class _Similarity:
             found.append(pa.table({"doc_id": doc_ids[one], "other_id": doc_ids[other], "jaccard": jaccard}))
         return pa.concat_tables(found).combine_chunks()
 
+    def list_shingles(self, block: pa.Table) -> _Shingles:
+        sets = shingle_sets(block["text"], self.shingle_words)
+        held = sets.values + np.repeat(mix(block["doc_id"].to_numpy()), sets.lengths)
+        _, firsts, key_of = np.unique(held, return_index=True, return_inverse=True)
+        return _Shingles(sets, key_of, sets.values[firsts], np.zeros_like(firsts))
+
+    def find_reach(self, block: pa.Table, shingles: _Shingles, sharing: Sharing) -> pa.Table:
+        """The largest partner that would be similar if it had all the shingles that a set shares with anyone."""
+        numerator, denominator = self.scheme.threshold.as_integer_ratio()
+        shared = segment_sums((sharing.counts > 1).astype(np.int64)[shingles.key_of], shingles.sets.offsets)
+        reach = shared * (numerator + denominator) // numerator - shingles.sets.lengths
+        return pa.table({"text_id": block["text_id"], "reach": reach})
+
     def _suffices(self, overlaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Where overlap / (a + b - overlap) reaches the threshold, without division."""
         numerator, denominator = self.scheme.threshold.as_integer_ratio()
@@ -176,72 +202,24 @@ def _list_neighbourhoods(block: pa.Table, signatures: Signatures, sharing: Shari
     )
 
 
-def _draw(choices: Column | str, purpose: str) -> Column:
-    """A repeatable random number below ``choices`` for each member of a neighbourhood."""
-    return F.pmod(F.xxhash64(F.lit(purpose), "home", "doc_id", "text"), choices)
-
-
-def _tiles_for(chosen: Column, tile_documents: int) -> Column:
-    """An aggregate: how many tiles the chosen members fill. A tile has room for four of any size."""
-    room = F.greatest(F.lit(1), F.least(F.col("n_shingles") / TILE_SHINGLES_EACH, F.lit(tile_documents / 4)))
-    return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / tile_documents)
-
-
-def _links(tiles: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Link each ``doc_id`` to the smallest that it is connected with inside a ``group``."""
-    rows = tiles.select("group", "doc_id", "text")
+def _links(tiles: DataFrame, similarity: _Similarity, by: str = "doc_id") -> DataFrame:
+    """Link each id in the column ``by`` to the smallest that it is connected with inside a tile."""
+    rows = tiles.select("group", F.col(by).alias("doc_id"), "text")
     return map_groups(rows, similarity.link, "doc_id bigint, component_id bigint").distinct()
 
 
-def _overlapping_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    sized = skewed_join(members, crowded, "home", "left").fillna({"tiles": 1})
-    bridge = F.when(_draw(F.lit(BRIDGE_EVERY), "is bridge") == 0, _draw("tiles", "bridge"))
-    tiles = F.array_distinct(F.array_compact(F.array(_draw("tiles", "tile"), bridge)))
-    return sized.withColumn("tile", F.explode(tiles)).withColumn("group", F.xxhash64("home", "tile"))
-
-
-def _remaining_tiles(members: DataFrame, tile_documents: int) -> DataFrame:
-    """Tiles for all pairs that are not within a neighbourhood's main component. Members go by their component."""
-    sizes = members.groupBy("home", "component_id").count()
-    mains = sizes.groupBy("home").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
-    tiles = _pair_up(skewed_join(members, materialize(mains), "home"), F.expr("component_id != main"), tile_documents)
-    return tiles.withColumn("doc_id", F.col("component_id"))
-
-
-def _pair_up(members: DataFrame, is_loose: Column, tile_documents: int) -> DataFrame:
-    """Copy members into tiles, named by ``group``, so that each loose one meets all of its neighbourhood.
-
-    Loose members fill the first batches and the rest follow. A tile is a loose batch with itself or a later one.
-    """
-    shapes = members.groupBy("home").agg(
-        _tiles_for(is_loose, tile_documents).alias("loose"), _tiles_for(~is_loose, tile_documents).alias("settled")
-    )
-    batch = F.when(is_loose, _draw("loose", "batch")).otherwise(F.col("loose") + _draw("settled", "batch"))
-    return (
-        skewed_join(members, materialize(shapes.where("loose > 0")), "home")
-        .withColumn("batch", batch)
-        .withColumn("partner", F.expr("explode(sequence(0L, IF(batch < loose, loose + settled, loose) - 1))"))
-        .withColumn("group", F.xxhash64("home", F.least("batch", "partner"), F.greatest("batch", "partner")))
-    )
-
-
-def _without_loners(members: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Leave out the members with so many shingles that no other has that they cannot link with any."""
-
-    @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = (shingle_sets(texts[stretch], similarity.shingle_words) for stretch in text_slices(texts))
-        return pa.concat_arrays([pa.ListArray.from_arrays(s.offsets, s.values.view(np.int64)) for s in sets])
-
-    threshold = similarity.scheme.threshold
-    members = members.withColumn("holder", F.xxhash64("doc_id", "text"))
-    held = members.dropDuplicates(["holder"]).withColumn("shingle", F.explode_outer(shingles("text")))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("holder").alias("holder"), F.min("n_shingles").alias("n_shingles")
+def _with_reach(members: DataFrame, similarity: _Similarity, block_bytes: int) -> DataFrame:
+    """Add ``reach``: no larger set of another component can link with the member."""
+    members = members.withColumn("text_id", F.xxhash64("component_id", "text"))
+    texts = members.selectExpr("text_id", "component_id AS doc_id", "text").dropDuplicates(["text_id"])
+    # A small component stays in one block, so that what only its own members share counts once.
+    weights = members.groupBy(F.col("component_id").alias("doc_id")).agg(F.expr("sum(octet_length(text)) AS bytes"))
+    salt = F.when(F.col("bytes") > block_bytes // 16, F.col("text_id"))
+    salted = materialize(skewed_join(texts, weights, "doc_id").withColumn("salt", salt))
+    reaches = Blocks(salted, block_bytes, by=["doc_id", "salt"]).census(
+        similarity.list_shingles, similarity.find_reach, "text_id bigint, reach bigint", 1 / BYTES_PER_WORD
     )
-    own = holders.where("holders = 1").groupBy("holder", "n_shingles").count()
-    loners = own.where(f"(n_shingles - count) * {threshold.denominator} < n_shingles * {threshold.numerator}")
-    return members.join(materialize(loners.select("holder")), "holder", "left_anti")
+    return materialize(skewed_join(members, reaches, "text_id"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

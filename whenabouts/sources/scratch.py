@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -57,6 +57,13 @@ def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
         return _write_table(build(), outer_cleanup)
 
 
+def materialize_in_turn(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in order. Each result is materialized, and removed once the next one is."""
+    if not steps:
+        return rows
+    return materialize_only(lambda: steps[-1](materialize_in_turn(rows, steps[:-1])))
+
+
 def _write_table(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
@@ -72,7 +79,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _single_machine_root()
 

@@ -11,6 +11,7 @@ An empty table stays empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,9 @@ from whenabouts.llm.jaccard_join import drop_near_duplicates
 from whenabouts.llm.packing import pack_documents
 from whenabouts.llm.queries import TOXIC_ABOVE, describe_pieces, read, standard_encoding, with_toxicity
 from whenabouts.llm.suffix_dedup import remove_repeated_bytes
-from whenabouts.sources.scratch import materialize_only
+from whenabouts.sources.scratch import materialize_in_turn
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return describe_pieces(pack_documents(docs, standard_encoding()), "ids")
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_copies),
     ("suffix_array_dedup", cut_repeats),
@@ -66,13 +69,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written to the shared folder and read back, and is removed once the next is written.
     """
+    steps = [partial(_apply, stage, spark, sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(read(spark, sf_dir, "documents"), steps)
 
-    def through(count: int) -> DataFrame:
-        docs = materialize_only(partial(through, count - 1)) if count > 1 else read(spark, sf_dir, "documents")
-        _, stage = STAGES[count - 1]
-        return stage(spark, docs, sf_dir)
 
-    return materialize_only(partial(through, len(STAGES)))
+def _apply(stage: Stage, spark: SparkSession, sf_dir: str, docs: DataFrame) -> DataFrame:
+    return stage(spark, docs, sf_dir)
 
 
 def _as_documents(cut: DataFrame, docs: DataFrame) -> DataFrame:

@@ -169,6 +169,24 @@ def test_word_removal_keeps_the_white_space_of_what_stays(spark):
     assert [row.text for row in result] == ["a b c", "x\ty  \nz"]
 
 
+def test_other_columns_of_any_type_come_through_unchanged(spark):
+    extras = "timestamp_seconds(doc_id)", "map('at', array(timestamp_seconds(1)))", "struct(1.5BD, NULL)", "NULL"
+    rows = documents(spark, [(1, "one"), (2, "two")]).selectExpr("int(doc_id) AS doc_id", "text", *extras)
+
+    assert remove_repeated_bytes(rows).drop("n_bytes", "removed").orderBy("doc_id").collect() == rows.collect()
+
+
+def test_texts_far_longer_than_a_block_are_searched_whole(spark):
+    long = " ".join(map(str, range(60_000)))
+    rows = documents(spark, [(1, long), (2, f"new {long}\nend"), (3, "la " * 100_000)])
+    limits = Limits(block_bytes=100_000)
+
+    as_bytes, as_words = (remove(rows, 20, limits) for remove in (remove_repeated_bytes, remove_repeated_words))
+
+    assert [row.text for row in sorted(as_bytes.collect())] == [long, "new \nend", "la " * 100_000]
+    assert [words_of(row.text) for row in sorted(as_words.collect())] == [long.split(), ["new", "end"], ["la"]]
+
+
 def test_a_repeat_group_lists_every_occurrence(spark):
     passage = prose(random.Random(1), 30)
     size = len(passage.encode())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from whenabouts.llm.arrays import Ragged
 from whenabouts.llm.automaton import SuffixAutomaton
 from whenabouts.llm.frames import parts_needed, restore, set_aside, text_slices
 from whenabouts.llm.texts import ALPHANUMERIC, SPANS, Spans, Texts, Words
-from whenabouts.sources.scratch import materialize
+from whenabouts.sources.scratch import materialize_in_turn
 
 AUTOMATON_BYTES = 4 * 2**20
 SCAN_BYTES = 2 * 2**20
@@ -51,15 +52,17 @@ def decontaminate(
     n_parts = parts_needed(items, automaton_bytes)
     part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
 
-    rows = set_aside(documents, "text").withColumns(
-        {"removed": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for part in range(n_parts):
-        rows = materialize(rows.drop("found")) if part else rows
+    def search_part(part: int, rows: DataFrame) -> DataFrame:
         matcher = ItemMatcher(items.where(part_of_item == part).toArrow(), min_words, min_coverage)
-        rows = rows.withColumn("found", _search(matcher)).withColumns(
+        return rows.withColumn("found", _search(matcher)).withColumns(
             {"removed": F.col("found.removed"), "item_ids": F.sort_array(F.array_union("item_ids", "found.item_ids"))}
         )
+
+    untouched = set_aside(documents, "text").withColumns(
+        {"removed": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
+    )
+    *earlier_passes, last_pass = (partial(search_part, part) for part in range(n_parts))
+    rows = last_pass(materialize_in_turn(untouched, earlier_passes))
     cleaned = rows.withColumns({"text": F.coalesce("found.rest", "text"), "n_words": F.col("found.n_words")})
     return restore(cleaned, documents, "n_words", "removed", "item_ids")
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from whenabouts.llm.arrays import (
@@ -174,17 +175,18 @@ def remove_windows(
     """
     rows = set_aside(documents, "doc_id", "text")
     blocks = Blocks(rows, windows.limits.block_bytes, windows.limits.fan_out)
+    schema = StructType([*rows.schema, *StructType.fromDDL(f"{size_column} bigint, removed {SPANS}")])
 
     def judge(shard: pa.Table) -> pa.Table:
         units = windows.unit(shard["text"])
         return _findings(shard, units, find_repeats(shard, units, windows.length), windows.length)
 
     def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _cut_block(block, windows.unit(block["text"]), repeats, size_column)
+        # Timestamps arrive in the session's time zone, but must be returned in UTC.
+        return _cut_block(block, windows.unit(block["text"]), repeats, size_column).cast(to_arrow_schema(schema))
 
     findings = _play_off(windows.in_shards(blocks, judge, FINDINGS), precedence, blocks.count, windows.limits.fan_out)
     repeats = findings.drop("doc_id", "contender").withColumn("block", F.shiftright("origin", 32))
-    schema = StructType([*rows.schema, *StructType.fromDDL(f"{size_column} bigint, removed {SPANS}")])
     return restore(blocks.meet(repeats, cut, schema), documents, size_column, "removed")
 
 

@@ -71,7 +71,7 @@ class Limits:
 
     block_bytes: int = BLOCK_BYTES
     page: int = 2048
-    crowd: int = 128
+    crowd: int = 64
     shard_bytes: int = 2**17
     fan_out: int = FAN_OUT
 

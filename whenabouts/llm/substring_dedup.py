@@ -16,7 +16,7 @@ from whenabouts.llm.passages import Limits, Windows, positions_of, remove_window
 from whenabouts.llm.texts import Words
 
 MIN_WORDS = 20
-LIMITS = Limits(crowd=16, shard_bytes=2**20)
+LIMITS = Limits(page=512, crowd=16, shard_bytes=2**20)
 
 
 def remove_repeated_words(documents: DataFrame, min_words: int = MIN_WORDS, limits: Limits = LIMITS) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tests.support import bag, session_options, table
 from whenabouts.operators.history import decade_versions
 from whenabouts.operators.ordered import exact_quantiles, look_back
-from whenabouts.operators.timeline import count_contemporaries, decade_counts
+from whenabouts.operators.timeline import count_contemporaries, decade_counts, decade_pairs
 
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -52,3 +53,13 @@ def test_results_hold_when_groups_are_cut_into_many_ranges(spark, odd):
         assert bag(decade_versions(records).select(versions)) == bag(odd.rows("decade_history", ", ".join(versions)))
         assert bag(decade_counts(dated)) == bag(odd.rows("decade_histogram"))
         assert bag(count_contemporaries(dated, 5)) == bag(odd.rows("contemporary_counts"))
+
+
+def test_decade_pairs_of_a_list_that_is_cut_into_several_pieces(spark):
+    decades = range(0, 1500, 10)
+    rows = [("AD", [(year, 1) for year in years]) for years in (decades, [1, 1495], [])]
+
+    pairs = decade_pairs(table(spark, rows, "era string, year_counts array<struct<year: bigint, n: bigint>>"))
+
+    ends = [(a, b, (a == 0) + (b == 1490)) for a, b in combinations(decades, 2)]
+    assert bag(pairs) == bag((a, b, 1 + (n == 2), 0.5 if n == 1 else 1.0) for a, b, n in ends)

@@ -75,23 +75,31 @@ def with_range_blocks(rows: DataFrame, *order: str, name: str = "block") -> Data
 def exact_quantiles(rows: DataFrame, by: str, value: str, pcts: Sequence[int], weight: str | None = None) -> DataFrame:
     """Per group and ``pct``, the non-null value at place ceil(pct * size / 100), and that ``size``.
 
-    Equal values are counted first, so a group costs as much as it has distinct values. That suits
-    years, of which even the largest group holds few.
+    Equal values are counted first, and a group's distinct values are ranked by many tasks.
     """
-    size = F.count("*") if weight is None else F.sum(weight)
-    counts = rows.where(F.col(value).isNotNull()).groupBy(by, value).agg(size.alias("n"))
-    group = Window.partitionBy(by)
-    return (
-        counts.withColumns({"up_to": F.sum("n").over(group.orderBy(value)), "size": F.sum("n").over(group)})
-        .withColumn("pct", F.explode(F.lit(list(pcts))))
-        .where("(up_to - n) * 100 < pct * size AND pct * size <= up_to * 100")
-        .select(by, "pct", "size", value)
-    )
+    counts = with_range_blocks(_count_values(rows, by, value, weight), by, value)
+    ranked = look_back(counts, by=[by], blocks=["block"], order=[value], totals={"below": F.col("n")})
+    return _pick(skewed_join(ranked, counts.groupBy(by).agg(F.sum("n").alias("size")), by), by, value, pcts)
 
 
 def lower_median(rows: DataFrame, by: str, value: str, weight: str | None = None) -> DataFrame:
-    """Per group, the lower median of the non-null values and their number, ``size``."""
-    return exact_quantiles(rows, by, value, [50], weight).drop("pct")
+    """Per group, the lower median of the non-null values and their number, ``size``.
+
+    A group's distinct values are ranked in one task. That suits years, of which any group holds few.
+    """
+    group = Window.partitionBy(by)
+    ranks = {"below": F.sum("n").over(group.orderBy(value)) - F.col("n"), "size": F.sum("n").over(group)}
+    return _pick(_count_values(rows, by, value, weight).withColumns(ranks), by, value, [50]).drop("pct")
+
+
+def _count_values(rows: DataFrame, by: str, value: str, weight: str | None) -> DataFrame:
+    size = F.count("*") if weight is None else F.sum(weight)
+    return rows.where(F.col(value).isNotNull()).groupBy(by, value).agg(size.alias("n"))
+
+
+def _pick(ranked: DataFrame, by: str, value: str, pcts: Sequence[int]) -> DataFrame:
+    tried = ranked.withColumn("pct", F.explode(F.lit(list(pcts))))
+    return tried.where("below * 100 < pct * size AND pct * size <= (below + n) * 100").select(by, "pct", "size", value)
 
 
 def top_per_group(rows: DataFrame, by: str, k: int, *order: Column | str) -> DataFrame:

@@ -15,6 +15,8 @@ from whenabouts.operators.ordered import look_back, with_range_blocks
 from whenabouts.partitioning import skewed_join
 from whenabouts.sources.scratch import materialize
 
+DECADES_PER_PIECE = 64
+
 
 def decade_counts(dated: DataFrame) -> DataFrame:
     """Articles and titles per decade, with share, running total and change on the decade before."""
@@ -103,25 +105,29 @@ def count_contemporaries(dated: DataFrame, radius: int) -> DataFrame:
 def decade_pairs(tallies: DataFrame) -> DataFrame:
     """For each two decades that some article mentions together: such articles and the Jaccard index.
 
-    Articles are not expanded into pairs one by one. Each gives one row per decade, with the list of
-    its later decades, and equal rows are merged. The shuffle that merges them also deals the rows
-    of a long list article out to many tasks before the lists are opened.
+    Articles are not expanded into pairs where they are read. Each list of decades is cut into short
+    pieces, and gives one row per two pieces. The shuffle that merges equal rows also deals those of
+    a long list article out to many tasks, and only there are the pieces opened.
     """
     sign = era_sign(F.col("era"))
     decades = F.sort_array(F.array_distinct(F.transform("year_counts.year", lambda year: decade_of(year * sign))))
-    tails = materialize(
+    starts = F.sequence(F.lit(1), F.greatest(F.size("decades"), F.lit(1)), F.lit(DECADES_PER_PIECE))
+    meetings = materialize(
         tallies.select(decades.alias("decades"))
-        .select("decades", F.posexplode_outer("decades").alias("at", "decade_a"))
-        .where("decade_a IS NOT NULL")
-        .groupBy("decade_a", F.expr("slice(decades, at + 2, size(decades)) AS later"))
-        .agg(F.count("*").alias("articles"))
+        .select(F.transform(starts, lambda at: F.slice("decades", at, DECADES_PER_PIECE)).alias("pieces"))
+        .select("pieces", F.posexplode_outer("pieces").alias("at", "piece"))
+        .selectExpr("piece", "explode(slice(pieces, at + 1, size(pieces))) AS later")
+        .groupBy("piece", "later")
+        .count()
     )
+    opened = meetings.withColumn("decade_a", F.explode("piece"))
     pairs = (
-        tails.select("decade_a", F.explode("later").alias("decade_b"), "articles")
+        opened.withColumn("decade_b", F.explode("later"))
+        .where("decade_a < decade_b")
         .groupBy("decade_a", "decade_b")
-        .agg(F.sum("articles").alias("articles"))
+        .agg(F.sum("count").alias("articles"))
     )
-    totals = tails.groupBy("decade_a").agg(F.sum("articles").alias("total"))
+    totals = opened.where("piece = later").groupBy("decade_a").sum("count")
     for side in "ab":
         pairs = skewed_join(pairs, totals.toDF(f"decade_{side}", f"total_{side}"), f"decade_{side}")
     return pairs.selectExpr("decade_a", "decade_b", "articles", "articles / (total_a + total_b - articles) AS jaccard")

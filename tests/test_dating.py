@@ -122,3 +122,12 @@ def test_shifting_and_reordering_the_years_only_shifts_the_period(spark, year_li
 def test_unusable_settings_are_refused(bad):
     with pytest.raises(ValueError):
         Settings(**bad)
+
+
+def test_ratios_of_any_length_are_compared_exactly(spark):
+    schema = "bc_mentions bigint, other_mentions bigint, year_counts array<struct<year: bigint, n: bigint>>"
+    a_third = table(spark, [(10**9, 3 * 10**9, [(44, 1)])], schema)
+
+    dated = dating.date_at_ratios(a_third, [33, Fraction(100, 3), 33.333333333333336], radius=5)
+
+    assert [row.era for row in dated.collect()] == ["BC", "BC", "AD"]

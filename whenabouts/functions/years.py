@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import Column
@@ -36,8 +37,12 @@ def era_sign(era: Column) -> Column:
 
 def ratio_terms(ratio_pct: Column | Percent) -> Column:
     """A percentage as ``(numerator, denominator)``. A column must hold whole percentages."""
-    terms = (ratio_pct, 100) if isinstance(ratio_pct, Column) else map(str, exact_ratio(ratio_pct).as_integer_ratio())
-    numerator, denominator = (F.lit(term).cast("decimal(24, 0)") for term in terms)
+    if isinstance(ratio_pct, Column):
+        numerator, denominator = ratio_pct, F.lit(100)
+    else:
+        # A long term is a decimal, so that its product with a count cannot overflow.
+        terms = exact_ratio(ratio_pct).as_integer_ratio()
+        numerator, denominator = (F.lit(term if term < 10**6 else Decimal(term)) for term in terms)
     return F.struct(numerator.alias("numerator"), denominator.alias("denominator"))
 
 

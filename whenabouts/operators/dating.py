@@ -132,8 +132,8 @@ def date_tallies(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def date_at_ratios(tallies: DataFrame, ratio_pcts: Sequence[Percent], radius: int) -> DataFrame:
     """Date each tally once per ``ratio_pct``, finding its peak only once."""
-    ratios = F.map_from_arrays(F.lit([float(pct) for pct in ratio_pcts]), F.array(*map(ratio_terms, ratio_pcts)))
-    per_ratio = with_peak(tallies, radius).select("*", F.explode(ratios).alias("ratio_pct", "ratio"))
+    ratios = (F.struct(F.lit(float(pct)).alias("ratio_pct"), ratio_terms(pct).alias("ratio")) for pct in ratio_pcts)
+    per_ratio = with_peak(tallies, radius).select("*", F.inline(F.array(*ratios)))
     era = voted_era(F.col("bc_mentions"), F.col("other_mentions"), F.col("ratio"))
     return with_period(per_ratio.withColumn("era", era).drop("ratio"), radius)
 

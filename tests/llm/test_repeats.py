@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -198,6 +198,36 @@ def test_a_repeat_group_lists_every_occurrence(spark):
     assert Counter(groups) == Counter((digest, size, *at) for at in [(1, 1), (2, 2), (2, size + 3), (None, 0)])
 
 
+@pytest.mark.parametrize("limits", [Limits(), TINY])
+def test_repeat_groups_miss_no_occurrence_around_a_phrase_in_every_document(spark, limits):
+    rng = random.Random(6)
+    phrase = "a stock phrase just short of one whole window"
+    texts = [prose(rng, 2) + phrase + prose(rng, 2) for _ in range(300)]
+    texts += texts[:40] + [text or "" for _, text in awkward_corpus() if len(text or "") < 5000]
+    utf8 = [text.encode() for text in texts]
+    places = defaultdict(list)
+    for doc_id, text in enumerate(utf8):
+        for at in range(len(text) - 49):
+            places[text[at : at + 50]].append((doc_id, at))
+
+    groups = defaultdict(list)
+    for digest, length, *place in repeat_groups(documents(spark, enumerate(texts)), 50, limits).collect():
+        groups[digest, length].append(tuple(place))
+
+    listed = set()
+    for (digest, length), found in groups.items():
+        repeat = utf8[found[0][0]][found[0][1] :][:length]
+        assert hashlib.sha256(repeat).hexdigest() == digest and len(found) > 1
+        assert sorted(found) == [(no, at) for no, at in places[repeat[:50]] if utf8[no].startswith(repeat, at)]
+        listed |= {repeat[at : at + 50] for at in range(length - 49)}
+    assert listed == {window for window, found in places.items() if len(found) > 1}
+
+
+def test_a_corpus_without_repeats_has_no_groups(spark):
+    assert repeat_groups(documents(spark, [])).count() == 0
+    assert repeat_groups(with_clashing_columns(documents(spark, [(1, None), (2, ""), (3, "short")]))).count() == 0
+
+
 def test_a_passage_in_every_document_is_spread_over_bounded_groups(spark):
     rng = random.Random(2)
     passage = prose(rng, 40)

@@ -18,7 +18,7 @@ Hashes only decide where text is sent. Whether two windows are equal is always r
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,7 @@ from whenabouts.llm.census import BLOCK_BYTES, Blocks, Sharing
 from whenabouts.llm.frames import map_groups, restore, set_aside
 from whenabouts.llm.parcels import FAN_OUT
 from whenabouts.llm.texts import SPANS, Bytes, Spans, Words
+from whenabouts.sources.scratch import materialize
 
 Units = Bytes | Words
 
@@ -88,11 +89,18 @@ class Anchors:
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` bytes or words, and how they are brought together."""
+    """Windows of ``length`` bytes or words, and how they are brought together.
+
+    Attributes:
+        salted: Whether a crowded anchor is spread over several groups.
+        winnowed: Whether an anchor is a part of its window. If not, it is the whole window.
+    """
 
     unit: type[Units]
     length: int
     limits: Limits
+    salted: bool = True
+    winnowed: bool = True
 
     def __post_init__(self) -> None:
         if self.length < 2:
@@ -101,13 +109,17 @@ class Windows:
     @property
     def anchor_length(self) -> int:
         """Long enough to be rare by chance, short enough for many windows to share an anchor."""
-        return max(1, self.length // 2 - 1)
+        return max(1, self.length // 2 - 1) if self.winnowed else self.length
+
+    @property
+    def anchors_per_byte(self) -> float:
+        """A rough figure, for sizing."""
+        bytes_per_unit = 1 if self.unit is Bytes else 5
+        return 2 / (self.length - self.anchor_length + 2) / bytes_per_unit
 
     def in_shards(self, blocks: Blocks, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to each shard, a table of ``PASSAGES``."""
-        bytes_per_unit = 1 if self.unit is Bytes else 5
-        anchors_per_byte = 2 / (self.length - self.anchor_length + 2) / bytes_per_unit
-        passages = blocks.census(self.find_anchors, self.route, PASSAGES, anchors_per_byte)
+        passages = blocks.census(self.find_anchors, self.route, PASSAGES, self.anchors_per_byte)
         return map_groups(passages, function, schema, self.limits.shard_bytes)
 
     def find_anchors(self, block: pa.Table) -> Anchors:
@@ -142,7 +154,9 @@ class Windows:
         doublings = np.ceil(np.log2(sharing.counts[shared] / self.limits.crowd)).clip(0).astype(np.int64)
         homes = sharing.homes[shared] >> (HALVINGS - doublings).clip(0)
         salts = 2 ** (doublings - HALVINGS).clip(0).astype(np.uint64)
-        groups = mix(homes << 6 | doublings) + mix(block_base + (anchors.places[shared] >> HALVINGS)) % salts
+        groups = mix(homes << 6 | doublings)
+        if self.salted:
+            groups += mix(block_base + (anchors.places[shared] >> HALVINGS)) % salts
         stretches = run_offsets(groups, anchors.runs.rows[shared], shared - np.arange(len(shared)))
         first, last = stretches[:-1], stretches[1:] - 1
 
@@ -190,6 +204,27 @@ def remove_windows(
     return restore(blocks.meet(repeats, cut, schema), documents, size_column, "removed")
 
 
+def unsalted_passages(documents: DataFrame, windows: Windows) -> DataFrame:
+    """``group, doc_id, start, text``: passages cut by content alone, so all equal windows share a group.
+
+    The passages of crowded anchors go through a second census, of whole windows. A group then
+    holds few different texts, but it may hold any number of copies of them: merge these first.
+    """
+    limits = windows.limits
+    coarse, fine = replace(windows, salted=False), replace(windows, salted=False, winnowed=False)
+
+    def route_again(block: pa.Table, anchors: Anchors, sharing: Sharing) -> pa.Table:
+        parts = fine.route(block, anchors, sharing)
+        before = block["start"].take(parts["origin"].to_numpy() & 0xFFFFFFFF)
+        return parts.set_column(parts.column_names.index("start"), "start", pc.add(before, parts["start"]))
+
+    blocks = Blocks(documents.select("doc_id", "text"), limits.block_bytes, limits.fan_out)
+    passages = materialize(blocks.census(coarse.find_anchors, coarse.route, PASSAGES, coarse.anchors_per_byte))
+    crowds = Blocks(passages.where("crowded"), limits.block_bytes, limits.fan_out, by=["origin", "start"])
+    parts = materialize(crowds.census(fine.find_anchors, route_again, PASSAGES, fine.anchors_per_byte))
+    return passages.where("NOT crowded").unionByName(parts).select("group", "doc_id", "start", "text")
+
+
 def positions_of(shard: pa.Table, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """For each position of a shard, its ``doc_id`` and its position in that document."""
     lengths = np.diff(units.offsets)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.llm.arrays import offsets_of, owners, ranges, true_runs
-from whenabouts.llm.census import Blocks
-from whenabouts.llm.passages import LAST_ID, Limits, Windows, positions_of, remove_windows
+from whenabouts.llm.frames import map_groups
+from whenabouts.llm.passages import LAST_ID, Limits, Windows, positions_of, remove_windows, unsalted_passages
 from whenabouts.llm.suffixes import SuffixArray
 from whenabouts.llm.texts import Bytes
+from whenabouts.partitioning import skewed_join
 
 MIN_BYTES = 50
 LIMITS = Limits()
@@ -41,31 +43,23 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, limi
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limits = LIMITS) -> DataFrame:
-    """Every occurrence of each shard's maximal repeats: ``repeat_sha256, length, doc_id, start``.
+    """Each shard's maximal repeats with all their occurrences in the corpus: ``repeat_sha256, length, doc_id, start``.
 
-    Repeats within one document count too. A repeat whose windows go to several shards, because it
-    is longer than a page or partly occurs elsewhere, is reported in overlapping parts. Occurrences
-    of a crowded repeat are grouped within each of its shards, under the same digest. Null texts
-    hold no repeats. A text that is one short period over and over has very many.
+    Any two equal strings of ``min_bytes`` lie within two occurrences of one listed repeat, also in
+    one document or in repeated rows. A repeat whose windows go to several shards, because it is
+    longer than a page or partly occurs elsewhere, is reported in overlapping parts. Null texts hold
+    no repeats. A text that is one short period over and over has very many.
     """
-
-    def list_groups(shard: pa.Table) -> pa.Table:
-        units = Bytes(shard["text"])
-        doc_ids, starts = positions_of(shard, units)
-        suffixes = SuffixArray.of(units.utf8)
-        repeats = [(r.length, r.first, r.size) for r in maximal_repeats(suffixes, doc_ids, min_bytes)]
-        lengths, firsts, sizes = np.array(repeats, np.int64).reshape(-1, 3).T
-        texts = (units.utf8.values[at : at + n] for at, n in zip(suffixes.positions[firsts], lengths, strict=True))
-        digests = pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())
-        group, at = owners(sizes), suffixes.positions[ranges(firsts, sizes)]
-        return pa.table(
-            {"repeat_sha256": digests.take(group), "length": lengths[group], "doc_id": doc_ids[at], "start": starts[at]}
-        )
-
-    blocks = Blocks(documents.select("doc_id", "text"), limits.block_bytes, limits.fan_out)
-    schema = "repeat_sha256 string, length bigint, doc_id bigint, start bigint"
-    groups = Windows(Bytes, min_bytes, limits).in_shards(blocks, list_groups, schema)
-    return groups.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
+    passages = unsalted_passages(documents, Windows(Bytes, min_bytes, limits))
+    passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
+    # However many copies a passage has, a single twin in the index shows that all of it repeats.
+    twins = F.expr("explode(IF(count > 1, array(false, true), array(false)))")
+    indexed = passages.groupBy("group", "passage", "text").count().withColumn("is_twin", twins)
+    schema = "passage binary, offset bigint, repeat_sha256 string, length bigint"
+    found = map_groups(indexed, partial(_list_repeats, min_bytes), schema, limits.shard_bytes)
+    return skewed_join(passages.select("passage", "doc_id", "start"), found, "passage").selectExpr(
+        "repeat_sha256", "length", f"nullif(doc_id, {LAST_ID}) AS doc_id", "start + offset AS start"
+    )
 
 
 @dataclass
@@ -133,6 +127,24 @@ def _slots_worth_scanning(suffixes: SuffixArray, min_length: int) -> np.ndarray:
     return ranges(seconds[diverse] - 1, (ends - seconds)[diverse] + 1)
 
 
+def _list_repeats(min_bytes: int, shard: pa.Table) -> pa.Table:
+    """Where the maximal repeats of a shard lie in those of its passages that are no twins."""
+    utf8 = Bytes(shard["text"]).utf8
+    suffixes, row_at = SuffixArray.of(utf8), owners(utf8.lengths)
+    repeats = [(r.length, r.first, r.size) for r in maximal_repeats(suffixes, row_at, min_bytes)]
+    lengths, firsts, sizes = np.array(repeats, np.int64).reshape(-1, 3).T
+    texts = (utf8.values[at : at + n] for at, n in zip(suffixes.positions[firsts], lengths, strict=True))
+    digests = pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())
+    repeat, at = owners(sizes), suffixes.positions[ranges(firsts, sizes)]
+    occurrences = {
+        "passage": shard["passage"].take(row_at[at]),
+        "offset": at - utf8.offsets[row_at[at]],
+        "repeat_sha256": digests.take(repeat),
+        "length": lengths[repeat],
+    }
+    return pa.table(occurrences).filter(~shard["is_twin"].to_numpy()[row_at[at]])
+
+
 def _repeated_windows(shard: pa.Table, units: Bytes, length: int) -> np.ndarray:
     suffixes = SuffixArray.of(units.utf8)
     slots, lengths = [], []

@@ -68,3 +68,19 @@ def test_empty_tables_and_clashing_columns(spark):
 
     assert shuffle_into_shards(documents(spark, []), 3).count() == 0
     assert_extras_kept(shuffle_into_shards(clashing, 3), ["doc_id", "text"], ["shard", "slot"])
+
+
+@pytest.mark.parametrize("n_shards", [33, 101, 5_000_000])
+def test_very_many_shards_get_exact_sizes_and_keep_all_source_partitions(spark, monkeypatch, n_shards):
+    shapes = []
+
+    def watched(sent, received, random):
+        shapes.append((len(sent), len(received)))
+        return communication_matrix(sent, received, random)
+
+    monkeypatch.setattr(sharding, "communication_matrix", watched)
+    result = shuffle_into_shards(spark.range(1000, numPartitions=6), n_shards).collect()
+
+    assert sorted(row.id for row in result) == list(range(1000))
+    assert sorted((row.slot, row.shard) for row in result) == [divmod(no, n_shards) for no in range(1000)]
+    assert shapes == [(6, sharding.MAX_TARGETS)]

@@ -5,6 +5,9 @@ multivariate hypergeometric law. So that matrix is drawn first. Each partition t
 rows and deals them out by its counts, and each shard permutes what it receives. Rows are touched
 only by built-in functions, no column of theirs is a key, and a shard is permuted in as many pieces
 as there are partitions.
+
+Very many shards share the matrix's columns. Such a *target* receives and permutes the rows of all
+its shards, which then take turns. So more shards cost no row more work, and no stage its tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from whenabouts.sources.scratch import materialize
 
 # The matrix is drawn in one place and broadcast, so input partitions are merged until it is this small.
 MAX_MATRIX_CELLS = 2**21
+MAX_TARGETS = 32
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 PLACE_BITS = 33
 
@@ -33,37 +37,46 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     likely. The same seed and input partitions give the same one. No value is looked at, so nulls,
     long texts and repeated rows are dealt like any others. Shards beyond the row count stay empty.
     """
-    if not 1 <= n_shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"n_shards must lie between 1 and {MAX_MATRIX_CELLS}, not {n_shards}")
-    random = np.random.default_rng(seed)
-    sources = set_aside(rows).coalesce(MAX_MATRIX_CELLS // n_shards)
+    if not 1 <= n_shards < 2**31:
+        raise ValueError(f"n_shards must be a positive 32-bit integer, not {n_shards}")
+    random, n_targets = np.random.default_rng(seed), min(n_shards, MAX_TARGETS)
+    sources = set_aside(rows).coalesce(MAX_MATRIX_CELLS // n_targets)
     permuted = sources.sortWithinPartitions(F.rand(int(random.integers(2**62))))
     # Stored, so that the counts and the exchange see the same partitions whichever tasks are rerun.
     numbered = materialize(permuted.withColumn("ticket", F.monotonically_increasing_id())).withColumns(
         {"source": F.shiftright("ticket", PLACE_BITS), "place": F.col("ticket") % 2**PLACE_BITS}
     )
     counts = dict(sorted(numbered.groupBy("source").count().collect()))
-    total = sum(counts.values())
-    shard_sizes = [total // n_shards + (shard < total % n_shards) for shard in range(n_shards)]
-    matrix = communication_matrix(list(counts.values()), shard_sizes, random)
+    sent = list(counts.values())
+    matrix = communication_matrix(sent, _target_sizes(sum(sent), n_shards, n_targets), random)
 
     quotas = [{"source": source, "ends": row.cumsum().tolist()} for source, row in zip(counts, matrix, strict=True)]
     parsed = F.from_json(F.lit(json.dumps(quotas)), "array<struct<source: bigint, ends: array<bigint>>>")
     quota_table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
     dealt = numbered.join(F.broadcast(quota_table), "source").withColumn(
-        "shard", F.size(F.filter("ends", lambda end: end <= F.col("place")))
+        "target", F.size(F.filter("ends", lambda end: end <= F.col("place")))
+    )
+    takers = f"(({n_shards - 1} - target) div {n_targets} + 1)"
+    placed = _permute_targets(dealt, max(1, len(counts)), seed).withColumns(
+        {"shard": F.expr(f"int(target + {n_targets} * (turn % {takers}))"), "slot": F.expr(f"turn div {takers}")}
     )
-    return restore(_permute_shards(dealt, max(1, len(counts)), seed), rows, "shard", "slot")
+    return restore(placed, rows, "shard", "slot")
+
+
+def _target_sizes(total: int, n_shards: int, n_targets: int) -> list[int]:
+    """A shard belongs to the target ``shard % n_targets``. The first shards take the rows left over."""
+    each, n_larger = divmod(total, n_shards)
+    return [each * len(range(no, n_shards, n_targets)) + len(range(no, n_larger, n_targets)) for no in range(n_targets)]
 
 
-def _permute_shards(dealt: DataFrame, n_buckets: int, seed: int) -> DataFrame:
-    """Throw each shard's rows into random buckets, permute these, and lay them end to end."""
+def _permute_targets(dealt: DataFrame, n_buckets: int, seed: int) -> DataFrame:
+    """Throw each target's rows into random buckets, permute these, and lay them end to end."""
     bucketed = dealt.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), "ticket"), F.lit(n_buckets)))
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count")
-    bases = materialize(bucketed.groupBy("shard", "bucket").count().select("shard", "bucket", before.alias("base")))
-    shuffled = Window.partitionBy("shard", "bucket").orderBy(F.xxhash64(F.lit(seed), "ticket"), "ticket")
+    before = F.sum("count").over(Window.partitionBy("target").orderBy("bucket")) - F.col("count")
+    bases = materialize(bucketed.groupBy("target", "bucket").count().select("target", "bucket", before.alias("base")))
+    shuffled = Window.partitionBy("target", "bucket").orderBy(F.xxhash64(F.lit(seed), "ticket"), "ticket")
     ranked = bucketed.withColumn("rank", F.row_number().over(shuffled) - 1)
-    return ranked.join(bases, ["shard", "bucket"]).withColumn("slot", F.col("base") + F.col("rank"))
+    return ranked.join(bases, ["target", "bucket"]).withColumn("turn", F.col("base") + F.col("rank"))
 
 
 def communication_matrix(sent: Sequence[int], received: Sequence[int], random: np.random.Generator) -> np.ndarray:

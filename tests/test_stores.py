@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import bag, file_times, table
-from whenabouts.sources import schemas
+from whenabouts.sources import schemas, stores
 from whenabouts.sources.scratch import scratch_folder
 from whenabouts.sources.stores import ShardedStore, VersionedTable
 from whenabouts.sources.tables import only_shards, read_table
@@ -86,3 +86,17 @@ def test_scratch_space_is_in_the_shared_folder_or_nowhere(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "x")
+
+
+def test_a_long_history_is_not_opened(spark, tmp_path, monkeypatch):
+    for number in range(1, 301):
+        (folder := tmp_path / f"v{number:010d}-{'changes' if number % 7 else 'full'}").mkdir()
+        (folder / f"{stores.FINISHED}{number}").touch()
+    (tmp_path / f"v{301:010d}-full").mkdir()
+    finished, opened = stores._finished, []
+    monkeypatch.setattr(stores, "_finished", lambda fs, folder: opened.append(folder) or finished(fs, folder))
+
+    live = VersionedTable(spark, str(tmp_path), "key int").live_versions()
+
+    assert [version.run_no for version in live] == list(range(294, 301))
+    assert len(opened) == 8 and not any("*" in folder for folder in opened)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,11 @@ class FileSystem:
         """The paths that match a pattern. They are listed in one place, as Spark lists its input."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """As ``glob``, but from the last path on, and each is fetched only when it is asked for."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return (found[at].getPath().toString() for at in reversed(range(len(found))))
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

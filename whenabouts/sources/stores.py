@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
@@ -168,12 +168,16 @@ class VersionedTable:
         self._fs = FileSystem(spark, root)
 
     def live_versions(self) -> list[Version]:
-        """The finished folders that make up the table now, oldest first. Older ones can be expired."""
+        """The finished folders that make up the table now, oldest first.
+
+        Older ones are never opened, and can be expired.
+        """
         live: list[Version] = []
-        for folder, run_no in _finished(self._fs, f"{self.root}/v[0-9]*"):
-            version = Version(folder, folder.endswith("-full"), run_no)
-            live = [version] if version.is_full else [*live, version]
-        return live
+        for folder in self._newest_first():
+            live += [Version(folder, folder.endswith("-full"), run_no) for _, run_no in _finished(self._fs, folder)]
+            if live and live[-1].is_full:
+                break
+        return live[::-1]
 
     def last_run(self) -> int:
         """The number of the run that last wrote the table, or 0 if none has."""
@@ -198,11 +202,14 @@ class VersionedTable:
         if sum(not version.is_full for version in self.live_versions()) > self.max_changes:
             self.replace(self.read())
 
+    def _newest_first(self) -> Iterator[str]:
+        """The folders of all writes that were begun."""
+        return self._fs.glob_backwards(f"{self.root}/v[0-9]*-{{full,changes}}")
+
     def _add_version(
         self, kind: str, rows: DataFrame, partition_by: Sequence[str] = (), run_no: int | None = None
     ) -> None:
-        begun = self._fs.glob(f"{self.root}/v[0-9]*-{{full,changes}}")
-        number = 1 + max((int(path.rpartition("/v")[2].partition("-")[0]) for path in begun), default=0)
+        number = 1 + next((int(path.rpartition("/v")[2].partition("-")[0]) for path in self._newest_first()), 0)
         folder = f"{self.root}/v{number:010d}-{kind}"
         rows.select(self.schema.names).write.partitionBy(*partition_by).parquet(folder)
         self._fs.touch(f"{folder}/{FINISHED}{run_no or self.last_run() + 1}")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections import Counter
 from fractions import Fraction
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +20,7 @@ from tests.llm.test_quality import measure
 from tests.llm.test_repeats import covered
 from tests.llm.test_tokens import ids_of
 from tests.support import bag
-from whenabouts.llm import queries
+from whenabouts.llm import definitions, queries
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,17 @@ def columns_of(result) -> str:
     return " ".join(name if kind == "bigint" else f"{name}:{kind}" for name, kind in result.dtypes)
 
 
+def held_to_sql(result, statement: str, data_dir: str) -> Counter:
+    """The rows of a result, once they and its columns are known to be those of the statement."""
+    with duckdb.connect() as db:
+        for name in ("documents", "benchmark"):
+            db.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        expected, found = db.sql(statement), bag(result)
+        assert result.columns == expected.columns
+        assert found == bag(expected.fetchall())
+    return found
+
+
 def test_packed_sequences(spark, rows, data_dir):
     result = queries.packed_sequences(spark, data_dir)
 
@@ -66,7 +79,8 @@ def test_similar_documents(spark, rows, data_dir):
     result = queries.similar_documents(spark, data_dir)
 
     assert columns_of(result) == "doc_id n_shingles component_id"
-    assert bag(result) == all_pairs_components(rows, 3, Fraction(9, 10))
+    found = held_to_sql(result, definitions.SIMILAR_DOCUMENTS_SQL, data_dir)
+    assert found == all_pairs_components(rows, 3, Fraction(9, 10))
 
 
 def test_url_verdicts(spark, data_dir):
@@ -105,7 +119,7 @@ def test_repeated_bytes(spark, rows, data_dir):
 
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     assert columns_of(result) == "doc_id n_bytes n_removed n_spans kept_sha256:string"
-    assert bag(result) == bag(
+    assert held_to_sql(result, definitions.REPEATED_BYTES_SQL, data_dir) == bag(
         (doc_id, len(text), sum(marks), len(runs_of(marks)), sha256(bytes(unmarked(text, marks))))
         for (doc_id, text), marks in zip(texts, covered(texts, 50, False), strict=True)
     )
@@ -117,7 +131,7 @@ def test_benchmark_overlap(spark, rows, data_dir):
     items = [tuple(item.values()) for item in pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()]
     found = ((doc_id, *direct_search(text, items, 10)) for doc_id, text in rows)
     assert columns_of(result) == "doc_id n_words n_hit n_items items_sha256:string contaminated:boolean"
-    assert bag(result) == bag(
+    assert held_to_sql(result, definitions.BENCHMARK_OVERLAP_SQL, data_dir) == bag(
         (doc_id, n_words, sum(end - start for start, end in runs), len(ids), sha256(",".join(ids).encode()), bool(runs))
         for doc_id, n_words, runs, ids, _ in found
     )
@@ -127,6 +141,7 @@ def test_quality_verdicts(spark, rows, data_dir):
     result = queries.quality_verdicts(spark, data_dir)
 
     assert columns_of(result.drop("doc_id", *queries.QUALITY_MEASURES)) == "base_failed:boolean kept:boolean"
+    assert held_to_sql(result, definitions.QUALITY_VERDICTS_SQL, data_dir).total() == len(rows)
     assert bag(result.where("NOT (kept AND base_failed)").drop("kept")) == bag(
         (doc_id, words, chars, symbols, dup_lines, repeats, words < 20 or 100 * repeats > 30 * words)
         for doc_id, words, chars, symbols, _, dup_lines, repeats, _ in ((no, *measure(text)) for no, text in rows)
@@ -138,7 +153,7 @@ def test_repeated_words(spark, rows, data_dir):
 
     texts = [(doc_id, tuple(words_of(text))) for doc_id, text in rows]
     assert columns_of(result) == "doc_id n_words n_removed kept_sha256:string"
-    assert bag(result) == bag(
+    assert held_to_sql(result, definitions.REPEATED_WORDS_SQL, data_dir) == bag(
         (doc_id, len(words), sum(marks), sha256(" ".join(unmarked(words, marks)).encode()))
         for (doc_id, words), marks in zip(texts, covered(texts, 20, True), strict=True)
     )

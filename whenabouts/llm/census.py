@@ -82,7 +82,7 @@ class Blocks:
         self,
         find_keys: Callable[[pa.Table], K],
         use: Callable[[pa.Table, K, Sharing], pa.Table],
-        schema: str,
+        schema: StructType | str,
         keys_per_byte: float,
     ) -> DataFrame:
         """Count the keys of all blocks, then let ``use`` turn each block and its counts into rows."""

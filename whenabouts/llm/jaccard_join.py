@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,10 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from whenabouts.llm.arrays import Ragged, mix, owners, run_offsets, segment_sums
 from whenabouts.llm.census import BLOCK_BYTES, Blocks, Sharing
 from whenabouts.llm.components import smallest_reachable
+from whenabouts.llm.copies import once_for_copies
 from whenabouts.llm.frames import map_groups, restore, set_aside
 from whenabouts.llm.partenum import PartEnum, Signatures, shingle_sets
 from whenabouts.llm.tiles import BATCH_DOCUMENTS, all_tiles, batches_for, overlapping_tiles, remaining_tiles
@@ -55,22 +58,7 @@ def similarity_components(
     same component. A row with a null ``doc_id`` links with nothing and has a null component.
     """
     similarity = _Similarity.of(shingle_words, threshold)
-    signed = _sign(documents, similarity, block_bytes)
-    members = signed.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
-    sizes = members.groupBy("home").agg(batches_for(F.lit(True), batch_documents).alias("batches"))
-    crowded = materialize(sizes.where("batches > 1"))
-    roots = smallest_reachable(materialize(_links(overlapping_tiles(members, crowded), similarity)))
-
-    in_crowds = _with_component(skewed_join(members, crowded, "home", "left_semi"), roots)
-    divided = in_crowds.groupBy("home").agg(F.expr("min(component_id) < max(component_id) AS is_divided"))
-    divided, seen = materialize_measured(divided.where("is_divided"), n=F.count("*"))
-    if seen["n"]:
-        unsettled = materialize(skewed_join(in_crowds, divided, "home", "left_semi"))
-        tiles = remaining_tiles(_with_reach(unsettled, similarity, block_bytes), batch_documents)
-        late_links, seen = materialize_measured(_links(tiles, similarity, "component_id"), n=F.count("*"))
-        if seen["n"]:
-            roots = smallest_reachable(roots.unionByName(late_links))
-    return _with_component(signed.select("doc_id", "n_shingles"), roots)
+    return once_for_copies(_ids_and_texts(documents), partial(_components, similarity, block_bytes, batch_documents))
 
 
 def similar_pairs(
@@ -88,8 +76,8 @@ def similar_pairs(
     A group of near copies has quadratically many links, so ask for components where they suffice.
     """
     similarity = _Similarity.of(shingle_words, threshold)
-    candidates = _sign(documents, similarity, block_bytes).where("text IS NOT NULL")
-    candidates = candidates.withColumn("digest", F.sha2("text", 256))
+    signed = once_for_copies(_ids_and_texts(documents), partial(_sign, similarity, block_bytes))
+    candidates = signed.where("text IS NOT NULL").withColumn("digest", F.sha2("text", 256))
     firsts = candidates.groupBy("digest").agg(F.min_by(F.struct("*"), "doc_id").alias("first")).select("first.*")
     texts = materialize(firsts)
     copies = skewed_join(candidates, texts.selectExpr("digest", "doc_id AS same_as"), "digest")
@@ -178,9 +166,34 @@ class _Similarity:
         return overlaps * (numerator + denominator) - numerator * sizes >= numerator * sizes[:, None]
 
 
-def _sign(documents: DataFrame, similarity: _Similarity, block_bytes: int) -> DataFrame:
-    blocks = Blocks(documents.select(F.col("doc_id").cast("bigint"), "text"), block_bytes)
-    schema = "doc_id bigint, n_shingles bigint, homes array<bigint>, text string"
+def _ids_and_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), "text")
+
+
+def _components(similarity: _Similarity, block_bytes: int, batch_documents: int, rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``n_shingles`` and ``component_id``."""
+    signed = _sign(similarity, block_bytes, rows)
+    members = signed.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
+    sizes = members.groupBy("home").agg(batches_for(F.lit(True), batch_documents).alias("batches"))
+    crowded = materialize(sizes.where("batches > 1"))
+    roots = smallest_reachable(materialize(_links(overlapping_tiles(members, crowded), similarity)))
+
+    in_crowds = _with_component(skewed_join(members, crowded, "home", "left_semi"), roots)
+    divided = in_crowds.groupBy("home").agg(F.expr("min(component_id) < max(component_id) AS is_divided"))
+    divided, seen = materialize_measured(divided.where("is_divided"), n=F.count("*"))
+    if seen["n"]:
+        unsettled = materialize(skewed_join(in_crowds, divided, "home", "left_semi"))
+        tiles = remaining_tiles(_with_reach(unsettled, similarity, block_bytes), batch_documents)
+        late_links, seen = materialize_measured(_links(tiles, similarity, "component_id"), n=F.count("*"))
+        if seen["n"]:
+            roots = smallest_reachable(roots.unionByName(late_links))
+    return _with_component(signed.drop("homes", "text"), roots)
+
+
+def _sign(similarity: _Similarity, block_bytes: int, rows: DataFrame) -> DataFrame:
+    blocks = Blocks(rows, block_bytes)
+    added = StructType.fromDDL("n_shingles bigint, homes array<bigint>, text string")
+    schema = StructType([*rows.drop("text").schema, *added])
     keys_per_byte = similarity.scheme.signatures_per_element / BYTES_PER_WORD
     return materialize(blocks.census(similarity.sign, _list_neighbourhoods, schema, keys_per_byte))
 
@@ -194,7 +207,7 @@ def _list_neighbourhoods(block: pa.Table, signatures: Signatures, sharing: Shari
     offsets = np.searchsorted(pairs["row"].to_numpy(), np.arange(len(block) + 1))
     return pa.table(
         {
-            "doc_id": block["doc_id"],
+            **{name: block[name] for name in block.column_names if name not in ("block", "text")},
             "n_shingles": signatures.sizes,
             "homes": pa.ListArray.from_arrays(offsets, pairs["home"].combine_chunks()),
             "text": pc.if_else(np.diff(offsets) > 0, block["text"], None),

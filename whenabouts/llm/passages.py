@@ -40,6 +40,7 @@ from whenabouts.llm.arrays import (
     window_minima,
 )
 from whenabouts.llm.census import BLOCK_BYTES, Blocks, Sharing
+from whenabouts.llm.copies import number_copies, once_for_copies
 from whenabouts.llm.frames import map_groups, restore, set_aside
 from whenabouts.llm.parcels import FAN_OUT
 from whenabouts.llm.texts import SPANS, Bytes, Spans, Words
@@ -187,21 +188,25 @@ def remove_windows(
     ``find_repeats`` tells for each position of a shard whether the window there also occurs earlier
     in that shard. ``precedence`` lists the columns of a passage that define "earlier".
     """
-    rows = set_aside(documents, "doc_id", "text")
-    blocks = Blocks(rows, windows.limits.block_bytes, windows.limits.fan_out)
-    schema = StructType([*rows.schema, *StructType.fromDDL(f"{size_column} bigint, removed {SPANS}")])
+    limits = windows.limits
 
     def judge(shard: pa.Table) -> pa.Table:
         units = windows.unit(shard["text"])
         return _findings(shard, units, find_repeats(shard, units, windows.length), windows.length)
 
-    def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        # Timestamps arrive in the session's time zone, but must be returned in UTC.
-        return _cut_block(block, windows.unit(block["text"]), repeats, size_column).cast(to_arrow_schema(schema))
+    def remove(rows: DataFrame) -> DataFrame:
+        blocks = Blocks(rows, limits.block_bytes, limits.fan_out)
+        schema = StructType([*rows.schema, *StructType.fromDDL(f"{size_column} bigint, removed {SPANS}")])
+
+        def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
+            # Timestamps arrive in the session's time zone, but must be returned in UTC.
+            return _cut_block(block, windows.unit(block["text"]), repeats, size_column).cast(to_arrow_schema(schema))
+
+        findings = _play_off(windows.in_shards(blocks, judge, FINDINGS), precedence, blocks.count, limits.fan_out)
+        repeats = findings.drop("doc_id", "contender").withColumn("block", F.shiftright("origin", 32))
+        return blocks.meet(repeats, cut, schema)
 
-    findings = _play_off(windows.in_shards(blocks, judge, FINDINGS), precedence, blocks.count, windows.limits.fan_out)
-    repeats = findings.drop("doc_id", "contender").withColumn("block", F.shiftright("origin", 32))
-    return restore(blocks.meet(repeats, cut, schema), documents, size_column, "removed")
+    return restore(once_for_copies(set_aside(documents, "doc_id", "text"), remove), documents, size_column, "removed")
 
 
 def unsalted_passages(documents: DataFrame, windows: Windows) -> DataFrame:
@@ -218,7 +223,8 @@ def unsalted_passages(documents: DataFrame, windows: Windows) -> DataFrame:
         before = block["start"].take(parts["origin"].to_numpy() & 0xFFFFFFFF)
         return parts.set_column(parts.column_names.index("start"), "start", pc.add(before, parts["start"]))
 
-    blocks = Blocks(documents.select("doc_id", "text"), limits.block_bytes, limits.fan_out)
+    rows = number_copies(documents.select("doc_id", "text"))
+    blocks = Blocks(rows, limits.block_bytes, limits.fan_out, by=rows.columns)
     passages = materialize(blocks.census(coarse.find_anchors, coarse.route, PASSAGES, coarse.anchors_per_byte))
     crowds = Blocks(passages.where("crowded"), limits.block_bytes, limits.fan_out, by=["origin", "start"])
     parts = materialize(crowds.census(fine.find_anchors, route_again, PASSAGES, fine.anchors_per_byte))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whenabouts.llm.arrays import Ragged, run_offsets
+from whenabouts.llm.copies import number_copies
 from whenabouts.llm.frames import parts_needed, text_slices
 from whenabouts.llm.tokenizing import Encoder, Encoding
 from whenabouts.sources.filesystem import FileSystem
@@ -42,7 +43,7 @@ def write_token_files(documents: DataFrame, encoding: Encoding, location: str, p
 
     ``location`` must be shared by all executors and open to PyArrow: a mounted folder, HDFS or an
     object store. A null or empty text is just the end id, and no text is cut. Repeated rows are
-    all written, and rows without an id come last. Other columns are ignored.
+    all written, to several parts if they are many. Rows without an id come last. Other columns are ignored.
     """
     files = FileSystem(documents.sparkSession, location)
     if files.exists(f"{location}/manifest"):
@@ -54,7 +55,8 @@ def write_token_files(documents: DataFrame, encoding: Encoding, location: str, p
         if (first := next(batches, None)) is not None:
             yield _write_part(chain([first], batches), Encoder(encoding), folder)
 
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie_break"))
+    numbered = number_copies(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    rows = numbered.select("doc_id", "text", F.xxhash64("text", "copy").alias("tie_break"))
     order = F.asc_nulls_last("doc_id"), F.col("tie_break")
     ordered = rows.repartitionByRange(parts_needed(rows, part_bytes), *order).sortWithinPartitions(*order)
     parts = materialize(ordered.mapInArrow(write, PARTS))

@@ -75,7 +75,7 @@ def train_chain(
         raise ValueError("out-of-fold predictions need at least two folds")
     answers = F.array(*(F.max(labels[name].cast("double")) for name in categories))
     merged = labels.groupBy("doc_id").agg(answers.alias("answers"))
-    present = merged.join(documents.select("doc_id"), "doc_id", "left_semi")
+    present = merged.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = examples.groupBy("doc_id", "answers").agg(F.max("text").alias("text"))

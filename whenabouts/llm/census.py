@@ -70,6 +70,10 @@ class Blocks:
         self.count = parts_needed(documents, block_bytes)
         self.rows = documents.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(self.count)))
 
+    def each(self, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+        """Apply ``function`` to each block, in a fixed row order."""
+        return self.rows.groupBy("block").applyInArrow(lambda block: function(_in_order(block)), schema)
+
     def meet(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
@@ -90,7 +94,7 @@ class Blocks:
         reports, answers = Parcels(REPORT, n_ranges, self.fan_out), Parcels(ANSWER, self.count, self.fan_out)
 
         def report(block: pa.Table) -> pa.Table:
-            number, found = block["block"][0].as_py(), find_keys(_in_order(block))
+            number, found = block["block"][0].as_py(), find_keys(block)
             return reports.pack(_report(number, _shorten(found.keys, n_ranges), found.places), number)
 
         def answer(parcels: pa.Table) -> pa.Table:
@@ -100,7 +104,7 @@ class Blocks:
             found = find_keys(block)
             return use(block, found, _look_up(answers.unpack(parcels), _shorten(found.keys, n_ranges)))
 
-        reported = reports.forward(self.rows.groupBy("block").applyInArrow(report, reports.schema))
+        reported = reports.forward(self.each(report, reports.schema))
         answered = answers.forward(reported.groupBy("address").applyInArrow(answer, answers.schema))
         return self.meet(answered.withColumnRenamed("address", "block"), resume, schema)
 

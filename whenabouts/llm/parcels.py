@@ -49,7 +49,7 @@ class Parcels:
         return pa.table(labels | {name: values.to_binary() for name, values in contents.items()})
 
     def unpack(self, parcels: pa.Table) -> Entries:
-        """The entries of some parcels, in no fixed order."""
+        """The entries of some parcels. Only those from one sender to one address keep their order."""
         return {name: Ragged.from_binary(parcels[name], kind).values for name, kind in self.fields.items()}
 
     def forward(self, parcels: DataFrame) -> DataFrame:

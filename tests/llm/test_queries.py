@@ -15,12 +15,16 @@ import pytest
 
 from tests.llm.corpora import awkward_corpus, runs_of, words_of
 from tests.llm.test_decontamination import direct_search
+from tests.llm.test_importance import direct_sample
 from tests.llm.test_jaccard_join import all_pairs_components
+from tests.llm.test_language_model import CountTable
 from tests.llm.test_quality import measure
 from tests.llm.test_repeats import covered
 from tests.llm.test_tokens import ids_of
+from tests.llm.test_vector_codes import direct_quantisation
 from tests.support import bag
 from whenabouts.llm import definitions, queries
+from whenabouts.llm.language_model import BIGRAMS
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +40,9 @@ def data_dir(rows, sample_dir, tmp_path_factory):
     pq.write_table(pa.table(list(zip(*rows, strict=True)), ["doc_id", "text"]), folder / "documents.parquet")
     for name in ("labels", "benchmark", "pages"):
         pq.write_table(pq.read_table(f"{sample_dir}/../sf0.001/{name}.parquet"), folder / f"{name}.parquet")
+    vectors = pq.read_table(f"{sample_dir}/../sf0.001/embeddings.parquet")
+    odd_vectors = {"vec_id": [-1, -2, -3], "embedding": [None, [0.25] * 64, [-1.0] * 64], "label": [1, None, None]}
+    pq.write_table(pa.concat_tables([vectors, pa.table(odd_vectors, vectors.schema)]), folder / "embeddings.parquet")
     return str(folder)
 
 
@@ -157,3 +164,36 @@ def test_repeated_words(spark, rows, data_dir):
         (doc_id, len(words), sum(marks), sha256(" ".join(unmarked(words, marks)).encode()))
         for (doc_id, words), marks in zip(texts, covered(texts, 20, True), strict=True)
     )
+
+
+def test_vector_codes(spark, data_dir):
+    result = queries.vector_codes(spark, data_dir)
+
+    vec_ids, vectors, labels = pq.read_table(f"{data_dir}/embeddings.parquet").to_pydict().values()
+    books, coded = direct_quantisation(zip(vec_ids, vectors, strict=True))
+    label_of, digest = dict(zip(vec_ids, labels, strict=True)), sha256(",".join(map(str, books.flat)).encode())
+    assert columns_of(result) == "vec_id code:string error label_error codebooks_sha256:string"
+    assert bag(result) == bag(
+        (vec_id, code.hex(), error, sum(e for other, _, e in coded if label_of[other] == label_of[vec_id]), digest)
+        for vec_id, code, error in coded
+    )
+
+
+def test_importance_sample(spark, rows, data_dir):
+    result = queries.importance_sample(spark, data_dir)
+
+    target = pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()
+    assert columns_of(result) == "doc_id n_features weight score rank"
+    assert bag(result) == direct_sample(rows, target, 10, seed=2024)
+
+
+def test_language_model_scores(spark, rows, data_dir):
+    result = queries.language_model_scores(spark, data_dir)
+
+    held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows]
+    plain = CountTable([text for doc_id, text in rows if not held_out[doc_id]], BIGRAMS)
+    assert columns_of(result) == "doc_id held_out:boolean n_tokens n_known train_tokens base_score:double score:double"
+    for row, (doc_id, text) in zip(sorted(result.collect()), rows, strict=True):
+        n_tokens, n_known, base_score, score = plain.scores(text)
+        assert row[:6] == (doc_id, held_out[doc_id], n_tokens, n_known, plain.n_tokens, pytest.approx(base_score))
+        assert row.score == pytest.approx(score, rel=0.02, abs=4)

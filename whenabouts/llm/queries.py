@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whenabouts.llm.decontamination import decontaminate
+from whenabouts.llm.importance import Features, resample_towards
 from whenabouts.llm.jaccard_join import similarity_components
+from whenabouts.llm.language_model import score_texts, train_language_model
 from whenabouts.llm.packing import pack_documents
 from whenabouts.llm.quality import BASE_RULES, screen_documents
 from whenabouts.llm.sharding import shuffle_into_shards
@@ -23,7 +25,9 @@ from whenabouts.llm.token_files import read_token_files, write_token_files
 from whenabouts.llm.tokenizing import Encoding
 from whenabouts.llm.toxicity import score_documents, train_chain
 from whenabouts.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, judge_urls, train_url_model
-from whenabouts.sources.scratch import scratch_folder
+from whenabouts.llm.vector_codes import encode_vectors, train_codebooks
+from whenabouts.partitioning import skewed_join
+from whenabouts.sources.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 N_SHARDS = 24
@@ -38,6 +42,9 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/fr/"),
 )
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+SAMPLE_SEED = 2024
+# One document in seven, by a hash of its id, is kept out of the language model's training.
+IS_HELD_OUT = "crc32(binary(string(doc_id))) % 7 <=> 2"
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -130,6 +137,37 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of eight bytes, with the error that this costs it and all vectors of its label."""
+    vectors = read(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors, n_parts=8, n_entries=16, rounds=6, scale=4096)
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return skewed_join(coded, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble those of the benchmark, and a tenth drawn accordingly."""
+    documents, target = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark")
+    features = Features(max_words=1, n_buckets=10_000)
+    return resample_towards(documents, target, 0.1, features, min_words=20, seed=SAMPLE_SEED, keep_text=False)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of six sevenths of them, and under their word counts alone."""
+    documents = read(spark, data_dir, "documents").selectExpr("doc_id", "text", f"{IS_HELD_OUT} AS held_out")
+    model = train_language_model(documents.where("NOT held_out"))
+    train_tokens = F.lit(model.estimator.n_tokens).cast("bigint").alias("train_tokens")
+    scored = score_texts(documents, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 

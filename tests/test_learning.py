@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import TITLE, bag, dump_of, table
-from whenabouts.learning import confidence
+from whenabouts.learning import confidence, neighbours
 from whenabouts.learning.centuries import fit_century_model
-from whenabouts.learning.neighbours import Timelines, nearest_timelines
+from whenabouts.learning.neighbours import EXACT, Timelines, nearest_timelines
 from whenabouts.learning.topics import topic_weights
 from whenabouts.operators.dating import voted_articles
 from whenabouts.operators.truth import count_truth
@@ -159,6 +159,19 @@ def test_similar_timelines_against_all_pairs(spark, request, tables, search):
     assert_near_the_best(search(spark, definitions.data_dir), definitions.rows("score_years"))
 
 
+@pytest.mark.parametrize(("tables", "steps_per_pass"), [("sample", 8), ("odd", 2)])
+def test_the_exact_search_equals_all_pairs(spark, request, monkeypatch, tables, steps_per_pass):
+    monkeypatch.setattr(neighbours, "STEPS_PER_PASS", steps_per_pass)
+    # With pages this small the guesses find next to nothing, so the bound has to do the work.
+    monkeypatch.setattr(neighbours, "ORDERING_PAGE", 2)
+    monkeypatch.setattr(neighbours, "LIST_PAGE", 7)
+    definitions = request.getfixturevalue(tables)
+
+    result = nearest_timelines(voted_articles(read_dump(spark, definitions.data_dir)), 5, reach=3, guarantee=EXACT)
+
+    assert_near_the_best(result, definitions.rows("score_years"), guarantee=1)
+
+
 def test_a_year_that_a_third_of_the_articles_share_costs_linear_work(spark):
     rng, pairs_scored = np.random.default_rng(0), []
     for size in (600, 2400):
@@ -175,7 +188,7 @@ def test_a_year_that_a_third_of_the_articles_share_costs_linear_work(spark):
     assert pairs_scored[1] < 6 * pairs_scored[0]
 
 
-def assert_near_the_best(result, scores):
+def assert_near_the_best(result, scores, guarantee=0.9):
     number, timelines = matrix_of(scores)
     timelines /= np.linalg.norm(timelines, axis=1, keepdims=True)
     cosines = timelines @ timelines.T
@@ -185,14 +198,16 @@ def assert_near_the_best(result, scores):
     for row in result.collect():
         found[number[row.article_id]].append((row.place, number[row.neighbour_id], row.similarity))
 
-    sums = np.zeros(len(number))
-    for article, neighbours in found.items():
-        places, others, similarities = zip(*sorted(neighbours), strict=True)
+    best, returned = -np.sort(-cosines)[:, :5], np.zeros((len(number), 5))
+    for article, entries in found.items():
+        places, others, similarities = zip(*sorted(entries), strict=True)
         assert places == (1, 2, 3, 4, 5)[: len(set(others))]
         assert list(similarities) == sorted(similarities, reverse=True) and similarities[-1] > 0
         assert np.allclose(similarities, cosines[article, list(others)], rtol=1e-9, atol=0)
-        sums[article] = sum(similarities)
-    assert np.mean(sums >= 0.9 * np.sort(cosines)[:, -5:].sum(axis=1)) >= 0.95
+        returned[article, : len(places)] = similarities
+    assert (returned >= guarantee * best - 1e-9).all()
+    recall = np.mean((returned >= best[:, -1:] - 1e-9)[best > 0])
+    assert recall >= guarantee
 
 
 def test_clusters_are_settled_and_no_worse_than_grouping_by_leading_century(spark, odd):

@@ -2,119 +2,131 @@
 
 An article's timeline is its score by year, and similarity is the cosine of two timelines. Comparing
 all articles that share a year would be quadratic in the busiest decade. So articles with equal
-timelines are merged, likely neighbours are found in two ways, and their exact cosine is computed:
+timelines are merged, and each timeline is searched for in two phases:
 
-* Timelines are sorted by weighted min-hashes, under several seeds. Those that end up near each
-  other tend to agree in all their heavy years.
-* Each timeline is tried against those most concentrated on each year that it mentions. That serves
-  the thinly covered times, where nothing agrees well.
-
-Every timeline decides for itself how far to reach. It doubles its reach, scoring only the new
-candidates, until its neighbours are provably good enough or a doubling has hardly improved them.
+1. *Guess.* Timelines are sorted by weighted min-hashes, under several seeds, and each is compared
+   with those that end up near it. That costs the same for every timeline, and finds most neighbours.
+2. *Prove.* Each year has a list of the timelines near it, the closest first. A search reads the lists
+   of its own years to a depth that doubles. What stands at that depth bounds the similarity of every
+   timeline not yet seen, and the search ends once that bound is low enough (after Fagin, Lotem and
+   Naor, 2003). Good guesses leave little or nothing to read.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whenabouts.operators.dating import Kernel, kernels, score_years, signed_years
+from whenabouts.functions.arrays import let
+from whenabouts.operators.dating import Kernel, drop_undated, kernels, score_years, signed_years
 from whenabouts.operators.ordered import look_back, top_per_group, with_range_blocks
 from whenabouts.partitioning import skewed_join
 from whenabouts.sources.scratch import materialize, materialize_measured
 
+GUARANTEE, EXACT = 0.9, 1.0
+
 ORDERINGS = 8
 HASHES_PER_ORDERING = 3
-FIRST_REACH = 2
+# Timelines are compared a page at a time. So many make a page of an ordering, and at most one of a year's list.
+ORDERING_PAGE, LIST_PAGE = 32, 256
+FIRST_REACH = 16
+# So many doublings are read at once. What they find may then spare a search the later ones.
+STEPS_PER_PASS = 8
 
-# No cosine exceeds 1, so neighbours with this mean similarity have this share of the best possible sum.
-GOOD_MEAN = 0.9
-# A search also ends once a doubling raises the sum of its similarities by less than this factor.
-LEAST_GAIN = 1.02
 
+def nearest_timelines(
+    tallies: DataFrame, radius: int, count: int = 5, reach: int = FIRST_REACH, guarantee: float = GUARANTEE
+) -> DataFrame:
+    """``article_id, neighbour_id, place, similarity``, with the true cosine of each pair.
 
-def nearest_timelines(tallies: DataFrame, radius: int, count: int = 5, reach: int = FIRST_REACH) -> DataFrame:
-    """``article_id, neighbour_id, place, similarity``. The choice is approximate, the values exact."""
-    return Timelines(tallies, radius, count).nearest(reach)
+    For every article and place, the similarity is at least ``guarantee`` times the best possible one.
+    ``EXACT`` thus finds the true neighbours, up to ties, and 0 stops after the guesses. ``reach`` is
+    the first depth to which a list is read, and does not touch that promise.
+    """
+    return Timelines(tallies, radius, count).nearest(reach, guarantee)
 
 
 class Timelines:
     """The different timelines of some tallies, each named by the first article that has it.
 
-    A timeline's *affinity* for a year is its dot product, at unit length, with the timeline of one
-    mention of that year. A cosine is then a sum over just the mentions of the other timeline.
+    A timeline's *affinity* for a year is its cosine with the timeline of one mention of that year.
+    The cosine of two timelines is the sum of one's affinities for the years that the other mentions,
+    each times the *weight* that it has there.
 
     Attributes:
-        pairs_scored: How many pairs the searches so far have compared.
+        pairs_scored: How many cosines the searches so far have computed.
     """
 
     def __init__(self, tallies: DataFrame, radius: int, count: int) -> None:
         self.count, self.pairs_scored = count, 0
-        years = materialize(signed_years(tallies).selectExpr("article_id", "year", "double(n) AS n"))
-        self._articles = materialize(_with_timeline(years))
+        dated = materialize(drop_undated(tallies).select("article_id", "era", "year_counts"))
+        firsts = materialize(dated.groupBy("era", "year_counts").agg(F.min("article_id").alias("timeline")))
+        self._articles = materialize(skewed_join(dated, firsts, ["era", "year_counts"])["article_id", "timeline"])
         # One article more than is asked for is enough for every other article, and for each of these.
         some = top_per_group(self._articles, "timeline", count + 1, "article_id")
         self._members = materialize(some.groupBy("timeline").agg(F.collect_list("article_id").alias("members")))
+        self._vectors = materialize(_unit_vectors(signed_years(firsts), _overlaps(kernels(radius)["centre"])))
+
+    def nearest(self, reach: int = FIRST_REACH, guarantee: float = GUARANTEE) -> DataFrame:
+        if reach < 1 or not 0 <= guarantee <= 1:
+            raise ValueError("the reach must be positive, and the guarantee between 0 and 1")
+        best = self._guesses()
+        return self._by_article(self._proven(best, reach, guarantee) if guarantee else best)
+
+    def _guesses(self) -> DataFrame:
+        """``timeline, neighbour_id, similarity``. Each timeline's own articles are among its neighbours."""
+        own = self._members.selectExpr("timeline", "explode(members) AS neighbour_id", "1D AS similarity")
+        places = _ranks_by_min_hash(self._vectors).selectExpr("timeline", f"rank div {ORDERING_PAGE} AS page")
+        lacking = self._members.where(F.size("members") <= self.count).selectExpr("timeline", "0D AS to_beat")
+        return self._improved(own, places.join(lacking, "timeline"), places)
 
-        years = skewed_join(years.withColumnRenamed("article_id", "timeline"), self._members, "timeline", "left_semi")
-        products = materialize(score_years(years, ["timeline"], _overlaps(kernels(radius)["centre"])))
-        own_products = years.join(products, ["timeline", "year"]).groupBy("timeline")
-        sizes = materialize(own_products.agg(F.expr("sqrt(sum(n * score)) AS length"), F.expr("count(*) AS size")))
-        affinities, mentions = (skewed_join(rows, sizes, "timeline") for rows in (products, years))
-        self._affinities = materialize(affinities.selectExpr("timeline", "size", "year", "score / length AS affinity"))
-        self._mentions = materialize(mentions.selectExpr("timeline", "size", "year", "n / length AS weight"))
-        self._ranks = _ranks_by_min_hash(self._affinities)
-
-    def nearest(self, reach: int) -> DataFrame:
-        searching = self._members.where(F.size("members") <= self.count).selectExpr("timeline", "0D AS earlier_sum")
-        best = self._members.selectExpr("timeline", "explode(members) AS neighbour_id", "1D AS similarity")
-        reached = 0
+    def _proven(self, best: DataFrame, reach: int, guarantee: float) -> DataFrame:
+        lists = _year_lists(self._vectors, reach)
+        pages = materialize(lists.groupBy("year", "level", "page").agg(F.max("affinity").alias("head")))
+        last_place = F.expr(f"IF(count(*) > {self.count}, min(similarity), 0D) AS to_beat")
+        # The first step at which nothing unseen can be too much better than the last place.
+        suffices = F.transform("bounds", lambda bound: guarantee * bound <= F.col("to_beat"))
+        searches, steps_done = _plan_searches(self._vectors, pages), 0
         while True:
-            pairs, seen = materialize_measured(self._candidates(searching, reached, reach), n=F.count("*"))
-            self.pairs_scored += seen["n"]
-            best = materialize(self._improved(best, self._cosines(pairs)))
-            # Each list holds the article itself, whose similarity of 1 does not count.
-            sums = best.groupBy("timeline").agg(F.expr("sum(similarity) - 1 AS total")).join(searching, "timeline")
-            unfinished = sums.where(f"total < {GOOD_MEAN * self.count} AND total > {LEAST_GAIN} * earlier_sum")
-            searching, seen = materialize_measured(
-                unfinished.selectExpr("timeline", "total AS earlier_sum"), n=F.count("*")
-            )
-            if not seen["n"]:
-                return self._by_article(best)
-            reached, reach = reach, 2 * reach
-
-    def _candidates(self, searching: DataFrame, reached: int, reach: int) -> DataFrame:
-        """The pairs that come into reach, as the ``short`` timeline, with fewer years, and the ``long`` one."""
-        steps = F.concat(F.sequence(F.lit(-reach), F.lit(-reached - 1)), F.sequence(F.lit(reached + 1), F.lit(reach)))
-        probes = self._ranks.join(searching, "timeline", "left_semi").withColumn("step", F.explode(steps))
-        probes = probes.selectExpr("ordering", "rank + step AS rank", "struct(size, timeline) AS one")
-        nearby = probes.join(self._ranks.selectExpr("*", "struct(size, timeline) AS other"), ["ordering", "rank"])
-
-        leaders = top_per_group(self._affinities, "year", reach, F.desc("affinity"), "timeline")
-        leaders = leaders.where(F.col("place") > reached).selectExpr("year", "struct(size, timeline) AS other")
-        mentions = skewed_join(self._mentions, searching, "timeline", "left_semi")
-        led = skewed_join(mentions.selectExpr("year", "struct(size, timeline) AS one"), leaders, "year")
-        pairs = nearby.select("one", "other").unionByName(led.select("one", "other")).where("one != other")
-        ends = "least(one, other).timeline AS short", "greatest(one, other).timeline AS long"
-        return pairs.selectExpr(*ends).distinct()
-
-    def _cosines(self, pairs: DataFrame) -> DataFrame:
-        """A pair costs as many rows as its shorter timeline has years, however long the other is."""
-        probes = skewed_join(pairs, self._mentions.selectExpr("timeline AS short", "year", "weight"), "short")
-        terms = skewed_join(probes, self._affinities.withColumnRenamed("timeline", "long"), ["long", "year"])
-        return terms.groupBy("short", "long").agg(F.expr("least(sum(weight * affinity), 1D) AS similarity"))
-
-    def _improved(self, best: DataFrame, cosines: DataFrame) -> DataFrame:
-        """Let both ends of each pair keep the other's articles, if they beat those known so far."""
-        offers = cosines.selectExpr("stack(2, short, long, long, short) AS (timeline, other)", "similarity")
-        offers = top_per_group(offers, "timeline", self.count, F.desc("similarity"), "other")
+            searches = searches.drop("to_beat").join(best.groupBy("timeline").agg(last_place), "timeline")
+            searches = searches.withColumn("steps", F.array_position(suffices, True) - 1)
+            searches, seen = materialize_measured(searches.where(F.col("steps") > steps_done), most=F.max("steps"))
+            if not seen["most"]:
+                return best
+            steps = F.least("steps", F.lit(steps_done + STEPS_PER_PASS))
+            reads = searches.select("timeline", "to_beat", steps.alias("steps"), F.explode("reads").alias("read"))
+            read, new_level = F.col("read"), _level(F.col("read"), F.lit(steps_done)) + 1
+            levels = F.when(new_level <= _level(read, "steps"), F.sequence(new_level, _level(read, "steps")))
+            wanted = reads.select("timeline", "to_beat", "read.year", F.explode(levels).alias("level"))
+            best = self._improved(best, skewed_join(wanted, pages, ["year", "level"]), lists)
+            steps_done += STEPS_PER_PASS
+            if seen["most"] <= steps_done:
+                return best
+
+    def _improved(self, best: DataFrame, requests: DataFrame, places: DataFrame) -> DataFrame:
+        """Compare each ``timeline`` of the requests with those that have a place on its ``page``."""
+        requests = materialize(requests.select("timeline", "to_beat", "page"))
+        readers = requests.groupBy("page").agg(F.count("*").alias("readers"))
+        entries = skewed_join(places.join(readers, "page"), self._vectors["timeline", "mentions"], "timeline")
+        entry = F.expr("struct(timeline, mentions.year AS years, mentions.weight AS weights)")
+        pages, seen = materialize_measured(
+            entries.groupBy("page", "readers").agg(F.collect_list(entry).alias("entries")),
+            pairs=F.zeroifnull(F.sum(F.col("readers") * F.size("entries"))),
+        )
+        self.pairs_scored += seen["pairs"]
+        asking = skewed_join(requests, self._vectors["timeline", "affinities"], "timeline")
+        offers = _best_of_pages(skewed_join(asking, pages, "page"), self.count)
         offered = skewed_join(offers, self._members.withColumnRenamed("timeline", "other"), "other").selectExpr(
             "timeline", "explode(members) AS neighbour_id", "similarity"
         )
         known = best.union(offered).groupBy("timeline", "neighbour_id").agg(F.max("similarity").alias("similarity"))
-        return top_per_group(known, "timeline", self.count + 1, F.desc("similarity"), "neighbour_id").drop("place")
+        kept = top_per_group(known, "timeline", self.count + 1, F.desc("similarity"), "neighbour_id")
+        return materialize(kept.drop("place"))
 
     def _by_article(self, best: DataFrame) -> DataFrame:
         ranked = F.expr("sort_array(collect_list(struct(similarity, neighbour_id)), false) AS ranked")
@@ -126,14 +138,6 @@ class Timelines:
         )
 
 
-def _with_timeline(years: DataFrame) -> DataFrame:
-    """``article_id, timeline``. Equal lists of years are told by a 128-bit fingerprint, without gathering them."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "year", "n")) for half in range(2))
-    prints = years.groupBy("article_id").agg(F.array(*halves).alias("fingerprint"))
-    firsts = prints.groupBy("fingerprint").agg(F.min("article_id").alias("timeline"))
-    return skewed_join(prints, firsts, "fingerprint").drop("fingerprint")
-
-
 def _overlaps(kernel: Kernel) -> Kernel:
     """The dot product of the timelines of two single mentions, by the distance between them."""
     overlaps: Counter[int] = Counter()
@@ -142,8 +146,25 @@ def _overlaps(kernel: Kernel) -> Kernel:
     return overlaps
 
 
-def _ranks_by_min_hash(affinities: DataFrame) -> DataFrame:
-    """``ordering, rank, timeline, size``: the place of each timeline in each of the orderings."""
+def _unit_vectors(years: DataFrame, overlaps: Kernel) -> DataFrame:
+    """Each ``timeline`` with its ``affinities`` by ascending year, and its ``mentions``, which have a weight too."""
+    years = years.selectExpr("timeline", "year", "double(n) AS n")
+    products = score_years(years, ["timeline"], overlaps).join(years, ["timeline", "year"], "left")
+    scaled = products.withColumn("score", F.col("score") / float(overlaps[0]))
+    return (
+        scaled.groupBy("timeline")
+        .agg(F.expr("sort_array(collect_list(struct(year, score, n))) AS years"), F.expr("sum(n * score) AS square"))
+        .selectExpr(
+            "timeline",
+            "transform(years, y -> struct(y.year, y.score / sqrt(square) AS affinity)) AS affinities",
+            """transform(filter(years, y -> y.n IS NOT NULL),
+                y -> struct(y.year, y.score / sqrt(square) AS affinity, y.n / sqrt(square) AS weight)) AS mentions""",
+        )
+    )
+
+
+def _ranks_by_min_hash(vectors: DataFrame) -> DataFrame:
+    """``timeline, rank``: its place in each of the orderings, which are numbered through."""
 
     def drawn_year(ordering: int, hash_no: int) -> str:
         """A year drawn in proportion to its squared affinity, with the same luck for all timelines."""
@@ -155,11 +176,102 @@ def _ranks_by_min_hash(affinities: DataFrame) -> DataFrame:
         for ordering in range(ORDERINGS)
     ]
     entries = materialize(
-        affinities.groupBy("timeline", "size")
+        vectors.select("timeline", F.inline("affinities"))
+        .groupBy("timeline")
         .agg(F.array(keys).alias("keys"))
-        .selectExpr("timeline", "size", "posexplode(keys) AS (ordering, key)")
+        .selectExpr("timeline", "posexplode(keys) AS (ordering, key)")
         .withColumn("tie", F.xxhash64("ordering", "timeline"))
     )
-    blocks = with_range_blocks(entries, "ordering", "key", "tie")
-    ranked = look_back(blocks, by=["ordering"], blocks=["block"], order=["key", "tie"], totals={"rank": F.lit(1)})
-    return materialize(ranked.select("ordering", "rank", "timeline", "size"))
+    order = ["ordering", "key", "tie"]
+    blocks = with_range_blocks(entries, *order)
+    ranked = look_back(blocks, by=[], blocks=["block"], order=order, totals={"rank": F.lit(1)})
+    return materialize(ranked.select("timeline", "rank"))
+
+
+def _year_lists(vectors: DataFrame, reach: int) -> DataFrame:
+    """Each year's timelines by falling affinity. ``level`` 1 is the first ``reach``; each later one doubles them."""
+    order = ["distance", "timeline"]
+    entries = vectors.select("timeline", F.inline("affinities")).withColumn("distance", -F.col("affinity"))
+    blocks = with_range_blocks(entries, "year", *order)
+    ranked = look_back(blocks, by=["year"], blocks=["block"], order=order, totals={"rank": F.lit(1)})
+    levelled = ranked.withColumn("level", F.expr(f"length(bin(2 * (rank div {reach})))"))
+    page = f"struct(year, level, rank div {LIST_PAGE} AS number) AS page"
+    return materialize(levelled.selectExpr("timeline", "year", "affinity", "level", page))
+
+
+def _plan_searches(vectors: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each timeline's ``reads``, one per year that it mentions, and its ``bounds`` after 0, 1, 2 ... steps.
+
+    A read has the ``heads`` of its list, the highest affinity at each level. It starts ``delay`` steps
+    late if its year has a small share in the timeline. After the last step nothing is unseen.
+    """
+    levels = pages.groupBy("year", "level").agg(F.max("head").alias("head"))
+    heads = levels.groupBy("year").agg(F.sort_array(F.collect_list("head"), asc=False).alias("heads"))
+    read = F.expr("struct(year, weight, affinity, heads, int(-log(4, weight * affinity)) AS delay)")
+    mentions = skewed_join(vectors.select("timeline", F.inline("mentions")), heads, "year")
+    steps = F.expr("sequence(0, array_max(transform(reads, read -> read.delay + size(read.heads))) - 1)")
+    searches = mentions.groupBy("timeline").agg(F.sort_array(F.collect_list(read)).alias("reads"))
+    return searches.withColumn("bounds", F.array_append(F.transform(steps, _bound_after), 0.0))
+
+
+def _level(read: Column, steps: Column | str) -> Column:
+    """How many levels of a list some steps cover. Those above the reader's own place bound nothing, and wait."""
+    level = F.least(F.greatest(steps, read["delay"]) - read["delay"], F.size(read["heads"])).cast("int")
+    return F.when(F.zeroifnull(F.get(read["heads"], level)) < read["affinity"], level).otherwise(0)
+
+
+def _bound_after(steps: Column) -> Column:
+    """The highest cosine that a timeline can have if some steps of a search have not come across it.
+
+    The years being read have a ``share`` in the searcher's squared length, and give an unseen timeline
+    at most ``gain``. That takes some of its unit length, and only the rest can match the other years.
+    """
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        begun = F.filter("reads", lambda read: _level(read, steps) > 0)
+        return F.aggregate(begun, F.lit(0.0), lambda so_far, read: so_far + read["weight"] * term(read))
+
+    def bound(sums: Column) -> Column:
+        share, gain = sums[0], sums[1]
+        length_left = 1 - F.zeroifnull(F.try_divide(gain * gain, share))
+        return gain + F.sqrt(F.greatest((1 - share) * length_left, F.lit(0.0)))
+
+    share = total(lambda read: read["affinity"])
+    gain = total(lambda read: F.zeroifnull(F.get(read["heads"], _level(read, steps))))
+    return let(F.array(share, gain), bound)
+
+
+def _best_of_pages(requests: DataFrame, count: int) -> DataFrame:
+    """``timeline, other, similarity``: of each request's ``entries``, the best that exceed ``to_beat``."""
+
+    def by_row_and_year(years: pa.ListArray) -> np.ndarray:
+        """A year has at most 15 digits, which leaves ten bits for its row."""
+        return (years.value_parent_indices().to_numpy() << 52) + years.flatten().to_numpy()
+
+    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        near, mentioned = by_row_and_year(rows["near"]), by_row_and_year(rows["years"])
+        at = np.searchsorted(near, mentioned).clip(max=len(near) - 1)
+        affinities, weights, sizes, others = (
+            rows[name].flatten().to_numpy() for name in ("affinities", "weights", "sizes", "others")
+        )
+        terms = affinities[at] * (near[at] == mentioned) * weights
+        cosines = np.add.reduceat(terms, np.cumsum(sizes) - sizes).clip(max=1)
+        row, timelines = rows["others"].value_parent_indices().to_numpy(), rows["timeline"].to_numpy()
+        good = np.flatnonzero((cosines > rows["to_beat"].to_numpy()[row]) & (others != timelines[row]))
+        good = good[np.lexsort((others[good], -cosines[good], row[good]))]
+        good = good[np.arange(len(good)) - np.searchsorted(row[good], row[good]) < count]
+        return pa.record_batch({"timeline": timelines[row[good]], "other": others[good], "similarity": cosines[good]})
+
+    def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (compare(batch[first : first + 2**10]) for batch in batches for first in range(0, len(batch), 2**10))
+
+    return requests.selectExpr(
+        "timeline",
+        "to_beat",
+        "affinities.year AS near",
+        "affinities.affinity AS affinities",
+        "entries.timeline AS others",
+        "transform(entries, entry -> size(entry.years)) AS sizes",
+        "flatten(entries.years) AS years",
+        "flatten(entries.weights) AS weights",
+    ).mapInArrow(compare_all, "timeline bigint, other bigint, similarity double")

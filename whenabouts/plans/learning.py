@@ -10,7 +10,7 @@ from whenabouts.learning import pattern_weights
 from whenabouts.learning.centuries import fit_century_model
 from whenabouts.learning.clusters import cluster_articles
 from whenabouts.learning.confidence import describe_articles, fit_era_model, fit_hit_model
-from whenabouts.learning.neighbours import nearest_timelines
+from whenabouts.learning.neighbours import GUARANTEE, nearest_timelines
 from whenabouts.learning.topics import topic_weights
 from whenabouts.plans.corpus import Corpus
 from whenabouts.settings import DEFAULTS, Settings
@@ -55,9 +55,14 @@ def learn_pattern_weights(spark: SparkSession, data_dir: str, settings: Settings
     return per_pattern.selectExpr("at + 1 AS pattern_no", "weight", *hits.columns)
 
 
-def similar_timelines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each dated article, up to five others that dwell on the same years."""
-    return nearest_timelines(Corpus(spark, data_dir, settings).voted(), settings.radius)
+def similar_timelines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, guarantee: float = GUARANTEE
+) -> DataFrame:
+    """For each dated article, up to five others that dwell on the same years.
+
+    Each place has at least ``guarantee`` times the best possible similarity, so 1 makes the search exact.
+    """
+    return nearest_timelines(Corpus(spark, data_dir, settings).voted(), settings.radius, guarantee=guarantee)
 
 
 def cluster_timelines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

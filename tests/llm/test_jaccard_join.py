@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import bag, table
-from whenabouts.llm import jaccard_join
+from whenabouts.llm import jaccard_join, prefixes
 from whenabouts.llm.arrays import Ragged, offsets_of
 from whenabouts.llm.components import smallest_reachable
 from whenabouts.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
@@ -123,6 +123,52 @@ def test_a_large_group_whose_members_just_miss_each_other_costs_linear_work(spar
     assert sum(sizes) < 10 * 2000
 
 
+def templated_texts(count: int) -> list[str]:
+    """A template of 200 words, five of which each text replaces by one of eight variants."""
+    rng = random.Random(count)
+    changes = [{at: rng.randrange(8) for at in rng.sample(range(2, 198, 3), 5)} for _ in range(count)]
+    return [" ".join(f"v{at}x{own[at]}" if at in own else f"w{at}" for at in range(200)) for own in changes]
+
+
+def linked_by_matrix(texts: list[str], width: int, threshold: Fraction) -> np.ndarray:
+    sets = [shingles_of(text, width) for text in texts]
+    numbers = {shingle: no for no, shingle in enumerate(set().union(*sets))}
+    holds = np.zeros((len(sets), len(numbers)), np.float32)
+    for row, shingles in zip(holds, sets, strict=True):
+        row[[numbers[shingle] for shingle in shingles]] = 1
+    both, sizes = holds @ holds.T, holds.sum(axis=1)
+    return both * threshold.denominator >= (sizes[:, None] + sizes - both) * threshold.numerator
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(3, Fraction(9, 10)), (5, Fraction(4, 5))])
+def test_templated_texts_equal_all_pairs_yet_few_of_them_are_fetched(spark, monkeypatch, width, threshold):
+    texts, links, sizes = templated_texts(2000), jaccard_join._links, []
+    monkeypatch.setattr(jaccard_join, "_links", lambda tiles, *how: sizes.append(tiles.count()) or links(tiles, *how))
+
+    result = similarity_components(documents(spark, enumerate(texts)), width, float(threshold))
+    pairs, _ = similar_pairs(documents(spark, enumerate(texts)), width, float(threshold))
+
+    linked, roots = linked_by_matrix(texts, width, threshold), np.arange(len(texts))
+    while ((lower := np.where(linked, roots, len(texts)).min(axis=1)) < roots).any():
+        roots = lower
+    assert bag(result.drop("n_shingles")) == bag(enumerate(roots.tolist())) and len(set(roots)) < len(texts)
+    assert bag(pairs.drop("jaccard")) == bag(np.argwhere(np.triu(linked, 1)).tolist())
+    assert sum(sizes) < 3 * len(texts)
+
+
+def test_candidates_beyond_the_first_few_are_checked_in_later_passes(spark, monkeypatch):
+    # Sketches of one word let nearly all pairs through, and a pass checks a single candidate at first.
+    monkeypatch.setattr(prefixes, "BITS_PER_DIFFERENCE", 0)
+    monkeypatch.setattr(jaccard_join, "FIRST_CHECKS", 1)
+    rng = random.Random(6)
+    choices = [{at: rng.randrange(2) for at in range(10, 400, 28)} for _ in range(150)]
+    rows = [(no, " ".join(f"w{at}x{own.get(at)}" for at in range(400))) for no, own in enumerate(choices)]
+
+    result = similarity_components(documents(spark, rows), 5, 0.95, batch_documents=4)
+
+    assert bag(result) == all_pairs_components(rows, 5, Fraction(19, 20))
+
+
 def test_the_threshold_is_exact(spark):
     words = [f"w{n}" for n in range(22)]
     # Of the first text's 20 shingles, the second has 18 and the third another 17.

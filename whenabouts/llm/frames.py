@@ -50,9 +50,9 @@ def text_slices(texts: Texts, limit: int = BATCH_BYTES, groups: np.ndarray | Non
 
 
 def map_groups(
-    rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, limit: int = BATCH_BYTES
+    rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, limit: int = BATCH_BYTES, load: str = "text"
 ) -> DataFrame:
-    """Apply ``function`` to tables of whole ``group`` values that hold about ``limit`` bytes of ``text``.
+    """Apply ``function`` to tables of whole ``group`` values that hold about ``limit`` bytes of ``load``.
 
     Unlike ``applyInArrow``, this costs no call per group. Callers keep their groups bounded.
     """
@@ -61,7 +61,7 @@ def map_groups(
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             table = pa.Table.from_batches([*waiting, batch])
-            *finished, last = text_slices(table["text"], limit, table["group"].to_numpy())
+            *finished, last = text_slices(table[load], limit, table["group"].to_numpy())
             for stretch in finished:
                 yield from function(table[stretch]).to_batches()
             waiting = table[last].to_batches()

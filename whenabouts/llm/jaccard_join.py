@@ -2,17 +2,18 @@
 
 1. A census finds the PartEnum signatures that several documents share. Each such document joins
    the *neighbourhood* of the first holder of the signature, so any similar pair shares one.
-2. Neighbourhoods are checked in tiles of bounded size. A tile computes true similarities and emits
-   one link per document, never its pairs.
-3. A neighbourhood that needs several tiles is first checked in random, overlapping ones. That joins
-   a large group of copies or near copies at linear cost.
-4. For documents that stay outside its main component, a second census counts the shingles that
-   they share with any other component. That bounds the size of a partner, usually to none, and they
-   are checked against all members within that bound.
+2. A small neighbourhood is checked in one tile. A tile computes true similarities and emits one
+   link per document, never its pairs.
+3. The members of *crowds*, which are too large for that, are first checked in random, overlapping
+   tiles. That joins a large group of copies or near copies at linear cost.
+4. Where a crowd is still divided, its members meet again under their rarest shingles, as ids with
+   short sketches (``prefixes.py``). Texts are fetched only for the pairs that survive: for each
+   member's few likeliest at first, and for the others only if they are still apart after that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -21,22 +22,36 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whenabouts.llm.arrays import Ragged, mix, owners, run_offsets, segment_sums
+from whenabouts.llm.arrays import Ragged, owners, run_offsets
 from whenabouts.llm.census import BLOCK_BYTES, Blocks, Sharing
 from whenabouts.llm.components import smallest_reachable
 from whenabouts.llm.copies import once_for_copies
 from whenabouts.llm.frames import map_groups, restore, set_aside
 from whenabouts.llm.partenum import PartEnum, Signatures, shingle_sets
-from whenabouts.llm.tiles import BATCH_DOCUMENTS, all_tiles, batches_for, overlapping_tiles, remaining_tiles
+from whenabouts.llm.prefixes import CANDIDATE, OUTLINE, PrefixFilter
+from whenabouts.llm.tiles import (
+    BATCH_DOCUMENTS,
+    TEXT_KEY,
+    all_tiles,
+    crowd_members,
+    describe_divided,
+    overlapping_tiles,
+    remaining_tiles,
+    with_texts,
+)
 from whenabouts.partitioning import skewed_join
 from whenabouts.sources.scratch import materialize, materialize_measured, materialize_only
 
 BYTES_PER_WORD = 6
 MATRIX_CELLS = 2**22
+# A batch of sketches has room for this many times the documents of a batch of texts.
+SKETCHES_PER_TEXT = 4
+# How many candidates of each member are checked in the first pass, and how many times more in each later one.
+FIRST_CHECKS, MORE_CHECKS = 3, 8
 
 
 def similarity_components(
@@ -67,24 +82,31 @@ def similar_pairs(
     threshold: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
     batch_documents: int = BATCH_DOCUMENTS,
+    normalise: Callable[[str], Column] = F.col,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link of ``similarity_components``, without spelling out the pairs among exact copies.
 
     The first table is ``doc_id, other_id, jaccard``, with the smaller id first: one row per linked
     pair of different texts, each named by its first document. The second is ``doc_id, same_as`` for
     all later documents with one of these texts, or with any other repeated text that has words.
+    Words are read from ``normalise("text")``, but only texts that are equal as given are copies.
     A group of near copies has quadratically many links, so ask for components where they suffice.
     """
     similarity = _Similarity.of(shingle_words, threshold)
-    signed = once_for_copies(_ids_and_texts(documents), partial(_sign, similarity, block_bytes))
-    candidates = signed.where("text IS NOT NULL").withColumn("digest", F.sha2("text", 256))
+    rows = _ids_and_texts(documents).withColumns({"digest": F.unhex(F.sha2("text", 256)), "text": normalise("text")})
+    candidates = once_for_copies(rows, partial(_sign, similarity, block_bytes)).where("text IS NOT NULL")
     firsts = candidates.groupBy("digest").agg(F.min_by(F.struct("*"), "doc_id").alias("first")).select("first.*")
     texts = materialize(firsts)
     copies = skewed_join(candidates, texts.selectExpr("digest", "doc_id AS same_as"), "digest")
 
-    members = texts.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
-    tiles = all_tiles(members, batch_documents).select("group", "doc_id", "text", "batch")
-    pairs = map_groups(tiles, similarity.list_pairs, "doc_id bigint, other_id bigint, jaccard double")
+    in_crowds, small_homes = _find_crowds(texts, batch_documents)
+    tiles = _whole_homes(texts, small_homes).select("group", *TEXT_KEY, F.lit(0).cast("bigint").alias("batch"))
+    if not in_crowds.isEmpty():
+        outlines = _outlines(texts.join(in_crowds, TEXT_KEY, "left_semi"), similarity, block_bytes)
+        sketched = all_tiles(outlines, batch_documents)["group", *TEXT_KEY, "batch", "n_shingles", "reach", "sketch"]
+        tiles = tiles.union(map_groups(sketched, similarity.prefixes.survivors, tiles.schema.toDDL(), load="sketch"))
+    schema = "doc_id bigint, other_id bigint, jaccard double"
+    pairs = map_groups(with_texts(tiles, texts, "batch"), similarity.list_pairs, schema)
     return pairs.distinct(), copies.where("doc_id != same_as").select("doc_id", "same_as")
 
 
@@ -101,16 +123,6 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return restore(set_aside(documents, "doc_id").join(materialize_only(later_ids), "doc_id", "left_anti"), documents)
 
 
-@dataclass(frozen=True)
-class _Shingles:
-    """A block's sets, and as ``keys`` their elements once per ``doc_id``. ``key_of`` leads from one to the other."""
-
-    sets: Ragged
-    key_of: np.ndarray
-    keys: np.ndarray
-    places: np.ndarray
-
-
 @dataclass(frozen=True)
 class _Similarity:
     """The work that tasks do on texts."""
@@ -122,6 +134,10 @@ class _Similarity:
     def of(shingle_words: int, threshold: float) -> _Similarity:
         return _Similarity(shingle_words, PartEnum(Fraction(threshold).limit_denominator(10**6)))
 
+    @property
+    def prefixes(self) -> PrefixFilter:
+        return PrefixFilter(self.shingle_words, self.scheme.threshold)
+
     def sign(self, block: pa.Table) -> Signatures:
         return self.scheme.sign(shingle_sets(block["text"], self.shingle_words))
 
@@ -147,19 +163,6 @@ class _Similarity:
             found.append(pa.table({"doc_id": doc_ids[one], "other_id": doc_ids[other], "jaccard": jaccard}))
         return pa.concat_tables(found).combine_chunks()
 
-    def list_shingles(self, block: pa.Table) -> _Shingles:
-        sets = shingle_sets(block["text"], self.shingle_words)
-        held = sets.values + np.repeat(mix(block["doc_id"].to_numpy()), sets.lengths)
-        _, firsts, key_of = np.unique(held, return_index=True, return_inverse=True)
-        return _Shingles(sets, key_of, sets.values[firsts], np.zeros_like(firsts))
-
-    def find_reach(self, block: pa.Table, shingles: _Shingles, sharing: Sharing) -> pa.Table:
-        """The largest partner that would be similar if it had all the shingles that a set shares with anyone."""
-        numerator, denominator = self.scheme.threshold.as_integer_ratio()
-        shared = segment_sums((sharing.counts > 1).astype(np.int64)[shingles.key_of], shingles.sets.offsets)
-        reach = shared * (numerator + denominator) // numerator - shingles.sets.lengths
-        return pa.table({"text_id": block["text_id"], "reach": reach})
-
     def _suffices(self, overlaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Where overlap / (a + b - overlap) reaches the threshold, without division."""
         numerator, denominator = self.scheme.threshold.as_integer_ratio()
@@ -173,21 +176,68 @@ def _ids_and_texts(documents: DataFrame) -> DataFrame:
 def _components(similarity: _Similarity, block_bytes: int, batch_documents: int, rows: DataFrame) -> DataFrame:
     """Replace ``text`` by ``n_shingles`` and ``component_id``."""
     signed = _sign(similarity, block_bytes, rows)
-    members = signed.select("doc_id", "n_shingles", "text", F.explode("homes").alias("home"))
-    sizes = members.groupBy("home").agg(batches_for(F.lit(True), batch_documents).alias("batches"))
-    crowded = materialize(sizes.where("batches > 1"))
-    roots = smallest_reachable(materialize(_links(overlapping_tiles(members, crowded), similarity)))
+    in_crowds, small_homes = _find_crowds(signed, batch_documents)
+    random_tiles = overlapping_tiles(_members(in_crowds), batch_documents)
+    tiles = _whole_homes(signed, small_homes).unionByName(random_tiles, allowMissingColumns=True)
+    roots = smallest_reachable(materialize(_links(with_texts(tiles, signed), similarity)))
 
-    in_crowds = _with_component(skewed_join(members, crowded, "home", "left_semi"), roots)
-    divided = in_crowds.groupBy("home").agg(F.expr("min(component_id) < max(component_id) AS is_divided"))
+    unchecked = _with_component(skewed_join(_members(signed), small_homes, "home", "left_anti"), roots)
+    divided = unchecked.groupBy("home").agg(F.expr("min(component_id) < max(component_id) AS is_divided"))
     divided, seen = materialize_measured(divided.where("is_divided"), n=F.count("*"))
     if seen["n"]:
-        unsettled = materialize(skewed_join(in_crowds, divided, "home", "left_semi"))
-        tiles = remaining_tiles(_with_reach(unsettled, similarity, block_bytes), batch_documents)
-        late_links, seen = materialize_measured(_links(tiles, similarity, "component_id"), n=F.count("*"))
-        if seen["n"]:
-            roots = smallest_reachable(roots.unionByName(late_links))
-    return _with_component(signed.drop("homes", "text"), roots)
+        unsettled = skewed_join(unchecked, divided, "home", "left_semi").select(*TEXT_KEY, "component_id").distinct()
+        texts = signed.join(materialize(unsettled), TEXT_KEY).selectExpr("component_id AS doc_id", "text_id", "text")
+        roots = _settle(materialize(texts.dropDuplicates(TEXT_KEY)), roots, similarity, block_bytes, batch_documents)
+    return _with_component(signed.drop("homes", "text", "text_id"), roots)
+
+
+def _settle(texts: DataFrame, roots: DataFrame, similarity: _Similarity, block_bytes: int, batch: int) -> DataFrame:
+    """Extend ``roots`` by all links among some texts, each of which has the id of its component so far.
+
+    A member with more candidates than a pass checks stays for the next. By then most of them are
+    in its own component, so even where links abound, few texts are fetched.
+    """
+    members = _outlines(texts, similarity, block_bytes).withColumn("component_id", F.col("doc_id"))
+    n_checked = FIRST_CHECKS
+    while True:
+        members = skewed_join(members, materialize(describe_divided(members)), "home")
+        tiles = remaining_tiles(members, SKETCHES_PER_TEXT * batch)
+        tiles = tiles.select("group", *TEXT_KEY, "seeks", "component_id", "n_shingles", "reach", "sketch")
+        found = map_groups(tiles, partial(similarity.prefixes.closest, n_checked + 1), CANDIDATE, load="sketch")
+        place = F.row_number().over(Window.partitionBy(TEXT_KEY).orderBy("distance", "other_id", "other_text_id"))
+        distinct = found.groupBy(*TEXT_KEY, "other_id", "other_text_id").agg(F.max("distance").alias("distance"))
+        ranked = distinct.withColumn("place", place).where(F.col("place") <= n_checked + 1)
+        candidates, seen = materialize_measured(ranked, last=F.max("place"))
+        if not seen["last"]:
+            return roots
+        links = _links(with_texts(_pairs_as_tiles(candidates.where(F.col("place") <= n_checked)), texts), similarity)
+        roots = smallest_reachable(roots.unionByName(materialize(links)))
+        if seen["last"] <= n_checked:
+            return roots
+        unfinished = candidates.where(F.col("place") > n_checked).select(*TEXT_KEY, "place")
+        staying = members.join(unfinished, TEXT_KEY, "left").where("component_id = main OR place IS NOT NULL")
+        members = materialize(_with_component(staying.drop("component_id", "main", "classes", "place"), roots))
+        n_checked *= MORE_CHECKS
+
+
+def _pairs_as_tiles(pairs: DataFrame) -> DataFrame:
+    ends = "struct(doc_id, text_id), struct(other_id AS doc_id, other_text_id AS text_id)"
+    distinct = pairs.selectExpr(f"sort_array(array({ends})) AS ends").distinct()
+    return distinct.selectExpr("xxhash64(ends) AS group", "inline(ends)")
+
+
+def _members(signed: DataFrame) -> DataFrame:
+    return signed.select(*TEXT_KEY, "n_shingles", F.explode("homes").alias("home"))
+
+
+def _find_crowds(signed: DataFrame, batch_documents: int) -> tuple[DataFrame, DataFrame]:
+    """The texts that are in a crowd, and the neighbourhoods of all others. Every link lies in one or the other."""
+    in_crowds = materialize(crowd_members(_members(signed), batch_documents))
+    return in_crowds, materialize(_members(signed.join(in_crowds, TEXT_KEY, "left_anti")).select("home").distinct())
+
+
+def _whole_homes(signed: DataFrame, homes: DataFrame) -> DataFrame:
+    return skewed_join(_members(signed), homes, "home", "left_semi").withColumn("group", F.xxhash64("home"))
 
 
 def _sign(similarity: _Similarity, block_bytes: int, rows: DataFrame) -> DataFrame:
@@ -195,7 +245,8 @@ def _sign(similarity: _Similarity, block_bytes: int, rows: DataFrame) -> DataFra
     added = StructType.fromDDL("n_shingles bigint, homes array<bigint>, text string")
     schema = StructType([*rows.drop("text").schema, *added])
     keys_per_byte = similarity.scheme.signatures_per_element / BYTES_PER_WORD
-    return materialize(blocks.census(similarity.sign, _list_neighbourhoods, schema, keys_per_byte))
+    signed = blocks.census(similarity.sign, _list_neighbourhoods, schema, keys_per_byte)
+    return materialize(signed.withColumn("text_id", F.xxhash64("text")))
 
 
 def _list_neighbourhoods(block: pa.Table, signatures: Signatures, sharing: Sharing) -> pa.Table:
@@ -215,24 +266,22 @@ def _list_neighbourhoods(block: pa.Table, signatures: Signatures, sharing: Shari
     )
 
 
-def _links(tiles: DataFrame, similarity: _Similarity, by: str = "doc_id") -> DataFrame:
-    """Link each id in the column ``by`` to the smallest that it is connected with inside a tile."""
-    rows = tiles.select("group", F.col(by).alias("doc_id"), "text")
-    return map_groups(rows, similarity.link, "doc_id bigint, component_id bigint").distinct()
+def _links(tiles: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Link each id to the smallest that it is connected with inside a tile."""
+    return map_groups(tiles, similarity.link, "doc_id bigint, component_id bigint").distinct()
 
 
-def _with_reach(members: DataFrame, similarity: _Similarity, block_bytes: int) -> DataFrame:
-    """Add ``reach``: no larger set of another component can link with the member."""
-    members = members.withColumn("text_id", F.xxhash64("component_id", "text"))
-    texts = members.selectExpr("text_id", "component_id AS doc_id", "text").dropDuplicates(["text_id"])
+def _outlines(texts: DataFrame, similarity: _Similarity, block_bytes: int) -> DataFrame:
+    """The texts as members of the homes of their prefixes, with a ``reach`` and a ``sketch``."""
     # A small component stays in one block, so that what only its own members share counts once.
-    weights = members.groupBy(F.col("component_id").alias("doc_id")).agg(F.expr("sum(octet_length(text)) AS bytes"))
-    salt = F.when(F.col("bytes") > block_bytes // 16, F.col("text_id"))
-    salted = materialize(skewed_join(texts, weights, "doc_id").withColumn("salt", salt))
-    reaches = Blocks(salted, block_bytes, by=["doc_id", "salt"]).census(
-        similarity.list_shingles, similarity.find_reach, "text_id bigint, reach bigint", 1 / BYTES_PER_WORD
+    weights = texts.groupBy("doc_id").agg(F.expr("sum(octet_length(text)) AS bytes"))
+    large = materialize(weights.where(F.col("bytes") > block_bytes // 16))
+    salt = F.when(F.isnotnull("bytes"), F.col("text_id")).alias("salt")
+    salted = skewed_join(texts, large, "doc_id", "left").select(*TEXT_KEY, "text", salt)
+    outlines = Blocks(salted, block_bytes, by=["doc_id", "salt"]).census(
+        similarity.prefixes.list_shingles, similarity.prefixes.outline, OUTLINE, 1 / BYTES_PER_WORD
     )
-    return materialize(skewed_join(members, reaches, "text_id"))
+    return materialize(outlines).select(*TEXT_KEY, "n_shingles", "sketch", F.inline("prefix"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Cut neighbourhoods of documents into tiles: groups small enough to be compared within one task.
 
-A *member* is a row of ``home``, which names its neighbourhood, ``doc_id``, ``n_shingles`` and
-``text``. The functions here copy members into tiles, and name each tile in ``group``.
+A *member* is a row of ``home``, which names its neighbourhood, ``doc_id``, ``text_id`` and
+``n_shingles``. The functions here copy members into tiles, and name each tile in ``group``. None of
+them moves any text; ``with_texts`` fetches it once the tiles are known.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from whenabouts.partitioning import skewed_join
 from whenabouts.sources.scratch import materialize
 
+# What names a text. The second part is its hash, since rows with one id may differ.
+TEXT_KEY = ["doc_id", "text_id"]
 # A batch holds about this many documents, or fewer if they average more than so many shingles.
 BATCH_DOCUMENTS, SHINGLES_EACH = 256, 1024
 # One document in this many also goes to a second tile, which ties a neighbourhood's tiles together.
@@ -20,54 +23,93 @@ BRIDGE_EVERY = 8
 SIZE_CLASS = 1.02
 
 
-def batches_for(chosen: Column, batch_documents: int) -> Column:
-    """An aggregate: how many batches the chosen members fill. A batch has room for four of any size."""
-    room = F.greatest(F.lit(1), F.least(F.col("n_shingles") / SHINGLES_EACH, F.lit(batch_documents / 4)))
-    return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / batch_documents)
+def crowd_members(members: DataFrame, batch_documents: int) -> DataFrame:
+    """The texts that are in a *crowd*, a neighbourhood of more than one batch, each with up to two ``homes``.
+
+    The first is its smallest crowd, whose members are the most like it. Some also get a random one.
+    """
+    crowds = materialize(_batch_counts(members, batch_documents).where("batches > 1"))
+    luck = F.xxhash64(F.lit("second crowd"), *TEXT_KEY)
+    smallest = F.min(F.struct("batches", "home"))["home"]
+    drawn = F.when(F.pmod(luck, F.lit(BRIDGE_EVERY // 2)) == 0, F.min_by("home", F.xxhash64("home", luck)))
+    homes = F.array_distinct(F.array_compact(F.array(smallest, drawn)))
+    return skewed_join(members, crowds, "home").groupBy(*TEXT_KEY, "n_shingles").agg(homes.alias("homes"))
 
 
-def overlapping_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """One tile per neighbourhood, or for the ``crowded`` ones as many random tiles as they have ``batches``."""
-    sized = skewed_join(members, crowded, "home", "left").fillna({"batches": 1})
+def overlapping_tiles(members: DataFrame, batch_documents: int) -> DataFrame:
+    """Deal each neighbourhood at random into tiles of one batch, with some members in two."""
+    sized = skewed_join(members, _batch_counts(members, batch_documents), "home")
     bridge = F.when(_draw(F.lit(BRIDGE_EVERY), "is bridge") == 0, _draw("batches", "bridge"))
     tiles = F.array_distinct(F.array_compact(F.array(_draw("batches", "tile"), bridge)))
     return sized.withColumn("tile", F.explode(tiles)).withColumn("group", F.xxhash64("home", "tile"))
 
 
 def all_tiles(members: DataFrame, batch_documents: int) -> DataFrame:
-    """Deal each neighbourhood into batches, and make a tile of every ``batch`` and of every two."""
-    counts = materialize(members.groupBy("home").agg(batches_for(F.lit(True), batch_documents).alias("batches")))
+    """Deal each neighbourhood into batches, and make a tile of every ``batch`` and of every two.
+
+    Members also have a ``reach``, and stay out if all sets of their neighbourhood are larger.
+    """
+    least = members.groupBy("home").agg(F.min("n_shingles").alias("least"))
+    members = materialize(skewed_join(members, least, "home").where("least <= reach"))
+    counts = materialize(_batch_counts(members, batch_documents))
     batched = skewed_join(members, counts, "home").withColumn("batch", _draw("batches", "batch"))
     return _meet(batched, F.expr("sequence(0L, batches - 1)"))
 
 
+def describe_divided(members: DataFrame) -> DataFrame:
+    """The neighbourhoods with several values of ``component_id``: the ``main`` one, and the size ``classes``."""
+    sizes = members.groupBy("home", "component_id").count().groupBy("home")
+    mains = sizes.agg(F.expr("max(struct(count, component_id)).component_id AS main"), F.expr("count(*) AS n"))
+    limits = F.min("n_shingles").alias("least"), F.max("reach").alias("most")
+    classes = members.groupBy("home", _size_class()).agg(*limits)
+    lists = classes.groupBy("home").agg(F.expr("collect_list(struct(size_class, least, most)) AS classes"))
+    return mains.where("n > 1").drop("n").join(lists, "home")
+
+
 def remaining_tiles(members: DataFrame, batch_documents: int) -> DataFrame:
     """Tiles for all pairs that may still join two components of a neighbourhood.
 
-    Members also have a ``component_id`` and a ``reach``, the largest set of another component that
-    they can link with. Those outside their neighbourhood's main component seek partners, but only
-    in the size classes that both they and some member of the class can reach.
+    Members come with the columns of ``describe_divided``, and a ``reach``, the largest set that they
+    can link with there. Each one outside the main component ``seeks`` partners, but only in the size
+    classes that both it and some member of the class can reach.
     """
-    sizes = members.groupBy("home", "component_id").count()
-    mains = sizes.groupBy("home").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
-    sought = members.withColumn("size_class", F.floor(F.log(SIZE_CLASS, "n_shingles")))
-    classes = sought.groupBy("home", "size_class").agg(F.expr("min(n_shingles) AS least"), F.expr("max(reach) AS most"))
-    lists = classes.groupBy("home").agg(F.expr("collect_list(struct(size_class, least, most)) AS classes"))
+    sought = members.select("*", _size_class(), F.lit(False).alias("seeks"))
     in_reach = F.expr("filter(classes, c -> c.least <= reach AND n_shingles <= c.most).size_class")
-    outside = skewed_join(members, materialize(mains.join(lists, "home")), "home").where("component_id != main")
-    seeking = outside.withColumn("size_class", F.explode(in_reach)).select(sought.columns)
+    seeking = members.where("component_id != main").select("*", F.explode(in_reach), F.lit(True))
 
     seeks, meeting = F.col("seeks"), ["home", "size_class"]
-    both = seeking.withColumn("seeks", F.lit(True)).unionByName(sought.withColumn("seeks", F.lit(False)))
+    both = sought.union(seeking).drop("classes")
+    wishes = both.where(seeks).groupBy(meeting).agg(F.min("n_shingles").alias("least"))
+    both = materialize(skewed_join(both, wishes, meeting).where(seeks | F.expr("least <= reach")))
     shapes = both.groupBy(meeting).agg(
-        batches_for(seeks, batch_documents).alias("seekers"), batches_for(~seeks, batch_documents).alias("others")
+        _batches_for(seeks, batch_documents).alias("seekers"), _batches_for(~seeks, batch_documents).alias("others")
     )
     batch = F.when(seeks, _draw("seekers", "batch")).otherwise(-1 - _draw("others", "batch"))
-    batched = skewed_join(both, materialize(shapes.where("seekers > 0")), meeting).withColumn("batch", batch)
+    batched = skewed_join(both, shapes, meeting).withColumn("batch", batch)
     partners = F.expr("IF(seeks, sequence(-others, -1L), sequence(0L, seekers - 1))")
     return _meet(batched.withColumn("home", F.xxhash64(*meeting)), partners)
 
 
+def with_texts(tiles: DataFrame, texts: DataFrame, *more: str) -> DataFrame:
+    """``group, doc_id, text`` and ``more`` for the members of some tiles."""
+    seats = skewed_join(tiles.select("group", *TEXT_KEY, *more), texts.select(*TEXT_KEY, "text"), TEXT_KEY)
+    return seats.drop("text_id")
+
+
+def _batches_for(chosen: Column, batch_documents: int) -> Column:
+    """An aggregate: how many batches the chosen members fill. A batch has room for four of any size."""
+    room = F.greatest(F.lit(1), F.least(F.col("n_shingles") / SHINGLES_EACH, F.lit(batch_documents / 4)))
+    return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / batch_documents)
+
+
+def _batch_counts(members: DataFrame, batch_documents: int) -> DataFrame:
+    return members.groupBy("home").agg(_batches_for(F.lit(True), batch_documents).alias("batches"))
+
+
+def _size_class() -> Column:
+    return F.floor(F.log(SIZE_CLASS, "n_shingles")).alias("size_class")
+
+
 def _meet(batched: DataFrame, partners: Column) -> DataFrame:
     tile = F.xxhash64("home", F.least("batch", "partner"), F.greatest("batch", "partner"))
     return batched.withColumn("partner", F.explode(partners)).withColumn("group", tile)
@@ -75,4 +117,4 @@ def _meet(batched: DataFrame, partners: Column) -> DataFrame:
 
 def _draw(choices: Column | str, purpose: str) -> Column:
     """A repeatable random number below ``choices`` for each member of a neighbourhood."""
-    return F.pmod(F.xxhash64(F.lit(purpose), "home", "doc_id", "text"), choices)
+    return F.pmod(F.xxhash64(F.lit(purpose), "home", *TEXT_KEY), choices)

@@ -6,9 +6,10 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,8 +24,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import physical_plan, table
-from whenabouts.llm.decontamination import ItemMatcher, decontaminate
-from whenabouts.llm.texts import Spans
+from whenabouts.llm.decontamination import ItemMatcher, Scan, decontaminate
+from whenabouts.llm.frames import ROW_BYTES
 
 ITEMS = "item_id bigint, text string"
 
@@ -63,17 +64,18 @@ def summary(row: dict, text: str | None) -> tuple:
 def test_the_automaton_equals_a_direct_search(items, periods, min_words, min_coverage):
     texts, numbered = [" ".join(period * times) for period, times in periods], list(enumerate(items))
     columns = {"item_id": pa.array(map(str, range(len(items))), pa.string()), "text": pa.array(items, pa.string())}
-    matcher = ItemMatcher(pa.table(columns), min_words, min_coverage)
+    scan = Scan(pa.array(texts))
 
-    findings = matcher.search(pa.array(texts), Spans(*np.empty((3, 0), np.int64))).to_pylist()
+    scan.match(ItemMatcher(pa.table(columns)[:2], min_words, min_coverage))
+    scan.match(ItemMatcher(pa.table(columns)[2:], min_words, min_coverage))
 
-    for text, found in zip(texts, findings, strict=True):
+    for text, found in zip(texts, scan.findings().to_pylist(), strict=True):
         rest = text if found["rest"] is None else found["rest"]
         assert summary(found, rest) == direct_search(text, numbered, min_words, min_coverage)
 
 
 @pytest.mark.parametrize("automaton_bytes", [2**20, 2500])
-def test_awkward_rows_equal_a_direct_search_in_one_pass_or_several(spark, automaton_bytes):
+def test_awkward_rows_equal_a_direct_search_with_one_automaton_or_several(spark, automaton_bytes):
     rows, rng = awkward_corpus(), random.Random(5)
     items = [(n, rows[n][1][20:160].upper()) for n in range(2, 60, 5)] + [(100, prose(rng, 30)), (101, "One!")]
     items += [items[0], (102, items[1][1]), (103, None), (104, "..."), (None, "ab ab ab"), (101, "mark")]
@@ -87,6 +89,21 @@ def test_awkward_rows_equal_a_direct_search_in_one_pass_or_several(spark, automa
     assert "Exchange" not in physical_plan(result)
 
 
+def test_eight_automata_take_one_scan_and_nothing_else_is_stored(spark, sample_dir):
+    corpus = spark.read.parquet(f"{sample_dir}/../sf0.001/documents.parquet").select("doc_id", "text")
+    rows, shared = corpus.collect(), Path(spark.conf.get("spark.checkpoint.dir"))
+    items = list(enumerate([text[40:140] for _, text in rows if len(text) > 140 and text[40:140].isascii()][:64]))
+    before = set(shared.rglob("*.parquet"))
+
+    result = decontaminate(corpus, table(spark, items, ITEMS), automaton_bytes=8 * (100 + ROW_BYTES))
+
+    expected = Counter((doc_id, *direct_search(text, items, 10)) for doc_id, text in rows)
+    assert Counter((row["doc_id"], *summary(row, row["text"])) for row in result.toArrow().to_pylist()) == expected
+    stored = [pq.read_table(path) for path in set(shared.rglob("*.parquet")) - before]
+    assert [(part.column_names, len(part)) for part in stored] == [(["matcher"], 1)] * 8
+    assert physical_plan(result).count(") Scan parquet") == physical_plan(result).count(") ArrowEvalPython") == 1
+
+
 def test_case_and_punctuation_do_not_hide_an_item(spark):
     items = table(spark, [(9, "What is two plus two?"), (10, "two plus two")], ITEMS)
 

@@ -1,19 +1,23 @@
 """Remove passages of test items from training documents.
 
-The items' words go into a suffix automaton, which every task gets. Documents stream through it
-where they are read, so nothing is shuffled. A match counts once it reaches a fixed number of words,
-or a share of an item that holds it.
+The benchmark is cut into parts of bounded size. A task builds the suffix automaton of each part and
+stores it in the shared folder, from where executors fetch it. Documents stream through the automata
+where they are read, so the corpus is scanned once, cut once and never shuffled or stored. A match
+counts once it reaches a fixed number of words, or a share of an item that holds it.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +25,12 @@ from whenabouts.llm.arrays import Ragged
 from whenabouts.llm.automaton import SuffixAutomaton
 from whenabouts.llm.frames import parts_needed, restore, set_aside, text_slices
 from whenabouts.llm.texts import ALPHANUMERIC, SPANS, Spans, Texts, Words
-from whenabouts.sources.scratch import materialize_in_turn
+from whenabouts.sources.scratch import scratch_folder
 
 AUTOMATON_BYTES = 4 * 2**20
-SCAN_BYTES = 2 * 2**20
-FINDING = f"n_words bigint, removed {SPANS}, item_ids array<string>, rest string"
+# A task holds one automaton at a time. It reads this much text with it, in stretches of the second size.
+TURN_BYTES, SCAN_BYTES = 16 * 2**20, 2 * 2**20
+FINDING = f"n_words bigint, removed {SPANS}, removed_bytes {SPANS}, item_ids array<string>, rest string"
 
 
 def decontaminate(
@@ -40,31 +45,62 @@ def decontaminate(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII
     characters, and A-Z count as a-z. Added are ``n_words``, the count before; ``removed``, the
     maximal runs of removed words; and ``item_ids``, the distinct ids of the items found, as sorted
-    strings. A benchmark above ``automaton_bytes`` is split, and each part takes a pass over the corpus.
+    strings. An automaton takes about ``automaton_bytes`` of the items, which never changes the result.
 
     Null and empty texts have no words, on either side, and stay as they are. An item without an id
     is removed but not listed. Repeated items count once; repeated documents are judged alike.
     Texts of any length are searched whole.
     """
-    if min_words < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    n_parts = parts_needed(items, automaton_bytes)
-    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-
-    def search_part(part: int, rows: DataFrame) -> DataFrame:
-        matcher = ItemMatcher(items.where(part_of_item == part).toArrow(), min_words, min_coverage)
-        return rows.withColumn("found", _search(matcher)).withColumns(
-            {"removed": F.col("found.removed"), "item_ids": F.sort_array(F.array_union("item_ids", "found.item_ids"))}
-        )
-
-    untouched = set_aside(documents, "text").withColumns(
-        {"removed": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    *earlier_passes, last_pass = (partial(search_part, part) for part in range(n_parts))
-    rows = last_pass(materialize_in_turn(untouched, earlier_passes))
-    cleaned = rows.withColumns({"text": F.coalesce("found.rest", "text"), "n_words": F.col("found.n_words")})
-    return restore(cleaned, documents, "n_words", "removed", "item_ids")
+    index = ItemIndex.build(benchmark, min_words, min_coverage, automaton_bytes)
+    rows = set_aside(documents, "text").withColumn("found", index.search("text")).select("*", "found.*")
+    return restore(rows.withColumn("text", F.coalesce("rest", "text")), documents, "n_words", "removed", "item_ids")
+
+
+@dataclass(frozen=True)
+class ItemIndex:
+    """The automata of a benchmark, as the names of the files that hold them."""
+
+    files: tuple[str, ...]
+
+    @staticmethod
+    def build(
+        benchmark: DataFrame, min_words: int = 10, min_coverage: float = 1.0, automaton_bytes: int = AUTOMATON_BYTES
+    ) -> ItemIndex:
+        if min_words < 1 or not 0 < min_coverage <= 1:
+            raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
+
+        def build_part(part: pa.Table) -> pa.Table:
+            return pa.table({"matcher": [cloudpickle.dumps(ItemMatcher(part, min_words, min_coverage))]})
+
+        spark, items = benchmark.sparkSession, benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+        part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts_needed(items, automaton_bytes)))
+        matchers = items.withColumn("part", part_of_item).groupBy("part").applyInArrow(build_part, "matcher binary")
+        # An executor that joins later fetches these files too, so they must last as long as the application.
+        folder = scratch_folder(spark, "automata")
+        matchers.write.option("maxRecordsPerFile", 1).parquet(folder)
+        paths = spark.read.schema(matchers.schema).parquet(folder).inputFiles()
+        for path in paths:
+            spark.sparkContext.addFile(path)
+        return ItemIndex(tuple(path.rpartition("/")[2] for path in paths))
+
+    def search(self, text: Column | str) -> Column:
+        """The ``FINDING`` of a text: its removed runs in words and in bytes. ``rest`` is null if there are none."""
+
+        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in (batch[turn] for batch in batches for turn in text_slices(batch, TURN_BYTES)):
+                scans = [Scan(texts[stretch]) for stretch in text_slices(texts, SCAN_BYTES)]
+                for matcher in self._matchers():
+                    for scan in scans:
+                        scan.match(matcher)
+                yield from (scan.findings() for scan in scans)
+
+        # Unless it is marked so, a filter on the result is pushed down as a second search.
+        return F.arrow_udf(search, FINDING).asNondeterministic()(text)
+
+    def _matchers(self) -> Iterator[ItemMatcher]:
+        for name in self.files:
+            for stored in pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False)["matcher"]:
+                yield pickle.loads(stored.as_buffer())
 
 
 class ItemMatcher:
@@ -72,20 +108,29 @@ class ItemMatcher:
 
     def __init__(self, items: pa.Table, min_words: int, min_coverage: float) -> None:
         words = Words(items["text"], ALPHANUMERIC)
-        numbered = _lower(words).dictionary_encode()
+        numbered = _numbered(words)
         self.item_ids, self.vocabulary = items["item_id"].combine_chunks(), numbered.dictionary
         sequences = Ragged(numbered.indices.to_numpy(), words.offsets)
         share = Fraction(min_coverage).limit_denominator(10**6)
         window_lengths = (-(-sequences.lengths * share.numerator // share.denominator)).clip(1, min_words)
         self.automaton = SuffixAutomaton(sequences, window_lengths, len(self.vocabulary))
 
-    def search(self, texts: Texts, removed_before: Spans) -> pa.StructArray:
-        """A ``FINDING`` for each text. ``rest`` is null where nothing is removed."""
-        automaton, words = self.automaton, Words(texts, ALPHANUMERIC)
-        numbers = pc.index_in(_lower(words), self.vocabulary).fill_null(-1).to_numpy()
-        states, lengths = automaton.longest_matches(Ragged(numbers, words.offsets))
+
+class Scan:
+    """Some texts, cut into words once, with what the automata so far have found in them."""
+
+    def __init__(self, texts: Texts) -> None:
+        self.words = Words(texts, ALPHANUMERIC)
+        self.numbered = _numbered(self.words)
+        self.removed = Spans(*np.empty((3, 0), np.int64))
+        self.items = [pa.table({"row": pa.array([], pa.int64()), "item_id": pa.array([], pa.string())})]
+
+    def match(self, matcher: ItemMatcher) -> None:
+        automaton, offsets = matcher.automaton, self.words.offsets
+        numbers = pc.index_in(self.numbered.dictionary, matcher.vocabulary).fill_null(-1).take(self.numbered.indices)
+        states, lengths = automaton.longest_matches(Ragged(numbers.to_numpy(), offsets))
         at = np.flatnonzero(lengths >= automaton.triggers[states])
-        hits = Spans.locate(words.offsets, at, at + 1)
+        hits = Spans.locate(offsets, at, at + 1)
 
         # A phrase that a text repeats, and that many items may share, is expanded once per text.
         seen = np.stack([hits.rows, states[at], np.minimum(lengths[at], automaton.longest_window)])
@@ -93,30 +138,26 @@ class ItemMatcher:
         matches, marks = automaton.windows_within(*distinct)
         longest = np.zeros(len(rows), np.int64)
         np.maximum.at(longest, matches, automaton.mark_lengths[marks])
-        removed = Spans(hits.rows, hits.ends - longest[same_as], hits.ends).merged(removed_before)
+        self.removed = Spans(hits.rows, hits.ends - longest[same_as], hits.ends).merged(self.removed)
 
         found = np.unique(rows[matches] << 32 | automaton.mark_items[marks])
-        found = found[self.item_ids.take(found & 0xFFFFFFFF).is_valid().to_numpy(zero_copy_only=False)]
-        bounds = np.searchsorted(found >> 32, np.arange(len(texts) + 1))
-        is_cut = np.bincount(removed.rows, minlength=len(texts)) > 0
+        self.items.append(pa.table({"row": found >> 32, "item_id": matcher.item_ids.take(found & 0xFFFFFFFF)}))
+
+    def findings(self) -> pa.StructArray:
+        words, removed, n_texts = self.words, self.removed, len(self.words.utf8)
+        items = pa.concat_tables(self.items).drop_null().group_by(["row", "item_id"], use_threads=False).aggregate([])
+        items = items.sort_by([("row", "ascending"), ("item_id", "ascending")])
+        bounds = np.searchsorted(items["row"].to_numpy(), np.arange(n_texts + 1))
+        is_cut = np.bincount(removed.rows, minlength=n_texts) > 0
         columns = {
             "n_words": np.diff(words.offsets),
-            "removed": removed.to_arrow(len(texts)),
-            "item_ids": pa.ListArray.from_arrays(bounds, self.item_ids.take(found & 0xFFFFFFFF)),
+            "removed": removed.to_arrow(n_texts),
+            "removed_bytes": words.in_bytes(removed).to_arrow(n_texts),
+            "item_ids": pa.ListArray.from_arrays(bounds, items["item_id"].combine_chunks()),
             "rest": pc.if_else(is_cut, words.without(removed).view(pa.string()), None),
         }
         return pa.record_batch(columns).to_struct_array()
 
 
-def _lower(words: Words) -> pa.Array:
-    return pc.ascii_lower(words.take().view(pa.large_string()))
-
-
-def _search(matcher: ItemMatcher) -> Column:
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, removed in batches:
-            for stretch in text_slices(texts, SCAN_BYTES):
-                yield matcher.search(texts[stretch], Spans.from_arrow(removed[stretch]))
-
-    # Unless it is marked so, a filter on the result is pushed down as a second search.
-    return F.arrow_udf(search, FINDING).asNondeterministic()("text", "removed")
+def _numbered(words: Words) -> pa.DictionaryArray:
+    return pc.ascii_lower(words.take().view(pa.large_string())).dictionary_encode()

@@ -97,6 +97,11 @@ class Words:
         words = pa.LargeListArray.from_arrays(offsets_of(ends - starts), self.take(ranges(starts, ends - starts)))
         return pc.binary_join(words, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
 
+    def in_bytes(self, spans: Spans) -> Spans:
+        """Spans of words as spans of bytes."""
+        first, before = self.offsets[spans.rows], self.utf8.offsets[spans.rows]
+        return Spans(spans.rows, self.starts[first + spans.starts] - before, self.ends[first + spans.ends - 1] - before)
+
     def without(self, spans: Spans) -> pa.Array:
         """What surrounds a span stays, so the words on either side of it never fuse."""
         first = self.offsets[spans.rows]

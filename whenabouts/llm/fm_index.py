@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from whenabouts.llm.arrays import Ragged, cut_into_lanes, offsets_of
 from whenabouts.llm.suffixes import SuffixArray
 
 # Texts are searched in lanes of this many symbols, all of which take their steps together.
 LANE = 96
+# So many values have their minimum stored, and are scanned at once.
+BLOCK = 16
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 class BitVector:
@@ -16,7 +24,7 @@ class BitVector:
 
     def __init__(self, bits: np.ndarray) -> None:
         self.words = np.packbits(np.append(bits, np.zeros(64 - len(bits) % 64, bool)), bitorder="little").view("<u8")
-        self.ones_before = offsets_of(np.bitwise_count(self.words))
+        self.ones_before = offsets_of(np.bitwise_count(self.words)).astype(np.uint32)
         self.masks = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
     def rank(self, ends: np.ndarray) -> np.ndarray:
@@ -28,86 +36,98 @@ class WaveletTree:
     """Counts the occurrences of a symbol in any prefix of a sequence.
 
     Each node splits its symbols where their occurrences balance, so frequent symbols have short
-    paths and the tree holds about as many bits per symbol as the sequence's entropy.
+    paths and the tree holds about as many bits per symbol as the sequence's entropy. A node is
+    numbered by the first symbol of its right half, and 0 stands for any leaf.
     """
 
     def __init__(self, sequence: np.ndarray) -> None:
-        self.smaller = smaller = offsets_of(np.bincount(sequence, minlength=2))
-        lows, highs, n_nodes = np.array([0]), np.array([len(smaller) - 1]), 1
-        levels = []
+        smaller = offsets_of(np.bincount(sequence, minlength=2))
+        lows, highs, slots = np.array([0]), np.array([len(smaller) - 1]), np.array([0])
+        children, first_bit, levels = np.zeros(2 * len(smaller), np.int64), np.zeros_like(smaller), []
         while len(lows):
-            pivots = np.searchsorted(smaller, (smaller[lows] + smaller[highs]) // 2).clip(lows + 1, highs - 1)
+            nodes = np.searchsorted(smaller, (smaller[lows] + smaller[highs]) // 2).clip(lows + 1, highs - 1)
             sizes = smaller[highs] - smaller[lows]
-            bits = sequence >= np.repeat(pivots, sizes)
-            lows, highs = np.append(lows, pivots), np.append(pivots, highs)
+            children[slots], first_bit[nodes] = nodes, sum(map(len, levels)) + offsets_of(sizes)[:-1]
+            levels.append(bits := sequence >= np.repeat(nodes, sizes))
+            lows, highs, slots = np.append(lows, nodes), np.append(nodes, highs), np.append(2 * nodes, 2 * nodes + 1)
             inner = highs - lows > 1
-            children = np.where(inner, n_nodes + np.cumsum(inner) - 1, 0).reshape(2, -1).T.ravel()
-            levels.append((pivots, sizes, bits, children))
             sequence = np.append(sequence[~bits], sequence[bits])[np.repeat(inner, smaller[highs] - smaller[lows])]
-            lows, highs, n_nodes = lows[inner], highs[inner], n_nodes + inner.sum()
+            lows, highs, slots = lows[inner], highs[inner], slots[inner]
 
-        self.pivots, sizes, bits, self.children = map(np.concatenate, zip(*levels, strict=True))
-        self.bits = BitVector(bits)
-        self.first_bit = offsets_of(sizes)[:-1]
-        self.ones_before = self.bits.rank(self.first_bit)
+        self.root, self.bits = int(children[0]), BitVector(np.concatenate(levels))
+        self.smaller, self.children, self.first_bit = map(_narrow, (smaller, children, first_bit))
 
     def rank(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before the matching end."""
-        counts, pending, nodes = np.empty_like(ends), np.arange(len(ends)), np.zeros(len(ends), np.int64)
+        """How often each symbol occurs before the matching end. Several rows of ends share one descent."""
+        counts, pending, nodes = np.empty_like(ends), np.arange(len(symbols)), np.full(len(symbols), self.root)
         while len(pending):
-            right = symbols >= self.pivots[nodes]
-            ones = self.bits.rank(self.first_bit[nodes] + ends) - self.ones_before[nodes]
-            ends, nodes = np.where(right, ones, ends - ones), self.children[2 * nodes + right]
+            right, first_bit = symbols >= nodes, self.first_bit[nodes].astype(np.int64)
+            ones = self.bits.rank(first_bit + ends) - self.bits.rank(first_bit)
+            ends, nodes = np.where(right, ones, ends - ones), self.children[2 * nodes + right].astype(np.int64)
             if not nodes.all():
-                counts[pending] = ends
-                inner = np.flatnonzero(nodes)
-                pending, symbols, ends, nodes = pending[inner], symbols[inner], ends[inner], nodes[inner]
+                leaves, inner = np.flatnonzero(nodes == 0), np.flatnonzero(nodes)
+                counts[..., pending[leaves]] = ends.take(leaves, axis=-1)
+                pending, symbols, ends, nodes = pending[inner], symbols[inner], ends.take(inner, axis=-1), nodes[inner]
         return counts
 
 
 class RangeMinima:
-    """A sparse table: row ``k`` holds the minimum of the ``2 ** k`` values from each position on."""
+    """Some unsigned ``values``, and ``above`` them the same for the minima of their blocks: a fifteenth more."""
 
     def __init__(self, values: np.ndarray) -> None:
-        self.table = np.empty((len(values).bit_length(), len(values)), np.int32)
-        self.table[0] = values
-        for level in range(1, len(self.table)):
-            below, half = self.table[level - 1], 2 ** (level - 1)
-            self.table[level, -half:] = below[-half:]
-            np.minimum(below[:-half], below[half:], out=self.table[level, :-half])
-
-    def least(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        level = np.frexp(ends - starts)[1] - 1
-        return np.minimum(self.table[level, starts], self.table[level, ends - (1 << level)])
-
-    def next_smaller(self) -> np.ndarray:
-        """For each position the next one with a smaller value, or else the last one."""
-        values, at = self.table[0], np.arange(self.table.shape[1])
-        for level in reversed(range(len(self.table))):
-            at = np.minimum(at + (self.table[level][at] >= values) * 2**level, len(values) - 1)
-        return at
+        padded = np.pad(values, BLOCK, constant_values=np.iinfo(values.dtype).max)
+        # Row ``BLOCK + at`` of this view holds the values from ``at`` on.
+        self.values, self.views = padded[BLOCK:-BLOCK], sliding_window_view(padded, BLOCK)
+        if len(values) > BLOCK:
+            self.above = RangeMinima(np.minimum.reduceat(values, np.arange(0, len(values), BLOCK)))
+
+    def any_below(self, starts: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether each range, none of them empty, holds a value below its limit."""
+        found = np.minimum(self.values[starts], self.values[ends - 1]) < limits
+        rest = np.flatnonzero(~found & (ends - starts > 2))
+        starts, ends, limits = starts[rest], ends[rest], limits[rest]
+        outer = np.minimum(self.views[BLOCK + starts], self.views[ends, ::-1])
+        found[rest] = ((outer < limits[:, None]) & (np.arange(BLOCK) < (ends - starts)[:, None])).any(axis=1)
+        if len(wide := np.flatnonzero(~found[rest] & (ends - starts > 2 * BLOCK))):
+            found[rest[wide]] = self.above.any_below(-(-starts[wide] // BLOCK), ends[wide] // BLOCK, limits[wide])
+        return found
+
+    def nearest_below(self, origins: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
+        """Going from each origin in steps of 1 or -1, the first place below its limit. There must be one."""
+        below = self.views[origins + (BLOCK if step > 0 else 1), ::step] < limits[:, None]
+        places = origins + step * below.argmax(axis=1)
+        if len(far := np.flatnonzero(self.values[places] >= limits)):
+            blocks = self.above.nearest_below(origins[far] // BLOCK + step, limits[far], step)
+            places[far] = self.nearest_below(blocks * BLOCK + (0 if step > 0 else BLOCK - 1), limits[far], step)
+        return places
 
 
 class FMIndex:
     """Sequences of small non-negative symbols, each position of which has a time (a 32-bit rank).
 
-    The symbols are kept only as a wavelet tree of their Burrows-Wheeler transform. Beside it lie
-    the common-prefix intervals, to shorten a match, and range minima of the times, to date one.
+    The symbols are kept only as a wavelet tree of their Burrows-Wheeler transform. Beside it lie the
+    times, to date a match, and the common prefixes of neighbouring suffixes, to shorten one. These
+    are counted only up to the ``longest`` match that matters, so that they fit in a byte.
     """
 
-    def __init__(self, sequences: Ragged, times: np.ndarray) -> None:
+    def __init__(self, sequences: Ragged, times: np.ndarray, longest: int = 255) -> None:
         suffixes = SuffixArray.of(sequences)
-        self.size = len(suffixes.positions)
+        self.size, self.longest = len(suffixes.positions), longest
         self.transform = WaveletTree(np.maximum(suffixes.left + 1, 0))
-        self.common = suffixes.common
-        self.interval_end = RangeMinima(self.common).next_smaller()
-        self.interval_start = self.size - RangeMinima(self.common[::-1]).next_smaller()[::-1]
-        self.times = RangeMinima(np.append(times, 0)[suffixes.positions])
+        self.common = RangeMinima(_narrow(np.minimum(suffixes.common, longest)))
+        self.times = RangeMinima(_narrow(np.append(times, 0))[suffixes.positions])
 
     def extend_left(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One step of backward search: the suffix ranges of patterns with a symbol put in front."""
-        both = np.tile(symbols + 1, 2)
-        return (self.transform.smaller[both] + self.transform.rank(both, np.append(starts, ends))).reshape(2, -1)
+        return self.transform.smaller[symbols + 1] + self.transform.rank(symbols + 1, np.stack([starts, ends]))
+
+    def enclosing(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next larger common-prefix interval around each range, and the length of its prefix."""
+        lengths = np.maximum(self.common.values[starts], self.common.values[ends])
+        inner, wider_starts, wider_ends = np.flatnonzero(lengths), np.zeros_like(starts), np.full_like(ends, self.size)
+        wider_starts[inner] = self.common.nearest_below(starts[inner], lengths[inner], -1)
+        wider_ends[inner] = self.common.nearest_below(ends[inner], lengths[inner], 1)
+        return wider_starts, wider_ends, lengths
 
     def matching_statistics(self, texts: Ragged, times: np.ndarray, enough: int) -> np.ndarray:
         """For each position of ``texts``, the longest match from there that occurs at an earlier time.
@@ -116,6 +136,8 @@ class FMIndex:
         cannot be extended, it is shortened to the enclosing interval and tried again, so a symbol
         takes two steps at most on average (Ohlebusch, Gog and Kügel, 2010).
         """
+        if enough > self.longest:
+            raise ValueError(f"this index measures matches only up to {self.longest} symbols")
         statistics = np.zeros(len(texts.values), np.int64)
         text, firsts, lasts = cut_into_lanes(texts.offsets[:-1], texts.offsets[1:], LANE)
         at = np.minimum(lasts + enough - 1, texts.offsets[text + 1]) - 1
@@ -123,13 +145,12 @@ class FMIndex:
         while len(at):
             new_starts, new_ends = self.extend_left(texts.values[at], starts, ends)
             grows = new_starts < new_ends
-            grows[grows] = self.times.least(new_starts[grows], new_ends[grows]) < times[at[grows]]
-            moves = grows | (lengths == 0)
+            grows[grows] = self.times.any_below(new_starts[grows], new_ends[grows], times[at[grows]])
+            moves, stuck = grows | (lengths == 0), np.flatnonzero(~grows)
 
-            edge = np.where(self.common[starts] >= self.common[ends], starts, ends)
-            starts = np.where(grows, new_starts, self.interval_start[edge])
-            ends = np.where(grows, new_ends, self.interval_end[edge])
-            lengths = np.where(grows, lengths + 1, self.common[edge])
+            lengths = lengths + 1
+            new_starts[stuck], new_ends[stuck], lengths[stuck] = self.enclosing(starts[stuck], ends[stuck])
+            starts, ends = new_starts, new_ends
             np.maximum.at(statistics, at, lengths * grows)
 
             at = at - moves

@@ -40,4 +40,4 @@ def _repeated_windows(shard: pa.Table, words: Words, length: int) -> np.ndarray:
     doc_ids, starts = positions_of(shard, words)
     doc_ranks = np.searchsorted(np.unique(shard["doc_id"].to_numpy()), doc_ids)
     times = np.unique(doc_ranks << 32 | starts, return_inverse=True)[1]
-    return FMIndex(passages, times).matching_statistics(passages, times, length) >= length
+    return FMIndex(passages, times, length).matching_statistics(passages, times, length) >= length

@@ -11,6 +11,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,16 +26,17 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 from whenabouts.llm.arrays import Ragged, owners
 from whenabouts.llm.census import Blocks
-from whenabouts.llm.fm_index import FMIndex, WaveletTree
+from whenabouts.llm.fm_index import FMIndex, RangeMinima, WaveletTree
+from whenabouts.llm.frames import text_slices
 from whenabouts.llm.parcels import Parcels
 from whenabouts.llm.passages import PASSAGES, Limits, Windows
 from whenabouts.llm.substring_dedup import remove_repeated_words
 from whenabouts.llm.suffix_dedup import maximal_repeats, remove_repeated_bytes, repeat_groups
 from whenabouts.llm.suffixes import SuffixArray
-from whenabouts.llm.texts import Bytes
+from whenabouts.llm.texts import Bytes, Words
 
 # So small that a few rows need many blocks, repacked parcels, salted shards and several rounds of the play-off.
 TINY = Limits(block_bytes=20_000, page=64, crowd=1, shard_bytes=8000, fan_out=3)
@@ -65,6 +67,42 @@ def expected_rows(sequences: list[tuple], width: int, within_document: bool) ->
     )
 
 
+def all_maximal_repeats(texts: list[bytes], width: int) -> Counter:
+    """Grow every repeated window to the right, byte by byte, for as long as different bytes precede it."""
+
+    def split(places: list, skip: int, length: int) -> list[list]:
+        by_bytes = defaultdict(list)
+        for no, at in places:
+            fits = 0 <= at + skip <= len(texts[no]) - length
+            by_bytes[texts[no][at + skip : at + skip + length] if fits else (no, at)].append((no, at))
+        return list(by_bytes.values())
+
+    everywhere = [(no, at) for no, text in enumerate(texts) for at in range(len(text))]
+    growing, found = [(width, places) for places in split(everywhere, 0, width)], Counter()
+    while growing:
+        length, places = growing.pop()
+        if len(split(places, -1, 1)) > 1:
+            branches = split(places, length, 1)
+            growing += [(length + 1, branch) for branch in branches]
+            for no, at in places if len(branches) > 1 else ():
+                found[hashlib.sha256(texts[no][at : at + length]).hexdigest(), length, len(places), no, at] += 1
+    return found
+
+
+def bytes_held(structure: object) -> int:
+    """The memory of all arrays that an object leads to. Views of one array count as that array."""
+    arrays, pending = {}, [structure]
+    while pending:
+        value = pending.pop()
+        if getattr(value, "base", None) is not None:
+            pending.append(value.base)
+        elif isinstance(value, np.ndarray):
+            arrays[id(value)] = value.nbytes
+        else:
+            pending += getattr(value, "__dict__", {}).values()
+    return sum(arrays.values())
+
+
 @settings(deadline=None)
 @given(SEQUENCES)
 def test_suffixes_are_sorted_with_their_common_prefixes(texts):
@@ -129,6 +167,31 @@ def test_matching_statistics_are_the_longest_earlier_matches(texts, copies, enou
     assert FMIndex(sequences, times).matching_statistics(sequences, times, enough).tolist() == expected
 
 
+@pytest.mark.parametrize("size", [2, 16, 17, 256, 5000])
+def test_range_minima_answer_as_a_scan_does(size):
+    rng = np.random.default_rng(size)
+    values = np.array([0, *(255 * rng.random(size - 2) ** 0.1), 0], np.uint8)
+    starts, lasts = np.sort(rng.integers(size, size=(2, 500)), axis=0)
+    limits, minima = rng.integers(1, 256, 500), RangeMinima(values)
+
+    below = [np.flatnonzero(values < limit) for limit in limits]
+    following = np.array([places[places >= start][0] for places, start in zip(below, starts, strict=True)])
+    preceding = np.array([places[places <= start][-1] for places, start in zip(below, starts, strict=True)])
+    assert (minima.nearest_below(starts, limits, 1) == following).all()
+    assert (minima.nearest_below(starts, limits, -1) == preceding).all()
+    assert (minima.any_below(starts, lasts + 1, limits) == (following <= lasts)).all()
+
+
+def test_the_whole_index_is_smaller_than_twice_its_text(sample_dir):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"]
+    words = Words(texts[text_slices(texts, 2**20)[0]])
+    symbols = words.take().dictionary_encode().indices.to_numpy()
+
+    index = FMIndex(Ragged(symbols, words.offsets), np.arange(len(symbols)))
+
+    assert 5 * len(symbols) < bytes_held(index) < 2 * len(words.utf8.values)
+
+
 @pytest.mark.parametrize(("width", "limits"), [(50, Limits()), (50, TINY), (11, TINY)])
 def test_byte_removal_equals_brute_force(spark, width, limits):
     rows = awkward_corpus()
@@ -195,32 +258,29 @@ def test_a_repeat_group_lists_every_occurrence(spark):
     groups = repeat_groups(documents(spark, rows)).collect()
 
     digest = hashlib.sha256(passage.encode()).hexdigest()
-    assert Counter(groups) == Counter((digest, size, *at) for at in [(1, 1), (2, 2), (2, size + 3), (None, 0)])
+    assert Counter(groups) == Counter((digest, size, 4, *at) for at in [(1, 1), (2, 2), (2, size + 3), (None, 0)])
 
 
 @pytest.mark.parametrize("limits", [Limits(), TINY])
-def test_repeat_groups_miss_no_occurrence_around_a_phrase_in_every_document(spark, limits):
+def test_repeat_groups_equal_brute_force_also_around_a_phrase_in_every_document(spark, limits):
     rng = random.Random(6)
     phrase = "a stock phrase just short of one whole window"
     texts = [prose(rng, 2) + phrase + prose(rng, 2) for _ in range(300)]
-    texts += texts[:40] + [text or "" for _, text in awkward_corpus() if len(text or "") < 5000]
-    utf8 = [text.encode() for text in texts]
-    places = defaultdict(list)
-    for doc_id, text in enumerate(utf8):
-        for at in range(len(text) - 49):
-            places[text[at : at + 50]].append((doc_id, at))
-
-    groups = defaultdict(list)
-    for digest, length, *place in repeat_groups(documents(spark, enumerate(texts)), 50, limits).collect():
-        groups[digest, length].append(tuple(place))
-
-    listed = set()
-    for (digest, length), found in groups.items():
-        repeat = utf8[found[0][0]][found[0][1] :][:length]
-        assert hashlib.sha256(repeat).hexdigest() == digest and len(found) > 1
-        assert sorted(found) == [(no, at) for no, at in places[repeat[:50]] if utf8[no].startswith(repeat, at)]
-        listed |= {repeat[at : at + 50] for at in range(length - 49)}
-    assert listed == {window for window, found in places.items() if len(found) > 1}
+    texts += texts[:40] + [text or "" for _, text in awkward_corpus()]
+
+    groups = repeat_groups(documents(spark, enumerate(texts)), 50, limits)
+
+    assert bag(groups) == all_maximal_repeats([text.encode() for text in texts], 50)
+
+
+def test_a_long_passage_is_one_group_and_a_phrase_inside_it_another(spark):
+    passage = " ".join(f"word{no}" for no in range(2000))[:10_000]
+    phrase = passage[4000:4080]
+    rows = [(1, f"({passage})"), (2, f"[[{passage}]]"), (3, f"<{phrase}>")]
+
+    groups = repeat_groups(documents(spark, rows)).drop("repeat_sha256")
+
+    assert bag(groups) == bag([(10_000, 2, 1, 1), (10_000, 2, 2, 2), (80, 3, 1, 4001), (80, 3, 2, 4002), (80, 3, 3, 1)])
 
 
 def test_a_corpus_without_repeats_has_no_groups(spark):

@@ -40,7 +40,7 @@ from whenabouts.llm.arrays import (
     window_minima,
 )
 from whenabouts.llm.census import BLOCK_BYTES, Blocks, Sharing
-from whenabouts.llm.copies import number_copies, once_for_copies
+from whenabouts.llm.copies import once_for_copies
 from whenabouts.llm.frames import map_groups, restore, set_aside
 from whenabouts.llm.parcels import FAN_OUT
 from whenabouts.llm.texts import SPANS, Bytes, Spans, Words
@@ -182,11 +182,13 @@ def remove_windows(
     find_repeats: Callable[[pa.Table, Units, int], np.ndarray],
     precedence: tuple[str, ...],
     size_column: str,
+    keep_text: bool = False,
 ) -> DataFrame:
     """Cut every window out of ``text`` that also occurs earlier, and add its former size and ``removed``.
 
     ``find_repeats`` tells for each position of a shard whether the window there also occurs earlier
-    in that shard. ``precedence`` lists the columns of a passage that define "earlier".
+    in that shard. ``precedence`` lists the columns of a passage that define "earlier". With
+    ``keep_text``, the windows are only listed.
     """
     limits = windows.limits
 
@@ -199,8 +201,9 @@ def remove_windows(
         schema = StructType([*rows.schema, *StructType.fromDDL(f"{size_column} bigint, removed {SPANS}")])
 
         def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
+            result = _cut_block(block, windows.unit(block["text"]), repeats, size_column, keep_text)
             # Timestamps arrive in the session's time zone, but must be returned in UTC.
-            return _cut_block(block, windows.unit(block["text"]), repeats, size_column).cast(to_arrow_schema(schema))
+            return result.cast(to_arrow_schema(schema))
 
         findings = _play_off(windows.in_shards(blocks, judge, FINDINGS), precedence, blocks.count, limits.fan_out)
         repeats = findings.drop("doc_id", "contender").withColumn("block", F.shiftright("origin", 32))
@@ -209,8 +212,8 @@ def remove_windows(
     return restore(once_for_copies(set_aside(documents, "doc_id", "text"), remove), documents, size_column, "removed")
 
 
-def unsalted_passages(documents: DataFrame, windows: Windows) -> DataFrame:
-    """``group, doc_id, start, text``: passages cut by content alone, so all equal windows share a group.
+def unsalted_passages(blocks: Blocks, windows: Windows) -> DataFrame:
+    """``group, origin, start, text``: passages cut by content alone, so all equal windows share a group.
 
     The passages of crowded anchors go through a second census, of whole windows. A group then
     holds few different texts, but it may hold any number of copies of them: merge these first.
@@ -220,15 +223,14 @@ def unsalted_passages(documents: DataFrame, windows: Windows) -> DataFrame:
 
     def route_again(block: pa.Table, anchors: Anchors, sharing: Sharing) -> pa.Table:
         parts = fine.route(block, anchors, sharing)
-        before = block["start"].take(parts["origin"].to_numpy() & 0xFFFFFFFF)
-        return parts.set_column(parts.column_names.index("start"), "start", pc.add(before, parts["start"]))
+        whole = block.select(["origin", "start"]).take(parts["origin"].to_numpy() & 0xFFFFFFFF)
+        parts = parts.set_column(parts.column_names.index("origin"), "origin", whole["origin"])
+        return parts.set_column(parts.column_names.index("start"), "start", pc.add(whole["start"], parts["start"]))
 
-    rows = number_copies(documents.select("doc_id", "text"))
-    blocks = Blocks(rows, limits.block_bytes, limits.fan_out, by=rows.columns)
     passages = materialize(blocks.census(coarse.find_anchors, coarse.route, PASSAGES, coarse.anchors_per_byte))
     crowds = Blocks(passages.where("crowded"), limits.block_bytes, limits.fan_out, by=["origin", "start"])
     parts = materialize(crowds.census(fine.find_anchors, route_again, PASSAGES, fine.anchors_per_byte))
-    return passages.where("NOT crowded").unionByName(parts).select("group", "doc_id", "start", "text")
+    return passages.where("NOT crowded").unionByName(parts).select("group", "origin", "start", "text")
 
 
 def positions_of(shard: pa.Table, units: Units) -> tuple[np.ndarray, np.ndarray]:
@@ -287,14 +289,14 @@ def _play_off(findings: DataFrame, precedence: tuple[str, ...], heats: int, fan_
             return findings.where(contender.isNull())
 
 
-def _cut_block(block: pa.Table, units: Units, repeats: pa.Table, size_column: str) -> pa.Table:
+def _cut_block(block: pa.Table, units: Units, repeats: pa.Table, size_column: str, keep_text: bool) -> pa.Table:
     texts, more = block["text"], Ragged.from_binary(repeats["more_starts"], "i8")
     finding = np.append(np.arange(len(repeats)), owners(more.lengths))
     rows, starts = repeats["origin"].to_numpy()[finding] & 0xFFFFFFFF, np.append(repeats["start"], more.values)
     spans = Spans(rows, starts, starts + repeats["length"].to_numpy()[finding]).merged()
     if isinstance(units, Bytes) and pa.types.is_string(texts.type):
         spans = _whole_characters(units, spans)
-    rest = pc.if_else(texts.is_valid(), units.without(spans).view(texts.type), texts)
+    rest = texts if keep_text else pc.if_else(texts.is_valid(), units.without(spans).view(texts.type), texts)
     block = block.set_column(block.column_names.index("text"), "text", rest).drop_columns("block")
     block = block.append_column(size_column, pa.array(np.diff(units.offsets)))
     return block.append_column("removed", spans.to_arrow(len(block)))

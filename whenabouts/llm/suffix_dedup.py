@@ -8,7 +8,6 @@ left either: it is a maximal repeat, and the interval lists all of its occurrenc
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,11 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.llm.arrays import offsets_of, owners, ranges, true_runs
+from whenabouts.llm.census import Blocks
+from whenabouts.llm.copies import number_copies
+from whenabouts.llm.fragments import RUNS, join_fragments, list_runs
 from whenabouts.llm.frames import map_groups
-from whenabouts.llm.passages import LAST_ID, Limits, Windows, positions_of, remove_windows, unsalted_passages
+from whenabouts.llm.passages import Limits, Windows, positions_of, remove_windows, unsalted_passages
 from whenabouts.llm.suffixes import SuffixArray
-from whenabouts.llm.texts import Bytes
+from whenabouts.llm.texts import Bytes, Spans
 from whenabouts.partitioning import skewed_join
+from whenabouts.sources.scratch import materialize_only
 
 MIN_BYTES = 50
 LIMITS = Limits()
@@ -42,24 +45,37 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, limi
     return remove_windows(documents, Windows(Bytes, min_bytes, limits), _repeated_windows, ("doc_id",), "n_bytes")
 
 
+def mark_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limits = LIMITS) -> DataFrame:
+    """As ``remove_repeated_bytes``, but ``text`` stays whole, for callers that cut it in their own way."""
+    windows = Windows(Bytes, min_bytes, limits)
+    return remove_windows(documents, windows, _repeated_windows, ("doc_id",), "n_bytes", keep_text=True)
+
+
 def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limits = LIMITS) -> DataFrame:
-    """Each shard's maximal repeats with all their occurrences in the corpus: ``repeat_sha256, length, doc_id, start``.
+    """Every occurrence of every maximal repeat: ``repeat_sha256, length, n_occurrences, doc_id, start``.
 
-    Any two equal strings of ``min_bytes`` lie within two occurrences of one listed repeat, also in
-    one document or in repeated rows. A repeat whose windows go to several shards, because it is
-    longer than a page or partly occurs elsewhere, is reported in overlapping parts. Null texts hold
-    no repeats. A text that is one short period over and over has very many.
+    A maximal repeat is a string of at least ``min_bytes`` that occurs twice or more, and that loses an
+    occurrence if it grows by a byte at either end. Occurrences may overlap, or lie in one document or
+    in repeated rows. Null texts hold none. Repeats nest, so a text that is one short period over and
+    over has quadratically many rows, and so has a text whose many copies are each changed elsewhere.
     """
-    passages = unsalted_passages(documents, Windows(Bytes, min_bytes, limits))
-    passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
-    # However many copies a passage has, a single twin in the index shows that all of it repeats.
-    twins = F.expr("explode(IF(count > 1, array(false, true), array(false)))")
-    indexed = passages.groupBy("group", "passage", "text").count().withColumn("is_twin", twins)
-    schema = "passage binary, offset bigint, repeat_sha256 string, length bigint"
-    found = map_groups(indexed, partial(_list_repeats, min_bytes), schema, limits.shard_bytes)
-    return skewed_join(passages.select("passage", "doc_id", "start"), found, "passage").selectExpr(
-        "repeat_sha256", "length", f"nullif(doc_id, {LAST_ID}) AS doc_id", "start + offset AS start"
-    )
+
+    def runs() -> DataFrame:
+        rows = number_copies(documents.select("doc_id", "text"))
+        blocks = Blocks(rows, limits.block_bytes, limits.fan_out, by=rows.columns)
+        passages = unsalted_passages(blocks, Windows(Bytes, min_bytes, limits))
+        passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
+        # However many copies a passage has, a single twin in the index shows that all of it repeats.
+        twins = F.expr("explode(IF(count > 1, array(false, true), array(false)))")
+        indexed = passages.groupBy("group", "passage", "text").count().withColumn("is_twin", twins)
+        schema = "passage binary, first bigint, last bigint"
+        found = map_groups(indexed, partial(_list_fragments, min_bytes), schema, limits.shard_bytes)
+        fragments = skewed_join(passages.select("passage", "origin", "start"), found, "passage").selectExpr(
+            "shiftright(origin, 32) AS block", "origin", "start + last AS end", "start + first AS start"
+        )
+        return blocks.meet(fragments, partial(list_runs, min_bytes), RUNS)
+
+    return join_fragments(materialize_only(runs), min_bytes)
 
 
 @dataclass
@@ -127,22 +143,18 @@ def _slots_worth_scanning(suffixes: SuffixArray, min_length: int) -> np.ndarray:
     return ranges(seconds[diverse] - 1, (ends - seconds)[diverse] + 1)
 
 
-def _list_repeats(min_bytes: int, shard: pa.Table) -> pa.Table:
-    """Where the maximal repeats of a shard lie in those of its passages that are no twins."""
+def _list_fragments(min_bytes: int, shard: pa.Table) -> pa.Table:
+    """The longest of a shard's maximal repeats from each start and up to each end, in passages that are no twins."""
     utf8 = Bytes(shard["text"]).utf8
     suffixes, row_at = SuffixArray.of(utf8), owners(utf8.lengths)
-    repeats = [(r.length, r.first, r.size) for r in maximal_repeats(suffixes, row_at, min_bytes)]
+    repeats = sorted(((r.length, r.first, r.size) for r in maximal_repeats(suffixes, row_at, min_bytes)), reverse=True)
     lengths, firsts, sizes = np.array(repeats, np.int64).reshape(-1, 3).T
-    texts = (utf8.values[at : at + n] for at, n in zip(suffixes.positions[firsts], lengths, strict=True))
-    digests = pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())
-    repeat, at = owners(sizes), suffixes.positions[ranges(firsts, sizes)]
-    occurrences = {
-        "passage": shard["passage"].take(row_at[at]),
-        "offset": at - utf8.offsets[row_at[at]],
-        "repeat_sha256": digests.take(repeat),
-        "length": lengths[repeat],
-    }
-    return pa.table(occurrences).filter(~shard["is_twin"].to_numpy()[row_at[at]])
+    starts = suffixes.positions[ranges(firsts, sizes)]
+    ends = starts + np.repeat(lengths, sizes)
+    longest = np.union1d(*(np.unique(edges, return_index=True)[1] for edges in (starts, ends)))
+    spans = Spans.locate(utf8.offsets, starts[longest], ends[longest])
+    fragments = pa.table({"passage": shard["passage"].take(spans.rows), "first": spans.starts, "last": spans.ends})
+    return fragments.filter(~shard["is_twin"].to_numpy()[spans.rows])
 
 
 def _repeated_windows(shard: pa.Table, units: Bytes, length: int) -> np.ndarray:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import duckdb
 import numpy as np
@@ -19,8 +21,9 @@ from tests.llm.test_importance import direct_sample
 from tests.llm.test_jaccard_join import all_pairs_components
 from tests.llm.test_language_model import CountTable
 from tests.llm.test_quality import measure
-from tests.llm.test_repeats import covered
+from tests.llm.test_repeats import all_maximal_repeats, covered
 from tests.llm.test_tokens import ids_of
+from tests.llm.test_url_filter import plain_ruling
 from tests.llm.test_vector_codes import direct_quantisation
 from tests.support import bag
 from whenabouts.llm import definitions, queries
@@ -31,7 +34,9 @@ from whenabouts.llm.language_model import BIGRAMS
 def rows(sample_dir):
     """The smallest sample documents, followed by awkward ones."""
     texts = pq.read_table(f"{sample_dir}/../sf0.001/documents.parquet")["text"].to_pylist()
-    return list(enumerate(texts + [text for _, text in awkward_corpus()[100:]]))
+    texts += [text for _, text in awkward_corpus()[100:]]
+    texts += ["École a b c d", "\u2003éCOLE\u00a0a\x85b\u3000c\nd ", "école a b c\x1fd"]
+    return list(enumerate(texts))
 
 
 @pytest.fixture(scope="module")
@@ -90,11 +95,25 @@ def test_similar_documents(spark, rows, data_dir):
     assert found == all_pairs_components(rows, 3, Fraction(9, 10))
 
 
+def test_similar_pairs(spark, rows, data_dir):
+    result = queries.similar_pairs(spark, data_dir)
+
+    firsts = {text: doc_id for doc_id, text in reversed(rows) if text}
+    worded = sorted((doc_id, re.findall(r"[\S\x1c-\x1f]+", text.lower())) for text, doc_id in firsts.items())
+    sets = [(doc_id, {tuple(words[at : at + 5]) for at in range(len(words) - 4)}) for doc_id, words in worded]
+    scored = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2) if not x.isdisjoint(y))
+    assert columns_of(result) == "doc_id_a doc_id_b similarity:double"
+    assert held_to_sql(result, definitions.SIMILAR_PAIRS_SQL, data_dir) == bag(row for row in scored if row[2] >= 0.8)
+
+
 def test_url_verdicts(spark, data_dir):
     result = queries.url_verdicts(spark, data_dir)
 
     assert columns_of(result) == "page_id host:string path:string rule:string verdict:string block_probability:double"
-    assert result.where("verdict IN ('allow', 'block')").count() == pq.read_table(f"{data_dir}/pages.parquet").num_rows
+    pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
+    assert result.where("verdict IN ('allow', 'block')").count() == len(pages)
+    ruled = result.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL)")
+    assert bag(ruled) == bag((page["page_id"], *plain_ruling(page["url"])) for page in pages)
 
 
 def test_toxicity_scores(spark, rows, data_dir):
@@ -132,6 +151,13 @@ def test_repeated_bytes(spark, rows, data_dir):
     )
 
 
+def test_maximal_repeat_groups(spark, rows, data_dir):
+    result = queries.maximal_repeat_groups(spark, data_dir)
+
+    assert columns_of(result) == "repeat_sha256:string length n_occurrences doc_id start"
+    assert bag(result) == all_maximal_repeats([(text or "").encode() for _, text in rows], 50)
+
+
 def test_benchmark_overlap(spark, rows, data_dir):
     result = queries.benchmark_overlap(spark, data_dir)
 

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import random
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_extras_kept, with_clashing_columns
+from tests.llm.corpora import assert_extras_kept, lower_ascii, with_clashing_columns
 from tests.support import bag, table
 from whenabouts.llm.queries import URL_RULES
-from whenabouts.llm.url_filter import apply_rules, judge_urls, lexical_features, train_url_model
+from whenabouts.llm.url_filter import (
+    UrlRule,
+    apply_rules,
+    best_threshold,
+    judge_urls,
+    lexical_features,
+    train_url_model,
+)
 
 LABELLED = "url string, verdict string"
 CASES = [
@@ -32,6 +41,15 @@ CASES = [
 ]
 
 
+def plain_ruling(url: str | None) -> tuple:
+    """The host and path of a URL, and the longest rule that fits it with its verdict."""
+    host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = lower_ascii(host), slash + rest
+    fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    rulings = [(rule.host + rule.path, rule.verdict) for rule in fitting]
+    return host, path, *max(rulings, key=lambda ruling: len(ruling[0]), default=(None, None))
+
+
 def made_up_urls(seed: int, count: int) -> list[tuple[str, str]]:
     """Blocked are generated host names, long parameter lists and one top-level domain."""
     rng, rows = random.Random(seed), []
@@ -53,6 +71,35 @@ def test_the_longest_fitting_rule_wins(spark):
     assert bag(apply_rules(table(spark, [case[:1] for case in CASES], "url string"), URL_RULES)) == bag(CASES)
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_of_equally_long_rules_the_longer_host_wins_and_then_a_block(spark, direction):
+    rules = [UrlRule("allow", "a.org"), UrlRule("block", "org", "/x/"), UrlRule("allow", "eu"), UrlRule("block", "eu")]
+    urls = table(spark, [("http://a.org/x/",), ("http://b.eu/",)], "url string")
+
+    ruled = apply_rules(urls, rules[::direction])
+
+    assert bag(ruled.select("rule", "verdict")) == bag([("a.org/", "allow"), ("eu/", "block")])
+
+
+def test_the_threshold_moves_only_as_far_as_the_labels_ask():
+    probabilities = np.array([0.1, 0.6, 0.7, 0.9])
+
+    assert best_threshold(probabilities, np.array([0, 1, 1, 1])) == (0.5, 1.0)
+    assert best_threshold(probabilities, np.array([0, 0, 0, 1])) == (0.8, 1.0)
+    assert best_threshold(probabilities, np.array([1, 1, 0, 1])) == (0.05, 0.75)
+
+
+def test_trees_alone_reproduce_the_rules_on_pages_that_they_have_not_seen(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/../sf0.1/pages.parquet").select("url")
+    labelled, is_unseen = apply_rules(pages, URL_RULES).dropna(), F.crc32("url") % 4 == 0
+
+    trained = train_url_model(labelled.where(~is_unseen))
+
+    judged = judge_urls(labelled.where(is_unseen).withColumnRenamed("verdict", "truth"), [], trained).collect()
+    assert len(judged) > 200 and np.mean([row.verdict == row.truth for row in judged]) >= 0.98
+    assert trained.held_out_accuracy >= 0.98
+
+
 def test_features_of_a_worked_url(spark):
     features = lexical_features(F.lit("x://aa11/b/c?d=1&e#f&g"), F.lit("aa11"), F.lit("/b/c"))
 
@@ -74,7 +121,7 @@ def test_every_url_gets_a_verdict_and_rules_overrule_the_trees(spark, model):
     by_rule = {url: verdict for url, *_, verdict in CASES}
     assert len(judged) == len(CASES)
     for row in judged:
-        assert row.verdict == (by_rule[row.url] or ("block" if row.block_probability > 0.5 else "allow"))
+        assert row.verdict == (by_rule[row.url] or ("block" if row.block_probability > model.threshold else "allow"))
 
 
 @pytest.mark.parametrize(("examples", "verdict"), [([], "allow"), ([("http://a.b/", "block")], "block")])

@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 _TEXT = "coalesce(text, '')"
 _LOWER_TEXT = f"translate({_TEXT}, '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_UNICODE_WORD = r"'[^\pZ\x09-\x0D\x85]+'"
 _ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
 
@@ -36,6 +37,19 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, min(origin) AS component_id
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id) GROUP BY doc_id, size
 """
 
+SIMILAR_PAIRS_SQL = f"""
+WITH
+worded AS (
+    SELECT min(doc_id) AS doc_id, regexp_extract_all(lower(text), {_UNICODE_WORD}) AS words
+    FROM documents GROUP BY text),
+shingles AS (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, run AS shingle FROM ({_runs(5)}) WHERE i + 4 <= n_words))
+SELECT a.doc_id AS doc_id_a, b.doc_id AS doc_id_b, count(*) / (a.size + b.size - count(*)) AS similarity
+FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id < b.doc_id
+GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+"""
+
 REPEATED_BYTES_SQL = """
 WITH
 places AS (SELECT doc_id, encode(text) AS utf8, unnest(range(1, strlen(text) + 1)) AS i FROM documents),

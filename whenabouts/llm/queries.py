@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whenabouts.llm import jaccard_join
 from whenabouts.llm.decontamination import decontaminate
 from whenabouts.llm.importance import Features, resample_towards
 from whenabouts.llm.jaccard_join import similarity_components
@@ -20,7 +21,7 @@ from whenabouts.llm.packing import pack_documents
 from whenabouts.llm.quality import BASE_RULES, screen_documents
 from whenabouts.llm.sharding import shuffle_into_shards
 from whenabouts.llm.substring_dedup import remove_repeated_words
-from whenabouts.llm.suffix_dedup import remove_repeated_bytes
+from whenabouts.llm.suffix_dedup import remove_repeated_bytes, repeat_groups
 from whenabouts.llm.token_files import read_token_files, write_token_files
 from whenabouts.llm.tokenizing import Encoding
 from whenabouts.llm.toxicity import score_documents, train_chain
@@ -32,8 +33,6 @@ from whenabouts.sources.scratch import materialize, scratch_folder
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 N_SHARDS = 24
 TOXIC_ABOVE = 0.5
-# The trees judge URLs unlike those that they learned from, so they must be sure before they block one.
-BLOCK_ABOVE = 0.9
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -57,10 +56,24 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_components(read(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
+def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of different texts whose five-word shingles are 80 percent alike, by their first documents.
+
+    Words are lower-cased and split by the rules of Unicode. A text of fewer than five is in no pair.
+    """
+
+    def unicode_words(text: str) -> Column:
+        spaced = F.lower(F.regexp_replace(text, r"[\p{IsWhite_Space}&&[^ ]]", " "))
+        return F.when(F.col(text).rlike(r"(?U)\A\s*+(?:\S++\s++){4}\S"), spaced)
+
+    pairs, _ = jaccard_join.similar_pairs(read(spark, data_dir, "documents"), 5, 0.8, normalise=unicode_words)
+    return pairs.toDF("doc_id_a", "doc_id_b", "similarity")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page. The URLs that the rules decide teach the trees that decide the rest."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES)), BLOCK_ABOVE)
+    judged = judge_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
@@ -105,6 +118,11 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string of 50 bytes or more that repeats and cannot grow without loss, with all its occurrences."""
+    return repeat_groups(read(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is in ten-word runs of test items, and of which items."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")

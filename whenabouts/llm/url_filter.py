@@ -6,6 +6,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,16 +18,21 @@ from whenabouts.sources.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 50_000
-# Examples get their suffix statistics from the other folds, or the trees would read the label off them.
-FOLDS = 5
-# How many examples' worth of the overall block rate is mixed into the rate of each suffix.
+# Examples get their statistics from the other folds, or the trees would read the label off them.
+FOLDS = 4
+# One more fold is in no statistics and no tree. It is judged as new URLs are, to choose the threshold.
+HELD_OUT = -1
+# How many examples' worth of the overall block rate is mixed into the rate of each part of a URL.
 PRIOR_WEIGHT = 10
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-# The endings of a URL whose block rates are features: top-level domain, domain and file extension.
-SUFFIXES = {
+# The parts of a URL whose block rates are features: the suffixes of its host, and both ends of its path.
+PARTS = {
     "top_domain": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "whole_host": "host",
+    "first_label": "substring_index(host, '.', 1)",
+    "first_segment": "regexp_extract(path, '^/[^/]*+/?', 0)",
     "extension": r"regexp_extract(path, '\\.([^./]*+)\\z')",
 }
 
@@ -46,11 +52,18 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, with the suffix counts of their examples. Without both verdicts to learn from there are no trees."""
+    """Trees, with the counts of their examples' parts. Without both verdicts to learn from there are no trees.
+
+    Attributes:
+        threshold: The probability above which to block. It is right on the most held-out examples.
+        held_out_accuracy: On what share of them, or None if there were none to try.
+    """
 
     trees: GBTClassificationModel | None
-    suffix_counts: DataFrame
+    part_counts: DataFrame
     block_rate: float
+    threshold: float = 0.5
+    held_out_accuracy: float | None = None
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -69,31 +82,46 @@ def train_url_model(
     """Fit gradient-boosted trees to ``url, verdict`` rows.
 
     A repeatable sample of at most ``max_examples`` distinct rows is used, which also bounds the
-    suffix counts that are broadcast. Rows with a null are left out. With no rows, all is allowed.
+    counts that are broadcast. A fifth of its URLs is held out to choose the threshold. Rows with a
+    null are left out. With no rows, all is allowed.
     """
     known = labelled.select("url", (F.col("verdict") == BLOCK).cast("double").alias("label")).dropna().distinct()
     sample = _with_parts(known.orderBy(F.xxhash64("url", "label")).limit(max_examples))
+    is_held_out = F.col("fold") == HELD_OUT
     examples, seen = materialize_measured(
-        sample.withColumn("fold", F.pmod(F.hash("url"), F.lit(FOLDS))), block_rate=F.avg("label")
+        sample.withColumn("fold", F.pmod(F.hash("url"), F.lit(FOLDS + 1)) + HELD_OUT),
+        block_rate=F.coalesce(F.avg(F.when(~is_held_out, F.col("label"))), F.round(F.avg("label")), F.lit(0.0)),
     )
-    block_rate = seen["block_rate"] or 0.0
-    # Each fold counts the examples outside it. Fold -1, for new URLs, counts them all.
-    counted = examples.select(
+    block_rate = seen["block_rate"]
+    # Each fold counts the training examples outside it.
+    counted = examples.where(~is_held_out).select(
         "label",
-        F.explode(F.array(*map(_suffix, SUFFIXES))).alias("suffix"),
-        F.array_remove(F.lit(list(range(-1, FOLDS))), F.col("fold")).alias("folds"),
-    ).withColumn("fold", F.explode("folds"))
+        F.explode(F.array(*map(_part, PARTS))).alias("part"),
+        F.array_remove(F.lit(list(range(HELD_OUT, FOLDS))), F.col("fold")).alias("folds"),
+    )
     tallies = F.count("*").alias("n"), F.sum("label").alias("blocked")
-    counts = materialize(counted.groupBy("suffix", "fold").agg(*tallies))
+    counts = materialize(counted.withColumn("fold", F.explode("folds")).groupBy("part", "fold").agg(*tallies))
     if block_rate in (0, 1):
         return UrlModel(None, counts, block_rate)
-    training = materialize(_with_features(examples, counts, block_rate).select("features", "label"))
-    trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0).fit(training)
-    return UrlModel(trees, counts.where("fold = -1"), block_rate)
+    described = materialize(_with_features(examples, counts, block_rate).select("features", "label", "fold"))
+    trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0).fit(described.where(~is_held_out))
+    tried = trees.transform(described.where(is_held_out)).select(_block_probability(), "label").toArrow()
+    return UrlModel(trees, counts.where(is_held_out), block_rate, *best_threshold(*map(np.array, tried.columns)))
+
 
+def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> tuple[float, float | None]:
+    """The threshold that gets the most 0/1 labels right, and their share. Of equally good ones, the nearest to 0.5."""
+    if not len(labels):
+        return 0.5, None
+    edges = np.unique([0, *probabilities, 1])
+    thresholds = np.array(sorted([0.5, *(edges[1:] + edges[:-1]) / 2], key=lambda threshold: abs(threshold - 0.5)))
+    allowed, missed = (np.sort(probabilities[labels == label]).searchsorted(thresholds, "right") for label in (0, 1))
+    right = allowed + labels.sum() - missed
+    return float(thresholds[right.argmax()]), float(right.max() / len(labels))
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
-    """As ``apply_rules``, but a URL that no rule fits is blocked if ``block_probability`` exceeds ``threshold``.
+
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
+    """As ``apply_rules``, but a URL that no rule fits is blocked if ``block_probability`` exceeds the threshold.
 
     A null URL is scored as an empty one. URLs of any length are read whole, and equal URLs get equal verdicts.
     """
@@ -101,9 +129,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     if model.trees is None:
         scored = ruled.withColumn("block_probability", F.lit(model.block_rate))
     else:
-        features = _with_features(ruled.withColumn("fold", F.lit(-1)), model.suffix_counts, model.block_rate)
-        scored = model.trees.transform(features).withColumn("block_probability", vector_to_array("probability")[1])
-    guess = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+        features = _with_features(ruled.withColumn("fold", F.lit(HELD_OUT)), model.part_counts, model.block_rate)
+        scored = model.trees.transform(features).withColumn("block_probability", _block_probability())
+    guess = F.when(F.col("block_probability") > model.threshold, BLOCK).otherwise(ALLOW)
     judged = scored.withColumn("verdict", F.coalesce("verdict", guess))
     return restore(judged, pages, "host", "path", "rule", "verdict", "block_probability")
 
@@ -148,8 +176,12 @@ def _entropy(text: Column) -> Column:
     return let(let(F.sort_array(F.split(text, "")), run_ends), bits)
 
 
-def _suffix(kind: str) -> Column:
-    return F.xxhash64(F.lit(kind), F.expr(SUFFIXES[kind]))
+def _block_probability() -> Column:
+    return vector_to_array("probability")[1]
+
+
+def _part(kind: str) -> Column:
+    return F.xxhash64(F.lit(kind), F.expr(PARTS[kind]))
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
@@ -169,11 +201,11 @@ def _with_rule(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return _with_parts(rows).withColumns({"rule": best[0], "verdict": best[1]})
 
 
-def _with_features(rows: DataFrame, suffix_counts: DataFrame, block_rate: float) -> DataFrame:
+def _with_features(rows: DataFrame, part_counts: DataFrame, block_rate: float) -> DataFrame:
     features = list(lexical_features(F.coalesce("url", F.lit("")), F.col("host"), F.col("path")).values())
-    for kind in SUFFIXES:
-        counts = F.broadcast(suffix_counts.select("suffix", "fold", F.struct("n", "blocked").alias(kind)))
-        rows = rows.withColumn("suffix", _suffix(kind)).join(counts, ["suffix", "fold"], "left")
+    for kind in PARTS:
+        counts = F.broadcast(part_counts.select("part", "fold", F.struct("n", "blocked").alias(kind)))
+        rows = rows.withColumn("part", _part(kind)).join(counts, ["part", "fold"], "left")
         n, blocked = (F.coalesce(F.col(kind)[field], F.lit(0)) for field in ("n", "blocked"))
         features += [(blocked + PRIOR_WEIGHT * block_rate) / (n + PRIOR_WEIGHT), F.log1p(n)]
     return rows.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))

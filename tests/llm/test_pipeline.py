@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import awkward_corpus, documents, edited, prose, with_clashing_columns
+from tests.llm.corpora import awkward_corpus, documents, edited, prose, with_clashing_columns, words_of
 from tests.llm.test_tokens import ids_of
 from tests.support import bag, scratch_tables, table
 
@@ -23,7 +23,7 @@ TEXTS = {
     COPY: CLEAN[0],
     NEAR_COPY: edited(RNG, CLEAN[1], 1),
     FIRST_HOLDER: f"{prose(RNG, 80)}({PASSAGE})",
-    SECOND_HOLDER: f"{'own words ' * 2}{' '.join(map(str, range(50)))}[{PASSAGE}]",
+    SECOND_HOLDER: f"{'own words ' * 2}{' '.join(map(str, range(50)))} [{PASSAGE}]",
     ONLY_PASSAGE: PASSAGE,
     LEAK: f"A quiz: {ITEM.title().replace('É', 'é').replace('Ñ', 'ñ').replace('Ss', 'ß')}. Done",
     NULL: None,
@@ -33,7 +33,7 @@ TEXTS = {
 EFFECTS = {
     "toxicity": ({*range(60, 80), TOXIC}, {}),
     "near_duplicates": ({COPY, NEAR_COPY}, {}),
-    "suffix_array_dedup": ({ONLY_PASSAGE}, {SECOND_HOLDER: TEXTS[SECOND_HOLDER].replace(PASSAGE, "")}),
+    "suffix_array_dedup": ({ONLY_PASSAGE}, {SECOND_HOLDER: TEXTS[SECOND_HOLDER].replace(f"[{PASSAGE.strip()}", "")}),
     "decontamination": (set(), {LEAK: "A quiz: . Done"}),
 }
 
@@ -69,6 +69,31 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_d
     assert len(scratch_tables(spark) - before) == 1
 
 
+def test_a_repeat_in_the_middle_of_a_test_item_does_not_hide_it(spark, tmp_path):
+    middle = "incomprehensibilities counterrevolutionaries institutionalisation characteristically"
+    item = " ".join([*(f"before{no}" for no in range(9)), middle, *(f"after{no}" for no in range(9))])
+    table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"Some say {middle}, too."), (2, f"Our own start. {item} And our own end.")]
+
+    cut = corpus_pipeline.cut_repeats(spark, as_table(spark, rows), str(tmp_path))
+    cleaned = corpus_pipeline.cut_test_items(spark, cut, str(tmp_path))
+
+    assert bag(cleaned) == bag(as_table(spark, [rows[0], (2, "Our own start.  And our own end.")]))
+
+
+def test_no_cut_of_a_repeat_makes_a_new_word(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")
+    before = dict(docs.collect())
+
+    after = corpus_pipeline.cut_repeats(spark, docs, sample_dir).collect()
+
+    changed = [(doc_id, text) for doc_id, text in after if text != before[doc_id]]
+    assert len(changed) > 100
+    for doc_id, text in changed:
+        original = iter(words_of(before[doc_id]))
+        assert all(word in original for word in words_of(text))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_awkward_rows_clashing_columns_and_empty_tables(spark, data_dir, name, stage):
     results = "probabilities", "removed", "n_bytes", "n_words", "item_ids", "component_id"

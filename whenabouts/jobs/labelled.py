@@ -5,17 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from whenabouts.operators.articles import (
-    PART_COLUMNS,
-    gather_parts,
-    join_parts,
-    lines_in_parts,
-    outline_parts,
-    parts_of,
-)
-from whenabouts.operators.segment import BLOCK, clean_headers, kept_lines
+
+from whenabouts.operators.articles import PART_COLUMNS, fill_parts, join_parts, outline_parts, parts_of
+from whenabouts.operators.segment import clean_headers, kept_lines
 from whenabouts.operators.truth import join_truth, with_truth_years
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.dumps import Dump, lines_of, shards_of
@@ -41,15 +33,13 @@ def store_labelled(
 ) -> ShardedStore:
     """Label the matching shards from the truth store. For ``how``, see ``ShardedStore.write``.
 
-    Titles meet the truth in a first pass that moves no text. Only labelled articles are then gathered.
+    Titles meet the truth in a first pass that moves no text. Only the lines of labelled articles are then fetched.
     """
 
     def labelled_in(group: list[str]) -> DataFrame:
-        lines = kept_lines(lines_of(dump, group), settings, line=F.col("line"))
-        outline = materialize(outline_parts(lines))
-        labels = materialize(parts_of(outline, join_truth(clean_headers(outline), truth.read())))
-        parts = gather_parts(lines_in_parts(lines, labels), "line", "lines")
-        return parts.drop("title").join(labels, [*BLOCK, "article_id"])
+        lines = lines_of(dump, group)
+        outline = materialize(outline_parts(kept_lines(lines, settings)))
+        return fill_parts(parts_of(outline, join_truth(clean_headers(outline), truth.read())), lines)
 
     store = labelled_store(dump.sparkSession, root)
     store.write(shards_of(dump, shards, settings), labelled_in, **how)

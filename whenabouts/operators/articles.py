@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whenabouts.operators.segment import BLOCK, article_lines, kept_lines
-from whenabouts.partitioning import skewed_join
+from whenabouts.operators.segment import BLOCK, article_lines, kept_lines, mark_lines
+from whenabouts.partitioning import might_be_in, skewed_join
 from whenabouts.settings import DEFAULTS, Settings
+from whenabouts.sources.scratch import materialize_measured
 
 # The columns that put an article's parts in order, and their types.
 PART_ORDER = ["file_name", "block"]
 PART_COLUMNS = "file_name string, block bigint"
+# The ids of so many lines are well within the size that Spark broadcasts by default.
+FEW_LINES = 2**18
 
 
 def assemble_articles(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,14 +43,23 @@ def gather_parts(lines: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def outline_parts(lines: DataFrame) -> DataFrame:
-    """As ``gather_parts``, but without any array: where each article lies."""
-    return lines.groupBy(*BLOCK, "article_id").agg(*_markup())
+    """As ``gather_parts``, but with the ``line_ids`` of each part in place of any text."""
+    return lines.groupBy(*BLOCK, "article_id").agg(*_markup(), F.collect_list("line_id").alias("line_ids"))
 
 
-def lines_in_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """The lines of the given parts. They are matched by block, so lines that are sorted in blocks stay put."""
-    wanted = parts.groupBy(BLOCK).agg(F.collect_list("article_id").alias("wanted"))
-    return lines.join(wanted, BLOCK).where("array_contains(wanted, article_id)").drop("wanted")
+def fill_parts(parts: DataFrame, dump: DataFrame) -> DataFrame:
+    """Replace the ``line_ids`` of some outlined parts by their ``lines``.
+
+    The dump's other lines are dropped where they are read: by the join itself if the ids are few enough
+    to be broadcast, and else by a Bloom filter before it.
+    """
+    parts, seen = materialize_measured(parts, n_lines=F.zeroifnull(F.sum(F.size("line_ids"))))
+    wanted = parts.select("article_id", F.explode("line_ids").alias("line_id"))
+    if seen["n_lines"] > FEW_LINES:
+        dump = dump.where(might_be_in(wanted, "line_id", seen["n_lines"]))
+    found = skewed_join(mark_lines(dump), wanted, "line_id").groupBy(*BLOCK, "article_id")
+    texts = found.agg(F.expr("sort_array(collect_set(struct(line_id, line))).line AS lines"))
+    return texts.join(parts.drop("line_ids"), [*BLOCK, "article_id"])
 
 
 def parts_of(parts: DataFrame, articles: DataFrame) -> DataFrame:

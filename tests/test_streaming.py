@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -38,19 +39,24 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def crash_after_first_upsert(monkeypatch):
-    """Stop the job once it has written, but before Spark has noted the batch as done."""
-    upsert = VersionedTable.upsert
+def crash_after_upsert(monkeypatch):
+    """Stop the job after some of its writes, but before Spark has noted the batch as done."""
+    upsert, done = VersionedTable.upsert, []
 
-    def upsert_then_crash(self, rows):
-        upsert(self, rows)
-        monkeypatch.undo()
-        raise OSError("stopped on purpose")
+    def arm(number):
+        def upsert_then_crash(self, rows):
+            done.append(upsert(self, rows))
+            if len(done) == number:
+                raise OSError("stopped on purpose")
+            return done[-1]
 
-    monkeypatch.setattr(VersionedTable, "upsert", upsert_then_crash)
+        monkeypatch.setattr(VersionedTable, "upsert", upsert_then_crash)
 
+    return arm
 
-def test_a_replayed_batch_adds_no_years_but_a_repeated_line_does(spark, tmp_path, deliver, crash_after_first_upsert):
+
+def test_a_replayed_batch_adds_no_years_but_a_repeated_line_does(spark, tmp_path, deliver, crash_after_upsert):
+    crash_after_upsert(1)
     store = truth_store(spark, f"{tmp_path}/truth")
     line = ("file", date_triple("War", "1945-05-08"))
 
@@ -70,7 +76,9 @@ def test_daily_counts_take_late_chunks_and_ignore_repeated_ones(spark, tmp_path,
     assert bag(counts.read()) == bag([(date(2017, 3, 20), 1940, 4, 2), (date(2017, 3, 1), 1060, 1, 1)])
 
 
-def test_daily_accuracy_survives_a_replay_and_a_repeated_chunk(spark, tmp_path, deliver, crash_after_first_upsert):
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_daily_accuracy_survives_a_replay_and_a_repeated_chunk(spark, tmp_path, deliver, crash_after_upsert, writes):
+    crash_after_upsert(writes)
     truth = store_truth(triples_of(spark, [("War", "1950-01-01")]), f"{tmp_path}/truth")
     report = exports.daily_accuracy_table(spark, f"{tmp_path}/accuracy")
 
@@ -168,21 +176,26 @@ def test_a_repeated_chunk_is_shuffled_and_dated_once(spark, tmp_path, monkeypatc
     table(spark, [RECENT] * 500 + [SAME_DAY], schemas.DUMP_CHUNKS).coalesce(1).write.parquet(f"{tmp_path}/inbox")
     truth = store_truth(triples_of(spark, [("War", "1945-01-01")]), f"{tmp_path}/truth")
     report, before = exports.daily_accuracy_table(spark, f"{tmp_path}/accuracy"), scratch_tables(spark)
-    dater = exports.date_records
-    monkeypatch.setattr(exports, "date_records", lambda rows, how: dater(rows.observe("dated", F.count("*")), how))
+    dater, dated = exports.date_records, []
+
+    def watched(rows, settings):
+        dated.append((rows.count(), physical_plan(rows)))
+        return dater(rows, settings)
 
+    monkeypatch.setattr(exports, "date_records", watched)
     arrivals = read_arrivals(spark, f"{tmp_path}/inbox", schemas.DUMP_CHUNKS)
     query = exports.follow_daily_accuracy(arrivals, truth, report).trigger(availableNow=True).start()
     query.awaitTermination()
 
-    progress = query.recentProgress[0]
-    (state,) = progress.stateOperators
-    assert (progress.numInputRows, progress.observedMetrics["dated"][0]) == (501, 4)
-    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    ((n_records, plan),) = dated
+    assert n_records == 4 and "partial_first(chunk" in plan and not re.search("Python|Arrow|Pandas", plan)
+    assert not query.recentProgress[0].stateOperators
     assert scratch_tables(spark) == before
 
 
-def test_daily_counts_survive_a_replay(spark, tmp_path, deliver, crash_after_first_upsert):
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_daily_counts_survive_a_replay(spark, tmp_path, deliver, crash_after_upsert, writes):
+    crash_after_upsert(writes)
     counts = exports.daily_decade_table(spark, f"{tmp_path}/counts")
 
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
@@ -192,6 +205,19 @@ def test_daily_counts_survive_a_replay(spark, tmp_path, deliver, crash_after_fir
     assert bag(counts.read()) == bag([(date(2017, 3, 20), 1940, 4, 2)])
 
 
+def test_what_the_daily_counts_remember_does_not_grow_with_the_batches(spark, tmp_path, deliver):
+    counts = exports.daily_decade_table(spark, f"{tmp_path}/counts")
+
+    for _ in range(3):
+        deliver([RECENT, SAME_DAY], schemas.DUMP_CHUNKS, lambda arrived: exports.follow_daily_decades(arrived, counts))
+
+    def rows_ever_written(name):
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob(f"counts/{name}/*/*.parquet"))
+
+    assert [*map(rows_ever_written, ("_chunks", "_titles", "_totals"))] == [2, 2, 1]
+    assert not (tmp_path / "counts/_checkpoint/state").exists()
+
+
 def test_a_backfill_sizes_its_state_without_touching_the_callers_session(spark, tmp_path):
     store, setting = truth_store(spark, str(tmp_path)), "spark.sql.shuffle.partitions"
 

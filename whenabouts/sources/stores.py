@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
@@ -40,14 +40,18 @@ def _finished(fs: FileSystem, folders: str) -> list[tuple[str, int]]:
 class ShardedStore:
     """One folder ``shard=<name>`` per shard, each finished and replaced on its own.
 
-    ``schema`` gives the columns as DDL, ``shard`` included.
+    ``schema`` gives the columns as DDL, ``shard`` included. If the rows to write are ``arranged``, in
+    partitions that are sorted by shard, each partition's rows of a shard become one file in that order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, file_format: str = "parquet", arranged: bool = False
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.file_format = file_format
+        self.arranged = arranged
         self._fs = FileSystem(spark, root)
 
     def folder(self, shard: str) -> str:
@@ -108,19 +112,29 @@ class ShardedStore:
                 self._write_group(group, rows_of(group), run_no)
         return pending
 
+    def retire(self, shards: Iterable[str]) -> None:
+        """Take shards out of the store. Like replaced ones, they stay on disk."""
+        occasion = f"retired-{uuid.uuid4().hex[:12]}"
+        for shard in shards:
+            self._set_aside(shard, occasion)
+
+    def _set_aside(self, shard: str, occasion: str) -> None:
+        if self._fs.exists(self.folder(shard)):
+            self._fs.make_folder(f"{self.root}/_replaced/{occasion}")
+            self._fs.move(self.folder(shard), f"{self.root}/_replaced/{occasion}/shard={shard}")
+
     def _write_group(self, shards: list[str], rows: DataFrame, run_no: int) -> None:
         attempt = f"run-{run_no}-{uuid.uuid4().hex[:12]}"
-        staging, replaced = f"{self.root}/_staging/{attempt}", f"{self.root}/_replaced/{attempt}"
-        # Rebalancing gives a small shard one file and splits a large one among tasks by its bytes.
-        balanced = rows.select(self.schema.names).hint("rebalance", "shard")
-        most_rows = TEXT_FILE_LINES if self.file_format == "text" else 0
-        balanced.write.save(staging, self.file_format, partitionBy="shard", maxRecordsPerFile=most_rows)
+        staging, rows, most_rows = f"{self.root}/_staging/{attempt}", rows.select(self.schema.names), 0
+        if not self.arranged:
+            # Rebalancing gives a small shard one file and splits a large one among tasks by its bytes.
+            rows = rows.hint("rebalance", "shard")
+            most_rows = TEXT_FILE_LINES if self.file_format == "text" else 0
+        rows.write.save(staging, self.file_format, partitionBy="shard", maxRecordsPerFile=most_rows)
 
         def publish(shard: str) -> None:
             staged, folder = f"{staging}/shard={shard}", self.folder(shard)
-            if self._fs.exists(folder):
-                self._fs.make_folder(replaced)
-                self._fs.move(folder, f"{replaced}/shard={shard}")
+            self._set_aside(shard, attempt)
             if self._fs.exists(staged):
                 self._fs.move(staged, folder)
             elif self.file_format == "text":
@@ -194,13 +208,17 @@ class VersionedTable:
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), run_no: int | None = None) -> None:
         self._add_version("full", rows, partition_by, run_no)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update ``rows``, which hold each key once. Doing so twice changes nothing."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or update ``rows``, which hold each key once, and return them as written.
+
+        Doing so twice changes nothing.
+        """
         if not self.key:
             raise ValueError(f"{self.root} has no key to upsert by")
-        self._add_version("changes", rows)
+        folder = self._add_version("changes", rows)
         if sum(not version.is_full for version in self.live_versions()) > self.max_changes:
             self.replace(self.read())
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def _newest_first(self) -> Iterator[str]:
         """The folders of all writes that were begun."""
@@ -208,8 +226,9 @@ class VersionedTable:
 
     def _add_version(
         self, kind: str, rows: DataFrame, partition_by: Sequence[str] = (), run_no: int | None = None
-    ) -> None:
+    ) -> str:
         number = 1 + next((int(path.rpartition("/v")[2].partition("-")[0]) for path in self._newest_first()), 0)
         folder = f"{self.root}/v{number:010d}-{kind}"
         rows.select(self.schema.names).write.partitionBy(*partition_by).parquet(folder)
         self._fs.touch(f"{folder}/{FINISHED}{run_no or self.last_run() + 1}")
+        return folder

@@ -1,18 +1,26 @@
-"""Keep profiles, daily counts and daily accuracy current as exported chunks arrive."""
+"""Keep profiles, daily counts and daily accuracy current as exported chunks arrive.
 
-from __future__ import annotations
+The daily jobs keep no state in the stream. What they have seen lies in tables beside their output,
+with one row per key and the batch that brought it, so a batch that is replayed counts once.
+"""
 
-from collections.abc import Iterable, Iterator
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from whenabouts.functions.years import any_bc, any_within
-from whenabouts.operators.records import date_records, newest_records, profile_records, split_records, with_export_day
+from whenabouts.operators.records import (
+    date_records,
+    distinct_chunks,
+    newest_records,
+    profile_records,
+    split_records,
+    with_export_day,
+)
 from whenabouts.operators.truth import join_truth
+from whenabouts.partitioning import skewed_join
 from whenabouts.settings import DEFAULTS, Settings
 from whenabouts.sources.scratch import materialize, temporary_tables
 from whenabouts.sources.stores import VersionedTable
@@ -42,26 +50,17 @@ def follow_profiles(chunks: DataFrame, table: VersionedTable, settings: Settings
 
 
 def follow_daily_decades(chunks: DataFrame, table: VersionedTable, settings: Settings = DEFAULTS) -> DataStreamWriter:
-    """Count records and different titles per day of export and decade.
+    """Count records and different titles per day of export and decade."""
 
-    A stream cannot count distinct values. So its state remembers in which batch each title first
-    came up, and a second kind of row, without a title, counts the records of each batch.
-    """
-    facts = (
-        _dated_by_day(chunks, settings)
-        .withColumn("now", F.current_timestamp())
-        .selectExpr("export_day", "decade", "now", "stack(2, title, NULL, NULL, now) AS (title, batch)")
-        .groupBy("export_day", "decade", "title", "batch")
-        .agg(F.expr("count(batch) AS records"), F.expr("min(now) = max(now) AS is_new"))
-    )
-
-    def add_batch(changed: DataFrame, batch_id: int) -> None:
-        gains = changed.groupBy(table.key).agg(
-            F.expr("sum(records) AS records"), F.expr("count_if(is_new AND title IS NOT NULL) AS titles")
-        )
+    @temporary_tables()
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = materialize(_new_records(table, batch, batch_id, settings).groupBy(*table.key, "title").count())
+        new_titles = first_seen(counts.drop("count"), f"{table.root}/_titles", batch_id)
+        facts = counts.drop("title").unionByName(new_titles, allowMissingColumns=True)
+        gains = facts.groupBy(table.key).agg(F.expr("sum(count) AS records"), F.expr("count(title) AS titles"))
         table.upsert(_running_totals(table, gains, batch_id))
 
-    return checkpointed(facts, table.root).foreachBatch(add_batch)
+    return checkpointed(chunks, table.root).foreachBatch(add_batch)
 
 
 def follow_daily_accuracy(
@@ -74,7 +73,8 @@ def follow_daily_accuracy(
     """
 
     @temporary_tables()
-    def add_batch(records: DataFrame, batch_id: int) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        records = _new_records(table, batch, batch_id, settings)
         counts = materialize(records.groupBy("export_day", "title", "centre").count())
         judged = join_truth(counts, truth.read()).withColumns(
             {"hit": any_within("truth.year", F.col("centre"), settings.radius), "is_bc": any_bc("truth.year")}
@@ -87,25 +87,22 @@ def follow_daily_accuracy(
         )
         table.upsert(_running_totals(table, gains, batch_id).withColumn("accuracy", F.expr("correct / total")))
 
-    return checkpointed(_dated_by_day(chunks, settings), table.root).foreachBatch(add_batch)
-
-
-def first_deliveries(chunks: DataFrame) -> DataFrame:
-    """Each chunk of a stream once, however late its copies come. The state is one id per chunk.
-
-    A stream's de-duplication has no step before its shuffle, so tasks first drop the copies that
-    they can see. Otherwise all copies of a chunk would be sent to one partition.
-    """
+    return checkpointed(chunks, table.root).foreachBatch(add_batch)
 
-    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["chunk_id"], return_index=True)[1])
 
-    return chunks.mapInArrow(without_copies, chunks.schema).dropDuplicates(["chunk_id"])
+def first_seen(keys: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Those of a batch's distinct ``keys`` that no earlier batch had. They are remembered in a table at ``root``."""
+    stamped = keys.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    seen = VersionedTable(keys.sparkSession, root, stamped.schema.simpleString(), key=keys.columns)
+    # Narrowed to the batch first, the table need only be scanned as long as batches are small.
+    earlier = seen.read().join(keys, keys.columns, "left_semi").where(F.col("batch_id") != batch_id)
+    return seen.upsert(stamped.join(earlier, keys.columns, "left_anti")).drop("batch_id")
 
 
-def _dated_by_day(chunks: DataFrame, settings: Settings) -> DataFrame:
-    records = split_records(first_deliveries(chunks), settings)
+def _new_records(table: VersionedTable, chunks: DataFrame, batch_id: int, settings: Settings) -> DataFrame:
+    """The dated records of the chunks that a batch delivers for the first time. Tasks drop the copies that they see."""
+    new_ids = first_seen(chunks.select("chunk_id").distinct(), f"{table.root}/_chunks", batch_id)
+    records = split_records(distinct_chunks(skewed_join(chunks, new_ids, "chunk_id", "left_semi")), settings)
     return with_export_day(date_records(records, settings)).where("status = 'dated'")
 
 
@@ -122,5 +119,4 @@ def _running_totals(table: VersionedTable, gains: DataFrame, batch_id: int) -> D
         name: F.zeroifnull(f"before.{name}") + F.when(is_replay, 0).otherwise(F.col(name))
         for name in gains.drop(*table.key, "batch_id").columns
     }
-    totals.upsert(gains.join(before, table.key, "left").withColumns(sums))
-    return totals.read().where(F.col("batch_id") == batch_id)
+    return totals.upsert(gains.join(before, table.key, "left").withColumns(sums))

@@ -10,19 +10,23 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from whenabouts.jobs.audit import audit_dump, audit_triple_files
+from whenabouts.jobs.centuries import split_by_century
 from whenabouts.jobs.current_decades import current_decade_table, merge_chunks, start_from_dump
 from whenabouts.jobs.decades import export_decades
 from whenabouts.jobs.evaluate import evaluate
+from whenabouts.jobs.inferred import INFERRED_YEAR, export_inferred
 from whenabouts.jobs.labelled import labelled_store, store_labelled
 from whenabouts.jobs.mentions import mention_store, store_mentions
 from whenabouts.jobs.periods import store_periods
 from whenabouts.jobs.run_all import JOBS, run_jobs
-from whenabouts.jobs.truth import store_truth, truth_store
+from whenabouts.jobs.truth import store_infobox_truth, store_truth, truth_store
 from whenabouts.jobs.year_index import search_ranges, store_year_index, year_index
+from whenabouts.operators.infoboxes import infobox_lines, infobox_years
 from whenabouts.plans.catalog import find_queries
 from whenabouts.settings import ALL_MONTHS, DEFAULTS, Percent, Settings
 from whenabouts.sources import schemas
 from whenabouts.sources.dumps import Dump, lines_of, shards_of
+from whenabouts.sources.scratch import materialize
 from whenabouts.sources.stores import ShardedStore, VersionedTable
 from whenabouts.sources.tables import read_table
 from whenabouts.sources.text_files import ALL_SHARDS, TextDump, read_triple_files
@@ -69,6 +73,19 @@ class Run:
         """Store the true years of each title."""
         store_truth(self._triples(), self.options.output, self.settings)
 
+    def infoboxes(self) -> None:
+        """Store the years in the dump's own infoboxes as a truth store."""
+        lines = materialize(infobox_lines(self._lines(), self.settings))
+        store_infobox_truth(infobox_years(lines), self.options.output)
+
+    def inferred(self) -> None:
+        """Export the computed years of the pages without a true date, as RDF triples."""
+        export_inferred(self._lines(), self._truth().read(), self.options.output, self.options.predicate, self.settings)
+
+    def centuries(self) -> None:
+        """Sort the dated articles into a cleaned dump with one shard per century."""
+        split_by_century(self._lines(), self.options.output, self.settings)
+
     def labelled(self) -> None:
         """Store the clean articles that have true years, by shard."""
         truth = self._truth()
@@ -199,6 +216,7 @@ OPTIONS: dict[str, dict] = {
     "chunks": {"required": True, "help": "Parquet table of exported chunks"},
     "mentions": {"help": "location of a mention store"},
     "truth": {"help": "location of the truth store"},
+    "predicate": {"default": INFERRED_YEAR, "help": "the predicate to write: %(default)s"},
     "labelled": {"required": True, "help": "location of the labelled store"},
     "index": {"required": True, "help": "location of the year index"},
     "range": {"type": year_range, "action": "append", "help": "like 1939:1945, 1900: or --range=-500:-1"},
@@ -217,6 +235,9 @@ COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
     Run.mentions: BY_SHARD,
     Run.periods: ("dump", "shards", "mentions"),
     Run.truth: ("triples",),
+    Run.infoboxes: ("dump", "shards"),
+    Run.inferred: ("dump", "shards", "truth", "predicate"),
+    Run.centuries: ("dump", "shards"),
     Run.labelled: (*BY_SHARD, "truth"),
     Run.evaluate: ("labelled",),
     Run.all: ("dump", "shards", "triples", "jobs"),

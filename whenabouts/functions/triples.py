@@ -12,6 +12,7 @@ from whenabouts.settings import Settings
 
 # An ISO date with a signed four-digit year. Month and day are not validated.
 ISO_DATE = "(-?[0-9]{4})-[0-9]{2}-[0-9]{2}"
+YEAR_TYPE = "<http://kb.example/type/year>"
 
 
 def triple_title(line: Column | str, settings: Settings) -> Column:
@@ -25,6 +26,21 @@ def triple_year(line: Column | str) -> Column:
     return F.nullif(F.regexp_extract(line, ISO_DATE, 1), F.lit("")).cast("bigint")
 
 
+def year_triple(page: Column, predicate: str, year: Column, settings: Settings) -> Column:
+    """The line that gives a page a year, of at least four digits."""
+    subject = F.concat(F.lit(f"<{settings.resource_prefix}"), percent_encoded(page), F.lit(">"))
+    value = F.format_string(f'"%s%04d"^^{YEAR_TYPE}', F.when(year < 0, "-").otherwise(""), F.abs(year))
+    return F.concat_ws(" ", subject, F.lit(predicate), value, F.lit("."))
+
+
+def percent_encoded(name: Column) -> Column:
+    """Escape each UTF-8 byte but ASCII letters, digits and ``-._~``. ``url_encode`` differs in three of them."""
+    encoded = F.url_encode(name)
+    for in_forms, in_addresses in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(in_forms), F.lit(in_addresses))
+    return encoded
+
+
 def percent_decoded(name: Column) -> Column:
     """Decode percent escapes once as UTF-8. A name that cannot be decoded whole stays as it is.
 

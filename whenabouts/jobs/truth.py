@@ -22,6 +22,13 @@ def store_truth(
     return store
 
 
+def store_infobox_truth(years: DataFrame, root: str) -> VersionedTable:
+    """Store ``operators.infoboxes.infobox_years`` as a truth store of its own, for any job that takes one."""
+    store = truth_store(years.sparkSession, root)
+    store.replace(years.groupBy("title", "year").count().withColumnRenamed("count", "n"))
+    return store
+
+
 def read_truth_years(store: VersionedTable) -> DataFrame:
     """One row per title with its ``truth_years``, ascending and with repeats."""
     return with_truth_years(group_truth(store.read())).drop("truth")

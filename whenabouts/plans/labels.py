@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.text import page_name
 from whenabouts.functions.triples import percent_decoded
+from whenabouts.jobs.inferred import export_inferred, read_inferred
 from whenabouts.jobs.labelled import read_labelled
-from whenabouts.jobs.truth import read_truth_years, store_truth
-from whenabouts.operators.dating import date_tallies
+from whenabouts.jobs.truth import read_truth_years, store_infobox_truth, store_truth
+from whenabouts.operators.dating import date_lines, date_tallies
 from whenabouts.operators.evaluation import flag_hits
+from whenabouts.operators.infoboxes import infobox_lines, infobox_years, without_infobox_mentions
 from whenabouts.operators.segment import article_headers, kept_lines
-from whenabouts.operators.truth import group_truth, with_truth_years
+from whenabouts.operators.truth import group_truth, join_truth, with_truth_years
 from whenabouts.partitioning import skewed_join
 from whenabouts.plans.corpus import Corpus
 from whenabouts.settings import DEFAULTS, Settings
@@ -66,6 +68,31 @@ def label_by_normalised_title(spark: SparkSession, data_dir: str, settings: Sett
     )
 
 
+def label_from_infoboxes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Take true years from the articles' own infoboxes, and test the dating of their other text on them."""
+    corpus = Corpus(spark, data_dir, settings)
+    lines = materialize(infobox_lines(corpus.dump, settings))
+    years = materialize(infobox_years(lines))
+    store_infobox_truth(years, corpus.scratch("infobox-truth"))
+    firsts = years.groupBy("article_id").agg(F.min_by("year", "place").alias("infobox_year"))
+    dated = date_lines(without_infobox_mentions(lines), settings).join(firsts, "article_id")
+    return join_truth(dated, corpus.truth_counts(), "left").selectExpr(
+        "article_id",
+        "title",
+        "infobox_year",
+        "array_contains(truth.year, infobox_year) AS in_truth",
+        "centre",
+        f"abs(centre - infobox_year) <= {settings.radius} AS hit",
+    )
+
+
+def export_inferred_triples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The computed year of each dated page without a true date, through an export of RDF triples."""
+    corpus = Corpus(spark, data_dir, settings)
+    export = export_inferred(corpus.dump, corpus.truth_counts(), corpus.scratch("inferred"), settings=settings)
+    return read_inferred(export, settings)
+
+
 def truth_year_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Titles whose true years fit no single period. They make a hit cheap."""
     width = 2 * settings.radius

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from whenabouts.functions.links import category_of
 from whenabouts.functions.mentions import find_mentions, mention_year
 from whenabouts.functions.years import century_of, decade_of, era_sign
+from whenabouts.jobs.centuries import read_centuries, split_by_century
 from whenabouts.jobs.title_sketches import estimate_titles, store_title_sketches
 from whenabouts.jobs.year_index import search_ranges, store_year_index
 from whenabouts.operators import dating, timeline
@@ -89,6 +90,12 @@ def century_keywords(
     return best.select("century", "place", "word", "articles", "all_articles", "score")
 
 
+def split_dump_by_century(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every dated article, as read back from one cleaned dump per century."""
+    corpus = Corpus(spark, data_dir, settings)
+    return read_centuries(split_by_century(corpus.dump, corpus.scratch("centuries"), settings), settings)
+
+
 def category_timespans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Date each category by its articles. Category links count below the references too."""
     dump, mentions = read_dump(spark, data_dir), find_mentions("line", settings.months)

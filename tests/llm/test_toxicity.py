@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import assert_extras_kept, awkward_corpus, documents, prose, with_clashing_columns
 from tests.support import bag, table
+from whenabouts.llm import toxicity
+from whenabouts.llm.arrays import mix
 from whenabouts.llm.linear import SparseRows, fit_logistic, sigmoid
 from whenabouts.llm.queries import read, with_toxicity
 from whenabouts.llm.toxicity import score_documents, train_chain
@@ -28,6 +33,30 @@ def labelled_corpus(seed: int, count: int) -> tuple[list, list]:
     return rows, labels
 
 
+def plain_features(texts: list[str]) -> np.ndarray:
+    """A dense matrix with a column for every word and every stem, none of them hashed."""
+    words = [re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode()) for text in texts]
+    counts = [Counter(own + [(word[:n],) for word in own for n in (4, 5, 6, 7) if len(word) >= n]) for own in words]
+    names = list(set().union(*counts))
+    lengths = np.array([[len(own)] for own in words])
+    return np.sqrt(100 * np.array([[own[name] for name in names] for own in counts]) / (lengths + 30))
+
+
+def plain_predictions(features: np.ndarray, dense: np.ndarray, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Choose and scale features on the used rows, fit them by Newton's method, and predict all rows."""
+    holders = np.array([(features[used & (positive == side)] > 0).sum(axis=0) for side in (True, False)])
+    shares, columns = (holders.sum(axis=1) + 1) / (holders.sum() + 2), [*dense.T]
+    for column, seen in zip(features.T, holders.T, strict=True):
+        if 2 * sum(n * math.log(n / share / sum(seen)) for n, share in zip(seen, shares, strict=True) if n) >= 10.83:
+            columns.append(column * abs(math.log((seen[0] / shares[0] + 2) / (seen[1] / shares[1] + 2))))
+    matrix, weights = np.column_stack(columns), np.zeros(len(columns))
+    for _ in range(60):
+        known, guesses = matrix[used], sigmoid(matrix[used] @ weights)
+        curvature = known.T * guesses * (1 - guesses) @ known + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, (guesses - positive[used]) @ known + weights) / 2
+    return sigmoid(matrix @ weights)
+
+
 @pytest.fixture(scope="module")
 def chain(spark):
     rows, labels = labelled_corpus(0, 900)
@@ -47,6 +76,38 @@ def test_the_fit_recovers_known_weights():
     assert np.concatenate(weights) == pytest.approx([2.0, -1.0, 0.5], abs=0.08)
 
 
+def test_the_chain_equals_a_plain_one_on_noisy_labels(spark):
+    rows, labels = labelled_corpus(2, 300)
+    answers = np.array(labels)[:, 1:] ^ (np.random.default_rng(0).random((300, 3)) < 0.1)
+    corpus, noisy = documents(spark, rows), table(spark, [(no, *row) for no, row in enumerate(answers)], LABELS)
+
+    scored = sorted(score_documents(corpus, train_chain(corpus, noisy, CATEGORIES)).collect())
+
+    folds = mix(np.ravel(corpus.orderBy("doc_id").selectExpr("xxhash64(doc_id)").collect())) % 3
+    features, dense = plain_features([text for _, text in rows]), np.full((300, 1), 10.0)
+    for category, positive in zip(CATEGORIES, answers.T > 0, strict=True):
+        expected = plain_predictions(features, dense, positive, folds >= 0)
+        errors = np.abs([row.probabilities[category] for row in scored] - expected)
+        # A few texts have a word whose hash collides with that of a telling one.
+        assert errors.mean() < 0.002 and errors.max() < 0.05
+        unseen = sum(plain_predictions(features, dense, positive, folds != fold) * (folds == fold) for fold in range(3))
+        dense = np.column_stack([dense, unseen])
+
+
+def test_a_rare_category_is_learned_from_a_sample_bounded_in_rows_and_bytes(spark, monkeypatch):
+    rng, gather, gathered = random.Random(3), toxicity._gather, []
+    rows = [(no, prose(rng, 20) + "blorgwit " * (no < 6)) for no in range(20_000)]
+    labels = table(spark, [(no, int(no < 6)) for no, _ in rows], "doc_id bigint, insult int")
+    monkeypatch.setattr(toxicity, "_gather", lambda *how: gathered.append(gather(*how)) or gathered[0])
+
+    rare = train_chain(documents(spark, rows), labels, ["insult"], max_examples=1000, max_feature_bytes=200_000)
+
+    ((texts, answers, _),) = gathered
+    assert answers.sum() == 6 and 190_000 < texts.columns.nbytes + texts.values.nbytes <= 200_000
+    flagged = score_documents(documents(spark, rows[:100]), rare).where("probabilities.insult > 0.5")
+    assert bag(flagged.select("doc_id", "text")) == bag(rows[:6])
+
+
 def test_every_category_is_right_on_held_out_text(spark, chain):
     rows, labels = labelled_corpus(1, 300)
 
@@ -93,7 +154,8 @@ def test_awkward_harmless_rows_all_score_low(spark, chain):
 
 def test_empty_tables_and_clashing_columns(spark, chain):
     clashing = with_clashing_columns(documents(spark, [(1, "blorgwit")]), "probabilities")
-    untaught = train_chain(clashing, table(spark, [], LABELS), CATEGORIES)
+    with pytest.warns(UserWarning, match="never predicted"):
+        untaught = train_chain(clashing, table(spark, [], LABELS), CATEGORIES)
 
     assert max(score_documents(clashing, untaught).first().probabilities) < 1e-9
     assert score_documents(documents(spark, []), chain).count() == 0

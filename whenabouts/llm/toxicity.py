@@ -9,6 +9,7 @@ a long, harmless text around them.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,8 +24,12 @@ from whenabouts.llm.arrays import Ragged, mix, owners, run_offsets
 from whenabouts.llm.frames import restore, set_aside, text_slices
 from whenabouts.llm.linear import SparseRows, fit_logistic, sigmoid
 from whenabouts.llm.texts import ALPHANUMERIC, LOW_BYTES, Texts, Words
+from whenabouts.partitioning import skewed_join
+from whenabouts.sources.scratch import materialize, materialize_measured, temporary_tables
 
-MAX_EXAMPLES = 10_000
+MAX_EXAMPLES, MAX_FEATURE_BYTES = 10_000, 64 * 2**20
+# A rarer combination of labels is sampled as if it had this share of the labelled documents.
+LEAST_SHARE = 0.02
 FEATURE_BITS = 22
 # The first bytes of a word stand in for its stem, in any language.
 STEM_BYTES = (4, 5, 6, 7)
@@ -62,29 +67,32 @@ class Chain:
 
 
 def train_chain(
-    documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int = MAX_EXAMPLES, folds: int = 3
+    documents: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    max_examples: int = MAX_EXAMPLES,
+    folds: int = 3,
+    max_feature_bytes: int = MAX_FEATURE_BYTES,
 ) -> Chain:
     """Fit a chain to ``labels``: ``doc_id`` and a 0/1 column for each category, in the order given.
 
-    A repeatable sample of at most ``max_examples`` labelled documents is used. Their features are
-    computed in tasks, from whole texts, and the models are fitted in one place. A null label leaves
-    the row out for that category only. Of repeated labels, a 1 wins. A category that lacks positive
-    or negative examples is never predicted.
+    A repeatable sample of at most ``max_examples`` labelled documents is used, fewer if their features
+    exceed ``max_feature_bytes``. Rare combinations of labels are favoured, so that none is missed. The
+    features are computed in tasks, from whole texts, and the models are fitted in one place. A null
+    label leaves the row out for that category only. Of repeated labels, a 1 wins. A category that
+    lacks positive or negative examples is never predicted, and causes a warning.
     """
     if folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
-    answers = F.array(*(F.max(labels[name].cast("double")) for name in categories))
-    merged = labels.groupBy("doc_id").agg(answers.alias("answers"))
-    present = merged.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = examples.groupBy("doc_id", "answers").agg(F.max("text").alias("text"))
-    texts, answers, doc_keys = _gather(examples.select(F.xxhash64("doc_id").alias("key"), "answers", "text"))
+    with temporary_tables():
+        texts, answers, doc_keys = _gather(_sample(documents, labels, categories, max_examples), max_feature_bytes)
 
     fold_of = mix(doc_keys) % folds
     dense, links = np.full((texts.n_rows, 1), CONSTANT), []
-    for truth in answers.reshape(texts.n_rows, len(categories)).T:
+    for category, truth in zip(categories, answers.reshape(texts.n_rows, len(categories)).T, strict=True):
         known, positive = ~np.isnan(truth), truth > 0
+        if len(set(positive[known])) < 2:
+            warnings.warn(f"{category!r} lacks positive or negative examples, so it is never predicted", stacklevel=2)
         links.append(_fit_link(texts, dense, positive, known))
         if len(links) < len(categories):
             unseen = np.zeros(texts.n_rows)
@@ -133,8 +141,21 @@ def word_features(texts: Texts, wanted: np.ndarray | None = None) -> SparseRows:
     return SparseRows(len(texts), rows, columns, np.sqrt(100 * np.diff(runs) / (n_words[rows] + LENGTH_PRIOR)))
 
 
-def _gather(examples: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The features, the answers and the keys of a bounded table of examples."""
+def _sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], size: int) -> DataFrame:
+    """``key, turn, answers, text`` of the labelled documents whose turn comes first."""
+    answers = F.array(*(F.max(labels[name].cast("double")) for name in categories))
+    merged = labels.groupBy("doc_id").agg(answers.alias("answers"))
+    present = merged.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    present, seen = materialize_measured(present.withColumn("key", F.xxhash64("doc_id")), n=F.count("*"))
+    haste = F.greatest(F.lit(1), LEAST_SHARE * seen["n"] / F.col("count"))
+    turn = ((F.col("key") + 2.0**63) / haste).alias("turn")
+    queue = skewed_join(present, present.groupBy("answers").count(), "answers").select(*present.columns, turn)
+    examples = documents.select("doc_id", "text").join(F.broadcast(queue.orderBy("turn", "key").limit(size)), "doc_id")
+    return examples.groupBy("key", "turn", "answers").agg(F.max("text").alias("text"))
+
+
+def _gather(examples: DataFrame, max_bytes: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The features, the answers and the keys of as many examples, in turn, as fit in ``max_bytes``."""
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +166,11 @@ def _gather(examples: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]:
                 packed = packed.append_column("columns", Ragged(found.columns.astype("<i4"), offsets).to_binary())
                 yield packed.append_column("values", Ragged(found.values.astype("<f2"), offsets).to_binary())
 
-    table = examples.mapInArrow(featurise, "key bigint, answers array<double>, columns binary, values binary").toArrow()
+    schema = "key bigint, turn double, answers array<double>, columns binary, values binary"
+    stored = materialize(examples.mapInArrow(featurise, schema))
+    sizes = stored.selectExpr("turn", "length(columns) + length(values) AS size").toArrow().sort_by("turn")
+    last_turn = sizes["turn"].to_numpy()[np.cumsum(sizes["size"]) <= max_bytes].max(initial=-1)
+    table = stored.where(F.col("turn") <= float(last_turn)).toArrow()
     columns, values = Ragged.from_binary(table["columns"], "<i4"), Ragged.from_binary(table["values"], "<f2")
     rows = np.repeat(np.arange(len(table), dtype=np.int32), columns.lengths)
     answers = pc.list_flatten(table["answers"]).to_numpy()

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import awkward_corpus, documents, with_clashing_columns
 from whenabouts.llm import tokenizing
-from whenabouts.llm.packing import Piece, best_fit, merge_leftovers, pack_documents
+from whenabouts.llm.packing import Piece, Window, best_fit, merge_leftovers, pack_documents
 from whenabouts.llm.queries import standard_encoding
 from whenabouts.llm.token_files import read_token_files, write_token_files
 from whenabouts.llm.tokenizing import Encoder, Encoding
@@ -80,6 +80,35 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_is_emitted():
     ]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 6), max_size=40), st.integers(1, 4))
+def test_placement_equals_a_plain_best_fit_ties_included(lengths, open_windows):
+    def filled(window):
+        return sum(lengths[no] for no in window)
+
+    # Windows stand in the order of their last change, and ``max`` takes the first of equals.
+    waiting, emitted = [], []
+    for no, length in enumerate(lengths):
+        chosen = max((window for window in waiting if filled(window) + length <= 6), key=filled, default=[])
+        waiting = [window for window in waiting if window != chosen] + [[*chosen, no]]
+        if filled(waiting[-1]) == 6 or len(waiting) > open_windows:
+            emitted.append(max(waiting, key=filled))
+            waiting.remove(emitted[-1])
+
+    windows = best_fit((Piece(no, length, 0, bytes(4 * length)) for no, length in enumerate(lengths)), 6, open_windows)
+
+    placed = [[piece.doc_id for piece in window.pieces] for window in windows]
+    assert placed == emitted + sorted(waiting, key=filled, reverse=True)
+
+
+def test_equally_full_leftovers_are_filled_in_the_order_of_their_ids():
+    leftovers = [Window(no, 3, [Piece(no, 3, 0, bytes(12))]) for no in (7, 5, 6)]
+
+    merged = {window.sequence_id: [piece.doc_id for piece in window.pieces] for window in merge_leftovers(leftovers)}
+
+    assert merged == {5: [5, 7], 6: [6]}
+
+
 def test_leftovers_are_poured_into_the_fullest():
     merged = merge_leftovers(best_fit(pieces_of(7, 6, 8), capacity=10, open_windows=3))
 

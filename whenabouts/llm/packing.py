@@ -78,8 +78,11 @@ def pack_documents(
 
     A document is cut only where it is longer than a sequence, or to fill a gap when the leftovers
     of ``merge_fan_in`` partitions are merged. The result depends on how the input is partitioned,
-    and is fixed once this function returns. A null or empty text is just the end id. Repeated rows
-    and rows without an id are packed like any other.
+    and is fixed once this function returns. Of equally full windows, the one that has been so for the
+    longest takes a piece or is emitted. Equally full leftovers are filled in the order of their ids.
+
+    A null or empty text is just the end id. Repeated rows and rows without an id are packed like any
+    other. Texts of any length are read whole.
     """
     if min(capacity, open_windows, merge_fan_in) < 1:
         raise ValueError("capacity, open_windows and merge_fan_in must be positive")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import permutations
 from math import comb
 
 import numpy as np
@@ -40,6 +41,24 @@ def test_the_matrix_meets_both_totals():
     assert (matrix.sum(axis=1).tolist(), matrix.sum(axis=0).tolist()) == ([1000, 0, 3, 97], [367, 367, 366])
 
 
+def test_matrices_come_as_often_as_under_all_permutations():
+    rng, sources = np.random.default_rng(0), (0, 0, 1, 2, 2)
+    deals = [Counter(zip(sources, targets, strict=True)) for targets in permutations((0, 0, 1, 1, 2))]
+    expected = Counter(tuple(deal[cell] for cell in np.ndindex(3, 3)) for deal in deals)
+
+    seen = Counter(tuple(communication_matrix([2, 1, 2], [2, 2, 1], rng).flat) for _ in range(5000))
+
+    assert seen.keys() == expected.keys()
+    assert all(abs(seen[matrix] / 5000 - ways / len(deals)) < 0.02 for matrix, ways in expected.items())
+
+
+def test_the_largest_matrix_meets_totals_of_billions():
+    matrix = communication_matrix([2**16] * 2**16, [2**27] * 32, np.random.default_rng(0))
+
+    assert set(matrix.sum(axis=1)) == {2**16} and set(matrix.sum(axis=0)) == {2**27}
+    assert matrix.var() == pytest.approx(2**11 * 31 / 32, rel=0.01)
+
+
 @pytest.mark.parametrize("n_shards", [1, 7, 500])
 def test_every_row_gets_one_slot_in_even_shards(spark, monkeypatch, n_shards):
     monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", 1000)

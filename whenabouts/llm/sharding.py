@@ -52,7 +52,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     quotas = [{"source": source, "ends": row.cumsum().tolist()} for source, row in zip(counts, matrix, strict=True)]
     parsed = F.from_json(F.lit(json.dumps(quotas)), "array<struct<source: bigint, ends: array<bigint>>>")
-    quota_table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
+    quota_table = materialize(rows.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)))
     dealt = numbered.join(F.broadcast(quota_table), "source").withColumn(
         "target", F.size(F.filter("ends", lambda end: end <= F.col("place")))
     )
@@ -80,17 +80,29 @@ def _permute_targets(dealt: DataFrame, n_buckets: int, seed: int) -> DataFrame:
 
 
 def communication_matrix(sent: Sequence[int], received: Sequence[int], random: np.random.Generator) -> np.ndarray:
-    """How many rows each source sends to each target under one uniform shuffle, given both totals."""
-    matrix = np.zeros((len(sent), len(received)), np.int64)
-    room = list(received)
-    for source, remaining in enumerate(sent):
-        later_room = sum(room)
-        for target, free in enumerate(room):
-            later_room -= free
-            matrix[source, target] = taken = draw_hypergeometric(free, later_room, remaining, random)
-            room[target] -= taken
-            remaining -= taken
-    return matrix
+    """How many rows each source sends to each target under one uniform shuffle, given both totals.
+
+    What a range of sources sends is divided between its two halves, for all ranges of a size at once.
+    """
+    depth = max(len(sent) - 1, 0).bit_length()
+    padded, matrix = np.pad(np.array(sent, np.int64), (0, 2**depth - len(sent))), np.array([received], np.int64)
+    for _ in range(depth):
+        remaining, later = padded.reshape(2 * len(matrix), -1)[::2].sum(axis=1), matrix.sum(axis=1)
+        first_half = np.empty_like(matrix)
+        for target, free in enumerate(matrix.T):
+            later -= free
+            first_half[:, target] = _draw_many(free, later, remaining, random)
+            remaining -= first_half[:, target]
+        matrix = np.hstack([first_half, matrix - first_half]).reshape(-1, len(received))
+    return matrix[: len(sent)]
+
+
+def _draw_many(good: np.ndarray, bad: np.ndarray, draws: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    small = np.maximum(good, bad) < 10**9
+    taken = random.hypergeometric(good * small, bad * small, draws * small)
+    for at in np.flatnonzero(~small):
+        taken[at] = draw_hypergeometric(int(good[at]), int(bad[at]), int(draws[at]), random)
+    return taken
 
 
 def draw_hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator) -> int:

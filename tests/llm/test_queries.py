@@ -171,8 +171,10 @@ def test_benchmark_overlap(spark, rows, data_dir):
 
 
 def test_quality_verdicts(spark, rows, data_dir):
-    result = queries.quality_verdicts(spark, data_dir)
+    explained = queries.quality_verdicts(spark, data_dir)
 
+    result = explained.drop("rejected_by")
+    assert all(row.kept == (row.rejected_by is None) for row in explained.collect())
     assert columns_of(result.drop("doc_id", *queries.QUALITY_MEASURES)) == "base_failed:boolean kept:boolean"
     assert held_to_sql(result, definitions.QUALITY_VERDICTS_SQL, data_dir).total() == len(rows)
     assert bag(result.where("NOT (kept AND base_failed)").drop("kept")) == bag(

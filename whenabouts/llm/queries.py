@@ -137,11 +137,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic measures, whether it fails the two base rules, and whether it passes all."""
+    """Each document's basic measures, whether it fails the two base rules, and which of all rules rejects it."""
     screened = screen_documents(read(spark, data_dir, "documents"), report=QUALITY_MEASURES)
     measures = {name: F.col(name) for name in QUALITY_MEASURES}
     base_failed = reduce(or_, (rule.rejects(measures) for rule in BASE_RULES))
-    return screened.select("doc_id", *QUALITY_MEASURES, base_failed.alias("base_failed"), "kept")
+    return screened.select("doc_id", *QUALITY_MEASURES, base_failed.alias("base_failed"), "kept", "rejected_by")
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

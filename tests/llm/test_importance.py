@@ -19,6 +19,7 @@ from tests.support import bag
 from whenabouts.llm.importance import Features, SplitWords, resample_towards
 
 ADDED = ["n_features", "weight", "score", "rank"]
+CHARACTERS = "aZ9 ,\x00\n_éİ東\u00a0\ufeff😀"
 
 
 def plain_words(text):
@@ -51,7 +52,7 @@ def direct_sample(rows, target_texts, percent, max_words=1, n_buckets=10_000, mi
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.none() | st.text("aZ9 ,\x00\n_éİ東\u00a0\ufeff😀", max_size=20), min_size=1), st.integers(1, 60))
+@given(st.lists(st.none() | st.text(CHARACTERS, max_size=20), min_size=1), st.integers(1, 60))
 def test_the_pre_tokeniser_finds_the_words_of_the_pattern_across_pieces(texts, times):
     texts = [text and text * times for text in texts]
 

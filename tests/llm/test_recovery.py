@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import awkward_corpus, documents
 from tests.support import bag, session_options
+from whenabouts.llm.language_model import score_texts, train_language_model
 from whenabouts.llm.packing import pack_documents
 from whenabouts.llm.passages import Limits
 from whenabouts.llm.queries import standard_encoding
@@ -21,6 +22,7 @@ OPERATORS = {
     "words": partial(remove_repeated_words, limits=SMALL),
     "shards": partial(shuffle_into_shards, n_shards=7),
     "packing": lambda rows: pack_documents(rows, standard_encoding()),
+    "scores": lambda rows: score_texts(rows, train_language_model(rows, block_bytes=20_000), 0, 20_000),
 }
 SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
 

@@ -313,10 +313,12 @@ def test_parcels_stay_full_however_many_addresses_there_are(spark):
     assert all({*parcels.unpack(arrived[no : no + 1])["to"]} == {arrived["address"][no].as_py()} for no in range(240))
 
 
-def test_the_text_is_shuffled_once(spark, sample_dir):
-    result = remove_repeated_bytes(spark.read.parquet(f"{sample_dir}/documents.parquet"))
-    result.collect()
+@pytest.mark.parametrize(("limits", "least_tasks"), [(Limits(), 1), (Limits(block_bytes=2**15), 9)])
+def test_the_text_is_shuffled_once_into_tasks_that_follow_its_size(spark, sample_dir, limits, least_tasks):
+    result = remove_repeated_bytes(spark.read.parquet(f"{sample_dir}/documents.parquet"), limits=limits)
+    result = result.withColumn("task", F.spark_partition_id())
 
+    assert len({row.task for row in result.collect()}) >= least_tasks
     assert physical_plan(result).partition("Initial Plan")[0].count("Scan parquet") == 1
 
 

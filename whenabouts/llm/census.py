@@ -16,12 +16,12 @@ from typing import Protocol, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whenabouts.llm.arrays import offsets_of, run_offsets
-from whenabouts.llm.frames import parts_needed
+from whenabouts.llm.frames import dealt, parts_needed
 from whenabouts.llm.parcels import FAN_OUT, Entries, Parcels
 
 BLOCK_BYTES = 4 * 2**20
@@ -72,14 +72,14 @@ class Blocks:
 
     def each(self, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Apply ``function`` to each block, in a fixed row order."""
-        return self.rows.groupBy("block").applyInArrow(lambda block: function(_in_order(block)), schema)
+        return self._by_block(self.rows).applyInArrow(lambda block: function(_in_order(block)), schema)
 
     def meet(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Apply ``function`` to each block, in a fixed row order, and the rows of ``other`` for it."""
         renewed = self.rows.toDF(*self.rows.columns)
-        pairs = renewed.groupBy("block").cogroup(other.groupBy("block"))
+        pairs = self._by_block(renewed).cogroup(self._by_block(other))
         return pairs.applyInArrow(lambda block, rows: function(_in_order(block), rows), schema)
 
     def census(
@@ -104,9 +104,11 @@ class Blocks:
             found = find_keys(block)
             return use(block, found, _look_up(answers.unpack(parcels), _shorten(found.keys, n_ranges)))
 
-        reported = reports.forward(self.each(report, reports.schema))
-        answered = answers.forward(reported.groupBy("address").applyInArrow(answer, answers.schema))
-        return self.meet(answered.withColumnRenamed("address", "block"), resume, schema)
+        answered = reports.deliver(self.each(report, reports.schema)).applyInArrow(answer, answers.schema)
+        return self.meet(answers.forward(answered).withColumnRenamed("address", "block"), resume, schema)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return dealt(rows, self.count, "block").groupBy("block")
 
 
 def _in_order(block: pa.Table) -> pa.Table:

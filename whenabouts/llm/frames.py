@@ -18,6 +18,8 @@ from whenabouts.llm.texts import Texts
 ROW_BYTES = 128
 # Arrays over this much text stay small enough for the processor's caches.
 BATCH_BYTES = 2**20
+# However few shuffle partitions a session has, a task gets no more than about this many blocks' worth of rows.
+BLOCKS_PER_TASK = 8
 
 
 def set_aside(rows: DataFrame, *used: str) -> DataFrame:
@@ -42,6 +44,14 @@ def parts_needed(documents: DataFrame, part_bytes: int) -> int:
     return -(-(documents.agg(F.sum(size)).first()[0] or 1) // part_bytes)
 
 
+def dealt(rows: DataFrame, n_blocks: int, *keys: str) -> DataFrame:
+    """Partition by ``keys``, into more tasks than the session would if the rows weigh as much as very many blocks."""
+    n_tasks = n_blocks // BLOCKS_PER_TASK
+    if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(n_tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def text_slices(texts: Texts, limit: int = BATCH_BYTES, groups: np.ndarray | None = None) -> list[slice]:
     """Cut rows into stretches of about ``limit`` bytes, never within a text or a run of equal ``groups``."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES)
@@ -50,7 +60,12 @@ def text_slices(texts: Texts, limit: int = BATCH_BYTES, groups: np.ndarray | Non
 
 
 def map_groups(
-    rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, limit: int = BATCH_BYTES, load: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+    limit: int = BATCH_BYTES,
+    load: str = "text",
+    n_blocks: int = 0,
 ) -> DataFrame:
     """Apply ``function`` to tables of whole ``group`` values that hold about ``limit`` bytes of ``load``.
 
@@ -69,4 +84,4 @@ def map_groups(
             yield from function(pa.Table.from_batches(waiting)).to_batches()
 
     # In a total order, a task that is run again cuts the same tables and so emits the same rows.
-    return rows.repartition("group").sortWithinPartitions("group", *rows.columns).mapInArrow(apply, schema)
+    return dealt(rows, n_blocks, "group").sortWithinPartitions("group", *rows.columns).mapInArrow(apply, schema)

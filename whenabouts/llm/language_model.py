@@ -29,7 +29,7 @@ from whenabouts.llm.arrays import MIX_FIRST, Ragged, mix, offsets_of, run_offset
 from whenabouts.llm.census import BLOCK_BYTES, Blocks
 from whenabouts.llm.copies import once_for_copies
 from whenabouts.llm.count_filter import Scale, build_filter, probe_levels
-from whenabouts.llm.frames import parts_needed, restore, set_aside, text_slices
+from whenabouts.llm.frames import dealt, parts_needed, restore, set_aside, text_slices
 from whenabouts.llm.parcels import FAN_OUT, Entries, Parcels
 from whenabouts.llm.texts import Texts, Words
 from whenabouts.sources.scratch import materialize_measured
@@ -195,9 +195,9 @@ def train_language_model(
     def build(parcels: pa.Table) -> pa.Table:
         return _build_shard(parcels["address"][0].as_py(), reports.unpack(parcels), smoothing.scale)
 
-    reported = reports.forward(documents.select("text").mapInArrow(report, reports.schema))
+    reported = reports.deliver(documents.select("text").mapInArrow(report, reports.schema))
     shards, seen = materialize_measured(
-        reported.groupBy("address").applyInArrow(build, SHARD),
+        reported.applyInArrow(build, SHARD),
         n_tokens=F.zeroifnull(F.sum("n_tokens")),
         word_bytes=F.zeroifnull(F.sum(F.length("words"))),
         filter_bytes=F.zeroifnull(F.sum(F.length("filter"))),
@@ -266,8 +266,8 @@ def _score_by_requests(model: LanguageModel, block_bytes: int, fan_out: int, row
         scores = estimator.scores(grams, found["level"][answer_of], found["count"][answer_of])
         return pa.table([*block.drop_columns("block").columns, *scores.values()], schema=to_arrow_schema(schema))
 
-    asked = requests.forward(blocks.each(ask, requests.schema))
-    answered = asked.groupBy("address").cogroup(model.shards.groupBy("shard")).applyInArrow(answer, answers.schema)
+    shards = dealt(model.shards, estimator.n_shards, "shard").groupBy("shard")
+    answered = requests.deliver(blocks.each(ask, requests.schema)).cogroup(shards).applyInArrow(answer, answers.schema)
     return blocks.meet(answers.forward(answered).withColumnRenamed("address", "block"), score, schema)
 
 

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from whenabouts.llm.arrays import Ragged, run_offsets
+from whenabouts.llm.frames import dealt
 
 # One array for each field, and ``to`` for the address.
 Entries = Mapping[str, np.ndarray]
@@ -55,8 +56,13 @@ class Parcels:
     def forward(self, parcels: DataFrame) -> DataFrame:
         """Repack parcels until each ``address`` is a final one. A repacking task gets about one sender's load."""
         for leg in range(2, self.legs + 1):
-            parcels = parcels.groupBy("address", "senders").applyInArrow(self._repacker(leg), self.schema)
+            stretches = dealt(parcels, self.n_addresses, "address", "senders").groupBy("address", "senders")
+            parcels = stretches.applyInArrow(self._repacker(leg), self.schema)
         return parcels
 
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Forward parcels, and group them by their final address."""
+        return dealt(self.forward(parcels), self.n_addresses, "address").groupBy("address")
+
     def _repacker(self, leg: int) -> Callable[[pa.Table], pa.Table]:
         return lambda parcels: self.pack(self.unpack(parcels), parcels["senders"][0].as_py(), leg)

@@ -121,7 +121,7 @@ class Windows:
     def in_shards(self, blocks: Blocks, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to each shard, a table of ``PASSAGES``."""
         passages = blocks.census(self.find_anchors, self.route, PASSAGES, self.anchors_per_byte)
-        return map_groups(passages, function, schema, self.limits.shard_bytes)
+        return map_groups(passages, function, schema, self.limits.shard_bytes, n_blocks=blocks.count)
 
     def find_anchors(self, block: pa.Table) -> Anchors:
         units = self.unit(block["text"])

@@ -133,6 +133,6 @@ def test_labelling_shuffles_no_text_of_other_articles(spark, tmp_path, monkeypat
     monkeypatch.setattr(articles, "FEW_LINES", few_lines)
     labelled = store_labelled(dump.union(dump), truth, f"{tmp_path}/labelled")
 
-    assert bag(read_labelled(labelled).select("lines")) == bag([(DATED[1],)] * 2)
+    assert bag(read_labelled(labelled).select("lines")) == bag([(DATED[2],), (DATED[3],)])
     ((n_lines, plan),) = joined_text
     assert ") Exchange" not in plan if few_lines else n_lines == 8

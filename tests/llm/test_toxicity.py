@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pytest
@@ -42,8 +43,8 @@ def plain_features(texts: list[str]) -> np.ndarray:
     return np.sqrt(100 * np.array([[own[name] for name in names] for own in counts]) / (lengths + 30))
 
 
-def plain_predictions(features: np.ndarray, dense: np.ndarray, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Choose and scale features on the used rows, fit them by Newton's method, and predict all rows."""
+def plain_model(features: np.ndarray, dense: np.ndarray, positive: np.ndarray, used: np.ndarray) -> Callable:
+    """Choose, scale and fit features on the used rows. The result predicts all rows, given their dense columns."""
     holders = np.array([(features[used & (positive == side)] > 0).sum(axis=0) for side in (True, False)])
     shares, columns = (holders.sum(axis=1) + 1) / (holders.sum() + 2), [*dense.T]
     for column, seen in zip(features.T, holders.T, strict=True):
@@ -54,7 +55,7 @@ def plain_predictions(features: np.ndarray, dense: np.ndarray, positive: np.ndar
         known, guesses = matrix[used], sigmoid(matrix[used] @ weights)
         curvature = known.T * guesses * (1 - guesses) @ known + np.eye(len(weights))
         weights -= np.linalg.solve(curvature, (guesses - positive[used]) @ known + weights) / 2
-    return sigmoid(matrix @ weights)
+    return lambda given: sigmoid(np.column_stack([given, matrix[:, given.shape[1] :]]) @ weights)
 
 
 @pytest.fixture(scope="module")
@@ -84,14 +85,13 @@ def test_the_chain_equals_a_plain_one_on_noisy_labels(spark):
     scored = sorted(score_documents(corpus, train_chain(corpus, noisy, CATEGORIES)).collect())
 
     folds = mix(np.ravel(corpus.orderBy("doc_id").selectExpr("xxhash64(doc_id)").collect())) % 3
-    features, dense = plain_features([text for _, text in rows]), np.full((300, 1), 10.0)
-    for category, positive in zip(CATEGORIES, answers.T > 0, strict=True):
-        expected = plain_predictions(features, dense, positive, folds >= 0)
-        errors = np.abs([row.probabilities[category] for row in scored] - expected)
-        # A few texts have a word whose hash collides with that of a telling one.
-        assert errors.mean() < 0.002 and errors.max() < 0.05
-        unseen = sum(plain_predictions(features, dense, positive, folds != fold) * (folds == fold) for fold in range(3))
-        dense = np.column_stack([dense, unseen])
+    features = plain_features([text for _, text in rows])
+    trained_on = expected = np.full((300, 1), 10.0)
+    for positive in answers.T > 0:
+        expected = np.column_stack([expected, plain_model(features, trained_on, positive, folds >= 0)(expected)])
+        without_fold = [plain_model(features, trained_on, positive, folds != fold)(trained_on) for fold in range(3)]
+        trained_on = np.column_stack([trained_on, np.choose(folds.astype(int), without_fold)])
+    assert np.array([row.probabilities for row in scored]) == pytest.approx(expected[:, 1:], abs=0.001)
 
 
 def test_a_rare_category_is_learned_from_a_sample_bounded_in_rows_and_bytes(spark, monkeypatch):

@@ -10,7 +10,7 @@ import numpy as np
 
 MAX_STEPS = 100
 REMEMBERED_STEPS = 8
-TOLERANCE = 1e-5
+TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)

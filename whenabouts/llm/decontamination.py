@@ -49,7 +49,7 @@ def decontaminate(
 
     Null and empty texts have no words, on either side, and stay as they are. An item without an id
     is removed but not listed. Repeated items count once; repeated documents are judged alike.
-    Texts of any length are searched whole.
+    A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
     index = ItemIndex.build(benchmark, min_words, min_coverage, automaton_bytes)
     rows = set_aside(documents, "text").withColumn("found", index.search("text")).select("*", "found.*")

@@ -69,8 +69,9 @@ def similarity_components(
     ``block_bytes`` and ``batch_documents`` bound the memory of tasks and never change the result.
 
     A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has none and
-    links with nothing. Texts of any length are used whole. Rows with the same ``doc_id`` are in the
-    same component. A row with a null ``doc_id`` links with nothing and has a null component.
+    links with nothing. Rows with the same ``doc_id`` are in the same component. A row with a null
+    ``doc_id`` links with nothing and has a null component.
+    A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
     similarity = _Similarity.of(shingle_words, threshold)
     return once_for_copies(_ids_and_texts(documents), partial(_components, similarity, block_bytes, batch_documents))

@@ -220,7 +220,7 @@ def score_texts(
     sizes bound the memory of tasks and never change the result.
 
     A null or blank text is scored as its end token. Equal texts get equal scores, whatever their
-    ``doc_id``. A text is read whole, and takes about 30 times its size in a task's memory.
+    ``doc_id``. A text is read whole, and takes about 40 times its size in a task's memory.
     """
     rows = set_aside(documents, "doc_id", "text")
     if model.n_bytes <= broadcast_bytes:

@@ -82,7 +82,7 @@ def pack_documents(
     longest takes a piece or is emitted. Equally full leftovers are filled in the order of their ids.
 
     A null or empty text is just the end id. Repeated rows and rows without an id are packed like any
-    other. Texts of any length are read whole.
+    other. A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
     if min(capacity, open_windows, merge_fan_in) < 1:
         raise ValueError("capacity, open_windows and merge_fan_in must be positive")

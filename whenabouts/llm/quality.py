@@ -65,7 +65,8 @@ def screen_documents(
     A measure is computed only when a rule that needs it is reached, unless it is named in
     ``report``: those are added as columns for every row. The order is chosen on about
     ``sample_rows`` rows. A null text is measured as an empty one, which has no words and fails the
-    standard rules. Texts of any length are measured whole, and repeated rows are judged alike.
+    standard rules. Repeated rows are judged alike.
+    A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
     rows = set_aside(documents, "text")
     measured, measures = _with_reported(rows, report)

@@ -28,8 +28,8 @@ def remove_repeated_words(documents: DataFrame, min_words: int = MIN_WORDS, limi
     and ``removed``, the maximal runs of removed words.
 
     A null text stays null and has no words. Rows with the same ``doc_id`` are ordered by position
-    alone, so equal rows get equal results. A null ``doc_id`` counts as the largest. Texts of any
-    length are searched whole.
+    alone, so equal rows get equal results. A null ``doc_id`` counts as the largest.
+    A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
     windows = Windows(Words, min_words, limits)
     return remove_windows(documents, windows, _repeated_windows, ("doc_id", "start"), "n_words")

@@ -40,7 +40,8 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, limi
     A binary ``text`` is cut exactly. In a string, a character goes if any of its bytes does.
 
     A null text stays null and has no bytes. Rows with the same ``doc_id`` take nothing from each
-    other, and a null ``doc_id`` counts as the largest. Texts of any length are searched whole.
+    other, and a null ``doc_id`` counts as the largest.
+    A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
     return remove_windows(documents, Windows(Bytes, min_bytes, limits), _repeated_windows, ("doc_id",), "n_bytes")
 

@@ -105,8 +105,8 @@ def train_chain(
 def score_documents(documents: DataFrame, chain: Chain) -> DataFrame:
     """Add ``probabilities``, a struct with one field for each category of the chain.
 
-    A null or empty text has probability 0 in every category. Texts of any length are
-    read whole, and equal texts get equal scores. Nothing is shuffled.
+    A null or empty text has probability 0 in every category, and equal texts get equal scores. Nothing
+    is shuffled. A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

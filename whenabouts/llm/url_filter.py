@@ -123,7 +123,7 @@ def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> tuple[float
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
     """As ``apply_rules``, but a URL that no rule fits is blocked if ``block_probability`` exceeds the threshold.
 
-    A null URL is scored as an empty one. URLs of any length are read whole, and equal URLs get equal verdicts.
+    A null URL is scored as an empty one. Long URLs are read whole, and equal URLs get equal verdicts.
     """
     ruled = _with_rule(set_aside(pages, "url"), rules)
     if model.trees is None:

@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 holds the side tables ``labels`` and ``benchmark``. All stages but the last return documents.
 
-Those four keep every column of their input, whatever its name, and read texts of any length whole.
+A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
+Those four stages keep every column of their input, whatever its name.
 Rows with a null or empty text pass through them unchanged, and are packed as just the end id. Rows
 that share a ``doc_id`` are no copies of each other, and a row without one is no near copy of any.
 An empty table stays empty.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import awkward_corpus, documents, edited, prose, with_clashing_columns, words_of
 from tests.llm.test_tokens import ids_of
-from tests.support import bag, scratch_tables, table
+from tests.support import bag, physical_plan, scratch_tables, table
 
 RNG = random.Random(7)
 CLEAN = [prose(RNG, 150) for _ in range(60)]
@@ -94,6 +94,12 @@ def test_no_cut_of_a_repeat_makes_a_new_word(spark, sample_dir):
         assert all(word in original for word in words_of(text))
 
 
+def test_cutting_by_words_takes_no_python_workers_of_its_own(spark, data_dir):
+    cut = corpus_pipeline.cut_repeats(spark, as_table(spark, TEXTS.items()), data_dir)
+
+    assert "EvalPython" not in physical_plan(cut)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_awkward_rows_clashing_columns_and_empty_tables(spark, data_dir, name, stage):
     results = "probabilities", "removed", "n_bytes", "n_words", "item_ids", "component_id"

@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from whenabouts.llm.arrays import offsets_of, ranges
-from whenabouts.llm.frames import text_slices
+from whenabouts.llm.decontamination import ItemIndex
 from whenabouts.llm.texts import Spans, Words
 
 
-def without_words(text: Column | str, spans: Column | str, indivisible: Column | str) -> Column:
-    """``text`` without the words that ``spans`` cover for the most part, or null if there is no such word.
+@dataclass(frozen=True)
+class WordCut:
+    """A cut by whole words that never divides a passage of the test ``items``.
 
-    Words lie between ASCII white space, and go whole or not at all. The white space around a cut
-    stays, so no cut makes a new word. A cut that reaches into one of the ``indivisible`` spans takes
-    all of it along, so that no piece is left which is too short to be recognised. Both kinds of
-    spans count UTF-8 bytes, and are ordered and disjoint.
+    It runs inside the operator's own last step. As a column of its own it would cost every task
+    further Python workers, and another trip of the text through the JVM.
     """
 
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, *columns in batches:
-            for stretch in text_slices(texts):
-                yield cut_words(texts[stretch], *(Spans.from_arrow(column[stretch]) for column in columns))
+    items: ItemIndex
 
-    # Unless it is marked so, a filter on the result is pushed down as a second cut.
-    return F.arrow_udf(cut, "string").asNondeterministic()(text, spans, indivisible)
+    def __call__(self, texts: pa.Array, spans: Spans) -> pa.Array:
+        marked = spans.to_arrow(len(texts))
+        affected = pc.if_else(pc.greater(marked.value_lengths(), 0), texts, "")
+        rests = [
+            cut_words(affected[stretch], Spans.from_arrow(marked[stretch]), scan.words.in_bytes(scan.removed))
+            for stretch, scan in self.items.scan(affected)
+        ]
+        return pc.coalesce(pa.concat_arrays(rests), texts)
 
 
 def cut_words(texts: pa.Array, spans: Spans, indivisible: Spans) -> pa.Array:
+    """Each text without the words that ``spans`` cover for the most part, or null if there is no such word.
+
+    Words lie between ASCII white space, and go whole or not at all. The white space around a cut
+    stays, so no cut makes a new word. A cut that reaches into one of the ``indivisible`` spans takes
+    all of it along, so that no piece is left which is too short to be recognised. Both kinds of
+    spans count UTF-8 bytes, and are ordered and disjoint.
+    """
     words = Words(texts)
     covered = _covered_before(words.ends, words, spans) - _covered_before(words.starts, words, spans)
     goes = 2 * covered > words.ends - words.starts

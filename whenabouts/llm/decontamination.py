@@ -30,7 +30,7 @@ from whenabouts.sources.scratch import scratch_folder
 AUTOMATON_BYTES = 4 * 2**20
 # A task holds one automaton at a time. It reads this much text with it, in stretches of the second size.
 TURN_BYTES, SCAN_BYTES = 16 * 2**20, 2 * 2**20
-FINDING = f"n_words bigint, removed {SPANS}, removed_bytes {SPANS}, item_ids array<string>, rest string"
+FINDING = f"n_words bigint, removed {SPANS}, item_ids array<string>, rest string"
 
 
 def decontaminate(
@@ -84,19 +84,23 @@ class ItemIndex:
         return ItemIndex(tuple(path.rpartition("/")[2] for path in paths))
 
     def search(self, text: Column | str) -> Column:
-        """The ``FINDING`` of a text: its removed runs in words and in bytes. ``rest`` is null if there are none."""
+        """The ``FINDING`` of a text. Its ``rest`` is null if nothing is removed."""
 
         def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in (batch[turn] for batch in batches for turn in text_slices(batch, TURN_BYTES)):
-                scans = [Scan(texts[stretch]) for stretch in text_slices(texts, SCAN_BYTES)]
-                for matcher in self._matchers():
-                    for scan in scans:
-                        scan.match(matcher)
-                yield from (scan.findings() for scan in scans)
+                yield from (scan.findings() for _, scan in self.scan(texts))
 
         # Unless it is marked so, a filter on the result is pushed down as a second search.
         return F.arrow_udf(search, FINDING).asNondeterministic()(text)
 
+    def scan(self, texts: Texts) -> list[tuple[slice, Scan]]:
+        """In a task: what all automata find in each stretch of some texts."""
+        scans = [(stretch, Scan(texts[stretch])) for stretch in text_slices(texts, SCAN_BYTES)]
+        for matcher in self._matchers():
+            for _, scan in scans:
+                scan.match(matcher)
+        return scans
+
     def _matchers(self) -> Iterator[ItemMatcher]:
         for name in self.files:
             for stored in pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False)["matcher"]:
@@ -152,7 +156,6 @@ class Scan:
         columns = {
             "n_words": np.diff(words.offsets),
             "removed": removed.to_arrow(n_texts),
-            "removed_bytes": words.in_bytes(removed).to_arrow(n_texts),
             "item_ids": pa.ListArray.from_arrays(bounds, items["item_id"].combine_chunks()),
             "rest": pc.if_else(is_cut, words.without(removed).view(pa.string()), None),
         }

@@ -47,6 +47,8 @@ from whenabouts.llm.texts import SPANS, Bytes, Spans, Words
 from whenabouts.sources.scratch import materialize
 
 Units = Bytes | Words
+# From some texts and the spans that are to go, what is left of the texts.
+Cut = Callable[[pa.Array, Spans], pa.Array]
 
 # A row without a doc_id comes after all others.
 LAST_ID = 2**63 - 1
@@ -182,13 +184,13 @@ def remove_windows(
     find_repeats: Callable[[pa.Table, Units, int], np.ndarray],
     precedence: tuple[str, ...],
     size_column: str,
-    keep_text: bool = False,
+    cut: Cut | None = None,
 ) -> DataFrame:
     """Cut every window out of ``text`` that also occurs earlier, and add its former size and ``removed``.
 
     ``find_repeats`` tells for each position of a shard whether the window there also occurs earlier
-    in that shard. ``precedence`` lists the columns of a passage that define "earlier". With
-    ``keep_text``, the windows are only listed.
+    in that shard. ``precedence`` lists the columns of a passage that define "earlier". The windows
+    are cut out exactly, unless there is another way to ``cut``.
     """
     limits = windows.limits
 
@@ -200,14 +202,14 @@ def remove_windows(
         blocks = Blocks(rows, limits.block_bytes, limits.fan_out)
         schema = StructType([*rows.schema, *StructType.fromDDL(f"{size_column} bigint, removed {SPANS}")])
 
-        def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
-            result = _cut_block(block, windows.unit(block["text"]), repeats, size_column, keep_text)
+        def finish(block: pa.Table, repeats: pa.Table) -> pa.Table:
+            result = _cut_block(block, windows.unit(block["text"]), repeats, size_column, cut)
             # Timestamps arrive in the session's time zone, but must be returned in UTC.
             return result.cast(to_arrow_schema(schema))
 
         findings = _play_off(windows.in_shards(blocks, judge, FINDINGS), precedence, blocks.count, limits.fan_out)
         repeats = findings.drop("doc_id", "contender").withColumn("block", F.shiftright("origin", 32))
-        return blocks.meet(repeats, cut, schema)
+        return blocks.meet(repeats, finish, schema)
 
     return restore(once_for_copies(set_aside(documents, "doc_id", "text"), remove), documents, size_column, "removed")
 
@@ -289,16 +291,16 @@ def _play_off(findings: DataFrame, precedence: tuple[str, ...], heats: int, fan_
             return findings.where(contender.isNull())
 
 
-def _cut_block(block: pa.Table, units: Units, repeats: pa.Table, size_column: str, keep_text: bool) -> pa.Table:
+def _cut_block(block: pa.Table, units: Units, repeats: pa.Table, size_column: str, cut: Cut | None) -> pa.Table:
     texts, more = block["text"], Ragged.from_binary(repeats["more_starts"], "i8")
     finding = np.append(np.arange(len(repeats)), owners(more.lengths))
     rows, starts = repeats["origin"].to_numpy()[finding] & 0xFFFFFFFF, np.append(repeats["start"], more.values)
     spans = Spans(rows, starts, starts + repeats["length"].to_numpy()[finding]).merged()
     if isinstance(units, Bytes) and pa.types.is_string(texts.type):
         spans = _whole_characters(units, spans)
-    rest = texts if keep_text else pc.if_else(texts.is_valid(), units.without(spans).view(texts.type), texts)
-    block = block.set_column(block.column_names.index("text"), "text", rest).drop_columns("block")
-    block = block.append_column(size_column, pa.array(np.diff(units.offsets)))
+    rest = cut(texts.combine_chunks(), spans) if cut else units.without(spans).view(texts.type)
+    block = block.set_column(block.column_names.index("text"), "text", pc.if_else(texts.is_valid(), rest, texts))
+    block = block.drop_columns("block").append_column(size_column, pa.array(np.diff(units.offsets)))
     return block.append_column("removed", spans.to_arrow(len(block)))
 
 

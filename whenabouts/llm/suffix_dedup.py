@@ -22,7 +22,7 @@ from whenabouts.llm.census import Blocks
 from whenabouts.llm.copies import number_copies
 from whenabouts.llm.fragments import RUNS, join_fragments, list_runs
 from whenabouts.llm.frames import map_groups
-from whenabouts.llm.passages import Limits, Windows, positions_of, remove_windows, unsalted_passages
+from whenabouts.llm.passages import Cut, Limits, Windows, positions_of, remove_windows, unsalted_passages
 from whenabouts.llm.suffixes import SuffixArray
 from whenabouts.llm.texts import Bytes, Spans
 from whenabouts.partitioning import skewed_join
@@ -32,24 +32,21 @@ MIN_BYTES = 50
 LIMITS = Limits()
 
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limits = LIMITS) -> DataFrame:
+def remove_repeated_bytes(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limits = LIMITS, cut: Cut | None = None
+) -> DataFrame:
     """Remove each byte under a string of ``min_bytes`` that a document with a smaller id also holds.
 
     Strings are judged on the input and never cross documents. ``text`` becomes what is left.
     Added are ``n_bytes``, its size before, and ``removed``, the maximal runs of removed bytes.
-    A binary ``text`` is cut exactly. In a string, a character goes if any of its bytes does.
+    A binary ``text`` is cut exactly. In a string, a character goes if any of its bytes does. To cut
+    in another way, such as by whole words, pass a ``cut``; see ``cuts.WordCut``.
 
     A null text stays null and has no bytes. Rows with the same ``doc_id`` take nothing from each
     other, and a null ``doc_id`` counts as the largest.
     A text is read whole, so a task needs memory for some dozens of times its size; 10 MB are tested.
     """
-    return remove_windows(documents, Windows(Bytes, min_bytes, limits), _repeated_windows, ("doc_id",), "n_bytes")
-
-
-def mark_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limits = LIMITS) -> DataFrame:
-    """As ``remove_repeated_bytes``, but ``text`` stays whole, for callers that cut it in their own way."""
-    windows = Windows(Bytes, min_bytes, limits)
-    return remove_windows(documents, windows, _repeated_windows, ("doc_id",), "n_bytes", keep_text=True)
+    return remove_windows(documents, Windows(Bytes, min_bytes, limits), _repeated_windows, ("doc_id",), "n_bytes", cut)
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, limits: Limits = LIMITS) -> DataFrame:

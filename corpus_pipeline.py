@@ -18,13 +18,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whenabouts.llm.cuts import without_words
+from whenabouts.llm.cuts import WordCut
 from whenabouts.llm.decontamination import ItemIndex, decontaminate
 from whenabouts.llm.frames import restore, set_aside
 from whenabouts.llm.jaccard_join import drop_near_duplicates
 from whenabouts.llm.packing import pack_documents
 from whenabouts.llm.queries import TOXIC_ABOVE, describe_pieces, read, standard_encoding, with_toxicity
-from whenabouts.llm.suffix_dedup import mark_repeated_bytes
+from whenabouts.llm.suffix_dedup import remove_repeated_bytes
 from whenabouts.sources.scratch import materialize_in_turn
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -47,16 +47,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A cut through a test item would leave pieces too short for the next stage to recognise. So items
     are looked for in the uncut text, and a cut that reaches into one takes all of it along.
     """
-    marked = mark_repeated_bytes(set_aside(docs, "doc_id", "text", "n_chars"))
-    affected = F.when(F.size("removed") > 0, F.col("text"))
-    searched = marked.withColumn("items", ItemIndex.build(read(spark, sf_dir, "benchmark")).search(affected))
-    return _as_documents(searched.withColumn("rest", without_words(affected, "removed", "items.removed_bytes")), docs)
+    by_words = WordCut(ItemIndex.build(read(spark, sf_dir, "benchmark")))
+    return _as_documents(remove_repeated_bytes(set_aside(docs, "doc_id", "text", "n_chars"), cut=by_words), docs)
 
 
 def cut_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages of the benchmark."""
     cleaned = decontaminate(set_aside(docs, "text", "n_chars"), read(spark, sf_dir, "benchmark"))
-    return _as_documents(cleaned.withColumn("rest", F.when(F.size("removed") > 0, F.col("text"))), docs)
+    return _as_documents(cleaned, docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,8 +85,9 @@ def _apply(stage: Stage, spark: SparkSession, sf_dir: str, docs: DataFrame) -> D
 
 
 def _as_documents(cut: DataFrame, docs: DataFrame) -> DataFrame:
-    """Where a text was cut, put its ``rest`` in its place, or drop the row if that is blank."""
-    kept = cut.where(F.isnull("rest") | F.col("rest").rlike(r"\S")).withColumn("text", F.coalesce("rest", "text"))
+    """Where something was ``removed`` from a text, count it again, or drop the row if it is now blank."""
+    is_cut = F.size("removed") > 0
+    kept = cut.where(~is_cut | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.coalesce(F.length("rest"), "n_chars"))
+        kept = kept.withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")))
     return restore(kept, docs)

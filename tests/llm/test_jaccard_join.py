@@ -26,6 +26,7 @@ from whenabouts.llm.arrays import Ragged, offsets_of
 from whenabouts.llm.components import smallest_reachable
 from whenabouts.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from whenabouts.llm.partenum import PartEnum
+from whenabouts.llm.tiles import describe_divided, remaining_tiles
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -156,6 +157,18 @@ def test_templated_texts_equal_all_pairs_yet_few_of_them_are_fetched(spark, monk
     assert sum(sizes) < 3 * len(texts)
 
 
+def test_a_lone_seeker_meets_every_member_of_a_crowd_once_in_small_tiles(spark):
+    members = spark.range(1000).selectExpr(
+        "0L AS home", "id AS doc_id", "id AS text_id", "90L AS n_shingles", "99L AS reach", "sign(id) AS component_id"
+    )
+
+    seats = remaining_tiles(members.join(describe_divided(members), "home"), 1024).collect()
+
+    sizes = Counter(seat.group for seat in seats)
+    assert Counter(seat.group for seat in seats if seat.seeks) == dict.fromkeys(sizes, 1)
+    assert sorted(seat.doc_id for seat in seats if not seat.seeks) == list(range(1000)) and max(sizes.values()) < 100
+
+
 def test_candidates_beyond_the_first_few_are_checked_in_later_passes(spark, monkeypatch):
     # Sketches of one word let nearly all pairs through, and a pass checks a single candidate at first.
     monkeypatch.setattr(prefixes, "BITS_PER_DIFFERENCE", 0)

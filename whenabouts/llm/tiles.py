@@ -21,6 +21,8 @@ BATCH_DOCUMENTS, SHINGLES_EACH = 256, 1024
 BRIDGE_EVERY = 8
 # Members whose sizes are within this factor count as equally large.
 SIZE_CLASS = 1.02
+# Where few members seek partners, the others are dealt into up to this many times more batches.
+MOST_SPREAD = 16
 
 
 def crowd_members(members: DataFrame, batch_documents: int) -> DataFrame:
@@ -71,7 +73,8 @@ def remaining_tiles(members: DataFrame, batch_documents: int) -> DataFrame:
 
     Members come with the columns of ``describe_divided``, and a ``reach``, the largest set that they
     can link with there. Each one outside the main component ``seeks`` partners, but only in the size
-    classes that both it and some member of the class can reach.
+    classes that both it and some member of the class can reach. Few seekers are cheap to copy, so
+    they meet the others in many small tiles, and not in one full tile that a single task must do.
     """
     sought = members.select("*", _size_class(), F.lit(False).alias("seeks"))
     in_reach = F.expr("filter(classes, c -> c.least <= reach AND n_shingles <= c.most).size_class")
@@ -81,8 +84,10 @@ def remaining_tiles(members: DataFrame, batch_documents: int) -> DataFrame:
     both = sought.union(seeking).drop("classes")
     wishes = both.where(seeks).groupBy(meeting).agg(F.min("n_shingles").alias("least"))
     both = materialize(skewed_join(both, wishes, meeting).where(seeks | F.expr("least <= reach")))
+    spread = F.greatest(F.lit(1), F.least(F.lit(MOST_SPREAD), batch_documents / F.count_if(seeks)))
     shapes = both.groupBy(meeting).agg(
-        _batches_for(seeks, batch_documents).alias("seekers"), _batches_for(~seeks, batch_documents).alias("others")
+        _batches_for(seeks, batch_documents).alias("seekers"),
+        _batches_for(~seeks, batch_documents, spread).alias("others"),
     )
     batch = F.when(seeks, _draw("seekers", "batch")).otherwise(-1 - _draw("others", "batch"))
     batched = skewed_join(both, shapes, meeting).withColumn("batch", batch)
@@ -96,10 +101,10 @@ def with_texts(tiles: DataFrame, texts: DataFrame, *more: str) -> DataFrame:
     return seats.drop("text_id")
 
 
-def _batches_for(chosen: Column, batch_documents: int) -> Column:
+def _batches_for(chosen: Column, batch_documents: int, spread: Column | int = 1) -> Column:
     """An aggregate: how many batches the chosen members fill. A batch has room for four of any size."""
     room = F.greatest(F.lit(1), F.least(F.col("n_shingles") / SHINGLES_EACH, F.lit(batch_documents / 4)))
-    return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / batch_documents)
+    return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) * spread / batch_documents)
 
 
 def _batch_counts(members: DataFrame, batch_documents: int) -> DataFrame:

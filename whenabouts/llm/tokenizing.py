@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from whenabouts.llm.arrays import Ragged, offsets_of, ranges
@@ -59,6 +60,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(encoding.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if isinstance(self.tokenizer.model, BPE):
+            # The model's own cache of words outlives it, so a worker would grow with every task.
+            self.tokenizer.model._resize_cache(0)
         self.n_ids = max(self.end_id, *self.tokenizer.get_vocab().values()) + 1
         self.memo = None
         if getattr(self.tokenizer.model, "end_of_word_suffix", None) and self.tokenizer.pre_tokenizer is not None:

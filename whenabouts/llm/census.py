@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from whenabouts.llm.arrays import offsets_of, run_offsets
 from whenabouts.llm.frames import dealt, parts_needed
+from whenabouts.llm.memory import finished
 from whenabouts.llm.parcels import FAN_OUT, Entries, Parcels
 
 BLOCK_BYTES = 4 * 2**20
@@ -72,7 +73,7 @@ class Blocks:
 
     def each(self, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Apply ``function`` to each block, in a fixed row order."""
-        return self._by_block(self.rows).applyInArrow(lambda block: function(_in_order(block)), schema)
+        return self._by_block(self.rows).applyInArrow(lambda block: finished(function(_in_order(block))), schema)
 
     def meet(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
@@ -80,7 +81,7 @@ class Blocks:
         """Apply ``function`` to each block, in a fixed row order, and the rows of ``other`` for it."""
         renewed = self.rows.toDF(*self.rows.columns)
         pairs = self._by_block(renewed).cogroup(self._by_block(other))
-        return pairs.applyInArrow(lambda block, rows: function(_in_order(block), rows), schema)
+        return pairs.applyInArrow(lambda block, rows: finished(function(_in_order(block), rows)), schema)
 
     def census(
         self,
@@ -98,7 +99,7 @@ class Blocks:
             return reports.pack(_report(number, _shorten(found.keys, n_ranges), found.places), number)
 
         def answer(parcels: pa.Table) -> pa.Table:
-            return answers.pack(_answer(reports.unpack(parcels)), parcels["address"][0].as_py())
+            return finished(answers.pack(_answer(reports.unpack(parcels)), parcels["address"][0].as_py()))
 
         def resume(block: pa.Table, parcels: pa.Table) -> pa.Table:
             found = find_keys(block)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.llm.arrays import offsets_of, run_offsets
+from whenabouts.llm.memory import release_freed
 from whenabouts.llm.texts import Texts
 
 # What a row counts for besides its text, so that a limit on bytes also limits rows.
@@ -82,6 +83,7 @@ def map_groups(
             waiting = table[last].to_batches()
         if waiting:
             yield from function(pa.Table.from_batches(waiting)).to_batches()
+        release_freed()
 
     # In a total order, a task that is run again cuts the same tables and so emits the same rows.
     return dealt(rows, n_blocks, "group").sortWithinPartitions("group", *rows.columns).mapInArrow(apply, schema)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from whenabouts.llm.frames import text_slices
+from whenabouts.llm.memory import release_freed
 from whenabouts.llm.tokenizing import Encoder, Encoding
 from whenabouts.sources.scratch import materialize
 
@@ -92,6 +93,7 @@ def pack_documents(
         windows = best_fit(pieces, capacity, open_windows, TaskContext.get().partitionId() << 32)
         while some := list(islice(windows, WINDOWS_PER_BATCH)):
             yield _to_batch(some)
+        release_freed()
 
     def merge(leftovers: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_to_batch(merge_leftovers(_to_windows(leftovers, capacity)))])

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow.compute as pc
 
 from whenabouts.llm.arrays import Ragged, mix, offsets_of, owners, ranges, run_offsets, segment_sums, window_hashes
+from whenabouts.llm.frames import text_slices
 from whenabouts.llm.texts import Texts, Words
 
 # Each band of sizes starts this many times higher than the one before.
@@ -31,6 +32,12 @@ def shingle_sets(texts: Texts, width: int) -> Ragged:
 
     A text with fewer words has them all as its one shingle. A text without words has none.
     """
+    parts = [_shingle_stretch(texts[stretch], width) for stretch in text_slices(texts) or [slice(0)]]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def _shingle_stretch(texts: Texts, width: int) -> Ragged:
     words = Words(pc.ascii_lower(texts))
     n_words = np.diff(words.offsets)
     padded_offsets = offsets_of(np.maximum(n_words, width))

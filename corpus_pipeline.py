@@ -8,6 +8,8 @@ Those four stages keep every column of their input, whatever its name.
 Rows with a null or empty text pass through them unchanged, and are packed as just the end id. Rows
 that share a ``doc_id`` are no copies of each other, and a row without one is no near copy of any.
 An empty table stays empty.
+
+Unless the session has chosen a size for Arrow batches, the stages set a small one, which then stays.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from whenabouts.llm.cuts import WordCut
 from whenabouts.llm.decontamination import ItemIndex, decontaminate
 from whenabouts.llm.frames import restore, set_aside
 from whenabouts.llm.jaccard_join import drop_near_duplicates
+from whenabouts.llm.memory import limit_transfers
 from whenabouts.llm.packing import pack_documents
 from whenabouts.llm.queries import TOXIC_ABOVE, describe_pieces, read, standard_encoding, with_toxicity
 from whenabouts.llm.suffix_dedup import remove_repeated_bytes
@@ -32,12 +35,14 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier chain finds toxic."""
+    limit_transfers(spark)
     scored = with_toxicity(set_aside(docs, "doc_id", "text"), read(spark, sf_dir, "labels"))
     return restore(scored.where(F.col("probabilities.toxic") <= TOXIC_ABOVE), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles are 80 percent alike."""
+    limit_transfers(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -47,18 +52,21 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A cut through a test item would leave pieces too short for the next stage to recognise. So items
     are looked for in the uncut text, and a cut that reaches into one takes all of it along.
     """
+    limit_transfers(spark)
     by_words = WordCut(ItemIndex.build(read(spark, sf_dir, "benchmark")))
     return _as_documents(remove_repeated_bytes(set_aside(docs, "doc_id", "text", "n_chars"), cut=by_words), docs)
 
 
 def cut_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages of the benchmark."""
+    limit_transfers(spark)
     cleaned = decontaminate(set_aside(docs, "text", "n_chars"), read(spark, sf_dir, "benchmark"))
     return _as_documents(cleaned, docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a sequence of 2,048 tokens."""
+    limit_transfers(spark)
     return describe_pieces(pack_documents(docs, standard_encoding()), "ids")
 
 

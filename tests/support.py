@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -125,3 +126,19 @@ class Definitions:
 
     def rows(self, name: str, columns: str = "*") -> list[tuple]:
         return self[name].project(columns).fetchall()
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """On leaving, the list holds how many bytes each stage that ran inside wrote to its shuffle."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = (stage for stage in sorted(stages) if tracker.getStageInfo(stage))
+    sizes += [inner.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known]

@@ -3,12 +3,18 @@
 The model is multinomial naive Bayes. Each century's word frequencies are smoothed towards those of
 the whole corpus (Zhai and Lafferty, 2001); adding a constant to every count instead would drown the
 many centuries that have few articles. The model is two tables, so every word has its place in it.
+
+Articles are scored in groups of bounded size. A group fetches the weights of each of its words once,
+so the product of articles, words and centuries is added up inside tasks and is never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +26,19 @@ from whenabouts.operators.truth import join_truth
 from whenabouts.operators.words import count_words
 from whenabouts.partitioning import skewed_join
 from whenabouts.settings import DEFAULTS, Settings
-from whenabouts.sources.scratch import materialize
+from whenabouts.sources.scratch import materialize, materialize_measured, materialize_only
 
 # How many words of average text each century is credited with before its own are counted. One of
 # these is chosen by its accuracy on a fold of the training titles.
 SMOOTHINGS = [10.0**power for power in range(2, 8)]
 VALIDATION_FOLD = 1
+# About so many rows of word counts make a group. Before they are counted, one is reckoned per so many bytes of text.
+GROUP_WORDS, BYTES_PER_WORD = 2**20, 10
 
 
 def fit_century_model(dump: DataFrame, truth_counts: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the model and its held-out accuracy under ``root``, and score all clean articles."""
-    lines = materialize(kept_lines(dump, settings, line=F.col("line")))
-    words = materialize(count_words(lines, settings))
-    labelled = with_holdout(join_truth(clean_headers(lines), truth_counts, "left"))
-    truth_century = century_of(F.array_min("truth.year")).alias("truth_century")
-    articles = materialize(labelled.select("article_id", "held_out", truth_century, title_fold("title").alias("fold")))
-    training = articles.where("NOT held_out AND truth_century IS NOT NULL")
-    word_model, century_model = _count(training, words)
-    word_model.write.parquet(f"{root}/model/words")
-    smoothing = F.lit(_best_smoothing(training, words))
-    century_model.withColumn("smoothing", smoothing).write.parquet(f"{root}/model/centuries")
-
-    scored = materialize(predict_centuries(articles.drop("fold"), words, root))
+    scored = materialize_only(lambda: _fit_and_score(dump, truth_counts, root, settings))
     report = scored.where("held_out AND truth_century IS NOT NULL").selectExpr(
         "count(*) AS held_out", "avg(CAST(predicted_century = truth_century AS INT)) AS accuracy"
     )
@@ -50,67 +47,102 @@ def fit_century_model(dump: DataFrame, truth_counts: DataFrame, root: str, setti
 
 
 def predict_centuries(articles: DataFrame, words: DataFrame, root: str) -> DataFrame:
-    """Add ``predicted_century``. An article without known words gets the commonest century."""
+    """Add ``predicted_century``. An article without known words gets the commonest century.
+
+    ``words`` are put into groups of whole articles, unless they come with such a ``word_group``.
+    """
     spark = articles.sparkSession
     word_model, century_model = (spark.read.parquet(f"{root}/model/{name}") for name in ("words", "centuries"))
     smoothing = century_model.agg(F.max("smoothing")).first()[0] or SMOOTHINGS[0]
+    if "word_group" not in words.columns:
+        words = _in_groups(words, articles.select("article_id").distinct(), words.count())
     predicted = _predict(articles, words, word_model, century_model, [smoothing])
     return predicted.select(*articles.columns, F.col("predictions")[0].alias("predicted_century"))
 
 
+def _fit_and_score(dump: DataFrame, truth_counts: DataFrame, root: str, settings: Settings) -> DataFrame:
+    text_bytes = F.zeroifnull(F.sum(F.octet_length("line")))
+    lines, seen = materialize_measured(kept_lines(dump, settings, line=F.col("line")), bytes=text_bytes)
+    labelled = with_holdout(join_truth(clean_headers(lines), truth_counts, "left"))
+    truth_century = century_of(F.array_min("truth.year")).alias("truth_century")
+    articles = materialize(labelled.select("article_id", "held_out", truth_century, title_fold("title").alias("fold")))
+    words = _in_groups(count_words(lines, settings), articles, seen["bytes"] // BYTES_PER_WORD)
+    training = [rows.where("NOT held_out AND truth_century IS NOT NULL") for rows in (articles, words)]
+    word_model, century_model = _count(*training)
+    word_model.write.parquet(f"{root}/model/words")
+    smoothing = F.lit(_best_smoothing(*training))
+    century_model.withColumn("smoothing", smoothing).write.parquet(f"{root}/model/centuries")
+    return predict_centuries(articles.drop("fold"), words, root)
+
+
+def _in_groups(words: DataFrame, articles: DataFrame, n_words: int) -> DataFrame:
+    """Store about ``n_words`` word counts by ``word_group``, each with the columns of its article."""
+    n_groups = max(-(-n_words // GROUP_WORDS), 1)
+    joined = words.repartition(n_groups, "article_id").join(articles.repartition(n_groups, "article_id"), "article_id")
+    return materialize(joined.withColumn("word_group", F.pmod(F.hash("article_id"), F.lit(n_groups))))
+
+
 def _best_smoothing(training: DataFrame, words: DataFrame) -> float:
     """Of equally good values, the smallest."""
     is_validation = F.col("fold") == VALIDATION_FOLD
-    tried = _predict(training.where(is_validation), words, *_count(training.where(~is_validation), words), SMOOTHINGS)
+    model = _count(training.where(~is_validation), words.where(~is_validation))
+    tried = _predict(training.where(is_validation), words.where(is_validation), *model, SMOOTHINGS)
     hits = tried.selectExpr(*(f"count_if(predictions[{no}] = truth_century)" for no in range(len(SMOOTHINGS)))).first()
     return SMOOTHINGS[hits.index(max(hits))]
 
 
 def _count(training: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For each word, its uses in each century over its share of all text; and the sizes of the centuries."""
-    training = training.selectExpr("article_id", "truth_century AS century")
-    uses = materialize(skewed_join(words, training, "article_id").groupBy("word", "century").agg(F.sum("n").alias("n")))
+    century = F.col("truth_century").alias("century")
+    uses = materialize(words.groupBy("word", century).agg(F.sum("n").alias("n")))
     sizes = uses.groupBy("century").agg(F.sum("n").alias("words"))
     by_word = uses.groupBy("word").agg(F.expr("collect_list(struct(century, n)) AS uses"), F.expr("sum(n) AS total"))
     word_model = by_word.withColumn("all_words", uses.agg(F.sum("n")).scalar()).selectExpr(
         "word", "transform(uses, u -> struct(u.century AS century, u.n / total * all_words AS weight)) AS weights"
     )
-    return word_model, training.groupBy("century").agg(F.count("*").alias("articles")).join(sizes, "century", "left")
+    return word_model, training.groupBy(century).agg(F.count("*").alias("articles")).join(sizes, "century", "left")
 
 
 def _predict(
     articles: DataFrame, words: DataFrame, word_model: DataFrame, century_model: DataFrame, smoothings: Sequence[float]
 ) -> DataFrame:
-    """Add ``predictions``, the best century under each smoothing.
+    """Add ``predictions``, the best century under each smoothing. Of equally good centuries, the latest.
 
     A century's log score is its prior, less a cost for every known word, plus a lift for each that it has.
     """
-    known = skewed_join(skewed_join(words, articles, "article_id", "left_semi"), word_model, "word")
-    lifts = F.array(*(F.expr(f"sum(n * log1p(entry.weight / {smoothing}D))") for smoothing in smoothings))
-    # The null century counts all known words; the others add up each century's evidence.
-    evidence = (
-        known.selectExpr("article_id", "n", "explode(array_append(weights, NULL)) AS entry")
-        .groupBy("article_id", "entry.century")
-        .agg(lifts.alias("lifts"), F.sum("n").alias("n"))
-        .groupBy("article_id")
-        .agg(
-            F.expr("max(IF(century IS NULL, n, NULL)) AS known_words"),
-            F.expr("map_from_entries(collect_list(IF(century IS NULL, NULL, struct(century, lifts)))) AS lifts"),
-        )
-    )
     # True years have four digits, so this list holds at most 200 centuries.
-    centuries = century_model.agg(F.expr("collect_list(struct(*))")).scalar()
-    predictions = (
-        F.expr(
-            f"""array_max(transform(centuries, c -> struct(
-                    ln(c.articles) - zeroifnull(known_words * log1p(c.words / {smoothing}D))
-                        + zeroifnull(try_element_at(lifts, c.century)[{no}]),
-                    c.century AS century))).century"""
-        )
-        for no, smoothing in enumerate(smoothings)
-    )
-    return (
-        articles.join(evidence, "article_id", "left")
-        .withColumn("centuries", centuries)
-        .select(*articles.columns, F.array(*predictions).alias("predictions"))
+    centuries = sorted(map(tuple, century_model.select("century", "articles", F.zeroifnull("words")).collect()))
+
+    def score(uses: pa.Table, model: pa.Table) -> pa.Table:
+        word = pc.index_in(uses["used_word"], model["word"].combine_chunks())
+        uses, word = uses.filter(word.is_valid()), word.drop_null().to_numpy().astype(np.intp)
+        ids, article = np.unique(uses["article_id"].to_numpy(), return_inverse=True)
+        n = uses["n"].to_numpy().astype(float)
+        known_words = np.bincount(article, n)
+        word_of = pc.list_parent_indices(model["centuries"]).to_numpy()
+        used_in, weights = (pc.list_flatten(model[name]).to_numpy() for name in ("centuries", "weights"))
+        best = np.full((len(smoothings), len(ids)), -np.inf)
+        winners = np.zeros(best.shape, np.int64)
+        for century, n_articles, n_words in centuries:
+            own, lifts = np.flatnonzero(used_in == century), np.zeros(len(model))
+            for no, smoothing in enumerate(smoothings):
+                lifts[word_of[own]] = np.log1p(weights[own] / smoothing)
+                scores = np.log(n_articles) - known_words * np.log1p(n_words / smoothing)
+                scores += np.bincount(article, n * lifts[word])
+                winners[no, scores >= best[no]] = century
+                best[no] = np.maximum(best[no], scores)
+        predictions = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * len(smoothings), winners.T.ravel())
+        return pa.table({"article_id": ids, "predictions": predictions})
+
+    # Both sides stem from ``words``, and a cogroup tells their columns apart only if they are named anew.
+    needed = words.selectExpr("word_group AS needed_by", "word AS word").distinct()
+    flat_model = word_model.selectExpr("word", "weights.century AS centuries", "weights.weight AS weights")
+    predicted = (
+        words.selectExpr("word_group", "article_id", "word AS used_word", "n")
+        .groupBy("word_group")
+        .cogroup(skewed_join(needed, flat_model, "word").groupBy("needed_by"))
+        .applyInArrow(score, "article_id bigint, predictions array<bigint>")
     )
+    _, commonest = max(((n_articles, century) for century, n_articles, _ in centuries), default=(0, None))
+    by_prior = F.array_repeat(F.lit(commonest).cast("bigint"), len(smoothings))
+    return articles.join(predicted, "article_id", "left").withColumn("predictions", F.coalesce("predictions", by_prior))

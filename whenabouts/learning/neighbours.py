@@ -10,30 +10,40 @@ timelines are merged, and each timeline is searched for in two phases:
    of its own years to a depth that doubles. What stands at that depth bounds the similarity of every
    timeline not yet seen, and the search ends once that bound is low enough (after Fagin, Lotem and
    Naor, 2003). Good guesses leave little or nothing to read.
+
+Neither pairs nor lists are ever stored. A timeline travels as its tally, once for each band of years
+that it touches. A task lays out its band's lists, and compares them with their readers as matrices.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from whenabouts.functions.arrays import let
-from whenabouts.operators.dating import Kernel, drop_undated, kernels, score_years, signed_years
+from whenabouts.functions.years import era_sign, floor_to
+from whenabouts.learning.cosines import OFFERS, Tallies, best_offers
+from whenabouts.operators.dating import Kernel, drop_undated, kernels, score_years
 from whenabouts.operators.ordered import look_back, top_per_group, with_range_blocks
-from whenabouts.partitioning import skewed_join
+from whenabouts.partitioning import might_be_in, skewed_join
 from whenabouts.sources.scratch import materialize, materialize_measured
 
 GUARANTEE, EXACT = 0.9, 1.0
 
 ORDERINGS = 8
 HASHES_PER_ORDERING = 3
-# Timelines are compared a page at a time. So many make a page of an ordering, and at most one of a year's list.
-ORDERING_PAGE, LIST_PAGE = 32, 256
+# Timelines are compared a page at a time. So many make a page of an ordering, and about so many one of a band's lists.
+ORDERING_PAGE, LIST_PAGE = 32, 2**17
+# A task is handed so many pages of an ordering at once, or one page of a band with about so many of its readers.
+PAGES_PER_TILE, READERS_PER_TILE = 64, 2**16
+BAND_YEARS = 16
+# The grades by which a list's affinities are counted, so that only those around a level's start need sorting.
+GRADES = 2**8
 FIRST_REACH = 16
 # So many doublings are read at once. What they find may then spare a search the later ones.
 STEPS_PER_PASS = 8
@@ -70,7 +80,9 @@ class Timelines:
         # One article more than is asked for is enough for every other article, and for each of these.
         some = top_per_group(self._articles, "timeline", count + 1, "article_id")
         self._members = materialize(some.groupBy("timeline").agg(F.collect_list("article_id").alias("members")))
-        self._vectors = materialize(_unit_vectors(signed_years(firsts), _overlaps(kernels(radius)["centre"])))
+        self._overlaps = _overlaps(kernels(radius)["centre"])
+        self._vectors = materialize(_unit_vectors(_spread(firsts, 0, "timeline"), self._overlaps))
+        self._tallies = self._vectors["timeline", "years", "counts", "square"]
 
     def nearest(self, reach: int = FIRST_REACH, guarantee: float = GUARANTEE) -> DataFrame:
         if reach < 1 or not 0 <= guarantee <= 1:
@@ -83,15 +95,23 @@ class Timelines:
         own = self._members.selectExpr("timeline", "explode(members) AS neighbour_id", "1D AS similarity")
         places = _ranks_by_min_hash(self._vectors).selectExpr("timeline", f"rank div {ORDERING_PAGE} AS page")
         lacking = self._members.where(F.size("members") <= self.count).selectExpr("timeline", "0D AS to_beat")
-        return self._improved(own, places.join(lacking, "timeline"), places)
+        entries = places.join(self._tallies.join(lacking, "timeline", "left"), "timeline")
+        overlaps, count = self._overlaps, self.count
+
+        def compare(tile: pa.Table) -> pa.Table:
+            tallies, is_reader = Tallies(tile, overlaps), tile["to_beat"].is_valid().to_numpy()
+            pages = ((rows[is_reader[rows]], rows) for rows in _rows_by(tile["page"].to_numpy()))
+            return best_offers(tallies, tallies, pages, tile["to_beat"].to_numpy(), count)
+
+        tiles = _spread(entries.withColumn("tile", F.expr(f"page div {PAGES_PER_TILE}")), 0, "tile")
+        return self._improved(own, tiles.groupBy("tile").applyInArrow(compare, OFFERS))
 
     def _proven(self, best: DataFrame, reach: int, guarantee: float) -> DataFrame:
-        lists = _year_lists(self._vectors, reach)
-        pages = materialize(lists.groupBy("year", "level", "page").agg(F.max("affinity").alias("head")))
+        levels = _list_levels(self._vectors, reach)
         last_place = F.expr(f"IF(count(*) > {self.count}, min(similarity), 0D) AS to_beat")
         # The first step at which nothing unseen can be too much better than the last place.
         suffices = F.transform("bounds", lambda bound: guarantee * bound <= F.col("to_beat"))
-        searches, steps_done = _plan_searches(self._vectors, pages), 0
+        searches, steps_done = _plan_searches(self._vectors, levels), 0
         while True:
             searches = searches.drop("to_beat").join(best.groupBy("timeline").agg(last_place), "timeline")
             searches = searches.withColumn("steps", F.array_position(suffices, True) - 1)
@@ -100,27 +120,69 @@ class Timelines:
                 return best
             steps = F.least("steps", F.lit(steps_done + STEPS_PER_PASS))
             reads = searches.select("timeline", "to_beat", steps.alias("steps"), F.explode("reads").alias("read"))
-            read, new_level = F.col("read"), _level(F.col("read"), F.lit(steps_done)) + 1
-            levels = F.when(new_level <= _level(read, "steps"), F.sequence(new_level, _level(read, "steps")))
-            wanted = reads.select("timeline", "to_beat", "read.year", F.explode(levels).alias("level"))
-            best = self._improved(best, skewed_join(wanted, pages, ["year", "level"]), lists)
+            read = F.col("read")
+            done, due = _level(read, F.lit(steps_done)).alias("done"), _level(read, "steps").alias("due")
+            wanted = reads.select("timeline", "to_beat", "read.year", done, due).where("done < due")
+            best = self._improved(best, self._read_lists(wanted, levels))
             steps_done += STEPS_PER_PASS
             if seen["most"] <= steps_done:
                 return best
 
-    def _improved(self, best: DataFrame, requests: DataFrame, places: DataFrame) -> DataFrame:
-        """Compare each ``timeline`` of the requests with those that have a place on its ``page``."""
-        requests = materialize(requests.select("timeline", "to_beat", "page"))
-        readers = requests.groupBy("page").agg(F.count("*").alias("readers"))
-        entries = skewed_join(places.join(readers, "page"), self._vectors["timeline", "mentions"], "timeline")
-        entry = F.expr("struct(timeline, mentions.year AS years, mentions.weight AS weights)")
-        pages, seen = materialize_measured(
-            entries.groupBy("page", "readers").agg(F.collect_list(entry).alias("entries")),
-            pairs=F.zeroifnull(F.sum(F.col("readers") * F.size("entries"))),
+    def _read_lists(self, wanted: DataFrame, levels: DataFrame) -> DataFrame:
+        """The ``OFFERS`` to each ``timeline`` from the levels of a ``year`` after ``done``, up to ``due``."""
+        overlaps, count, reach = self._overlaps, self.count, max(self._overlaps)
+
+        def compare(requests: pa.Table, page: pa.Table) -> pa.Table:
+            readers, entries = Tallies(requests, overlaps), Tallies(page, overlaps)
+            years, done, due = (requests[name].to_numpy() for name in ("year", "done", "due"))
+
+            def stretches(of_year: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+                listed, affinity = entries.list_of(years[of_year[0]])
+                starts = requests["starts"].take(of_year).drop_null()[0].as_py()
+                ends = [0]
+                for start in starts[1:]:
+                    low, high = (np.searchsorted(-affinity, -start["head"], side) for side in ("left", "right"))
+                    ends.append(low + np.searchsorted(entries.names[listed[low:high]], start["timeline"]))
+                ends.append(len(listed))
+                alike = (of_year[rows] for rows in _rows_by(done[of_year] * len(ends) + due[of_year]))
+                return [(rows, listed[ends[done[rows[0]]] : ends[due[rows[0]]]]) for rows in alike]
+
+            pairs = (stretch for of_year in _rows_by(years) for stretch in stretches(of_year))
+            return best_offers(readers, entries, pairs, requests["to_beat"].to_numpy(), count)
+
+        def band_of(year: Column) -> Column:
+            return floor_to(year, BAND_YEARS)
+
+        def bands_near(year: Column) -> Column:
+            return F.sequence(band_of(year - reach), band_of(year + reach), F.lit(BAND_YEARS))
+
+        wanted = materialize(wanted.withColumn("band", band_of(F.col("year"))))
+        touched = F.array_distinct(F.flatten(F.transform("years", bands_near)))
+        listed = self._tallies.withColumn("band", F.explode(touched))
+        parts = wanted.groupBy("band").agg(F.ceil(F.count("*") / READERS_PER_TILE).alias("parts"))
+        pages = listed.groupBy("band").agg(F.ceil(F.count("*") / LIST_PAGE).alias("pages"))
+        sizes, seen = materialize_measured(parts.join(pages, "band"), tiles=F.expr("zeroifnull(sum(parts * pages))"))
+        tile, tally = ["band", "part", "page"], self._tallies.columns
+        requests = skewed_join(skewed_join(wanted, sizes, "band"), self._tallies, "timeline").selectExpr(
+            "*", "pmod(xxhash64(timeline), parts) AS part", "explode(sequence(0, pages - 1)) AS page"
         )
+        # Where a year's levels start is told to one of its requests in each tile.
+        tellers = skewed_join(wanted, sizes, "band").groupBy("year", F.expr("pmod(xxhash64(timeline), parts)"))
+        told = tellers.agg(F.min("timeline").alias("timeline")).join(levels, "year")["year", "timeline", "starts"]
+        requests = requests.join(materialize(told), ["year", "timeline"], "left").drop("parts", "pages")
+        entries = skewed_join(listed, sizes, "band").selectExpr(
+            *tally, "band", "explode(sequence(0, parts - 1)) AS part", "pmod(xxhash64(timeline), pages) AS page"
+        )
+        # Both sides stem from the same tables, and a cogroup tells their columns apart only if they are named anew.
+        asking, asked = (_spread(side.toDF(*side.columns), seen["tiles"], *tile) for side in (requests, entries))
+        return asking.groupBy(tile).cogroup(asked.groupBy(tile)).applyInArrow(compare, OFFERS)
+
+    def _improved(self, best: DataFrame, offers: DataFrame) -> DataFrame:
+        """Merge the articles of some ``OFFERS`` into the best neighbours so far."""
+        offers, seen = materialize_measured(offers, pairs=F.zeroifnull(F.sum("pairs")))
         self.pairs_scored += seen["pairs"]
-        asking = skewed_join(requests, self._vectors["timeline", "affinities"], "timeline")
-        offers = _best_of_pages(skewed_join(asking, pages, "page"), self.count)
+        offers = offers.where("pairs IS NULL").drop("pairs").repartition("timeline").distinct()
+        offers = top_per_group(offers, "timeline", self.count + 1, F.desc("similarity"), "other")
         offered = skewed_join(offers, self._members.withColumnRenamed("timeline", "other"), "other").selectExpr(
             "timeline", "explode(members) AS neighbour_id", "similarity"
         )
@@ -138,27 +200,57 @@ class Timelines:
         )
 
 
+def _spread(rows: DataFrame, n_tiles: int, *keys: str) -> DataFrame:
+    """Partition rows that are much work for their bytes, so that adaptive execution cannot merge their tasks."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, n_tiles // 16), *keys)
+
+
+def _rows_by(keys: np.ndarray) -> list[np.ndarray]:
+    """The row numbers of each different key."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
+
+
 def _overlaps(kernel: Kernel) -> Kernel:
     """The dot product of the timelines of two single mentions, by the distance between them."""
     overlaps: Counter[int] = Counter()
     for offset, weight in kernel.items():
         overlaps.update({offset - other: weight * other_weight for other, other_weight in kernel.items()})
-    return overlaps
+    return {distance: float(overlap) for distance, overlap in overlaps.items()}
+
 
+def _unit_vectors(tallies: DataFrame, overlaps: Kernel) -> DataFrame:
+    """Each ``timeline`` with its ``affinities`` by ascending year, and its ``mentions``, which have a weight too.
 
-def _unit_vectors(years: DataFrame, overlaps: Kernel) -> DataFrame:
-    """Each ``timeline`` with its ``affinities`` by ascending year, and its ``mentions``, which have a weight too."""
-    years = years.selectExpr("timeline", "year", "double(n) AS n")
-    products = score_years(years, ["timeline"], overlaps).join(years, ["timeline", "year"], "left")
-    scaled = products.withColumn("score", F.col("score") / float(overlaps[0]))
+    Its signed ``years``, their ``counts`` and its ``square``, the dot product with itself, say the same in few bytes.
+    """
+    unit = f"{overlaps[0]!r}D"
+    signed = F.transform("year_counts", lambda entry: entry.withField("year", entry["year"] * era_sign(F.col("era"))))
+    # Sorted together, each mention directly follows the score of its year.
+    merged = """sort_array(concat(
+        transform(scores, y -> struct(y.year AS year, 0L AS n, y.score AS score)),
+        transform(tally, y -> struct(y.year AS year, bigint(y.n) AS n, 0D AS score))))"""
+
+    def mentions_in(years: Column) -> Column:
+        def scored(entry: Column, at: Column) -> Column:
+            return F.when(entry["n"] > 0, entry.withField("score", years[at - 1]["score"]))
+
+        return F.array_compact(F.transform(years, scored))
+
+    affinity = f"y.score / sqrt(square * {unit}) AS affinity"
     return (
-        scaled.groupBy("timeline")
-        .agg(F.expr("sort_array(collect_list(struct(year, score, n))) AS years"), F.expr("sum(n * score) AS square"))
+        score_years(tallies, overlaps)
+        .withColumn("tally", signed)
+        .withColumn("mentions", let(F.expr(merged), mentions_in))
+        .withColumn("square", F.expr("aggregate(mentions, 0D, (total, y) -> total + y.n * y.score)"))
         .selectExpr(
             "timeline",
-            "transform(years, y -> struct(y.year, y.score / sqrt(square) AS affinity)) AS affinities",
-            """transform(filter(years, y -> y.n IS NOT NULL),
-                y -> struct(y.year, y.score / sqrt(square) AS affinity, y.n / sqrt(square) AS weight)) AS mentions""",
+            "mentions.year AS years",
+            "mentions.n AS counts",
+            "square",
+            f"transform(scores, y -> struct(y.year, {affinity})) AS affinities",
+            f"transform(mentions, y -> struct(y.year, {affinity}, y.n / sqrt(square / {unit}) AS weight)) AS mentions",
         )
     )
 
@@ -188,25 +280,38 @@ def _ranks_by_min_hash(vectors: DataFrame) -> DataFrame:
     return materialize(ranked.select("timeline", "rank"))
 
 
-def _year_lists(vectors: DataFrame, reach: int) -> DataFrame:
-    """Each year's timelines by falling affinity. ``level`` 1 is the first ``reach``; each later one doubles them."""
-    order = ["distance", "timeline"]
-    entries = vectors.select("timeline", F.inline("affinities")).withColumn("distance", -F.col("affinity"))
-    blocks = with_range_blocks(entries, "year", *order)
-    ranked = look_back(blocks, by=["year"], blocks=["block"], order=order, totals={"rank": F.lit(1)})
-    levelled = ranked.withColumn("level", F.expr(f"length(bin(2 * (rank div {reach})))"))
-    page = f"struct(year, level, rank div {LIST_PAGE} AS number) AS page"
-    return materialize(levelled.selectExpr("timeline", "year", "affinity", "level", page))
+def _list_levels(vectors: DataFrame, reach: int) -> DataFrame:
+    """Each ``year`` with the ``starts`` of its levels: their first ``timeline``, and its affinity as ``head``.
 
+    A year lists its timelines by falling affinity. Level 1 is the first ``reach``; each later one doubles them.
+    """
 
-def _plan_searches(vectors: DataFrame, pages: DataFrame) -> DataFrame:
+    def level_at(rank: str) -> str:
+        return f"IF({rank} < 0, 0, length(bin(2 * (({rank}) div {reach}))))"
+
+    entries = vectors.select("timeline", F.inline("affinities"))
+    entries = entries.withColumn("grade", F.expr(f"int(affinity * {GRADES})"))
+    above = F.sum("size").over(Window.partitionBy("year").orderBy(F.desc("grade"))) - F.col("size")
+    grades = entries.groupBy("year", "grade").agg(F.count("*").alias("size")).withColumn("above", above)
+    cell = F.xxhash64("year", "grade")
+    opening = grades.where(f"{level_at('above - 1')} < {level_at('above + size - 1')}").withColumn("cell", cell)
+    opening, seen = materialize_measured(opening, cells=F.count("*"))
+    near_starts = entries.withColumn("cell", cell).where(might_be_in(opening, "cell", seen["cells"])).drop("cell")
+    order, grade = ["distance", "timeline"], ["year", "grade"]
+    blocks = with_range_blocks(near_starts.withColumn("distance", -F.col("affinity")).drop("affinity"), "year", *order)
+    ranked = look_back(blocks, by=grade, blocks=["block"], order=order, totals={"place": F.lit(1)})
+    firsts = skewed_join(ranked, opening, grade).where(f"{level_at('above + place - 1')} < {level_at('above + place')}")
+    start = F.expr(f"struct({level_at('above + place')} AS level, -distance AS head, timeline)")
+    return materialize(firsts.groupBy("year").agg(F.sort_array(F.collect_list(start)).alias("starts")))
+
+
+def _plan_searches(vectors: DataFrame, levels: DataFrame) -> DataFrame:
     """Each timeline's ``reads``, one per year that it mentions, and its ``bounds`` after 0, 1, 2 ... steps.
 
     A read has the ``heads`` of its list, the highest affinity at each level. It starts ``delay`` steps
     late if its year has a small share in the timeline. After the last step nothing is unseen.
     """
-    levels = pages.groupBy("year", "level").agg(F.max("head").alias("head"))
-    heads = levels.groupBy("year").agg(F.sort_array(F.collect_list("head"), asc=False).alias("heads"))
+    heads = levels.selectExpr("year", "starts.head AS heads")
     read = F.expr("struct(year, weight, affinity, heads, int(-log(4, weight * affinity)) AS delay)")
     mentions = skewed_join(vectors.select("timeline", F.inline("mentions")), heads, "year")
     steps = F.expr("sequence(0, array_max(transform(reads, read -> read.delay + size(read.heads))) - 1)")
@@ -239,39 +344,3 @@ def _bound_after(steps: Column) -> Column:
     share = total(lambda read: read["affinity"])
     gain = total(lambda read: F.zeroifnull(F.get(read["heads"], _level(read, steps))))
     return let(F.array(share, gain), bound)
-
-
-def _best_of_pages(requests: DataFrame, count: int) -> DataFrame:
-    """``timeline, other, similarity``: of each request's ``entries``, the best that exceed ``to_beat``."""
-
-    def by_row_and_year(years: pa.ListArray) -> np.ndarray:
-        """A year has at most 15 digits, which leaves ten bits for its row."""
-        return (years.value_parent_indices().to_numpy() << 52) + years.flatten().to_numpy()
-
-    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        near, mentioned = by_row_and_year(rows["near"]), by_row_and_year(rows["years"])
-        at = np.searchsorted(near, mentioned).clip(max=len(near) - 1)
-        affinities, weights, sizes, others = (
-            rows[name].flatten().to_numpy() for name in ("affinities", "weights", "sizes", "others")
-        )
-        terms = affinities[at] * (near[at] == mentioned) * weights
-        cosines = np.add.reduceat(terms, np.cumsum(sizes) - sizes).clip(max=1)
-        row, timelines = rows["others"].value_parent_indices().to_numpy(), rows["timeline"].to_numpy()
-        good = np.flatnonzero((cosines > rows["to_beat"].to_numpy()[row]) & (others != timelines[row]))
-        good = good[np.lexsort((others[good], -cosines[good], row[good]))]
-        good = good[np.arange(len(good)) - np.searchsorted(row[good], row[good]) < count]
-        return pa.record_batch({"timeline": timelines[row[good]], "other": others[good], "similarity": cosines[good]})
-
-    def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compare(batch[first : first + 2**10]) for batch in batches for first in range(0, len(batch), 2**10))
-
-    return requests.selectExpr(
-        "timeline",
-        "to_beat",
-        "affinities.year AS near",
-        "affinities.affinity AS affinities",
-        "entries.timeline AS others",
-        "transform(entries, entry -> size(entry.years)) AS sizes",
-        "flatten(entries.years) AS years",
-        "flatten(entries.weights) AS weights",
-    ).mapInArrow(compare_all, "timeline bigint, other bigint, similarity double")

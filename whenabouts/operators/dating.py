@@ -17,14 +17,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whenabouts.functions.arrays import count_years
+from whenabouts.functions.arrays import count_years, let
 from whenabouts.functions.mentions import is_bc_mention, mention_year
 from whenabouts.functions.years import centre_of, era_sign, floor_div, peak_of, ratio_terms, score_unit, voted_era
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.settings import DEFAULTS, Percent, Settings
 
 # What a mention adds to the year that lies a given offset after its own.
-Kernel = Mapping[int, int]
+Kernel = Mapping[int, int] | Mapping[int, float]
 
 
 def tally_lines(lines: DataFrame, *by: str, year: Callable[[Column], Column] = mention_year) -> DataFrame:
@@ -175,14 +175,35 @@ def kernels(radius: int) -> dict[str, Kernel]:
     }
 
 
-def score_years(years: DataFrame, by: Sequence[str], kernel: Kernel) -> DataFrame:
-    """Spread ``(year, n)`` rows over the years around them: one ``score`` per group and year."""
-    weights = ", ".join(f"({offset}, {weight}L)" for offset, weight in kernel.items())
-    return (
-        years.selectExpr(*by, "year", "n", f"inline(array({weights})) AS (offset, weight)")
-        .groupBy(*by, F.expr("year + offset AS year"))
-        .agg(F.expr("sum(n * weight) AS score"))
-    )
+def score_years(tallies: DataFrame, kernel: Kernel) -> DataFrame:
+    """Add ``scores`` to tallies with an era: the ascending ``(year, score)`` of all signed years near a mention.
+
+    Each tally is scored within its own row, so no task has to hold or sort the years of many articles.
+    """
+    first, last = min(kernel), max(kernel)
+    kind = "double" if isinstance(kernel[first], float) else "bigint"
+    weights = F.lit([kernel.get(offset, 0) for offset in range(first, last + 1)]).cast(f"array<{kind}>")
+
+    def spread(tally: Column) -> Column:
+        def reached_first_by(entry: Column, at: Column) -> Column:
+            start = F.greatest(entry["year"] + first, F.get(tally, at - 1)["year"] + (last + 1))
+            onward = F.slice(tally, at + 1, last - first + 1)
+            near = F.filter(onward, lambda other: other["year"] <= entry["year"] + (last - first))
+            years = F.sequence(start, entry["year"] + last)
+            return let(near, lambda mentions: F.transform(years, lambda year: scored(year, mentions)))
+
+        return F.flatten(F.transform(tally, reached_first_by))
+
+    def scored(year: Column, mentions: Column) -> Column:
+        def add(total: Column, entry: Column) -> Column:
+            return total + entry["n"] * F.coalesce(F.get(weights, (year - entry["year"] - first).cast("int")), zero)
+
+        zero = F.lit(0).cast(kind)
+        return F.struct(year.alias("year"), F.aggregate(mentions, zero, add).alias("score"))
+
+    mirrored = F.transform(F.reverse("year_counts"), lambda entry: entry.withField("year", -entry["year"]))
+    signed = F.when(F.col("era") == "BC", mirrored).otherwise(F.col("year_counts"))
+    return _with_fields(tallies, F.struct(let(signed, spread).alias("scores")))
 
 
 def peak_centres(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -69,8 +69,8 @@ def mention_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def score_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each article's score, in sixtieths, for every year near one of its mentions."""
-    years = dating.signed_years(Corpus(spark, data_dir, settings).voted())
-    return dating.score_years(years, ["article_id"], dating.kernels(settings.radius)["centre"])
+    scored = dating.score_years(Corpus(spark, data_dir, settings).voted(), dating.kernels(settings.radius)["centre"])
+    return scored.select("article_id", F.inline("scores"))
 
 
 def article_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

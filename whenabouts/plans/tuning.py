@@ -87,9 +87,9 @@ def compare_kernels(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Accuracy of centre-weighted, flat and forward-weighted scores, and how many centres move."""
     judged = Corpus(spark, data_dir, settings).judged()
     articles = materialize(judged.selectExpr("article_id", "era", "year_counts", "truth", "centre AS usual_centre"))
-    years, kernels = dating.signed_years(articles), dating.kernels(settings.radius)
+    kernels = dating.kernels(settings.radius)
     scores = (
-        dating.score_years(years, ["article_id"], kernel).withColumn("kernel", F.lit(name))
+        dating.score_years(articles, kernel).select("article_id", F.inline("scores"), F.lit(name).alias("kernel"))
         for name, kernel in kernels.items()
     )
     figures = (

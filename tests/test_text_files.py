@@ -7,7 +7,17 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TITLE, Definitions, bag, date_triple, dump_of, session_options, write_files, write_tables
+from tests.support import (
+    TITLE,
+    Definitions,
+    bag,
+    date_triple,
+    dump_of,
+    physical_plan,
+    session_options,
+    write_files,
+    write_tables,
+)
 from whenabouts import Settings
 from whenabouts.jobs.decades import export_decades, read_decades
 from whenabouts.plans import articles, dating, steps
@@ -124,3 +134,13 @@ def test_the_flat_export_equals_the_main_job_on_the_same_lines(spark, sample, od
 
     assert bag(dating.flat_dump_decades(spark, odd.data_dir)) == bag(by_prefix.rows("article_decades"))
     assert bag(dating.flat_dump_decades(spark, sample.data_dir)) == bag(sample.rows("article_decades"))
+
+
+def test_a_flat_scan_looks_prefixes_up_instead_of_trying_each_on_every_line(spark, tmp_path):
+    root = write_files(tmp_path, {"s1": ["short"], "s12-0": ["both"], "s120": ["all"]})
+
+    lines = TextDump(spark, root, flat=True).scan([f"s{no}" for no in range(200)])
+
+    served = {"short": ["s1"], "both": ["s1", "s12"], "all": ["s1", "s12", "s120"]}
+    assert bag(lines.select("shard", "line")) == bag((shard, line) for line in served for shard in served[line])
+    assert "INSET" in physical_plan(lines) and "lambda" not in physical_plan(lines)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import cached_property
 from glob import has_magic
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,8 +59,7 @@ class TextDump:
         if self.flat:
             paths = self._prefix_patterns(shards)
             file_name = self._name_below_root(1)
-            prefixes = F.split(F.lit("/".join(shards)), "/")
-            shard = F.explode(F.filter(prefixes, lambda prefix: file_name.startswith(prefix)))
+            shard = F.explode(_prefixes_of(file_name, shards))
         else:
             paths = [self._folders[shard] for shard in shards]
             shard = F.replace(self._name_below_root(1), F.lit("shard="))
@@ -74,6 +74,7 @@ class TextDump:
             F.concat(plain_name, F.concat_ws(" ", *place)).alias("file_name"),
             F.col("value").alias("line"),
         )
+        lines = lines.where("shard IS NOT NULL") if self.flat else lines
         return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
     def index(self, shards: Sequence[str]) -> DataFrame:
@@ -158,11 +159,14 @@ def write_dump_files(dump: DataFrame, root: str) -> TextDump:
 def write_flat_dump_files(dump: DataFrame, root: str, compress: Column) -> TextDump:
     """Write a dump table in the flat layout, as one file per ``file_name``; gzip where ``compress`` holds."""
     spark, staging = dump.sparkSession, f"{root}-staging"
-    lines = dump.select("file_name", "line_id", F.coalesce("line", F.lit("")).alias("line")).distinct()
-    numbered = lines.withColumn("line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("line_id")))
+    lines = dump.select("file_name", "line_id", F.coalesce("line", F.lit("")).alias("line"))
+    # Copies of a row end up side by side in their file, so dropping them takes no shuffle of its own.
+    in_file = Window.partitionBy("file_name").orderBy("line_id", "line")
+    placed = lines.withColumns({f"last_{name}": F.lag(name).over(in_file) for name in ("line_id", "line")})
+    once = placed.where("NOT (line_id <=> last_line_id AND line <=> last_line)")
     for codec, chosen in (("gzip", compress), ("none", ~compress)):
-        ordered = numbered.where(chosen).sortWithinPartitions("file_name", "line_id")
-        writer = ordered.select("file_name", _marked_if(F.col("line_no") == 1)).write.option("maxRecordsPerFile", 0)
+        ordered = once.where(chosen).sortWithinPartitions("file_name", "line_id")
+        writer = ordered.select("file_name", _marked_if(F.isnull("last_line"))).write.option("maxRecordsPerFile", 0)
         writer.partitionBy("file_name").text(f"{staging}/{codec}", compression=codec)
 
     def publish(path: str) -> None:
@@ -193,6 +197,13 @@ def write_triple_files(triples: DataFrame, root: str) -> str:
     return f"{root}/*"
 
 
+def _prefixes_of(name: Column, prefixes: Sequence[str]) -> Column:
+    """The prefixes that a name starts with, among nulls. It takes one lookup per length, however many there are."""
+    by_length = groupby(sorted(prefixes, key=len), len)
+    heads = ((F.substring(name, 1, length), list(known)) for length, known in by_length)
+    return F.array([F.when(head.isin(known), head) for head, known in heads])
+
+
 def _starts_with_mark() -> Column:
     return F.col("line").startswith(BYTE_ORDER_MARK)
 

@@ -15,7 +15,7 @@ from whenabouts.operators.dating import dated_articles
 from whenabouts.operators.links import article_links, link_columns
 from whenabouts.operators.segment import MAX_SORTED_ROWS, article_lines
 from whenabouts.partitioning import might_be_in, skewed_join
-from whenabouts.plans import accuracy, articles, exports, steps, timeline
+from whenabouts.plans import accuracy, articles, exports, steps, timeline, tuning
 from whenabouts.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -127,3 +127,9 @@ def test_only_the_lines_inside_links_are_fetched_again(spark):
 
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", physical_plan(links))
     assert shuffled and max(map(float, shuffled)) < 1000
+
+
+def test_kernels_are_compared_without_grouping_or_joining_year_scores(spark, odd_dir):
+    plan = physical_plan(tuning.compare_kernels(spark, odd_dir))
+
+    assert "Generate" in plan and not re.search(r"(Keys|hashpartitioning).*\b(article_id|year|score)#", plan)

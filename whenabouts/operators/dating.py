@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from whenabouts.functions.arrays import count_years, let
 from whenabouts.functions.mentions import is_bc_mention, mention_year
-from whenabouts.functions.years import centre_of, era_sign, floor_div, peak_of, ratio_terms, score_unit, voted_era
+from whenabouts.functions.years import centre_of, era_sign, peak_of, ratio_terms, score_unit, voted_era
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.settings import DEFAULTS, Percent, Settings
 
@@ -206,9 +206,8 @@ def score_years(tallies: DataFrame, kernel: Kernel) -> DataFrame:
     return _with_fields(tallies, F.struct(let(signed, spread).alias("scores")))
 
 
-def peak_centres(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``centre`` and ``peak_score`` of each group of year scores, under any kernel."""
-    ties = scores.groupBy(*by, "score").agg(
-        floor_div(F.sum(F.col("year").cast("decimal(20, 0)")), F.count("*")).alias("centre")
-    )
-    return ties.groupBy(*by).agg(F.max_by("centre", "score").alias("centre"), F.max("score").alias("peak_score"))
+def peak_centres(scored: DataFrame) -> DataFrame:
+    """Add the ``centre`` and ``peak_score`` of each row's ``scores``, under any kernel."""
+    peaks = _with_fields(scored, F.struct(F.array_max("scores.score").alias("peak_score")))
+    top_years = F.expr("filter(scores, entry -> entry.score = peak_score).year")
+    return peaks.withColumn("centre", let(top_years, lambda years: centre_of(years, F.lit(1))))

@@ -88,13 +88,9 @@ def compare_kernels(spark: SparkSession, data_dir: str, settings: Settings = DEF
     judged = Corpus(spark, data_dir, settings).judged()
     articles = materialize(judged.selectExpr("article_id", "era", "year_counts", "truth", "centre AS usual_centre"))
     kernels = dating.kernels(settings.radius)
-    scores = (
-        dating.score_years(articles, kernel).select("article_id", F.inline("scores"), F.lit(name).alias("kernel"))
-        for name, kernel in kernels.items()
-    )
+    scored = (dating.score_years(articles.withColumn("kernel", F.lit(name)), kernels[name]) for name in kernels)
     figures = (
-        dating.peak_centres(reduce(DataFrame.unionByName, scores), ["article_id", "kernel"])
-        .join(articles, "article_id")
+        dating.peak_centres(reduce(DataFrame.unionByName, scored))
         .groupBy("kernel")
         .agg(
             F.count("*").alias("total"),

@@ -15,7 +15,7 @@ from whenabouts.operators.dating import dated_articles
 from whenabouts.operators.links import article_links, link_columns
 from whenabouts.operators.segment import MAX_SORTED_ROWS, article_lines
 from whenabouts.partitioning import might_be_in, skewed_join
-from whenabouts.plans import accuracy, articles, exports, steps, timeline, tuning
+from whenabouts.plans import accuracy, articles, dating, exports, steps, timeline, tuning
 from whenabouts.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -133,3 +133,10 @@ def test_kernels_are_compared_without_grouping_or_joining_year_scores(spark, odd
     plan = physical_plan(tuning.compare_kernels(spark, odd_dir))
 
     assert "Generate" in plan and not re.search(r"(Keys|hashpartitioning).*\b(article_id|year|score)#", plan)
+
+
+@pytest.mark.parametrize("query", [dating.score_years, dating.top_periods_per_article])
+def test_year_scores_are_neither_grouped_nor_sorted_across_articles(spark, odd_dir, query):
+    plan = physical_plan(query(spark, odd_dir))
+
+    assert "Generate" in plan and not re.search(r"\) (Sort|\w*Aggregate|Exchange)\nInput.*\b(scores?|weight)#", plan)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whenabouts.functions.arrays import let
 from whenabouts.functions.mentions import mention_year
 from whenabouts.functions.text import section_heading
 from whenabouts.functions.years import era_sign
 from whenabouts.operators.dating import date_lines, drop_undated, with_peak, with_period
 from whenabouts.operators.mentions import line_if_numbered, mention_lines
-from whenabouts.operators.ordered import top_per_group
 from whenabouts.operators.segment import look_back_in_article, number_lines
 from whenabouts.partitioning import skewed_join
 from whenabouts.settings import DEFAULTS, Settings
@@ -101,26 +101,22 @@ def date_sections(dump: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_period(with_peak(tallies, settings.radius), settings.radius)
 
 
-def separate_periods(scores: DataFrame, radius: int, count: int = 3) -> DataFrame:
-    """Pick each article's best year, then the best whose period overlaps no earlier pick, and so on.
+def separate_periods(scored: DataFrame, radius: int, count: int = 3) -> DataFrame:
+    """Pick the best year of each article's ``scores``, then the best that overlaps no earlier period, and so on.
 
-    Ties go to the lowest year. A pick rules out ``4 * radius + 1`` years, so all picks are certain
-    to be among an article's few best years, and only those are gathered.
+    Ties go to the lowest year. All picks are made within the article's row, so nothing is sorted across articles.
     """
-    contenders = top_per_group(scores, "article_id", (count - 1) * (4 * radius + 1) + 1, F.desc("score"), "year")
-    ranked = contenders.groupBy("article_id").agg(
-        F.expr("sort_array(collect_list(struct(place, year, score))) AS ranked")
-    )
+    ranked = F.expr("sort_array(transform(scores, entry -> struct(-entry.score AS deficit, entry.year AS year)))")
 
     def consider(picks: Column, entry: Column) -> Column:
         is_clear = F.forall(picks, lambda pick: F.abs(pick["year"] - entry["year"]) > 2 * radius)
         return F.when((F.size(picks) < count) & is_clear, F.concat(picks, F.array(entry))).otherwise(picks)
 
-    picks = F.aggregate("ranked", F.slice("ranked", 1, 0), consider)
-    return ranked.select("article_id", F.posexplode(picks).alias("at", "pick")).selectExpr(
+    picks = let(ranked, lambda entries: F.aggregate(entries, F.slice(entries, 1, 0), consider))
+    return scored.select("article_id", F.posexplode(picks).alias("at", "pick")).selectExpr(
         "article_id",
         "at + 1 AS period_no",
         f"pick.year - {radius} AS period_start",
         f"pick.year + {radius} AS period_end",
-        "pick.score",
+        "-pick.deficit AS score",
     )

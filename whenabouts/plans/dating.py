@@ -104,7 +104,8 @@ def period_support(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def top_periods_per_article(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Up to three periods that do not overlap, for articles about more than one time."""
-    return evidence.separate_periods(score_years(spark, data_dir, settings), settings.radius)
+    scored = dating.score_years(Corpus(spark, data_dir, settings).voted(), dating.kernels(settings.radius)["centre"])
+    return evidence.separate_periods(scored, settings.radius)
 
 
 def section_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

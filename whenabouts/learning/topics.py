@@ -7,13 +7,12 @@ stop list either: a feature counts by its inverse article frequency, so grammar
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whenabouts.functions.years import century_of
+from whenabouts.learning.dirichlet import fit_topics, infer_shares
 from whenabouts.operators.dating import date_lines
 from whenabouts.operators.mentions import mention_lines
 from whenabouts.operators.ordered import top_per_group
@@ -71,10 +70,10 @@ def _topic_shares(words: DataFrame, topics: int, features: int, seed: int) -> Da
     weighed = IDF(inputCol="used", outputCol="features").fit(hashed).transform(hashed)
     # Passes are slow for the bytes that they read, so each gets all shuffle partitions.
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    documents = materialize(weighed.select("article_id", "features").repartition(tasks, "article_id"))
-    model = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
-    shares = model.transform(documents).select("article_id", vector_to_array("topicDistribution").alias("shares"))
-    return materialize(shares).where("array_max(shares) > 0")
+    vectors = weighed.select("article_id", F.unwrap_udt("features").alias("vector"))
+    terms = vectors.selectExpr("article_id", "vector.indices AS terms", "vector.values AS weights")
+    documents = materialize(terms.repartition(tasks, "article_id").sortWithinPartitions(F.size("terms"), "article_id"))
+    return materialize(infer_shares(documents, fit_topics(documents, topics, features, PASSES, seed)))
 
 
 def _top_words(words: DataFrame, shares: DataFrame, topics: int) -> DataFrame:

@@ -1,13 +1,14 @@
 """Iterative algorithms over a table of pages and a table of edges.
 
 Pages are ``page_id`` plus any other columns; edges are distinct ``source_id, target_id`` pairs.
-Each step is a join and an aggregation, so a hub costs no task more than its share, and each loop
-keeps its state in the shared folder, so a lost executor costs at most one step.
+Each step is a join and an aggregation, so a much linked page costs no task more than its share, and
+each loop keeps its state in the shared folder, so a lost executor costs at most one step.
 """
 
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 from functools import reduce
 from itertools import count
 
@@ -18,6 +19,8 @@ from whenabouts.operators.ordered import lower_median
 from whenabouts.partitioning import skewed_join
 from whenabouts.sources.scratch import materialize, materialize_measured
 
+LINKS_PER_ROW = 2**12
+
 
 def pagerank(
     pages: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, steps_per_check: int = 4
@@ -29,18 +32,38 @@ def pagerank(
     changes every rank by an amount between ``low`` and ``high``, then the ranks before it lie
     between the exact solutions for the bases ``base - high`` and ``base - low``. The ratio of those
     two bounds the relative error of every page, and the loop ends once it is small enough.
+
+    The links are partitioned by source once and stay cached there, so a step shuffles only its partial sums.
     """
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_degrees = edges.groupBy("source_id").agg(F.count("*").alias("out_degree"))
-    shares = materialize(
-        skewed_join(edges, out_degrees, "source_id").select(
-            F.col("source_id").alias("page_id"), "target_id", (damping / F.col("out_degree")).alias("share")
-        )
+    # A long list of links is cut into several rows.
+    piece = F.expr(f"pmod(xxhash64(target_id), out_degree div {LINKS_PER_ROW} + 1)")
+    lists = (
+        skewed_join(edges.select("source_id", "target_id"), out_degrees, "source_id")
+        .groupBy("source_id", "out_degree", piece)
+        .agg(F.collect_list("target_id").alias("targets"))
+        .select(F.col("source_id").alias("page_id"), "targets", (damping / F.col("out_degree")).alias("share"))
     )
+    with ExitStack() as cleanup:
+
+        def pinned(rows: DataFrame) -> DataFrame:
+            cached = rows.repartition(partitions, "page_id").sortWithinPartitions("page_id").persist()
+            cleanup.callback(cached.unpersist)
+            # The planner trusts the partitioning of a cache only once it is filled.
+            cached.count()
+            return cached.hint("merge")
 
+        return _iterate_ranks(pinned(pages.select("page_id")), pinned(lists), damping, tolerance, steps_per_check)
+
+
+def _iterate_ranks(
+    pages: DataFrame, links: DataFrame, damping: float, tolerance: float, steps_per_check: int
+) -> DataFrame:
     def step(ranks: DataFrame, base: float) -> DataFrame:
-        flows = skewed_join(shares, ranks, "page_id").selectExpr("target_id AS page_id", "rank * share AS rank")
-        bases = pages.selectExpr("page_id", f"{base!r}D AS rank")
-        return flows.unionByName(bases).groupBy("page_id").agg(F.expr("sum(rank) AS rank"))
+        flows = links.join(ranks, "page_id").selectExpr("explode(targets) AS page_id", "rank * share AS flow")
+        inflows = flows.groupBy("page_id").agg(F.expr("sum(flow) AS inflow"))
+        return pages.join(inflows, "page_id", "left").selectExpr("page_id", f"{base!r}D + zeroifnull(inflow) AS rank")
 
     # Rounding noise in the huge rank of a hub must not keep the loop alive.
     change = F.expr("IF(abs(rank - before) < 1e-12 * rank, 0D, rank - before)")
@@ -48,10 +71,12 @@ def pagerank(
     slowest_decay, last_error, has_leapt = damping**steps_per_check, math.inf, False
     while True:
         start = ranks
-        for _ in range(steps_per_check):
-            before, ranks = ranks, step(ranks, base)
+        for _ in range(steps_per_check - 1):
+            ranks = step(ranks, base)
+        # Both sides of the check read these ranks, and would each repeat the steps that lead to them.
+        before = materialize(ranks)
         checked, seen = materialize_measured(
-            ranks.join(before.withColumnRenamed("rank", "before"), "page_id"),
+            step(before, base).join(before.withColumnRenamed("rank", "before"), "page_id"),
             low=F.min(change),
             high=F.max(change),
             mean=F.avg(change),
